@@ -3,6 +3,8 @@ import os
 import pytest
 
 from loanlens.session import build_session
+from tests.building import data_folder
+from tests.oddities import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +44,21 @@ def sample_dir():
 def medium_dir():
     """The folder of sample tables that are large enough to judge estimates and models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_rows():
+    """The rows of the awkward tables, by table name."""
+    return odd_tables()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory, odd_rows):
+    """The folder of the awkward tables."""
+    return data_folder(tmp_path_factory.mktemp("odd"), files=3, **odd_rows)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """A folder whose tables are empty, but for the products and branches."""
+    return data_folder(tmp_path_factory.mktemp("empty"))
