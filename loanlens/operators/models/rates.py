@@ -1,16 +1,48 @@
 """Logistic regression for an outcome between 0 and 1."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import islice
 
-from pyspark.ml.feature import RFormula
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.storage import materialize
 
 UNINFORMED_RATE = 0.5
 
+# The solver's work grows with the square of the number of effects, so only the commonest categories get their own.
+MAX_CATEGORIES = 500
+
+
+def _common_categories(cells: DataFrame, feature: str) -> list[str]:
+    sizes = cells.groupBy(feature).agg(F.sum("cases").alias("cases"))
+    return [row[feature] for row in sizes.orderBy(F.desc("cases"), feature).take(MAX_CATEGORIES)]
+
+
+def _with_vector(cells: DataFrame, numbers: Sequence[str], categories: Mapping[str, list[str]]) -> DataFrame:
+    """Add ``features``: the numbers, then a 0 or 1 for each category."""
+
+    def indicators(feature):
+        return F.transform(F.lit(categories[feature]), lambda category: (category == F.col(feature)).cast("double"))
+
+    dense = array_to_vector(F.concat(F.array(*numbers), *map(indicators, categories)))
+    return VectorAssembler(inputCols=["dense"], outputCol="features").transform(cells.withColumn("dense", dense))
+
+
+def _prediction(
+    model: GeneralizedLinearRegressionModel, numbers: Sequence[str], categories: Mapping[str, list[str]]
+) -> Column:
+    """The fitted model as a plain expression, which scores rows without building a vector for each."""
+    effects = iter(model.coefficients.toArray().tolist())
+    log_odds = sum((F.col(feature) * next(effects) for feature in numbers), F.lit(model.intercept))
+    for feature, names in categories.items():
+        by_category = F.map_from_arrays(F.lit(names), F.lit(list(islice(effects, len(names)))))
+        log_odds += F.coalesce(F.try_element_at(by_category, feature), F.lit(0.0))
+    return 1 / (1 + F.exp(-log_odds))
+
 
 def with_predicted_rate(
     scored: DataFrame, training: DataFrame, outcome: str, features: Sequence[str], name: str, shrinkage: float = 1.0
@@ -20,21 +52,21 @@ def with_predicted_rate(
     Features must not be null. Text features are categories; one not seen in training has no effect. ``shrinkage``
     pulls effects with little evidence towards none. If the outcome never varies, it is the prediction.
     """
-    cells = materialize(
-        training.groupBy(*features).agg(F.count("*").alias("cases"), F.avg(F.col(outcome).cast("double")).alias("rate")),
-        "cells",
-    )
-    cases, positives, count = cells.agg(F.sum("cases"), F.sum(F.col("cases") * F.col("rate")), F.count("*")).first()
+    pooled = training.groupBy(*features).agg(F.count("*").alias("cases"), F.avg(F.col(outcome).cast("double")).alias("rate"))
+    cells = materialize(pooled, "cells")
+    cases, positives = cells.agg(F.sum("cases"), F.sum(F.col("cases") * F.col("rate"))).first()
     overall = positives / cases if cases else UNINFORMED_RATE
-    if count < 2 or overall in (0, 1):
+    if not cases or overall in (0, 1):
         return scored.withColumn(name, F.lit(overall))
 
-    encoder = RFormula(formula=f"rate ~ {' + '.join(features)}", handleInvalid="keep").fit(cells)
-    model = GeneralizedLinearRegression(
+    categories = {feature: _common_categories(cells, feature) for feature, kind in cells.dtypes if kind == "string"}
+    numbers = [feature for feature in features if feature not in categories]
+    regression = GeneralizedLinearRegression(
         family="binomial",
+        labelCol="rate",
         weightCol="cases",
-        predictionCol=name,
         regParam=shrinkage / (cases * overall * (1 - overall)),
         tol=1e-3,
-    ).fit(encoder.transform(cells))
-    return model.transform(encoder.transform(scored)).select(*scored.columns, name)
+    )
+    model = regression.fit(_with_vector(cells, numbers, categories))
+    return scored.withColumn(name, _prediction(model, numbers, categories))

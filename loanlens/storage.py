@@ -35,7 +35,7 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a Parquet table in place of an earlier one and return its rows as read from the files."""
-    writer = rows.write.mode("overwrite")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
     touch(rows.sparkSession, f"{path}/{COMPLETE_MARKER}")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
