@@ -39,6 +39,15 @@ def next_balance(balance: Column, rate_bp: Column, instalment: Column) -> Column
     return F.greatest(balance + interest_cents(balance, rate_bp) - instalment, F.lit(0))
 
 
+def highest_monthly_rate(markup: Column, instalment_share: Column, months: Column) -> Column:
+    """An upper bound on the monthly rate, at most about a quarter too high.
+
+    ``markup`` is what all instalments add to the principal, as a share of it. The bound is the lower of the rate at
+    which the instalment is all interest, and the simple interest on a balance that falls evenly.
+    """
+    return F.least(instalment_share, 2 * markup / (months + 1.0))
+
+
 def closer_monthly_rate(rate: Column, instalment_share: Column, months: Column) -> Column:
     """One Newton step towards the monthly rate at which the instalment is this share of the principal.
 

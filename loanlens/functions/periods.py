@@ -23,8 +23,11 @@ def date_id(day: ColumnOrName) -> Column:
 def calendar_day(day_id: ColumnOrName, span: tuple[date, date] = CALENDAR_SPAN) -> Column:
     """The day that a yyyyMMdd number stands for; null unless it is a real day within the calendar."""
     number = column(day_id)
-    day = F.concat_ws("-", int_div(number, 10_000), int_div(number, 100) % 100, number % 100).try_cast("date")
-    return F.when(day.between(*span), day)
+    year, month, day = int_div(number, 10_000).cast("int"), int_div(number, 100).cast("int") % 100, number % 100
+    first, last = (int(f"{end:%Y%m%d}") for end in span)
+    month_length = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    has_real_month = number.between(first, last) & month.between(1, 12)
+    return F.when(has_real_month, F.when(day.between(1, month_length), F.make_date(year, month, day)))
 
 
 def utc_day(moment: ColumnOrName) -> Column:

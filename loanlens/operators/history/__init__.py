@@ -1,5 +1,5 @@
 """Analyses of the servicing feed, which reports every loan once a month and may repeat or correct a report.
 
-All of them start from ``observations``. After that step a loan has at most one row per month, so the windows that follow
-a loan through time stay small however often the feed has repeated it.
+All of them start from ``observations``, which collapses a loan that floods the feed before its rows are shuffled. The
+windows that follow a loan through time therefore stay small.
 """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanlens.functions.periods import month_number
+from loanlens.operators.skew import hot_hashes
 
 OBSERVATION_KEY = ("loan_id", "month")
 
@@ -13,11 +14,10 @@ OBSERVATION_KEY = ("loan_id", "month")
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """Per key, the row with the highest version, nulls included. Rows with equal key and version must be identical.
 
-    This is an aggregation rather than a window, so copies of a row collapse before the shuffle, and columns that nobody
-    uses afterwards are not read.
+    As an aggregation, it collapses the versions that a task holds before they are shuffled.
     """
     values = (F.max_by(name, version).alias(name) for name in rows.columns if name not in (*key, version))
-    return rows.groupBy(*key).agg(F.max(version).alias(version), *values)
+    return rows.groupBy(F.hash(*key).alias("_hash"), *key).agg(F.max(version).alias(version), *values).drop("_hash")
 
 
 def with_month(history: DataFrame) -> DataFrame:
@@ -25,16 +25,40 @@ def with_month(history: DataFrame) -> DataFrame:
     return history.withColumn("month", month_number("due_date"))
 
 
+def loan_timeline() -> WindowSpec:
+    """A loan's observations in order of time.
+
+    Spark sorts fast only while the first eight bytes of the first key differ, which is rare among ids that share a
+    prefix. The id's hash therefore goes first.
+    """
+    return Window.partitionBy("loan_hash", "loan_id").orderBy("month")
+
+
+def by_loan(reports: DataFrame) -> DataFrame:
+    """Bring each loan's rows together for ``loan_timeline``. All later windows and groupings by loan reuse this."""
+    return reports.repartition("loan_id").withColumn("loan_hash", F.xxhash64("loan_id"))
+
+
+def _collapse_hot_loans(reports: DataFrame) -> DataFrame:
+    """Reduce the loans that flood the feed to one report per month, where their rows lie; pass on all others."""
+    loan_hash = F.xxhash64("loan_id")
+    hot = hot_hashes(reports, loan_hash)
+    if not hot:
+        return reports
+    is_hot = loan_hash.isin(*hot)
+    return reports.where(~is_hot).unionByName(latest_per_key(reports.where(is_hot), OBSERVATION_KEY, "record_id"))
+
+
 def observations(history: DataFrame) -> DataFrame:
-    """One report per loan and ``month``: the one with the highest ``record_id``, which corrects all others."""
-    return latest_per_key(with_month(history), OBSERVATION_KEY, "record_id")
+    """One report per loan and ``month``: the one with the highest ``record_id``, which corrects all others.
+
+    One shuffle and one sort serve both this step and the timelines that follow it.
+    """
+    next_month = F.lead("month").over(loan_timeline().orderBy("month", "record_id"))
+    reports = by_loan(_collapse_hot_loans(with_month(history))).withColumn("_next_month", next_month)
+    return reports.where(~F.equal_null("_next_month", "month")).drop("_next_month")
 
 
 def aged_observations(history: DataFrame) -> DataFrame:
     """The observations whose dpd puts them in a bucket."""
     return observations(history).where(F.col("dpd") >= 0)
-
-
-def loan_timeline() -> WindowSpec:
-    """A loan's observations in order of time."""
-    return Window.partitionBy("loan_id").orderBy("month")

@@ -34,16 +34,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fields = F.col("fields")
     texts = {name: F.get(fields, index) for index, name in enumerate(EXTRACT.names)}
     types = {field.name: field.dataType.simpleString() for field in EXTRACT}
-    reason = first_match(
-        [
-            (fields.isNull(), "misplaced quote"),
-            (F.size(fields) != width, F.concat(F.size(fields), F.lit(f" fields instead of {width}"))),
-            *(
-                ((texts[name] != "") & F.col(name).isNull(), f"{name} is no {type_name}")
-                for name, type_name in types.items()
-                if type_name != "string"
-            ),
-        ]
+    misfits = (
+        F.when((texts[name] != "") & F.isnull(name), f"{name} is no {type_name}")
+        for name, type_name in types.items()
+        if type_name != "string"
+    )
+    # array_compact keeps this out of the parser's generated method, which would else be too long for the JIT compiler.
+    reason = (
+        F.when(fields.isNull(), "misplaced quote")
+        .when(F.size(fields) != width, F.concat(F.size(fields), F.lit(f" fields instead of {width}")))
+        .otherwise(F.get(F.array_compact(F.array(*misfits)), 0))
     )
     is_rejected = F.col("reason").isNotNull()
     return (

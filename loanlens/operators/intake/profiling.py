@@ -9,6 +9,7 @@ from loanlens.functions.columns import record
 from loanlens.functions.money import ratio, sum_cents, whole_amount
 from loanlens.operators.frames import literal_rows
 from loanlens.operators.intake.rules import MAY_BE_NULL
+from loanlens.operators.joins import lookup, measured
 from loanlens.policy import BUCKETS
 from loanlens.schemas import CUSTOMER_DETAILS
 
@@ -66,29 +67,25 @@ def profile_columns(loans: DataFrame) -> DataFrame:
 
 
 def customer_conflicts(loans: DataFrame) -> DataFrame:
-    """Customers whose rows disagree about a detail, and whether case and padding explain all of it."""
-    details = F.array(*(record(detail=name, value=F.col(name).cast("string")) for name in CUSTOMER_DETAILS))
-    values = (
-        loans.where(F.col("customer_id").isNotNull())
-        .select("customer_id", F.inline(details))
-        .groupBy("customer_id", "detail", "value")
-        .count()
-    )
-    plain = F.lower(F.trim("value"))
-
-    def of_detail(name, value):
-        return F.when(F.col("detail") == name, value)
+    """Customers whose rows disagree about a detail, and whether case and padding explain all of it.
 
-    versions = {
-        f"{name.removeprefix('customer_')}_versions": F.count(of_detail(name, F.col("value"))) for name in CUSTOMER_DETAILS
-    }
-    alike = (F.min(of_detail(name, plain)).eqNullSafe(F.max(of_detail(name, plain))) for name in CUSTOMER_DETAILS)
+    Counting distinct values is costly, so a first pass finds the few customers whose rows differ at all.
+    """
+    details = F.struct(*CUSTOMER_DETAILS)
+    customers = loans.groupBy("customer_id").agg((F.min(details) != F.max(details)).alias("differs"))
+    versions = (
+        lookup(loans, measured(customers.where("differs")), "customer_id")
+        .groupBy("customer_id", *CUSTOMER_DETAILS)
+        .agg(F.count("*").alias("rows"))
+    )
+    counts = {f"{name.removeprefix('customer_')}_versions": F.count_distinct(name) for name in CUSTOMER_DETAILS}
+    plain_counts = (F.count_distinct(F.lower(F.trim(name))) for name in CUSTOMER_DETAILS)
     return (
-        values.groupBy("customer_id")
+        versions.groupBy("customer_id")
         .agg(
-            F.sum(of_detail(CUSTOMER_DETAILS[0], F.col("count"))).alias("row_count"),
-            *(count.alias(name) for name, count in versions.items()),
-            F.least(*alike).alias("cosmetic_only"),
+            F.sum("rows").alias("row_count"),
+            *(count.alias(name) for name, count in counts.items()),
+            (F.greatest(*plain_counts) <= 1).alias("cosmetic_only"),
         )
-        .where(F.greatest(*versions) > 1)
+        .where(F.greatest(*counts) > 1)
     )

@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.operators.skew import salts_per_key
 from loanlens.storage import materialize
 
-MAX_SALTS = 1024
-SKEW_SAMPLE_FRACTION = 0.01
-
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate for the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -26,12 +24,6 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table, "lookup")
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str], ways: int) -> list[int]:
-    """Hashes of at most ``ways`` keys, among them those that hold more than one in ``ways`` of the sampled rows."""
-    hashes = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction=SKEW_SAMPLE_FRACTION, seed=0)
-    return hashes.freqItems(["key"], support=1 / ways).first()[0]
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", keys_like: DataFrame | None = None
 ) -> DataFrame:
@@ -48,11 +40,11 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    ways = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot = hot_key_hashes(rows if keys_like is None else keys_like, keys, ways)
-    salts = F.when(key_hash.isin(hot), ways).otherwise(1)
-    # The partition number is the same when a lost task is run again, and it also parts identical rows.
+    key_hash = F.hash(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    salts = salts_per_key(rows if keys_like is None else keys_like, key_hash)
+    # The partition number parts identical rows too, and it is the same when a lost task is run again.
     spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    # With the hash mixed in, the salt is a first sort key that tells most rows apart.
+    left, right = (side.withColumn("_salt", key_hash.bitwiseXOR(F.col("_salt"))) for side in (spread, copied))
+    return left.join(right, ["_salt", *keys], how).drop("_salt")

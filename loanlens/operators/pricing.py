@@ -1,15 +1,25 @@
 """Instalments, repayment schedules and implied interest rates."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.annuity import closer_monthly_rate, instalment_cents, interest_cents, next_balance
+from loanlens.functions.annuity import (
+    closer_monthly_rate,
+    highest_monthly_rate,
+    instalment_cents,
+    interest_cents,
+    next_balance,
+)
+from loanlens.functions.columns import int_div
 from loanlens.functions.money import cents, from_cents, sum_cents
+from loanlens.operators.skew import shuffle_partitions
 from loanlens.policy import DAYS_TO_FIRST_INSTALMENT
 
 MAX_RATE_PCT = 100
 MAX_TENURE_MONTHS = 600
-NEWTON_STEPS = 7
+NEWTON_STEPS = 4
 
 
 def with_emi(loans: DataFrame) -> DataFrame:
@@ -32,33 +42,51 @@ def pricing_summary(priced: DataFrame) -> DataFrame:
     )
 
 
-def amortization_schedule(new_loans: DataFrame) -> DataFrame:
-    """Every instalment of every valid loan, split into interest and principal. The last one clears the balance.
+def _with_opening_balances(terms: DataFrame) -> DataFrame:
+    """One row per loan and ``instalment_no``, with the ``opening`` balance in cents.
 
-    Interest is rounded every month, so a balance has no closed form and is carried forward within the loan's row.
+    Interest is rounded every month, so a balance has no closed form and must be carried forward. That is done in two
+    steps, a fold over the years and twelve columns within a year, because a fold copies its result with every item.
     """
-    months, rate = F.col("tenure_months"), F.col("rate_bp")
-    valid = (
-        (F.col("loan_amount") > 0) & F.col("interest_rate").between(0, MAX_RATE_PCT) & months.between(1, MAX_TENURE_MONTHS)
+    months = F.col("tenure_months")
+
+    def a_month_later(balance, _=None):
+        return next_balance(balance, F.col("rate_bp"), F.col("instalment"))
+
+    def with_next_year(openings, _):
+        a_year_later = F.aggregate(F.array_repeat(F.lit(0), 12), F.element_at(openings, -1), a_month_later)
+        return F.concat(openings, F.array(a_year_later))
+
+    later_years = F.array_repeat(F.lit(0), int_div(months - 1, 12).cast("int"))
+    yearly_openings = F.aggregate(later_years, F.array("principal"), with_next_year)
+    in_year = [f"opening_{month}" for month in range(12)]
+    years = terms.select("*", F.posexplode(yearly_openings).alias("year", in_year[0]))
+    for earlier, later in pairwise(in_year):
+        years = years.withColumn(later, a_month_later(F.col(earlier)))
+    return (
+        years.select(*terms.columns, "year", F.posexplode(F.array(*in_year)).alias("month", "opening"))
+        .withColumn("instalment_no", F.col("year") * 12 + F.col("month") + 1)
+        .where(F.col("instalment_no") <= months)
     )
+
+
+def amortization_schedule(new_loans: DataFrame) -> DataFrame:
+    """Every instalment of every valid loan, split into interest and principal. The last one clears the balance."""
+    months, rate = F.col("tenure_months"), F.col("rate_bp")
     terms = (
-        new_loans.where(valid)
+        new_loans.where(F.col("loan_amount") > 0)
+        .where(F.col("interest_rate").between(0, MAX_RATE_PCT) & months.between(1, MAX_TENURE_MONTHS))
         .select("loan_id", months, cents("loan_amount").alias("principal"), cents("interest_rate").alias("rate_bp"))
         .withColumn("instalment", instalment_cents(F.col("principal"), rate, months))
     )
     # A loan becomes dozens of rows, so the narrow input is spread over the cluster before it grows.
-    spread = terms.repartition(int(terms.sparkSession.conf.get("spark.sql.shuffle.partitions")), "loan_id")
-    openings = F.aggregate(
-        F.array_repeat(F.lit(0), months - 1),
-        F.array("principal"),
-        lambda known, _: F.concat(known, F.array(next_balance(F.element_at(known, -1), rate, F.col("instalment")))),
-    )
+    spread = terms.repartition(shuffle_partitions(terms), "loan_id")
     opening = F.col("opening")
-    closing = F.when(F.col("index") < months - 1, next_balance(opening, rate, F.col("instalment"))).otherwise(0)
+    closing = F.when(F.col("instalment_no") < months, next_balance(opening, rate, F.col("instalment"))).otherwise(0)
     interest = interest_cents(opening, rate)
-    return spread.select("*", F.posexplode(openings).alias("index", "opening")).select(
+    return _with_opening_balances(spread).select(
         "loan_id",
-        (F.col("index") + 1).alias("instalment_no"),
+        "instalment_no",
         from_cents(opening).alias("opening_balance"),
         from_cents(interest).alias("interest"),
         from_cents(opening - closing).alias("principal"),
@@ -74,13 +102,16 @@ def effective_interest_rate(loans: DataFrame) -> DataFrame:
     """
     terms = loans.select("loan_id", "loan_amount", "tenure_months", "emi_amount", "interest_rate").distinct()
     principal, months, instalment = F.col("loan_amount"), F.col("tenure_months"), F.col("emi_amount")
-    surplus = F.when(
-        (principal > 0) & (months > 0) & (instalment > 0), F.rint(instalment * 100) * months - F.rint(principal * 100)
+    is_valid = (principal > 0) & (months > 0) & (instalment > 0)
+    principal_cents = F.rint(principal * 100)
+    markup = F.when(is_valid, F.try_divide(F.rint(instalment * 100) * months - principal_cents, principal_cents))
+    solving = (
+        terms.withColumn("markup", markup)
+        .withColumn("share", F.when(F.col("markup") > 0, instalment / principal))
+        .withColumn("rate", F.when(F.col("markup") > 0, highest_monthly_rate(F.col("markup"), F.col("share"), months)))
     )
-    # Paying interest alone for ever is the dearest reading of an instalment, so the search starts from there.
-    solving = terms.withColumn("share", F.when(surplus > 0, instalment / principal)).withColumn("rate", F.col("share"))
     step = closer_monthly_rate(F.col("rate"), F.col("share"), months)
     for _ in range(NEWTON_STEPS):
         solving = solving.withColumn("rate", step)
-    yearly_pct = F.when(surplus == 0, 0.0).otherwise(F.col("rate") * 1200)
-    return solving.select(*terms.columns, F.when(surplus >= 0, yearly_pct).alias("effective_rate_pct"))
+    yearly_pct = F.when(F.col("markup") == 0, 0.0).otherwise(F.col("rate") * 1200)
+    return solving.select(*terms.columns, yearly_pct.alias("effective_rate_pct"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.periods import month_label, month_number
-from loanlens.operators.history.observations import latest_per_key
+from loanlens.operators.history.observations import observations
 from loanlens.schemas import HISTORY
 
 
@@ -31,4 +31,4 @@ def with_year_month(reports: DataFrame) -> DataFrame:
 
 def merge_reports(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """One row per loan and ``year_month``: the report with the highest ``record_id`` on either side."""
-    return latest_per_key(stored.unionByName(delivery), ["loan_id", "year_month"], "record_id")
+    return with_year_month(observations(stored.unionByName(delivery)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.columns import any_of, first_match, int_div
 from loanlens.operators.intake.quality import with_repeated_id
 from loanlens.operators.joins import lookup
+from loanlens.operators.skew import shuffle_partitions
 from loanlens.operators.warehouse.integrity import too_long
 from loanlens.policy import CALENDAR_SPAN, MAX_LENGTHS
 from loanlens.schemas import CUSTOMERS, EXTRACT
@@ -48,7 +49,7 @@ def _settle_repeats(rows: DataFrame, extract: DataFrame) -> DataFrame:
     return (
         lookup(versions, loans, "loan_id", keys_like=extract)
         .withColumn("chunk", F.explode(F.sequence(F.lit(0), int_div(last_copy, COPIES_PER_CHUNK))))
-        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "loan_id", chunk)
+        .repartition(shuffle_partitions(rows), "loan_id", chunk)
         .withColumn("copy", F.explode(copies_in_chunk))
         .select(*rows.columns, reason.alias("reason"))
     )

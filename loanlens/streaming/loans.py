@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.ageing import bucket_label, bucket_rank, movement_type
 from loanlens.functions.periods import month_label
-from loanlens.operators.history.observations import OBSERVATION_KEY, latest_per_key, loan_timeline, with_month
+from loanlens.operators.history.observations import OBSERVATION_KEY, by_loan, latest_per_key, loan_timeline, with_month
 from loanlens.sources.versions import Versions
 from loanlens.streaming.job import StreamJob, read_feed
 from loanlens.streaming.state import BatchLog
@@ -92,7 +92,7 @@ class BucketMovements(StreamJob):
             F.max_by("prior_rank", "revision").alias("stored_prior_rank"),
         )
         as_stored = F.equal_null("record_id", "stored_record_id") & F.equal_null("prior_rank", "stored_prior_rank")
-        revised = timelines.withColumn("prior_rank", F.lag("rank").over(loan_timeline())).where(~as_stored)
+        revised = by_loan(timelines).withColumn("prior_rank", F.lag("rank").over(loan_timeline())).where(~as_stored)
         self.log.append(revised.withColumn("revision", F.lit(batch_id)), batch_id)
 
     def result(self) -> DataFrame:
