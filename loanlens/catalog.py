@@ -17,8 +17,22 @@ from loanlens.streaming import ingest, loans, monitoring, totals
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
-    *(deliveries, extract, dry_run, loads, refresh, reports, headline, pack, analyses, instalments, estimates, models),
-    *(ingest, loans, totals, monitoring),
+    deliveries,
+    extract,
+    dry_run,
+    loads,
+    refresh,
+    reports,
+    headline,
+    pack,
+    analyses,
+    instalments,
+    estimates,
+    models,
+    ingest,
+    loans,
+    totals,
+    monitoring,
 )
 
 

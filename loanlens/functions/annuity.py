@@ -11,8 +11,10 @@ from loanlens.functions.columns import int_div
 # A yearly rate in basis points divided by this is the monthly rate.
 MONTHLY_BASIS = 12 * 100 * 100
 
-# Lifts an instalment that is exactly half a cent, but came out a few bits lower in doubles, back onto the half.
-_TIE_ALLOWANCE = 1 + 1e-15
+# Doubles cannot tell on which side of a half cent an instalment lies if it is this close to it, relative to its size.
+_TOO_CLOSE_TO_TELL = 1e-14
+_LONGEST_REPLAY_MONTHS = 1200
+_PARTS_PER_CENT = 10**8
 
 
 def _repaid_share(monthly_rate: Column, months: Column) -> Column:
@@ -20,12 +22,30 @@ def _repaid_share(monthly_rate: Column, months: Column) -> Column:
     return -F.expm1(-F.log1p(monthly_rate) * months)
 
 
+def _half_cent_more_is_not_too_much(whole_cents: Column, principal: Column, rate_bp: Column, months: Column) -> Column:
+    """Whether the exact instalment is at least ``whole_cents`` and a half, told by replaying the loan in decimals."""
+    precise = "decimal(38,6)"
+    start = principal.cast(precise) * _PARTS_PER_CENT
+    payment = whole_cents.cast(precise) * _PARTS_PER_CENT + _PARTS_PER_CENT // 2
+
+    def a_month_later(balance, _):
+        # Only the final sign matters, so the balance is kept from running away in either direction.
+        return F.greatest(F.least(balance + balance * rate_bp / MONTHLY_BASIS - payment, start), -payment)
+
+    return F.aggregate(F.array_repeat(F.lit(0), months.cast("int")), start, a_month_later) >= 0
+
+
 def instalment_cents(principal: Column, rate_bp: Column, months: Column) -> Column:
     """The instalment, rounded to a cent. A rate of zero or less spreads the principal evenly; null without a term."""
-    size, rate = F.abs(principal).cast("double"), rate_bp.cast("double")
-    annuity = size * rate / MONTHLY_BASIS / _repaid_share(rate / MONTHLY_BASIS, months) * _TIE_ALLOWANCE
-    unrounded = F.when(rate > 0, annuity).when(rate <= 0, size / months)
-    return F.when(months >= 1, F.signum(principal).cast("long") * F.floor(unrounded + 0.5))
+    size, rate = F.abs(principal), rate_bp.cast("double")
+    annuity = size * rate / MONTHLY_BASIS / _repaid_share(rate / MONTHLY_BASIS, months)
+    whole_cents = F.floor(annuity)
+    beyond_half = annuity - whole_cents - 0.5
+    in_doubt = (F.abs(beyond_half) < annuity * _TOO_CLOSE_TO_TELL) & (months <= _LONGEST_REPLAY_MONTHS)
+    replayed = _half_cent_more_is_not_too_much(whole_cents, size, rate_bp, months)
+    with_interest = whole_cents + F.when(in_doubt, replayed).otherwise(beyond_half >= 0).cast("int")
+    rounded = F.when(rate > 0, with_interest).when(rate <= 0, int_div(int_div(2 * size, months) + 1, 2))
+    return F.when(months >= 1, F.signum(principal).cast("long") * rounded)
 
 
 def interest_cents(balance: Column, rate_bp: Column) -> Column:

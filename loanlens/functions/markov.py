@@ -26,10 +26,11 @@ def _total(values: Column) -> Column:
 def transition_matrix(from_rank: ColumnOrName, to_rank: ColumnOrName, moves: ColumnOrName) -> Column:
     """Aggregate over move counts per pair of buckets: the share of each bucket's moves that go to each bucket.
 
-    A bucket without moves keeps its loans. Rows with a null ``to_rank`` are ignored.
+    A group has at most 25 such counts; rows with a null ``to_rank`` are ignored. A bucket without moves keeps its
+    loans.
     """
-    target = column(to_rank)
-    pairs = F.collect_list(F.when(target.isNotNull(), record(source=column(from_rank), target=target, moves=column(moves))))
+    pair = record(source=column(from_rank), target=column(to_rank), moves=column(moves))
+    pairs = F.collect_list(F.when(F.isnotnull(to_rank), pair))
 
     def count(matches):
         return _total(F.filter(pairs, matches)["moves"])
@@ -44,7 +45,11 @@ def transition_matrix(from_rank: ColumnOrName, to_rank: ColumnOrName, moves: Col
 
 def step(vector: Column, matrix: Column) -> Column:
     """The vector one month later."""
-    return _per_bucket(lambda rank: _total(F.zip_with(vector, matrix, lambda held, row: held * F.element_at(row, rank))))
+
+    def arriving(rank):
+        return _total(F.zip_with(vector, matrix, lambda held, row: held * F.element_at(row, rank)))
+
+    return _per_bucket(arriving)
 
 
 def after_months(vector: ColumnOrName, matrix: ColumnOrName, months: ColumnOrName) -> Column:

@@ -11,7 +11,7 @@ from loanlens.policy import BUCKETS, LOSS_RATE
 
 
 def with_dpd_bucket(loans: DataFrame, unknown: str | None = None) -> DataFrame:
-    """Add ``dpd_bucket`` and ``bucket_rank``. Loans in no bucket get nulls, or the name ``unknown`` and the last rank."""
+    """Add ``dpd_bucket`` and ``bucket_rank``. Loans in no bucket get nulls, or the name ``unknown`` and rank 6."""
     rank = bucket_rank()
     name = bucket_label(rank)
     if unknown is not None:

@@ -14,7 +14,7 @@ from loanlens.functions.periods import (
     utc_day,
 )
 from loanlens.operators.history.observations import OBSERVATION_KEY, observations, with_month
-from loanlens.operators.ranking import with_tile
+from loanlens.operators.ranking import with_rank_and_tile
 from loanlens.operators.star import summarise
 
 
@@ -48,9 +48,8 @@ def agent_quartile_migration(history: DataFrame, tiles: int = 4) -> DataFrame:
         .select("agent_id", "quarter", percent("paid_cents", "billed_cents").alias("recovery_rate_pct"))
     )
     timeline = Window.partitionBy("agent_id").orderBy("quarter")
-    quartiles = with_tile(rates, "recovery_rate_pct", ["agent_id"], tiles, within=["quarter"]).withColumn(
-        "prev_quartile", in_adjacent_period("tile", "quarter", timeline, -1)
-    )
+    ranked = with_rank_and_tile(rates, "recovery_rate_pct", ["agent_id"], tiles, within=["quarter"])
+    quartiles = ranked.withColumn("prev_quartile", in_adjacent_period("tile", "quarter", timeline, -1))
     streak_start = F.max(F.when(~F.col("prev_quartile").eqNullSafe(tiles), F.col("quarter"))).over(timeline)
     return quartiles.select(
         "agent_id",

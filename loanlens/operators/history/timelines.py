@@ -57,7 +57,7 @@ def loan_arrears_ledger(history: DataFrame) -> DataFrame:
 
 
 def delinquency_spells(history: DataFrame) -> DataFrame:
-    """Each loan's unbroken runs of overdue reports. Only a report of no arrears ends a run; a missing month does not."""
+    """Each loan's unbroken runs of overdue reports. A report of no arrears ends a run; a missing month does not."""
     timeline = loan_timeline()
     marked = aged_observations(history.withColumn("written_off", is_written_off())).withColumns(
         {

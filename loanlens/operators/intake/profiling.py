@@ -57,7 +57,8 @@ def profile_columns(loans: DataFrame) -> DataFrame:
             F.max(F.length("string")).alias("max_length"),
         )
     )
-    names = literal_rows(loans.sparkSession, (record(index=i, column_name=name) for i, name in enumerate(loans.columns)))
+    every_column = (record(index=index, column_name=name) for index, name in enumerate(loans.columns))
+    names = literal_rows(loans.sparkSession, every_column)
     passed = (F.col("null_count") == 0) | F.col("column_name").isin(*MAY_BE_NULL)
     return (
         names.join(profiles, "index", "left")

@@ -31,8 +31,10 @@ def _with_passed(results: DataFrame) -> DataFrame:
     return results.withColumn("passed", F.col("violations") == 0)
 
 
-def evaluate(loans: DataFrame, checked: Sequence[rules.Rule], by: Sequence[str] = (), **statistics: Column) -> DataFrame:
-    """The report of some row rules from one scan, per group if ``by`` is given, with any further aggregates beside it."""
+def evaluate(
+    loans: DataFrame, checked: Sequence[rules.Rule], by: Sequence[str] = (), **statistics: Column
+) -> DataFrame:
+    """The report of some row rules from one scan, per group if ``by`` is given, beside any further aggregates."""
     results = (
         record(
             check_id=rule.check_id,
@@ -77,7 +79,9 @@ def check_payment_consistency(loans: DataFrame) -> DataFrame:
     return evaluate(loans, rules.payment_rules())
 
 
-def check_date_range(loans: DataFrame, start: date = DISBURSEMENT_SPAN[0], end: date = DISBURSEMENT_SPAN[1]) -> DataFrame:
+def check_date_range(
+    loans: DataFrame, start: date = DISBURSEMENT_SPAN[0], end: date = DISBURSEMENT_SPAN[1]
+) -> DataFrame:
     """Check 5: disbursements outside a span of days, with the earliest and the latest one."""
     return evaluate(
         loans,

@@ -52,7 +52,8 @@ def with_predicted_rate(
     Features must not be null. Text features are categories; one not seen in training has no effect. ``shrinkage``
     pulls effects with little evidence towards none. If the outcome never varies, it is the prediction.
     """
-    pooled = training.groupBy(*features).agg(F.count("*").alias("cases"), F.avg(F.col(outcome).cast("double")).alias("rate"))
+    rate = F.avg(F.col(outcome).cast("double"))
+    pooled = training.groupBy(*features).agg(F.count("*").alias("cases"), rate.alias("rate"))
     cells = materialize(pooled, "cells")
     cases, positives = cells.agg(F.sum("cases"), F.sum(F.col("cases") * F.col("rate"))).first()
     overall = positives / cases if cases else UNINFORMED_RATE

@@ -4,40 +4,47 @@ A window puts all rows of a group into one task. Here the rows are cut into orde
 Each slice is numbered on its own and then moved up by the totals of the slices before it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import ColumnOrName, column, int_div
-from loanlens.operators.joins import lookup
 from loanlens.storage import materialize
 
 
-def with_running_totals(
-    rows: DataFrame, order: Sequence[ColumnOrName], values: Mapping[str, Column], within: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``running_<name>`` and ``total_<name>`` for each named value. ``order`` must leave no ties within a group."""
-    # Range boundaries come from a sample, so the slices are stored to keep both of their uses in agreement.
-    ranges = rows.repartitionByRange(*within, *order).withColumn("_slice", F.spark_partition_id())
-    sliced = materialize(ranges, "slices").withColumn("_slice", F.struct(*within, "_slice"))
+def _in_slices(rows: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str] = ()) -> DataFrame:
+    """Add ``_slice``, a struct of the ``within`` columns and a number that rises with the order."""
+    # Range boundaries come from a sample, so the slices are stored to keep all their uses in agreement.
+    ranges = rows.repartitionByRange(*within, *order)
+    return materialize(ranges.withColumn("_slice", F.struct(*within, F.spark_partition_id().alias("_n"))), "slices")
+
+
+def _sum_of_earlier_slices(name: str, group: WindowSpec) -> Column:
+    return F.coalesce(F.sum(name).over(group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
 
-    group = Window.partitionBy(*(F.col("_slice")[name] for name in within))
-    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    per_slice = sliced.groupBy("_slice").agg(*(F.sum(value).alias(name) for name, value in values.items()))
-    offsets = per_slice.select(
+def with_running_total(rows: DataFrame, order: Sequence[ColumnOrName], value: str) -> DataFrame:
+    """Add each row's ``position`` and the value's ``running_total`` and ``total``. ``order`` must leave no ties."""
+    sliced, everything = _in_slices(rows, order), Window.partitionBy()
+    slices = sliced.groupBy("_slice").agg(F.count("*").alias("rows"), F.sum(value).alias("sum"))
+    offsets = slices.select(
         "_slice",
-        F.struct(*(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in values)).alias("_offset"),
-        *(F.sum(name).over(group).alias(f"total_{name}") for name in values),
+        _sum_of_earlier_slices("rows", everything).alias("_rows_before"),
+        _sum_of_earlier_slices("sum", everything).alias("_sum_before"),
+        F.sum("sum").over(everything).alias("total"),
     )
-
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {f"running_{name}": F.col("_offset")[name] + F.sum(value).over(so_far) for name, value in values.items()}
-    return sliced.join(offsets, "_slice").withColumns(running).drop("_slice", "_offset")
+    return sliced.join(offsets, "_slice").select(
+        *rows.columns,
+        (F.col("_rows_before") + F.row_number().over(so_far)).alias("position"),
+        (F.col("_sum_before") + F.sum(value).over(so_far)).alias("running_total"),
+        "total",
+    )
 
 
 def tile(position: ColumnOrName, rows: ColumnOrName, tiles: int) -> Column:
-    """Which of ``tiles`` runs a position falls in, when the runs differ by at most one row and the longer come first."""
+    """Which of ``tiles`` runs a position falls in, if the runs differ by at most one row and the longer come first."""
     index, total = column(position) - 1, column(rows)
     short_length, long_runs = int_div(total, tiles), total % tiles
     if_all_long = int_div(index, short_length + 1)
@@ -45,22 +52,33 @@ def tile(position: ColumnOrName, rows: ColumnOrName, tiles: int) -> Column:
     return (F.greatest(if_all_long, after_long_runs) + 1).cast("int")
 
 
-def with_tile(
+def with_rank_and_tile(
     rows: DataFrame, score: str, tie_break: Sequence[str], tiles: int, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``position`` and ``tile`` by descending score, null scores last."""
-    numbered = with_running_totals(rows, [F.desc_nulls_last(score), *tie_break], {"rows": F.lit(1)}, within)
-    return numbered.select(
+    """Add each row's ``position``, ``tile`` and ``rank`` in its group, by descending score with null scores last.
+
+    Rows with equal scores share a rank, leaving gaps; ``tie_break`` decides their positions and tiles.
+    """
+    best_first = F.desc_nulls_last(score)
+    sliced = _in_slices(rows, [best_first, *tie_break], within)
+    group_key = [F.col("_slice")[name] for name in within]
+    group, tie = Window.partitionBy(*group_key), Window.partitionBy(*group_key, score)
+    # Only a slice's best score can also occur in earlier slices.
+    offsets = (
+        sliced.groupBy("_slice", score)
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_tied_before", _sum_of_earlier_slices("_rows", tie))
+        .groupBy("_slice")
+        .agg(F.sum("_rows").alias("_rows"), F.max("_tied_before").alias("_tied_before"))
+        .withColumns({"_before": _sum_of_earlier_slices("_rows", group), "_all": F.sum("_rows").over(group)})
+    )
+    in_slice = Window.partitionBy("_slice")
+    position = F.col("_before") + F.row_number().over(in_slice.orderBy(best_first, *tie_break))
+    local_rank = F.rank().over(in_slice.orderBy(best_first))
+    rank = F.col("_before") + local_rank - F.when(local_rank == 1, F.col("_tied_before")).otherwise(0)
+    return sliced.join(offsets, "_slice").select(
         *rows.columns,
-        F.col("running_rows").alias("position"),
-        tile("running_rows", "total_rows", tiles).alias("tile"),
+        position.alias("position"),
+        tile(position, "_all", tiles).alias("tile"),
+        rank.cast("int").alias("rank"),
     )
-
-
-def with_rank_and_tile(
-    rows: DataFrame, score: str, tie_break: Sequence[str], tiles: int, within: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``position`` and ``tile``, and a ``rank`` that rows with equal scores share, leaving gaps."""
-    tiled = with_tile(rows, score, tie_break, tiles, within).withColumn("_tie", F.struct(*within, score))
-    ranks = tiled.groupBy("_tie").agg(F.min("position").cast("int").alias("rank"))
-    return lookup(tiled, ranks, "_tie").drop("_tie")

@@ -7,7 +7,7 @@ from loanlens.functions.ageing import bucket_label, bucket_rank, is_delinquent
 from loanlens.functions.money import from_cents, sum_cents
 from loanlens.functions.periods import calendar_day, month_name
 from loanlens.operators.enrich import with_dpd_bucket
-from loanlens.operators.ranking import with_running_totals
+from loanlens.operators.ranking import with_running_total
 from loanlens.operators.star import Star
 from loanlens.policy import UNKNOWN_BUCKET
 
@@ -56,14 +56,13 @@ def exposure_concentration(fact: DataFrame) -> DataFrame:
     """All overdue borrowers, largest overdue exposure first, with their own and their cumulative share of it."""
     overdue = fact.where(is_delinquent() & (F.col("loan_amount") > 0))
     borrowers = overdue.groupBy("customer_id").agg(sum_cents("loan_amount").alias("cents"))
-    ranked = with_running_totals(borrowers, [F.desc("cents"), "customer_id"], {"rows": F.lit(1), "cents": F.col("cents")})
-    total = F.col("total_cents").cast("double")
-    return ranked.select(
+    total = F.col("total").cast("double")
+    return with_running_total(borrowers, [F.desc("cents"), "customer_id"], "cents").select(
         "customer_id",
         from_cents("cents").alias("overdue_exposure"),
-        F.col("running_rows").alias("borrower_rank"),
+        F.col("position").alias("borrower_rank"),
         (F.col("cents") / total * 100).alias("share_pct"),
-        (F.col("running_cents") / total * 100).alias("cumulative_share_pct"),
+        (F.col("running_total") / total * 100).alias("cumulative_share_pct"),
     )
 
 

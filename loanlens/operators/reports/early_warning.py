@@ -84,7 +84,9 @@ def sma2_by_product(star: Star, loss_rate: float = LOSS_RATE) -> DataFrame:
     )
 
 
-def dpd_stress_scenarios(star: Star, extra_days: Sequence[int] = STRESS_DAYS, loss_rate: float = LOSS_RATE) -> DataFrame:
+def dpd_stress_scenarios(
+    star: Star, extra_days: Sequence[int] = STRESS_DAYS, loss_rate: float = LOSS_RATE
+) -> DataFrame:
     """Each region's non-performing loans if overdue borrowers paid nothing for so many more days.
 
     The scenarios are applied to totals by dpd, so their number does not add to the work per loan.

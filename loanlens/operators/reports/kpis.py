@@ -131,5 +131,6 @@ def kpis_by_borrower_segment(star: Star) -> DataFrame:
         cells.select("*", F.inline(F.array(*(record(attribute=name, segment=F.col(name)) for name in segments))))
         .groupBy("attribute", "segment")
         .agg(F.sum("customers").alias("customers"), *combined(cells))
-        .select("attribute", "segment", F.col("loans").alias("loan_count"), "customers", *(kpi.column() for kpi in kpis))
+        .withColumn("loan_count", F.col("loans"))
+        .select("attribute", "segment", "loan_count", "customers", *(kpi.column() for kpi in kpis))
     )

@@ -25,7 +25,8 @@ DAILY_MEASURES = ("loans", "delinquent_loans", "npa_loans", "exposure_cents", "d
 def _rates_by_period(star: Star, quarterly: bool = False) -> DataFrame:
     month = month_number("day")
     days = star.totals(["due_date_id"], DAILY_MEASURES).withColumn("day", calendar_day("due_date_id"))
-    periods = roll_up(days.where(F.col("day").isNotNull()), (quarter_number(month) if quarterly else month).alias("period"))
+    period = quarter_number(month) if quarterly else month
+    periods = roll_up(days.where(F.isnotnull("day")), period.alias("period"))
     return periods.withColumns(
         {
             "total_loans": F.col("loans"),

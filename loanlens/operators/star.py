@@ -75,6 +75,7 @@ class Star:
         return summarise(loans, [bucket_rank().alias(key) if key == "bucket_rank" else key for key in by], measures)
 
     def with_dimensions(self, loans: DataFrame) -> DataFrame:
-        """Those of the given fact rows whose customer, product and branch are known, with the columns of all three."""
+        """The given fact rows whose customer, product and branch are known, with the columns of all three."""
         named = lookup(loans, self.customers, "customer_id")
-        return lookup(lookup(named, self.products, "product_id"), self.branches, "branch_id")
+        named = lookup(named, self.products, "product_id", keys_like=loans)
+        return lookup(named, self.branches, "branch_id", keys_like=loans)

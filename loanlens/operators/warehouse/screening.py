@@ -6,16 +6,18 @@ Only what would break a constraint stops a loan. Odd amounts, statuses or days p
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import any_of, first_match, int_div
+from loanlens.functions.columns import any_of, first_match, holds
 from loanlens.operators.intake.quality import with_repeated_id
 from loanlens.operators.joins import lookup
 from loanlens.operators.skew import shuffle_partitions
 from loanlens.operators.warehouse.integrity import too_long
 from loanlens.policy import CALENDAR_SPAN, MAX_LENGTHS
 from loanlens.schemas import CUSTOMERS, EXTRACT
+from loanlens.storage import materialize
 
 NOT_WAREHOUSED = ("interest_rate", "tenure_months", "payment_date", "branch_name")
 LOOKED_UP = ("product_type", "branch_id")
+DATE_KEYS = ("disbursement_date", "due_date")
 CONFLICT = "conflicting rows for loan_id"
 SURPLUS_COPY = "surplus copy"
 COPIES_PER_CHUNK = 10_000
@@ -24,47 +26,56 @@ COPIES_PER_CHUNK = 10_000
 def _with_defect(loans: DataFrame, products: DataFrame, branches: DataFrame) -> DataFrame:
     """Add ``reason``: the first defect that the row has by itself, or null."""
     required = [name for name in EXTRACT.names if name not in NOT_WAREHOUSED]
+    free_texts = [name for name in required if name in MAX_LENGTHS and name not in LOOKED_UP]
     defect = first_match(
         [
             *((F.isnull(name), f"missing {name}") for name in required),
-            *((too_long(name), f"{name} too long") for name in required if name in MAX_LENGTHS and name not in LOOKED_UP),
+            *((too_long(name), f"{name} too long") for name in free_texts),
             *((F.isnull(f"known_{name}"), f"unknown {name}") for name in LOOKED_UP),
-            *((~F.col(name).between(*CALENDAR_SPAN), f"{name} not in calendar") for name in ("disbursement_date", "due_date")),
+            *((~F.col(name).between(*CALENDAR_SPAN), f"{name} not in calendar") for name in DATE_KEYS),
         ]
     )
     matched = loans
-    for name, table in zip(LOOKED_UP, (products, branches)):
-        matched = lookup(matched, table.select(name, F.lit(True).alias(f"known_{name}")), name, "left", keys_like=loans)
+    for name, table in zip(LOOKED_UP, (products, branches), strict=True):
+        known = table.select(name, F.lit(True).alias(f"known_{name}"))
+        matched = lookup(matched, known, name, "left", keys_like=loans)
     return matched.select(*loans.columns, defect.alias("reason"))
 
 
-def _settle_repeats(rows: DataFrame, extract: DataFrame) -> DataFrame:
-    """Give a ``reason`` to all rows of a loan whose rows differ, and to all but one of a loan's identical rows."""
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    loans = versions.groupBy("loan_id").agg((F.count("*") > 1).alias("in_conflict"))
-    # Copies are restored in chunks that are shuffled in between, so no task has to write all copies of one row.
-    chunk, last_copy = F.col("chunk"), F.col("copies") - 1
-    copies_in_chunk = F.sequence(chunk * COPIES_PER_CHUNK, F.least((chunk + 1) * COPIES_PER_CHUNK - 1, last_copy))
-    reason = F.when(F.col("in_conflict"), CONFLICT).when(F.col("copy") > 0, SURPLUS_COPY)
+def _restore_copies(groups: DataFrame) -> DataFrame:
+    """Each ``row`` as often as its ``copies`` say; all but the first have a ``reason``.
+
+    Copies are made in chunks that are shuffled in between, so no task has to write all copies of one row.
+    """
+    chunks = (groups.agg(F.sum("copies")).first()[0] or 0) // COPIES_PER_CHUNK + 1
+    last_copy, first_in_chunk = F.col("copies") - 1, F.col("first_in_chunk")
     return (
-        lookup(versions, loans, "loan_id", keys_like=extract)
-        .withColumn("chunk", F.explode(F.sequence(F.lit(0), int_div(last_copy, COPIES_PER_CHUNK))))
-        .repartition(shuffle_partitions(rows), "loan_id", chunk)
-        .withColumn("copy", F.explode(copies_in_chunk))
-        .select(*rows.columns, reason.alias("reason"))
+        groups.withColumn("first_in_chunk", F.explode(F.sequence(F.lit(0), last_copy, F.lit(COPIES_PER_CHUNK))))
+        .repartition(min(chunks, shuffle_partitions(groups)), "loan_id", first_in_chunk)
+        .withColumn("last_in_chunk", F.least(first_in_chunk + COPIES_PER_CHUNK - 1, last_copy))
+        .withColumn("copy", F.explode(F.sequence(first_in_chunk, "last_in_chunk")))
+        .select("row.*", F.when(F.col("copy") > 0, SURPLUS_COPY).alias("reason"))
     )
 
 
 def screen_loans(extract: DataFrame, products: DataFrame, branches: DataFrame) -> DataFrame:
     """Every row of the extract with the ``reason`` why it is rejected, which is null for the rows that load.
 
-    A loan loads, once, if it has rows without defects and those are all identical. Only rows whose id is repeated are
-    compared with each other.
+    A loan loads, once, if it has rows without defects and those are all identical. Only rows with a repeated id are
+    compared, by their least and their greatest, which takes one row per id however often the id occurs.
     """
-    rows = with_repeated_id(_with_defect(extract.select(*EXTRACT.names), products, branches))
-    contested = F.col("repeated_id") & F.col("reason").isNull()
-    settled = _settle_repeats(rows.where(contested).select(*EXTRACT.names), extract)
-    return rows.where(~contested).drop("repeated_id").unionByName(settled)
+    loans, is_sound, whole_row = extract.select(*EXTRACT.names), F.isnull("reason"), F.struct(*EXTRACT.names)
+    repeated = _with_defect(with_repeated_id(loans).where("repeated_id"), products, branches).where(is_sound)
+    compared = repeated.groupBy("loan_id").agg(
+        F.min(whole_row).alias("row"),
+        F.count("*").alias("copies"),
+        (F.min(whole_row) == F.max(whole_row)).alias("identical"),
+    )
+    groups = materialize(compared, "repeats")
+    rows = lookup(_with_defect(loans, products, branches), groups.select("loan_id", "identical"), "loan_id", "left")
+    reason = F.coalesce("reason", F.when(~F.col("identical"), CONFLICT))
+    others = rows.where(~holds(is_sound & F.col("identical"))).select(*EXTRACT.names, reason.alias("reason"))
+    return others.unionByName(_restore_copies(groups.where("identical")))
 
 
 def loaded_loans(screened: DataFrame) -> DataFrame:

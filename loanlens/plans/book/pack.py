@@ -60,7 +60,10 @@ def _with_shared_totals(star: Star) -> Star:
 
 
 def _write_reports(
-    spark: SparkSession, reports: Mapping[str, Callable[[Source], DataFrame]], prepare: Callable[[], Source], folder: str
+    spark: SparkSession,
+    reports: Mapping[str, Callable[[Source], DataFrame]],
+    prepare: Callable[[], Source],
+    folder: str,
 ) -> dict[str, DataFrame]:
     """Write the reports that the folder lacks. Return the rows of all of them, without columns, for counting."""
     missing = [name for name in reports if not is_complete(spark, f"{folder}/{name}")]

@@ -1 +1 @@
-"""Jobs that receive CSV deliveries and judge an extract."""
+"""Jobs that receive CSV deliveries and check an extract."""

@@ -21,7 +21,7 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Judge each delivered file on its own; write its ``rule_results`` and return the written ``verdicts``."""
+    """Check each delivered file on its own; write its ``rule_results`` and return the written ``verdicts``."""
     folder = out_dir or new_folder(spark, "file_quality")
     parsed = materialize(parse_lines(read_delivery(spark, data_dir)), "parsed")
     results = rule_report(staged_rows(parsed), read_table(spark, data_dir, "loan_products"), by=["file_name"])

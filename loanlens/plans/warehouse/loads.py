@@ -32,7 +32,10 @@ def load_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def _upsert_table(versions: Versions, data_dir: str, name: str, incoming: DataFrame, **others: DataFrame) -> DataFrame:
-    """Publish the stored table merged with ``incoming``. Until there is a version, the input table is the stored one."""
+    """Publish the stored table merged with ``incoming``.
+
+    The stored table starts as the input table of that name, which is read where it lies instead of being copied first.
+    """
     stored = read_table(versions.spark, data_dir, name)
     if versions.complete():
         stored = versions.spark.read.schema(stored.schema).parquet(f"{versions.latest()}/{name}")

@@ -7,6 +7,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join whose partitions turn out small is hashed instead of sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The reports share many stages; these let Spark compile each of them once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression triples the time taken to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -14,6 +19,6 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with the default settings and ``settings`` on top; spark-submit picks the master if none is given."""
+    """A session with the default settings and ``settings`` on top. Without a master, spark-submit picks it."""
     builder = SparkSession.builder.appName("loanlens").config(map=DEFAULT_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

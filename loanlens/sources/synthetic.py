@@ -64,7 +64,7 @@ def starter_branches(spark: SparkSession) -> DataFrame:
 
 
 def synthesize_loans(spark: SparkSession, loans: int, seed: int = 42, agents: int = 15) -> DataFrame:
-    """An extract of so many loans, with the expected bucket mix. Current loans are paid in full and others not at all."""
+    """An extract of so many loans with the expected bucket mix. Current loans are paid in full, others not at all."""
 
     def number(purpose, lowest, highest, of="id"):
         return F.pmod(F.xxhash64(of, F.lit(seed), F.lit(purpose)), F.lit(highest - lowest + 1)) + lowest
@@ -75,9 +75,12 @@ def synthesize_loans(spark: SparkSession, loans: int, seed: int = 42, agents: in
     def chance(purpose, percent, of="id"):
         return number(purpose, 0, 99, of) < percent
 
+    def days_past_due(bucket):
+        return number("dpd", bucket.first_day, DEEPEST_DPD if bucket.last_day is None else bucket.last_day)
+
     thresholds = accumulate(bucket.target_pct for bucket in policy.BUCKETS)
     dpd = first_match(
-        (chance("bucket", threshold), number("dpd", bucket.first_day, DEEPEST_DPD if bucket is policy.NPA else bucket.last_day))
+        (chance("bucket", threshold), days_past_due(bucket))
         for bucket, threshold in zip(policy.BUCKETS, thresholds, strict=True)
     )
     drawn = spark.range(1, loans + 1).select(

@@ -29,7 +29,7 @@ def read_landing(spark: SparkSession, data_dir: str, files_per_batch: int = FILE
 
 
 class StreamJob(ABC):
-    """A stream applied to stored tables. Tables and checkpoint share one folder and must be kept or dropped together."""
+    """A stream applied to stored tables. They share a folder with the checkpoint and are of no use without it."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark

@@ -31,7 +31,8 @@ class LoanState(StreamJob):
         self.updates = Versions(spark, f"{self.folder}/updates")
 
     def _latest(self, standings: DataFrame) -> DataFrame:
-        return standings.groupBy("loan_id").agg(F.max(F.struct(*self.STANDING)).alias("last")).select("loan_id", "last.*")
+        latest = standings.groupBy("loan_id").agg(F.max(F.struct(*self.STANDING)).alias("standing"))
+        return latest.select("loan_id", "standing.*")
 
     def _stored(self, before: int | None = None) -> tuple[DataFrame, bool]:
         """The last snapshot with the updates since, and whether there are any such updates."""

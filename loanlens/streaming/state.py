@@ -11,7 +11,7 @@ from loanlens.sources.versions import Versions
 
 
 class BatchLog:
-    """Rows appended batch by batch. They are sorted by ``month``, so that a lookup skips the months it does not need."""
+    """Rows appended batch by batch, sorted by ``month`` so that a scan can skip the months it does not need."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.batches = Versions(spark, folder)
@@ -43,7 +43,7 @@ class ObservationLog(BatchLog):
         super().__init__(spark, folder, f"loan_id string, month int, record_id bigint, {values}, weight int")
 
     def record(self, reports: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return the weighted changes that a batch of reports makes. Copies and outdated reports make none."""
+        """Store and return the weighted changes that a batch makes. Copies and outdated reports make none."""
         key = list(OBSERVATION_KEY)
         arrived = latest_per_key(reports, key, "record_id")
         earlier = self.before(batch_id, months_of=reports)

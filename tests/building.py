@@ -13,10 +13,13 @@ from loanlens.schemas import EXTRACT, INPUT_TABLES
 HEADER = ",".join(EXTRACT.names)
 
 PRODUCTS = [
-    {"product_id": 1, "product_type": "Cash", "risk_category": "High", "min_amount": 1000.0, "max_amount": 500_000.0},
-    {"product_id": 2, "product_type": "Car", "risk_category": "Medium", "min_amount": 50_000.0, "max_amount": 900_000.0},
-    {"product_id": 3, "product_type": "Roof", "risk_category": "Low", "min_amount": 100.5, "max_amount": 100_000.0},
-    {"product_id": 4, "product_type": "Unused", "risk_category": "Low", "min_amount": 1.0, "max_amount": 2.0},
+    dict(zip(INPUT_TABLES["loan_products"].names, product, strict=True))
+    for product in [
+        (1, "Cash", "High", 1000.0, 500_000.0),
+        (2, "Car", "Medium", 50_000.0, 900_000.0),
+        (3, "Roof", "Low", 100.5, 100_000.0),
+        (4, "Unused", "Low", 1.0, 2.0),
+    ]
 ]
 BRANCHES = [
     {"branch_id": f"B{number}", "branch_name": name, "region": region}
@@ -40,7 +43,8 @@ BRANCHES = [
 
 def customer(customer_id="C1", **changes):
     """A row of ``borrowers``."""
-    return {"customer_id": customer_id, "customer_name": "Ana Test", "age": 30, "gender": "Female", "city": "Alby"} | changes
+    details = {"customer_name": "Ana Test", "age": 30, "gender": "Female", "city": "Alby"}
+    return {"customer_id": customer_id} | details | changes
 
 
 def staged(loan_id="L1", **changes):

@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def crowded_spark(spark):
-    """A session that treats small tables like huge ones: nothing is broadcast, and files and shuffles stay in pieces."""
+    """A session that treats small tables like huge ones: nothing is broadcast, and the work stays in many pieces."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -42,7 +42,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    """The folder of sample tables that are large enough to judge estimates and models."""
+    """The folder of sample tables that are large enough for estimates and models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

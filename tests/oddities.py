@@ -14,8 +14,9 @@ AMOUNTS = [0.0, 0.01, 0.5, 2.5, 100.5, 999.99, 1000.0, 1234.17, 100_000.0, 500_0
 STATUSES = ["Active", "Active", "Closed", "NPA", "Written-Off", "written-off", ""]
 NAMES = ["Ana Test", "ANA TEST", " Ana Test ", "Zoë Test", "Zoë Test", "Ａ", "\U0001d400", "NA", "", 'a,"b"\n']
 BRANCH_IDS = ["B1"] * 5 + [f"B{number}" for number in range(2, 10)] + ["b1", "B1 ", "B99"]
-DAYS = [date(2021, 12, 31), date(2022, 1, 1), date(2023, 12, 31), date(2024, 1, 1), date(2024, 12, 31), date(2025, 1, 1)]
-DAY_IDS = [20220101, 20220131, 20220228, 20220701, 20231231, 20240229, 20241231, 20230229, 20221301, 20220400, 20250101, 0, -7]
+DAYS = [day for year in (2022, 2024, 2025) for day in (date(year - 1, 12, 31), date(year, 1, 1))]
+IMPOSSIBLE_DAY_IDS = [20230229, 20221301, 20220400, 20250101, 0, -7]
+DAY_IDS = [20220101, 20220131, 20220228, 20220701, 20231231, 20240229, 20241231, *IMPOSSIBLE_DAY_IDS]
 
 STAGED_ODDITIES = {
     "customer_id": ["", "c1", "C" * 20, "C" * 21],
@@ -131,7 +132,7 @@ def _csv_lines(draw):
         *csv_file("empty_header.csv", ["", csv_line()]),
         *csv_file("broken_header.csv", ['a"b,c', "1,2"]),
         *csv_file("no_header.csv", [HEADER, csv_line(loan_id="HEADLESS")])[1:],
-        *csv_file("narrow.csv", ['"a ""b""",,c,c', "9223372036854775807,1,NULL,1", "1,9223372036854775808,,2022-01-01"]),
+        *csv_file("narrow.csv", ['"a ""b""",,c,c', f"{2**63 - 1},1,NULL,1", f"1,{2**63},,2022-01-01"]),
     ]
 
 
@@ -152,7 +153,9 @@ def odd_tables(seed=0):
     """Rows for every input table but the products and branches, in no useful order."""
     draw = random.Random(seed)
     customers = [
-        customer(f"C{number}", customer_name=draw.choice(NAMES), age=draw.choice([-5, 0, 29, 30]), city=draw.choice(NAMES))
+        customer(
+            f"C{number}", customer_name=draw.choice(NAMES), age=draw.choice([-5, 0, 29, 30]), city=draw.choice(NAMES)
+        )
         for number in range(10, 35)
     ]
     tables = {

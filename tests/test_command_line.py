@@ -14,10 +14,12 @@ from tests.building import values
 def test_synthetic_loans_pass_every_rule_and_have_the_expected_mix(spark):
     loans = synthesize_loans(spark, 20_000)
     assert loans.schema.simpleString() == EXTRACT.simpleString()
-    assert values(quality.quality_summary(quality.rule_report(loans, starter_products(spark)))) == [(20_000, 8, 0, True)]
+    report = quality.rule_report(loans, starter_products(spark))
+    assert values(quality.quality_summary(report)) == [(20_000, 8, 0, True)]
     for actual, target in values(quality.bucket_distribution(loans), "actual_pct", "target_pct"):
         assert actual == pytest.approx(target, abs=1)
-    extremes = loans.agg(*(end(name) for name in ("age", "interest_rate", "tenure_months", "dpd") for end in (F.min, F.max)))
+    ranged = ("age", "interest_rate", "tenure_months", "dpd")
+    extremes = loans.agg(*(end(name) for name in ranged for end in (F.min, F.max)))
     assert values(extremes) == [(22, 65, 8.0, 24.0, 12, 60, 0, 180)]
 
 

@@ -34,7 +34,8 @@ def test_a_correction_wins_with_its_nulls(spark):
 
 
 def test_spells_end_only_with_a_report_of_no_arrears(spark):
-    rows = [*timeline("L1", [5, ..., None, 70, 0, 0, 20], amount_paid=1.1), reported(9, "L1", 7, 95, loan_status="Written-Off")]
+    rows = timeline("L1", [5, ..., None, 70, 0, 0, 20], amount_paid=1.1)
+    rows.append(reported(9, "L1", 7, 95, loan_status="Written-Off"))
     spells = timelines.delinquency_spells(frame(spark, "loan_history", rows)).orderBy("spell_no")
     assert values(spells) == [
         ("L1", 1, "2022-01", "2022-04", 2, 70, 2.2, "Cured"),

@@ -41,7 +41,8 @@ def test_staging_accounts_for_every_line_and_replaces_an_earlier_run(spark, tmp_
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(crowded_spark, tmp_path):
-    files = {"large.csv": [f"{n},{'x' * (n % 90)}" if n % 7 else "" for n in range(6000)], "a b+c%20.csv": ["é", "", "z"]}
+    large = [f"{number},{'x' * (number % 90)}" if number % 7 else "" for number in range(6000)]
+    files = {"large.csv": large, "a b+c%20.csv": ["é", "", "z"]}
     for name, lines in files.items():
         (tmp_path / name).write_text("\r\n".join(lines) + "\r\n", encoding="utf-8")
     assert crowded_spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
@@ -50,7 +51,8 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(crowded_spark, tmp_path)
 
 
 def test_export_keeps_awkward_text_and_writes_plain_numbers(spark, tmp_path):
-    texts = ['"', '""', "a,b", " padded ", "two\nlines", "cr\r\nlf", "\r", "back\\", '\\"', "#1", "NA", "\0", "ü" * 3000]
+    texts = ['"', '""', "a,b", "two\nlines", "cr\r\nlf", "\r", '\\"']
+    texts += [" padded ", "back\\", "#1", "NA", "\0", "ü" * 3000]
     rows = [staged(text, loan_status=text, loan_amount=184_920_000.0) for text in texts] * 2 + [{}]
     data_dir, out = data_folder(tmp_path / "in", files=2, loan_staging=rows), tmp_path / "out"
     deliveries.export_loans_csv(spark, data_dir, str(out))

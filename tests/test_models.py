@@ -106,7 +106,7 @@ def test_origination_score_ignores_how_the_scored_loans_turned_out(spark, sample
     book = read_book(spark, sample_dir)
     recent = F.col("disbursement_date_id") >= 20230701
     outcome = {"dpd": 200, "amount_paid": 0.0, "loan_status": "NPA"}
-    ruined = book.fact.withColumns({name: F.when(recent, value).otherwise(F.col(name)) for name, value in outcome.items()})
+    ruined = book.fact.withColumns({name: F.when(recent, bad).otherwise(F.col(name)) for name, bad in outcome.items()})
     before, after = (
         dict(values(origination.score_origination_risk(star), "loan_id", "delinquency_probability"))
         for star in (book, Star(ruined, book.customers, book.products, book.branches))

@@ -80,6 +80,16 @@ def test_instalments_of_exactly_half_a_cent_round_up(spark):
     assert values(pricing.with_emi(loans)) == [(*loan, float(instalment_by_hand(*loan))) for loan in grid]
 
 
+def test_instalments_closer_to_half_a_cent_than_doubles_can_tell(spark):
+    grid = []
+    for rate_pct, months, size in product([7.99, 12.0, 23.5], [12, 60, 360], [10**8, 10**9, 10**10, 10**11]):
+        rate = exact(rate_pct) / 1200
+        half_cents_per_cent = 2 * rate / (1 - (1 + rate) ** -months)
+        grid.append((half_cents_per_cent.limit_denominator(size).denominator / 100, rate_pct, months))
+    loans = spark.createDataFrame(grid, "loan_amount double, interest_rate double, tenure_months int")
+    assert values(pricing.with_emi(loans)) == [(*loan, float(instalment_by_hand(*loan))) for loan in grid]
+
+
 def test_every_new_loan_is_priced_and_delivered(spark, data_dir, tmp_path):
     loans, expected = new_loans(data_dir), []
     for loan in loans:
@@ -102,7 +112,7 @@ def test_schedules_are_exact_to_the_cent(spark, data_dir):
 
 
 def assert_rates_are_right(rates):
-    for amount, months, instalment, rate in values(rates, "loan_amount", "tenure_months", "emi_amount", "effective_rate_pct"):
+    for _, amount, months, instalment, _, rate in values(rates):
         expected = rate_by_bisection(amount, months, instalment)
         assert rate == (expected and pytest.approx(expected, rel=1e-11, abs=1e-12))
 
@@ -118,6 +128,6 @@ def test_each_distinct_set_of_terms_gets_its_implied_rate(spark, data_dir):
 
 def test_implied_rates_from_next_to_nothing_to_enormous(spark):
     amounts = [-1, 0, 0.01, 0.3, 1199.99, 1200, 35_999_999.99]
-    grid = product(amounts, [0, 1, 2, 3, 12, 360, 100_000], [0, 0.01, 0.1, 100, 100_000])
+    grid = product(amounts, [0, 1, 2, 3, 12, 24, 360, 720, 100_000], [0, 0.01, 0.1, 100, 1200, 2400, 100_000])
     loans = [staged(loan_amount=amount, tenure_months=months, emi_amount=emi) for amount, months, emi in grid]
     assert_rates_are_right(pricing.effective_interest_rate(frame(spark, "loan_staging", loans)))

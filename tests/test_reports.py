@@ -64,7 +64,8 @@ def test_monthly_trend_bridges_months_without_loans(book):
 
 def test_branches_share_a_rank_and_show_risk_by_count_and_by_amount(book):
     scorecard = branches.branch_efficiency(book, top=1, attention_from=4)
-    assert values(scorecard, "branch_id", "par_pct", "exposure_at_risk_pct", "efficiency_rank", "performance_label") == [
+    columns = ("branch_id", "par_pct", "exposure_at_risk_pct", "efficiency_rank", "performance_label")
+    assert values(scorecard, *columns) == [
         ("B4", 50.0, 28.57, 1, "Top Performer"),
         ("B1", 66.67, 71.43, 2, "Average"),
         ("B2", 66.67, 53.85, 2, "Average"),
@@ -116,22 +117,26 @@ def test_period_labels(spark):
 
 
 def test_segments_can_be_taken_one_at_a_time(book):
-    sizes = {name: enrich.filter_segment(book.fact, name).count() for name in ("delinquent", "sma2", "npa", "collected")}
-    assert sizes == {"delinquent": 8, "sma2": 2, "npa": 2, "collected": 3}
+    sizes = {"delinquent": 8, "sma2": 2, "npa": 2, "collected": 3}
+    assert {name: enrich.filter_segment(book.fact, name).count() for name in sizes} == sizes
     with pytest.raises(ValueError, match="unknown segment"):
         enrich.filter_segment(book.fact, "late")
 
 
 def test_an_agent_who_billed_nothing_is_last_of_the_best_and_first_of_the_worst(spark):
     amounts = {"A1": (100, 50), "A2": (200, 100), "A3": (100, 100), "A4": (0, 0)}
-    book = star(spark, [booked(agent_id=a, emi_amount=billed, amount_paid=paid) for a, (billed, paid) in amounts.items()])
+    loans = [booked(agent_id=agent, emi_amount=billed, amount_paid=paid) for agent, (billed, paid) in amounts.items()]
+    book = star(spark, loans)
     assert values(agents.top_agents(book), "agent_id", "agent_rank") == [("A3", 1), ("A1", 2), ("A2", 2), ("A4", 4)]
     assert values(agents.bottom_agents(book, k=2), "category", "agent_id") == [("Bottom 2", "A4"), ("Bottom 2", "A1")]
 
 
 def test_a_preview_of_the_details_starts_with_the_lowest_ids(book):
     preview = borrowers.loan_details(book, limit=2)
-    assert values(preview, "loan_id", "branch_name", "month_name") == [("L01", "Quay", "February"), ("L02", "Mill", "February")]
+    assert values(preview, "loan_id", "branch_name", "month_name") == [
+        ("L01", "Quay", "February"),
+        ("L02", "Mill", "February"),
+    ]
 
 
 def test_audit_sample_is_even_weighted_and_repeatable(spark):

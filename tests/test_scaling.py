@@ -9,9 +9,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loanlens.catalog import jobs
+from loanlens.operators.history.observations import observations
+from loanlens.operators.intake.csv_lines import parse_lines
 from loanlens.operators.joins import lookup, measured
+from loanlens.operators.pricing import amortization_schedule, effective_interest_rate
 from loanlens.operators.ranking import tile, with_rank_and_tile
-from loanlens.operators.warehouse.screening import COPIES_PER_CHUNK, SURPLUS_COPY, screen_loans
+from loanlens.operators.warehouse.screening import CONFLICT, COPIES_PER_CHUNK, SURPLUS_COPY, screen_loans
+from loanlens.sources.tables import read_table
 from loanlens.storage import shared_folder
 from tests.building import BRANCHES, PRODUCTS, frame, staged, values
 
@@ -75,12 +79,39 @@ def test_sliced_ranks_agree_with_a_window_when_ties_span_slices(crowded_spark, w
     assert sorted(values(ranked, "id", "rank", "tile")) == sorted(values(expected))
 
 
-def test_copies_of_one_row_are_all_rejected_by_several_tasks(spark):
-    copies = 12 * COPIES_PER_CHUNK + 1
-    extract = frame(spark, "loan_staging", [staged()]).select("*", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+@pytest.mark.parametrize("identical", [True, False])
+def test_the_rows_of_one_loan_id_are_screened_by_several_tasks(spark, identical):
+    rows = 30 * COPIES_PER_CHUNK + 1
+    loan = {name: F.lit(value) for name, value in staged(dpd=0 if identical else F.col("id").cast("int")).items()}
+    extract = spark.range(rows, numPartitions=8).withColumns(loan)
     screened = screen_loans(extract, frame(spark, "loan_products", PRODUCTS), frame(spark, "branches", BRANCHES))
-    assert dict(values(screened.groupBy("reason").count())) == {None: 1, SURPLUS_COPY: copies - 1}
-    assert largest_task_share(screened) < 0.5
+    expected = {None: 1, SURPLUS_COPY: rows - 1} if identical else {CONFLICT: rows}
+    assert dict(values(screened.groupBy("reason").count())) == expected
+    assert largest_task_share(screened) < 0.3
+
+
+def test_a_loan_that_floods_the_feed_is_collapsed_before_it_is_shuffled(spark):
+    is_flood = F.col("id") % 3 == 0
+    history = spark.range(90_000).select(
+        F.col("id").alias("record_id"),
+        F.when(is_flood, "HOT").otherwise(F.col("id").cast("string")).alias("loan_id"),
+        F.make_date(F.lit(2022), F.col("id") % 2 + 1, F.lit(1)).alias("due_date"),
+    )
+    observed = observations(history)
+    assert "partial_max" in plan(observed) and "partial_max" not in plan(observations(history.where(~is_flood)))
+    assert observed.count() == 60_002
+    assert sorted(values(observed.where("loan_id = 'HOT'"), "record_id")) == [(89_994,), (89_997,)]
+
+
+@pytest.mark.parametrize(
+    ("operator", "table"),
+    [(parse_lines, "loan_csv_lines"), (effective_interest_rate, "loan_staging"), (amortization_schedule, "new_loans")],
+)
+def test_generated_methods_are_short_enough_for_the_jit_compiler(spark, sample_dir, capsys, operator, table):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    operator(read_table(session, sample_dir, table)).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
 @pytest.mark.parametrize("name", [n for n, job in jobs().items() if "out_dir" not in inspect.signature(job).parameters])

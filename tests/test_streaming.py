@@ -24,7 +24,9 @@ STREAMS = [
 
 
 @pytest.mark.parametrize(("job", "job_class", "feed", "tables"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS])
-def test_shuffled_files_and_a_stop_give_the_batch_answer(crowded_spark, odd_rows, tmp_path, job, job_class, feed, tables):
+def test_shuffled_files_and_a_stop_give_the_batch_answer(
+    crowded_spark, odd_rows, tmp_path, job, job_class, feed, tables
+):
     spark, out = crowded_spark, str(tmp_path / "out")
     data_dir = data_folder(tmp_path / "in", borrowers=odd_rows["borrowers"])
     *early_files, last_file = (odd_rows[feed][index::4] for index in range(4))

@@ -70,7 +70,8 @@ def test_each_rejected_row_is_given_its_reason(spark):
 def test_unsound_tables_are_refused(spark, tmp_path):
     extract = frame(spark, "loan_staging", [staged(), staged(branch_id="B99", agent_name=None)])
     tables = build_star(extract, frame(spark, "loan_products", PRODUCTS), frame(spark, "branches", BRANCHES))
-    with pytest.raises(IntegrityError, match="agent_name not_null: 1.*branch_id foreign_key: 1.*loan_id primary_key: 1"):
+    findings = "agent_name not_null: 1.*branch_id foreign_key: 1.*loan_id primary_key: 1"
+    with pytest.raises(IntegrityError, match=findings):
         write_star(tables, str(tmp_path))
 
 
@@ -92,7 +93,9 @@ def test_a_stopped_load_leaves_the_warehouse_as_it_was_and_can_be_rerun(spark, t
     assert values(loaded.customers, "customer_id", "city") == [("C1", "Lowest")]
 
 
-@pytest.mark.parametrize(("job", "table"), [(loads.upsert_loan_book, "loan_book"), (loads.upsert_borrowers, "borrowers")])
+@pytest.mark.parametrize(
+    ("job", "table"), [(loads.upsert_loan_book, "loan_book"), (loads.upsert_borrowers, "borrowers")]
+)
 def test_merging_the_same_extract_again_changes_nothing(spark, odd_dir, tmp_path, job, table):
     merged = sorted(values(job(spark, odd_dir, str(tmp_path)).drop("change_type")))
     with stopping_at(table):
@@ -173,7 +176,8 @@ def test_refresh_resumes_after_the_last_finished_stage(spark, odd_dir, tmp_path)
     assert_matches_sql(headline, sql_statement(refresh.refresh_end_to_end), odd_dir)
     assert finished < data_files(run)
     counts = {stage: dict(values(spark.read.parquet(str(run / "stages" / stage)))) for stage in refresh.STAGES}
-    assert counts["staging"]["staging"] == counts["warehouse"]["fact_loan_payments"] + counts["warehouse"]["rejected_loans"]
+    loaded = counts["warehouse"]
+    assert counts["staging"]["staging"] == loaded["fact_loan_payments"] + loaded["rejected_loans"]
     assert counts["reports"].keys() == pack.BOOK_REPORTS.keys() and len(counts["reports"]) == 17
 
 
