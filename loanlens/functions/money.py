@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.columns import ColumnOrName, column, int_div
 
 WIDE_INTEGER = "decimal(38,0)"
+LARGEST_AMOUNT = 9e16
 _LOW_BITS = 16
 
 
@@ -48,6 +49,13 @@ def from_cents(total: ColumnOrName) -> Column:
     return column(total).cast("double") / 100
 
 
+def total_amount(amount: ColumnOrName) -> Column:
+    """Aggregate for unchecked input: the sum as an amount. Amounts too large to count in cents are added as doubles."""
+    value = column(amount)
+    countable = F.abs(value) < LARGEST_AMOUNT
+    return from_cents(sum_cents(value, countable)) + F.coalesce(F.sum(F.when(~countable, value)), F.lit(0.0))
+
+
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int, times: int = 1) -> Column:
     """``times * numerator / denominator`` for integers, rounded exactly; null for a zero denominator."""
     # Rounding looks at one more digit only, so the quotient can be cut off there by integer division.

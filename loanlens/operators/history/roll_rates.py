@@ -11,14 +11,16 @@ from loanlens.operators.history.observations import aged_observations, loan_time
 from loanlens.policy import BUCKETS, NPA, SMA0, SMA2
 
 
-def with_movement(observed: DataFrame) -> DataFrame:
-    """Add ``prior_bucket``, ``current_bucket`` and ``movement_type`` to observations.
+def with_movement(history: DataFrame) -> DataFrame:
+    """The history's observations with their ``month``, ``prior_bucket``, ``current_bucket`` and ``movement_type``.
 
     The prior bucket is that of the loan's previous observation, however many months back.
     """
-    ranked = observed.withColumns({"_rank": bucket_rank(), "_prior": F.lag(bucket_rank()).over(loan_timeline())})
+    ranks = {"_rank": bucket_rank(), "_prior": F.lag(bucket_rank()).over(loan_timeline())}
+    ranked = observations(history).withColumns(ranks)
     return ranked.select(
-        *observed.columns,
+        *history.columns,
+        "month",
         bucket_label("_prior").alias("prior_bucket"),
         bucket_label("_rank").alias("current_bucket"),
         movement_type("_prior", "_rank").alias("movement_type"),
@@ -28,7 +30,7 @@ def with_movement(observed: DataFrame) -> DataFrame:
 def movements(history: DataFrame) -> DataFrame:
     """Every observation that follows one with a known bucket, with the move between the two, in no special order."""
     return (
-        with_movement(observations(history))
+        with_movement(history)
         .where(F.col("prior_bucket").isNotNull())
         .select(
             "loan_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.columns import first_match
 from loanlens.functions.csv_fields import parse_value, split_fields, unescape
-from loanlens.functions.money import from_cents, sum_cents
+from loanlens.functions.money import total_amount
 from loanlens.schemas import EXTRACT
 
 SKIPPED, STAGED, REJECTED = "skipped", "staged", "rejected"
@@ -76,7 +76,7 @@ def line_account(parsed: DataFrame) -> DataFrame:
     outcome = F.col("outcome")
     return parsed.groupBy("file_name").agg(
         *(F.count_if(outcome == name).alias(f"{name}_lines") for name in (SKIPPED, STAGED, REJECTED)),
-        from_cents(sum_cents("loan_amount", outcome == STAGED)).alias("staged_exposure"),
+        total_amount(F.when(outcome == STAGED, F.col("loan_amount"))).alias("staged_exposure"),
     )
 
 

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.ageing import is_delinquent
-from loanlens.functions.columns import clamp, in_steps
+from loanlens.functions.columns import any_of, clamp, in_steps
 from loanlens.functions.money import sum_cents
 from loanlens.operators.history.observations import aged_observations
 from loanlens.policy import MAX_PLAUSIBLE_DPD
 from loanlens.storage import materialize
 
 FEATURES = ("overdue_share", "peak_depth", "paid_share")
-CELL_WIDTH = 0.02
+COARSEST_CELL = 1 / 32
+REFINEMENT = 8
 CELLS_PER_SEGMENT = 20
 
 
@@ -32,16 +33,20 @@ def borrower_behaviour(history: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_cells(borrowers: DataFrame, wanted: int) -> tuple[DataFrame, int]:
-    """The occupied cells of a grid over the features, and their number. The grid is refined while they are too few."""
-    for width in (CELL_WIDTH, CELL_WIDTH**2, CELL_WIDTH**3, CELL_WIDTH**9):
-        grid = borrowers.groupBy(*(in_steps(name, width).alias(f"{name}_cell") for name in FEATURES))
-        pooled = grid.agg(F.count("*").alias("borrowers"), F.array(*map(F.avg, FEATURES)).alias("mean"))
-        cells = materialize(pooled.repartition(1).sortWithinPartitions(*pooled.columns), "cells")
-        count = cells.count()
-        if count >= wanted:
-            break
-    return cells, count
+def _weighted_cells(borrowers: DataFrame, wanted: int, width: float = COARSEST_CELL) -> tuple[DataFrame, int]:
+    """The occupied cells of a grid over the features, and their number.
+
+    The grid is refined only while it has fewer than ``wanted`` cells, so it never has more than some ten thousands.
+    """
+    pooled = borrowers.groupBy(F.array(*(in_steps(name, width) for name in FEATURES)).alias("cell")).agg(
+        F.count("*").alias("borrowers"),
+        F.array(*map(F.avg, FEATURES)).alias("mean"),
+        any_of(F.min(name) != F.max(name) for name in FEATURES).alias("mixed"),
+    )
+    # In a fixed order, the same seed draws the same first centres.
+    cells = materialize(pooled.repartition(1).sortWithinPartitions("cell"), "cells")
+    count, mixed = cells.agg(F.count("*"), F.bool_or("mixed")).first()
+    return _weighted_cells(borrowers, wanted, width / REFINEMENT) if mixed and count < wanted else (cells, count)
 
 
 def segment_borrowers(history: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:

@@ -5,19 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators.reports import kpis
-from loanlens.sources.tables import read_book, read_table
+from loanlens.sources.tables import read_star, read_table
 from loanlens.storage import new_folder, write_table
 
 
 def refresh_dashboard_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace ``measures`` with all eight measures for the whole book and every slice by branch and product."""
     path = f"{out_dir or new_folder(spark, 'dashboard')}/measures"
-    return write_table(kpis.dashboard_kpis(read_book(spark, data_dir)), path)
+    return write_table(kpis.dashboard_kpis(read_star(spark, data_dir)), path)
 
 
 def kpis_by_borrower_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk measures compared across borrowers' cities, genders and age groups."""
-    return kpis.kpis_by_borrower_segment(read_book(spark, data_dir))
+    return kpis.kpis_by_borrower_segment(read_star(spark, data_dir))
 
 
 def portfolio_at_risk(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> DataFrame:

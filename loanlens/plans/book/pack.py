@@ -12,7 +12,7 @@ from loanlens.operators.frames import row_counts
 from loanlens.operators.history import roll_rates
 from loanlens.operators.reports import ageing, agents, branches, early_warning, trends
 from loanlens.operators.star import MEASURES, Star
-from loanlens.sources.tables import fingerprint, read_book, read_table, table_path
+from loanlens.sources.tables import fingerprint, read_star, read_table, table_path
 from loanlens.sources.versions import Versions
 from loanlens.storage import is_complete, materialize, new_folder, run_together, write_table
 
@@ -98,7 +98,7 @@ def publish_report_pack(spark: SparkSession, data_dir: str, out_dir: str | None
     book, movements = run_together(
         spark,
         [
-            partial(write_book_reports, read_book(spark, data_dir), folder),
+            partial(write_book_reports, read_star(spark, data_dir), folder),
             partial(write_movement_reports, read_table(spark, data_dir, "loan_history"), folder),
         ],
     )

@@ -4,118 +4,118 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators import enrich
 from loanlens.operators.reports import ageing, agents, borrowers, branches, early_warning, trends
-from loanlens.sources.tables import read_book, read_table
+from loanlens.sources.tables import read_star, read_table
 from loanlens.storage import new_folder, write_table
 
 
 def dpd_bucket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, exposure and share of the book of each overdue bucket."""
-    return ageing.dpd_bucket_summary(read_book(spark, data_dir))
+    return ageing.dpd_bucket_summary(read_star(spark, data_dir))
 
 
 def dpd_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans and exposure by product and overdue bucket."""
-    return ageing.dpd_by_product(read_book(spark, data_dir))
+    return ageing.dpd_by_product(read_star(spark, data_dir))
 
 
 def npa_by_branch_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branches and products in which non-performing exposure is concentrated."""
-    return ageing.npa_by_branch_product(read_book(spark, data_dir))
+    return ageing.npa_by_branch_product(read_star(spark, data_dir))
 
 
 def portfolio_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The book by risk tier, with the collection action that each tier calls for."""
-    return ageing.portfolio_risk_summary(read_book(spark, data_dir))
+    return ageing.portfolio_risk_summary(read_star(spark, data_dir))
 
 
 def monthly_delinquency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delinquency and portfolio at risk by due month, with change and direction."""
-    return trends.monthly_delinquency_trend(read_book(spark, data_dir))
+    return trends.monthly_delinquency_trend(read_star(spark, data_dir))
 
 
 def quarterly_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delinquency, non-performing loans and portfolio at risk by due quarter."""
-    return trends.quarterly_delinquency(read_book(spark, data_dir))
+    return trends.quarterly_delinquency(read_star(spark, data_dir))
 
 
 def worst_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every due month ranked by its delinquency rate, worst first."""
-    return trends.worst_months(read_book(spark, data_dir))
+    return trends.worst_months(read_star(spark, data_dir))
 
 
 def branch_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every branch scored and ranked on collections and overdue loans."""
-    return branches.branch_efficiency(read_book(spark, data_dir))
+    return branches.branch_efficiency(read_star(spark, data_dir))
 
 
 def branch_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collection and delinquency of each product within each branch."""
-    return branches.branch_product_performance(read_book(spark, data_dir))
+    return branches.branch_product_performance(read_star(spark, data_dir))
 
 
 def region_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions' totals, ranked on collection efficiency."""
-    return branches.region_performance(read_book(spark, data_dir))
+    return branches.region_performance(read_star(spark, data_dir))
 
 
 def branch_quartile_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more of their book the weakest-collecting branches have at risk than the strongest."""
-    return branches.branch_quartile_gap(read_book(spark, data_dir))
+    return branches.branch_quartile_gap(read_star(spark, data_dir))
 
 
 def agent_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every collections agent scored on recovery, with an overall rank and quartile."""
-    return agents.agent_scorecard(read_book(spark, data_dir))
+    return agents.agent_scorecard(read_star(spark, data_dir))
 
 
 def agents_within_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agents ranked against their colleagues in the same branch, to show who needs coaching."""
-    return agents.agents_within_branch(read_book(spark, data_dir))
+    return agents.agents_within_branch(read_star(spark, data_dir))
 
 
 def top_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five agents with the best recovery rates."""
-    return agents.top_agents(read_book(spark, data_dir))
+    return agents.top_agents(read_star(spark, data_dir))
 
 
 def bottom_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five agents with the worst recovery rates."""
-    return agents.bottom_agents(read_book(spark, data_dir))
+    return agents.bottom_agents(read_star(spark, data_dir))
 
 
 def agent_call_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 overdue loans that each agent should chase first, with the action to take."""
-    return agents.agent_call_lists(read_book(spark, data_dir))
+    return agents.agent_call_lists(read_star(spark, data_dir))
 
 
 def npa_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan one bucket away from non-performing, with its urgency and potential loss."""
-    return early_warning.npa_early_warning(read_book(spark, data_dir))
+    return early_warning.npa_early_warning(read_star(spark, data_dir))
 
 
 def sma2_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's exposure and potential loss on loans about to turn non-performing."""
-    return early_warning.sma2_by_branch(read_book(spark, data_dir))
+    return early_warning.sma2_by_branch(read_star(spark, data_dir))
 
 
 def sma2_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's exposure and potential loss on loans about to turn non-performing."""
-    return early_warning.sma2_by_product(read_book(spark, data_dir))
+    return early_warning.sma2_by_product(read_star(spark, data_dir))
 
 
 def dpd_stress_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's non-performing value and added loss if overdue borrowers pay nothing for one to three months."""
-    return early_warning.dpd_stress_scenarios(read_book(spark, data_dir))
+    return early_warning.dpd_stress_scenarios(read_star(spark, data_dir))
 
 
 def loan_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """One readable row per loan, with its customer, product, branch and due month."""
-    return borrowers.loan_details(read_book(spark, data_dir))
+    return borrowers.loan_details(read_star(spark, data_dir))
 
 
 def borrower_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borrower's loans totalled, and the borrower classified by the worst of them."""
-    return borrowers.borrower_exposure(read_book(spark, data_dir))
+    return borrowers.borrower_exposure(read_star(spark, data_dir))
 
 
 def exposure_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

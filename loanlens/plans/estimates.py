@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators import estimates
-from loanlens.sources.tables import read_book, read_table
+from loanlens.sources.tables import read_star, read_table
 
 
 def approx_overdue_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail of days overdue and loan size among delinquent loans, by region and product."""
-    return estimates.approx_overdue_percentiles(read_book(spark, data_dir))
+    return estimates.approx_overdue_percentiles(read_star(spark, data_dir))
 
 
 def approx_delinquent_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:

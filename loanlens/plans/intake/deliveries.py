@@ -30,7 +30,7 @@ def validate_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def export_loans_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the extract to ``loan_csv``, replacing an earlier export, and return the rows read back from it."""
-    path = f"{out_dir or new_folder(spark, 'export')}/loan_csv"
+    """Export the extract to ``exported_csv``, replacing an earlier export, and return the rows read back."""
+    path = f"{out_dir or new_folder(spark, 'export')}/exported_csv"
     write_loans_csv(read_table(spark, data_dir, "loan_staging"), path, mode="overwrite")
     return read_loans_csv(spark, path, quoted_line_breaks=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators.models import behaviour, origination, segments
-from loanlens.sources.tables import read_book, read_table
+from loanlens.sources.tables import read_star, read_table
 
 
 def predict_npa_roll(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def forecast_next_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_origination_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each recent loan becomes delinquent, from what was known when it was disbursed."""
-    return origination.score_origination_risk(read_book(spark, data_dir))
+    return origination.score_origination_risk(read_star(spark, data_dir))
 
 
 def segment_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from loanlens.plans.book.pack import write_book_reports
 from loanlens.plans.intake.extract import write_quality_report
 from loanlens.schemas import EXTRACT
 from loanlens.sources.staging import read_staging, stage_lines
-from loanlens.sources.tables import delivery_path, fingerprint, read_delivery, read_table, table_path
+from loanlens.sources.tables import delivery_path, fingerprint, read_delivery, read_star, read_table, table_path
 from loanlens.sources.versions import Versions
-from loanlens.sources.warehouse import load_warehouse, read_star
+from loanlens.sources.warehouse import load_warehouse
 from loanlens.storage import is_complete, new_folder, write_table
 
 

@@ -1,4 +1,7 @@
-"""The input tables of a data folder. Each is a Parquet file or folder called ``<name>.parquet``."""
+"""The input tables of a data folder. Each is a Parquet file or folder called ``<name>.parquet``.
+
+A warehouse that was loaded here serves as a data folder too, for the jobs that read the book and its dimensions.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +12,12 @@ from loanlens.sources.csv_files import read_csv_lines
 from loanlens.storage import exists
 
 CSV_FOLDER = "loan_csv"
+NAMES_IN_WAREHOUSE = {
+    "loan_book": "fact_loan_payments",
+    "borrowers": "dim_customer",
+    "loan_products": "dim_product",
+    "branches": "dim_branch",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,10 +27,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema, which saves the job that would infer it."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if name in NAMES_IN_WAREHOUSE and exists(spark, loaded := f"{data_dir}/{NAMES_IN_WAREHOUSE[name]}"):
+        path = loaded
+    return spark.read.schema(INPUT_TABLES[name]).parquet(path)
 
 
-def read_book(spark: SparkSession, data_dir: str) -> Star:
+def read_star(spark: SparkSession, data_dir: str) -> Star:
     """The loan book with its customers, products and branches."""
     return Star(
         fact=read_table(spark, data_dir, "loan_book"),

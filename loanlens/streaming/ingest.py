@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.functions.money import from_cents, sum_cents
+from loanlens.functions.money import total_amount
 from loanlens.sources.csv_files import number_lines
 from loanlens.sources.staging import read_line_counts, read_quarantine, read_staging, stage_lines
 from loanlens.sources.versions import Versions
@@ -43,7 +43,7 @@ class CsvIngest(StreamJob):
             .groupBy("file_name")
             .agg(
                 *(F.sum(name).alias(name) for name in ("skipped_lines", "staged_lines", "rejected_lines")),
-                from_cents(sum_cents("staged_exposure")).alias("staged_exposure"),
+                total_amount("staged_exposure").alias("staged_exposure"),
             )
         )
 

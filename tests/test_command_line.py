@@ -37,6 +37,8 @@ def test_sample_files_go_through_to_the_reports(spark, tmp_path, capsys):
     assert "SMA-2" in capsys.readouterr().out
     loaded = dict(values(spark.read.parquet(str(out / "v000000/stages/warehouse"))))
     assert (loaded["fact_loan_payments"], loaded["rejected_loans"], loaded["dim_date"]) == (500, 0, 1096)
+    main(["run", "region_performance", "--data", str(out / "v000000/warehouse")])
+    assert "South" in capsys.readouterr().out
 
 
 def test_a_plain_report_is_stored_under_its_name(spark, sample_dir, tmp_path):

@@ -1,6 +1,7 @@
 """CSV files in and out, and what the quality jobs write."""
 
 import csv
+import shutil
 from collections import Counter
 from datetime import date
 
@@ -60,7 +61,7 @@ def test_export_keeps_awkward_text_and_writes_plain_numbers(spark, tmp_path):
     assert Counter(values(result)) == Counter(values(read_table(spark, data_dir, "loan_staging")))
 
     written = []
-    for path in (out / "loan_csv").glob("*.csv"):
+    for path in (out / "exported_csv").glob("*.csv"):
         with path.open(encoding="utf-8", newline="") as file:
             written += csv.DictReader(file, strict=True)
     assert all(list(row) == EXTRACT.names for row in written)
@@ -70,6 +71,7 @@ def test_export_keeps_awkward_text_and_writes_plain_numbers(spark, tmp_path):
 
 def test_an_export_can_be_staged_as_a_delivery(spark, sample_dir, tmp_path):
     exported = deliveries.export_loans_csv(spark, sample_dir, str(tmp_path))
+    shutil.copytree(tmp_path / "exported_csv", tmp_path / "loan_csv")
     assert Counter(values(deliveries.stage_loan_csv(spark, str(tmp_path)), *EXTRACT.names)) == Counter(values(exported))
 
 

@@ -8,7 +8,7 @@ from loanlens.operators.models import behaviour, origination, segments
 from loanlens.operators.models.rates import with_predicted_rate
 from loanlens.operators.star import Star
 from loanlens.plans import models
-from loanlens.sources.tables import read_book, read_table
+from loanlens.sources.tables import read_star, read_table
 from tests.building import frame, reported, values
 from tests.comparing import assert_matches_sql, connect
 
@@ -103,7 +103,7 @@ def test_predictions_do_not_look_ahead(spark, sample_dir, predict):
 
 
 def test_origination_score_ignores_how_the_scored_loans_turned_out(spark, sample_dir):
-    book = read_book(spark, sample_dir)
+    book = read_star(spark, sample_dir)
     recent = F.col("disbursement_date_id") >= 20230701
     outcome = {"dpd": 200, "amount_paid": 0.0, "loan_status": "NPA"}
     ruined = book.fact.withColumns({name: F.when(recent, bad).otherwise(F.col(name)) for name, bad in outcome.items()})

@@ -8,7 +8,7 @@ from loanlens.sources.tables import read_table
 from loanlens.streaming import ingest, loans, monitoring, totals
 from loanlens.streaming.job import read_feed, read_landing
 from loanlens.streaming.state import RunningTotals
-from tests.building import BRANCHES, HEADER, csv_line, data_folder, frame, land, reported, timeline, values
+from tests.building import BRANCHES, HEADER, csv_file, csv_line, data_folder, frame, land, reported, timeline, values
 from tests.comparing import assert_matches_sql
 
 # Each job with its class, its feed and the tables that the class is given.
@@ -95,6 +95,12 @@ def test_loan_state_is_folded_into_snapshots(spark, odd_rows, tmp_path):
     assert_matches_sql(state, sql_statement(loans.stream_loan_state), data_dir)
 
 
+def test_an_absurd_amount_does_not_block_the_ingest(spark, tmp_path):
+    lines = csv_file("a.csv", [HEADER, csv_file, csv_line(loan_amount="1" + "0" * 30), csv_line()])
+    account = ingest.stream_csv_ingest(spark, data_folder(tmp_path, loan_csv_lines=lines))
+    assert values(account) == [("a.csv", 1, 2, 0, 1e30)]
+
+
 def test_csv_files_are_ingested_once_as_they_land(spark, tmp_path):
     landing = tmp_path / "loan_csv"
     landing.mkdir()

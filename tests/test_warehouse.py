@@ -15,8 +15,9 @@ from loanlens.plans.book import pack, reports
 from loanlens.plans.warehouse import loads, refresh
 from loanlens.schemas import FACT
 from loanlens.sources.monthly_history import merge_delivery, read_months
+from loanlens.sources.tables import read_star
 from loanlens.sources.versions import Versions
-from loanlens.sources.warehouse import IntegrityError, read_star, write_star
+from loanlens.sources.warehouse import IntegrityError, write_star
 from tests.building import BRANCHES, PRODUCTS, booked, data_folder, frame, land, reported, staged, values
 from tests.comparing import assert_matches_sql
 
