@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from loanlens.catalog import Job, jobs
@@ -42,6 +43,8 @@ def _run(job: Job, data_dir: str, out_dir: str | None, show: int) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out the command given by the arguments, or by the process's own."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("loanlens").setLevel(logging.INFO)
     if options.command == "list":
         for name, job in jobs().items():
             print(f"{name:<28} {inspect.getdoc(job).splitlines()[0]}")

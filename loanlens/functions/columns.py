@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,11 +30,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """True if all the conditions are."""
-    return reduce(and_, conditions)
-
-
 def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
     """The value paired with the first true condition; null, or what ``otherwise`` adds, if there is none."""
     first, *rest = cases

@@ -19,6 +19,15 @@ def literal_rows(spark: SparkSession, records: Iterable[Column]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*records)))
 
 
+def aggregate_by_id(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Like ``groupBy`` and ``agg``, but faster for aggregates of text or structs, for which Spark has to sort.
+
+    A sort is quick only while the first eight bytes of its first key differ, which is rare among ids that share a
+    prefix. The key's hash therefore goes first. The price is that a later join on the key has to shuffle again.
+    """
+    return rows.groupBy(F.hash(*key).alias("_hash"), *key).agg(*aggregates).drop("_hash")
+
+
 def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
     """The name and ``row_count`` of each table, empty ones included, counted in a single job."""
     spark = next(iter(tables.values())).sparkSession

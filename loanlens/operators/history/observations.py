@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanlens.functions.periods import month_number
+from loanlens.operators.frames import aggregate_by_id
 from loanlens.operators.skew import hot_hashes
 
 OBSERVATION_KEY = ("loan_id", "month")
@@ -17,7 +18,7 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFra
     As an aggregation, it collapses the versions that a task holds before they are shuffled.
     """
     values = (F.max_by(name, version).alias(name) for name in rows.columns if name not in (*key, version))
-    return rows.groupBy(F.hash(*key).alias("_hash"), *key).agg(F.max(version).alias(version), *values).drop("_hash")
+    return aggregate_by_id(rows, key, F.max(version).alias(version), *values)
 
 
 def with_month(history: DataFrame) -> DataFrame:
@@ -26,11 +27,7 @@ def with_month(history: DataFrame) -> DataFrame:
 
 
 def loan_timeline() -> WindowSpec:
-    """A loan's observations in order of time.
-
-    Spark sorts fast only while the first eight bytes of the first key differ, which is rare among ids that share a
-    prefix. The id's hash therefore goes first.
-    """
+    """A loan's observations in order of time. The id's hash goes first because it sorts much faster than the id."""
     return Window.partitionBy("loan_hash", "loan_id").orderBy("month")
 
 

@@ -98,7 +98,7 @@ def cross_default_watch(history: DataFrame) -> DataFrame:
         )
     )
     performing = observed.where(F.col("dpd").between(CURRENT.first_day, SMA2.last_day))
-    return lookup(performing, defaults, key, keys_like=with_month(history)).select(
+    return lookup(performing, defaults, key, origin=with_month(history)).select(
         "loan_id",
         month_label("month").alias("year_month"),
         "customer_id",

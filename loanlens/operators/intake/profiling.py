@@ -7,7 +7,7 @@ from pyspark.sql.types import DateType, NumericType, StringType
 from loanlens.functions.ageing import in_bucket, is_delinquent
 from loanlens.functions.columns import record
 from loanlens.functions.money import ratio, sum_cents, whole_amount
-from loanlens.operators.frames import literal_rows
+from loanlens.operators.frames import aggregate_by_id, literal_rows
 from loanlens.operators.intake.rules import MAY_BE_NULL
 from loanlens.operators.joins import lookup, measured
 from loanlens.policy import BUCKETS
@@ -73,7 +73,7 @@ def customer_conflicts(loans: DataFrame) -> DataFrame:
     Counting distinct values is costly, so a first pass finds the few customers whose rows differ at all.
     """
     details = F.struct(*CUSTOMER_DETAILS)
-    customers = loans.groupBy("customer_id").agg((F.min(details) != F.max(details)).alias("differs"))
+    customers = aggregate_by_id(loans, ["customer_id"], (F.min(details) != F.max(details)).alias("differs"))
     versions = (
         lookup(loans, measured(customers.where("differs")), "customer_id")
         .groupBy("customer_id", *CUSTOMER_DETAILS)

@@ -206,7 +206,7 @@ def with_quality_flags(loans: DataFrame, products: DataFrame) -> DataFrame:
     }
     verdict = F.when(any_of(map(F.col, FLAGS)), "flagged").otherwise("clean")
     return (
-        lookup(with_repeated_id(_nan_as_null(loans)), products, "product_type", "left", keys_like=loans)
+        lookup(with_repeated_id(_nan_as_null(loans)), products, "product_type", "left", origin=loans)
         .withColumns(flags)
         .select(*loans.columns, *FLAGS, verdict.alias("verdict"))
     )

@@ -24,27 +24,33 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table, "lookup")
 
 
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, origin: DataFrame) -> DataFrame:
+    """Shuffle both sides. The rows of a hot key, null included, are spread, and its match is copied to each piece."""
+    key_hash = F.hash(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    salts = salts_per_key(origin, key_hash)
+    # The partition number parts identical rows too, and it is the same when a lost task is run again.
+    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    # With the hash mixed in, the salt is a first sort key that tells most rows apart.
+    left, right = (side.withColumn("_salt", key_hash.bitwiseXOR(F.col("_salt"))) for side in (spread, copied))
+    return left.join(right, ["_salt", *keys], how).drop("_salt")
+
+
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", keys_like: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", origin: DataFrame | None = None
 ) -> DataFrame:
     """Join each row to its match in a table that has one row per key; ``how`` is ``inner`` or ``left``.
 
-    A table that passes the size check is broadcast. Otherwise both sides are shuffled: the rows of hot keys, null
-    included, are spread over many tasks, and their one match is copied to each. A sample only picks the keys to
-    spread; the result is the same whichever keys it picks. If ``rows`` is costly to compute, pass the table that it
-    comes from as ``keys_like`` to have that sampled instead.
+    A table that passes the size check is broadcast. A larger one is shuffled, with hot keys salted; if the rows pass
+    the check instead, only their matches are. Where ``rows`` is costly to compute, pass as ``origin`` the table that
+    all its keys come from, to have that one sized and sampled.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-
-    key_hash = F.hash(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    salts = salts_per_key(rows if keys_like is None else keys_like, key_hash)
-    # The partition number parts identical rows too, and it is the same when a lost task is run again.
-    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    # With the hash mixed in, the salt is a first sort key that tells most rows apart.
-    left, right = (side.withColumn("_salt", key_hash.bitwiseXOR(F.col("_salt"))) for side in (spread, copied))
-    return left.join(right, ["_salt", *keys], how).drop("_salt")
+    origin = rows if origin is None else origin
+    if fits_broadcast(origin):
+        table = table.join(F.broadcast(origin.select(*keys).distinct()), keys, "left_semi")
+    return _salted_join(rows, table, keys, how, origin)

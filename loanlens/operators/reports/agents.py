@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.money import fine_ratio, percent, ratio, whole_amount
 from loanlens.operators.enrich import with_risk_tier
-from loanlens.operators.joins import lookup
+from loanlens.operators.joins import lookup, measured
 from loanlens.operators.ranking import with_rank_and_tile
 from loanlens.operators.star import Star, roll_up
 from loanlens.policy import AGENT_LABELS, SMA0, SMA2
@@ -108,8 +108,9 @@ def agent_call_lists(star: Star, calls: int = 25) -> DataFrame:
     # Spark applies the cut-off in every scan task as well, so a busy agent sends few rows into the shuffle.
     listed = candidates.withColumn("call_order", F.row_number().over(by_priority)).where(F.col("call_order") <= calls)
     backlogs = candidates.groupBy("agent_id").agg(F.count("*").alias("agent_backlog"))
-    named = lookup(listed.join(backlogs, "agent_id"), star.customers, "customer_id", "left", keys_like=candidates)
-    return with_risk_tier(named).select(
+    shown = ("agent_id", "call_order", "loan_id", "customer_id", "dpd", "loan_amount")
+    named = lookup(measured(listed.select(*shown)), star.customers, "customer_id", "left")
+    return with_risk_tier(named.join(backlogs, "agent_id")).select(
         "agent_id",
         "call_order",
         "loan_id",

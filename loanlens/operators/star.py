@@ -77,5 +77,5 @@ class Star:
     def with_dimensions(self, loans: DataFrame) -> DataFrame:
         """The given fact rows whose customer, product and branch are known, with the columns of all three."""
         named = lookup(loans, self.customers, "customer_id")
-        named = lookup(named, self.products, "product_id", keys_like=loans)
-        return lookup(named, self.branches, "branch_id", keys_like=loans)
+        named = lookup(named, self.products, "product_id", origin=loans)
+        return lookup(named, self.branches, "branch_id", origin=loans)

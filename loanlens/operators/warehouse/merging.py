@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.periods import month_label, month_number
 from loanlens.operators.history.observations import observations
+from loanlens.operators.joins import fits_broadcast
 from loanlens.schemas import HISTORY
 
 
@@ -24,6 +25,15 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     )
 
 
+def upsert_from_extract(stored: DataFrame, incoming: DataFrame, key: str, extract: DataFrame) -> DataFrame:
+    """``upsert`` rows made from an extract. If that is small, the stored rows it does not mention are not shuffled."""
+    if not fits_broadcast(extract) or fits_broadcast(stored):
+        return upsert(stored, incoming, key)
+    mentioned = F.broadcast(extract.select(key).distinct())
+    untouched = stored.join(mentioned, key, "left_anti").withColumn("change_type", F.lit("kept"))
+    return upsert(stored.join(mentioned, key, "left_semi"), incoming, key).unionByName(untouched)
+
+
 def with_year_month(reports: DataFrame) -> DataFrame:
     """Reports of the servicing feed with the ``year_month`` under which they are stored."""
     return reports.select(*HISTORY.names, month_label(month_number("due_date")).alias("year_month"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.columns import any_of, first_match, holds
 from loanlens.operators.intake.quality import with_repeated_id
-from loanlens.operators.joins import lookup
+from loanlens.operators.joins import fits_broadcast, lookup
 from loanlens.operators.skew import shuffle_partitions
 from loanlens.operators.warehouse.integrity import too_long
 from loanlens.policy import CALENDAR_SPAN, MAX_LENGTHS
@@ -38,7 +38,7 @@ def _with_defect(loans: DataFrame, products: DataFrame, branches: DataFrame) ->
     matched = loans
     for name, table in zip(LOOKED_UP, (products, branches), strict=True):
         known = table.select(name, F.lit(True).alias(f"known_{name}"))
-        matched = lookup(matched, known, name, "left", keys_like=loans)
+        matched = lookup(matched, known, name, "left", origin=loans)
     return matched.select(*loans.columns, defect.alias("reason"))
 
 
@@ -72,10 +72,13 @@ def screen_loans(extract: DataFrame, products: DataFrame, branches: DataFrame) -
         (F.min(whole_row) == F.max(whole_row)).alias("identical"),
     )
     groups = materialize(compared, "repeats")
-    rows = lookup(_with_defect(loans, products, branches), groups.select("loan_id", "identical"), "loan_id", "left")
+    verdicts = groups.select("loan_id", "identical")
+    rows = lookup(_with_defect(loans, products, branches), verdicts, "loan_id", "left", origin=loans)
     reason = F.coalesce("reason", F.when(~F.col("identical"), CONFLICT))
     others = rows.where(~holds(is_sound & F.col("identical"))).select(*EXTRACT.names, reason.alias("reason"))
-    return others.unionByName(_restore_copies(groups.where("identical")))
+    screened = others.unionByName(_restore_copies(groups.where("identical")))
+    # The result feeds several tables. Scanning the extract again is cheaper than storing it; shuffling it again is not.
+    return screened if fits_broadcast(verdicts) else materialize(screened, "screened")
 
 
 def loaded_loans(screened: DataFrame) -> DataFrame:

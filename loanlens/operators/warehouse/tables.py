@@ -16,11 +16,8 @@ _SATURDAY = 5
 def build_dim_customer(loans: DataFrame) -> DataFrame:
     """One row per customer, with the details on their lowest loan id; ties go to the lowest details, nulls first."""
     first_loan = F.min(F.struct("loan_id", *CUSTOMER_DETAILS))
-    return (
-        loans.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(*(first_loan[name].alias(name) for name in CUSTOMER_DETAILS))
-    )
+    details = (first_loan[name].alias(name) for name in CUSTOMER_DETAILS)
+    return loans.where(F.isnotnull("customer_id")).groupBy("customer_id").agg(*details)
 
 
 def build_dim_product(products: DataFrame) -> DataFrame:

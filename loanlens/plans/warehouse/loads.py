@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators.frames import row_counts
-from loanlens.operators.warehouse.merging import upsert
+from loanlens.operators.warehouse.merging import upsert_from_extract
 from loanlens.operators.warehouse.screening import loaded_loans, rejected_loans, screen_loans, storable_customer_rows
 from loanlens.operators.warehouse.tables import build_dim_customer, build_fact
-from loanlens.schemas import HISTORY
+from loanlens.schemas import HISTORY, INPUT_TABLES
 from loanlens.sources.monthly_history import merge_delivery, read_months
 from loanlens.sources.tables import fingerprint, read_table, table_path
 from loanlens.sources.versions import Versions
 from loanlens.sources.warehouse import load_warehouse
-from loanlens.storage import materialize, new_folder, write_tables
+from loanlens.storage import new_folder, write_tables
 
 DELIVERY_CUTOFFS = (datetime(2024, 1, 1, tzinfo=UTC),)
 
@@ -31,33 +31,37 @@ def load_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return row_counts({"loan_staging": extract, **written})
 
 
-def _upsert_table(versions: Versions, data_dir: str, name: str, incoming: DataFrame, **others: DataFrame) -> DataFrame:
-    """Publish the stored table merged with ``incoming``.
+def _stored_table(versions: Versions, data_dir: str, name: str) -> DataFrame:
+    """The table's newest version. It starts as the input table, which is read where it lies instead of being copied."""
+    if not versions.complete():
+        return read_table(versions.spark, data_dir, name)
+    return versions.spark.read.schema(INPUT_TABLES[name]).parquet(f"{versions.latest()}/{name}")
 
-    The stored table starts as the input table of that name, which is read where it lies instead of being copied first.
-    """
-    stored = read_table(versions.spark, data_dir, name)
-    if versions.complete():
-        stored = versions.spark.read.schema(stored.schema).parquet(f"{versions.latest()}/{name}")
+
+def _publish(versions: Versions, **tables: DataFrame) -> dict[str, DataFrame]:
     folder = versions.draft()
-    written = write_tables({name: upsert(stored, incoming, key=stored.columns[0]), **others}, folder)
+    written = write_tables(tables, folder)
     versions.publish(folder)
-    return written[name]
+    return written
 
 
 def upsert_loan_book(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the extract's loadable loans into the stored book, and keep the other rows as ``rejected_loans``."""
-    extract, products = read_table(spark, data_dir, "loan_staging"), read_table(spark, data_dir, "loan_products")
-    screened = materialize(screen_loans(extract, products, read_table(spark, data_dir, "branches")), "screened")
     versions = Versions(spark, out_dir or new_folder(spark, "loan_book"))
+    extract, products = read_table(spark, data_dir, "loan_staging"), read_table(spark, data_dir, "loan_products")
+    screened = screen_loans(extract, products, read_table(spark, data_dir, "branches"))
     incoming = build_fact(loaded_loans(screened), products)
-    return _upsert_table(versions, data_dir, "loan_book", incoming, rejected_loans=rejected_loans(screened))
+    merged = upsert_from_extract(_stored_table(versions, data_dir, "loan_book"), incoming, "loan_id", extract)
+    return _publish(versions, loan_book=merged, rejected_loans=rejected_loans(screened))["loan_book"]
 
 
 def upsert_borrowers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the extract's complete customer details into the stored customer dimension."""
-    incoming = build_dim_customer(storable_customer_rows(read_table(spark, data_dir, "loan_staging")))
-    return _upsert_table(Versions(spark, out_dir or new_folder(spark, "borrowers")), data_dir, "borrowers", incoming)
+    versions = Versions(spark, out_dir or new_folder(spark, "borrowers"))
+    extract = read_table(spark, data_dir, "loan_staging")
+    incoming = build_dim_customer(storable_customer_rows(extract))
+    merged = upsert_from_extract(_stored_table(versions, data_dir, "borrowers"), incoming, "customer_id", extract)
+    return _publish(versions, borrowers=merged)["borrowers"]
 
 
 def merge_loan_history(

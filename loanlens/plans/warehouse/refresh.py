@@ -1,5 +1,7 @@
 """The whole way from delivered CSV files to published reports, in stages that survive a restart."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators.frames import row_counts
@@ -13,6 +15,8 @@ from loanlens.sources.versions import Versions
 from loanlens.sources.warehouse import load_warehouse
 from loanlens.storage import is_complete, new_folder, write_table
 
+log = logging.getLogger(__name__)
+
 
 def _staged_extract(spark: SparkSession, run: str) -> DataFrame:
     return read_staging(spark, f"{run}/staging").select(*EXTRACT.names)
@@ -51,7 +55,10 @@ def refresh_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None =
     run = runs.draft(fingerprint(spark, inputs))
     for name, stage in STAGES.items():
         record = f"{run}/stages/{name}"
-        if not is_complete(spark, record):
+        if is_complete(spark, record):
+            log.info("Keeping the finished stage %s of %s", name, run)
+        else:
+            log.info("Starting the stage %s of %s", name, run)
             write_table(row_counts(stage(spark, data_dir, run)), record)
     runs.publish(run)
     return bucket_headline(read_star(spark, f"{run}/warehouse"))

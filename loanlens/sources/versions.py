@@ -5,6 +5,7 @@ marker. Readers look at complete versions only, so a stopped job leaves the earl
 versions stay for readers that still use them; expiring them is left to the storage's retention rules.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from loanlens.storage import COMPLETE_MARKER, find, is_complete, touch, write_table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Versions:
@@ -62,6 +65,7 @@ class Versions:
     def publish(self, folder: str) -> None:
         """Make a drafted folder visible to readers."""
         touch(self.spark, f"{folder}/{COMPLETE_MARKER}")
+        log.info("Published %s", folder)
 
     def write(self, rows: DataFrame, version: int) -> DataFrame:
         """Store the rows as the given version, unless it is complete already, and return its stored rows."""

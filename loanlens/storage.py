@@ -1,5 +1,6 @@
 """Folders and Parquet tables on whatever file system the cluster shares."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -15,6 +16,8 @@ MAX_CONCURRENT_JOBS = 8
 
 Result = TypeVar("Result")
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary one."""
@@ -38,6 +41,7 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
     touch(rows.sparkSession, f"{path}/{COMPLETE_MARKER}")
+    log.info("Wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

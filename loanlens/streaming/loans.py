@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.ageing import bucket_label, bucket_rank, movement_type
 from loanlens.functions.periods import month_label
+from loanlens.operators.frames import aggregate_by_id
 from loanlens.operators.history.observations import OBSERVATION_KEY, by_loan, latest_per_key, loan_timeline, with_month
 from loanlens.sources.versions import Versions
 from loanlens.streaming.job import StreamJob, read_feed
@@ -31,7 +32,7 @@ class LoanState(StreamJob):
         self.updates = Versions(spark, f"{self.folder}/updates")
 
     def _latest(self, standings: DataFrame) -> DataFrame:
-        latest = standings.groupBy("loan_id").agg(F.max(F.struct(*self.STANDING)).alias("standing"))
+        latest = aggregate_by_id(standings, ["loan_id"], F.max(F.struct(*self.STANDING)).alias("standing"))
         return latest.select("loan_id", "standing.*")
 
     def _stored(self, before: int | None = None) -> tuple[DataFrame, bool]:
@@ -83,9 +84,9 @@ class BucketMovements(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         reports = batch.to(self.log.schema)
-        earlier = self.log.before(batch_id)
+        earlier = self.log.earlier_matches(batch, batch_id, ["loan_id"])
         if earlier is not None:
-            reports = reports.unionByName(earlier.join(batch.select("loan_id").distinct(), "loan_id", "left_semi"))
+            reports = reports.unionByName(earlier)
         timelines = reports.groupBy(*OBSERVATION_KEY).agg(
             F.max("record_id").alias("record_id"),
             F.max_by("rank", "record_id").alias("rank"),

@@ -15,6 +15,9 @@ from loanlens.sources.tables import read_table
 from loanlens.streaming.job import StreamJob, read_feed
 from loanlens.streaming.state import BatchLog, RunningTotals
 
+# Copies agree in their due month too, which narrows the search for them.
+RECORD_KEY = ["record_id", "month"]
+
 
 class NpaAlerts(StreamJob):
     """One alert per record that reports a loan in the last performing bucket."""
@@ -36,11 +39,11 @@ class NpaAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         records = batch.distinct()
-        earlier = self.log.before(batch_id, months_of=batch)
+        earlier = self.log.earlier_matches(batch, batch_id, RECORD_KEY)
         if earlier is not None:
-            records = records.join(earlier, "record_id", "left_anti")
-        named = lookup(records, self.customers, "customer_id", "left", keys_like=batch)
-        named = lookup(named, self.branches, "branch_id", "left", keys_like=batch)
+            records = records.join(earlier, RECORD_KEY, "left_anti")
+        named = lookup(records, self.customers, "customer_id", "left", origin=batch)
+        named = lookup(named, self.branches, "branch_id", "left", origin=batch)
         self.log.append(with_potential_loss(with_npa_urgency(named)), batch_id)
 
     def result(self) -> DataFrame:
@@ -81,10 +84,10 @@ class FeedMonitor(StreamJob):
             .drop("branch_id", "is_listed")
         )
         records = checked.groupBy(*checked.columns).agg(F.count("*").alias("deliveries"), F.lit(True).alias("is_new"))
-        earlier = self.log.before(batch_id, months_of=batch)
+        earlier = self.log.earlier_matches(batch, batch_id, RECORD_KEY)
         if earlier is not None:
-            seen = earlier.where("is_new").select("record_id", F.lit(True).alias("seen"))
-            records = records.join(seen, "record_id", "left").withColumn("is_new", F.isnull("seen"))
+            seen = earlier.where("is_new").select(*RECORD_KEY, F.lit(True).alias("seen"))
+            records = records.join(seen, RECORD_KEY, "left").withColumn("is_new", F.isnull("seen"))
         days = (
             self.log.append(records, batch_id)
             .groupBy("recorded_day")

@@ -25,15 +25,15 @@ class BatchLog:
         """The rows of all complete batches."""
         return self.batches.read(self.batches.complete(), self.schema)
 
-    def before(self, batch_id: int, months_of: DataFrame | None = None) -> DataFrame | None:
-        """The rows of earlier batches, only for the months in ``months_of`` if given; None for the first batch."""
+    def earlier_matches(self, batch: DataFrame, batch_id: int, on: Sequence[str]) -> DataFrame | None:
+        """The rows of earlier batches that match a row of this one; None if there are no earlier batches."""
         earlier = self.batches.complete(before=batch_id)
         if not earlier:
             return None
         rows = self.batches.read(earlier, self.schema)
-        if months_of is None:
-            return rows
-        return rows.where(F.col("month").isin([row.month for row in months_of.select("month").distinct().collect()]))
+        if "month" in on:
+            rows = rows.where(F.col("month").isin([row.month for row in batch.select("month").distinct().collect()]))
+        return rows.join(batch.select(*on).distinct(), list(on), "left_semi")
 
 
 class ObservationLog(BatchLog):
@@ -46,7 +46,7 @@ class ObservationLog(BatchLog):
         """Store and return the weighted changes that a batch makes. Copies and outdated reports make none."""
         key = list(OBSERVATION_KEY)
         arrived = latest_per_key(reports, key, "record_id")
-        earlier = self.before(batch_id, months_of=reports)
+        earlier = self.earlier_matches(reports, batch_id, key)
         if earlier is None:
             return self.append(arrived.withColumn("weight", F.lit(1)), batch_id)
 
@@ -54,7 +54,7 @@ class ObservationLog(BatchLog):
             values = (column for column in arrived.columns if column not in key)
             return observed.select(*key, F.struct(*values, F.lit(weight).alias("weight")).alias(name))
 
-        counted = latest_per_key(earlier.join(arrived, key, "left_semi"), key, "record_id")
+        counted = latest_per_key(earlier, key, "record_id")
         changes = (
             as_struct(arrived, "new", 1)
             .join(as_struct(counted, "old", -1), key, "left")

@@ -14,6 +14,7 @@ from loanlens.operators.intake.csv_lines import parse_lines
 from loanlens.operators.joins import lookup, measured
 from loanlens.operators.pricing import amortization_schedule, effective_interest_rate
 from loanlens.operators.ranking import tile, with_rank_and_tile
+from loanlens.operators.warehouse.merging import upsert_from_extract
 from loanlens.operators.warehouse.screening import CONFLICT, COPIES_PER_CHUNK, SURPLUS_COPY, screen_loans
 from loanlens.sources.tables import read_table
 from loanlens.storage import shared_folder
@@ -57,6 +58,28 @@ def test_lookup_broadcasts_only_what_passes_the_size_check(spark):
     assert "Broadcast" in plan(lookup(rows, measured(few_of_many), "id"))
 
 
+def test_a_few_rows_do_not_make_a_large_table_shuffle_whole(spark):
+    table = spark.range(3 * 10**6).withColumn("value", -F.col("id"))
+    found = lookup(spark.range(-1, 2), table, "id", "left")
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan(found))
+    assert sorted(values(found)) == [(-1, None), (0, 0), (1, -1)]
+
+
+def test_a_small_extract_is_merged_without_shuffling_the_stored_table(spark):
+    stored = spark.range(2 * 10**6).withColumn("value", F.lit(0))
+    extract = spark.range(-1, 3).withColumn("value", F.col("id").cast("int"))
+    merged = upsert_from_extract(stored, extract.where("id < 2"), "id", extract)
+    assert re.search("BroadcastHashJoin.*LeftAnti", plan(merged))
+    assert merged.count() == 2 * 10**6 + 1
+    assert sorted(values(merged.where("id < 4"))) == [
+        (-1, -1, "inserted"),
+        (0, 0, "unchanged"),
+        (1, 1, "updated"),
+        (2, 0, "kept"),
+        (3, 0, "kept"),
+    ]
+
+
 def test_lookup_refuses_joins_that_copied_rows_would_falsify(spark):
     with pytest.raises(ValueError, match="inner or a left join"):
         lookup(spark.range(1), spark.range(1), "id", "full")
@@ -131,8 +154,8 @@ def test_no_report_pairs_rows_or_calls_python(spark, sample_dir, name):
         ("audit_sample", "row_number(), 20, Partial"),
     ],
 )
-def test_work_is_cut_down_before_the_shuffle(crowded_spark, sample_dir, name, expected):
-    assert expected in plan(jobs()[name](crowded_spark, sample_dir))
+def test_work_is_cut_down_before_the_shuffle(spark, sample_dir, name, expected):
+    assert expected in plan(jobs()[name](spark, sample_dir))
 
 
 def test_a_cluster_must_name_its_shared_folder():

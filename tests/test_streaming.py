@@ -96,7 +96,7 @@ def test_loan_state_is_folded_into_snapshots(spark, odd_rows, tmp_path):
 
 
 def test_an_absurd_amount_does_not_block_the_ingest(spark, tmp_path):
-    lines = csv_file("a.csv", [HEADER, csv_file, csv_line(loan_amount="1" + "0" * 30), csv_line()])
+    lines = csv_file("a.csv", [HEADER, csv_line(loan_amount="1" + "0" * 30), csv_line()])
     account = ingest.stream_csv_ingest(spark, data_folder(tmp_path, loan_csv_lines=lines))
     assert values(account) == [("a.csv", 1, 2, 0, 1e30)]
 
