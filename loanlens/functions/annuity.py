@@ -22,7 +22,7 @@ def _repaid_share(monthly_rate: Column, months: Column) -> Column:
     return -F.expm1(-F.log1p(monthly_rate) * months)
 
 
-def _half_cent_more_is_not_too_much(whole_cents: Column, principal: Column, rate_bp: Column, months: Column) -> Column:
+def _rounds_up(whole_cents: Column, principal: Column, rate_bp: Column, months: Column) -> Column:
     """Whether the exact instalment is at least ``whole_cents`` and a half, told by replaying the loan in decimals."""
     precise = "decimal(38,6)"
     start = principal.cast(precise) * _PARTS_PER_CENT
@@ -42,7 +42,7 @@ def instalment_cents(principal: Column, rate_bp: Column, months: Column) -> Colu
     whole_cents = F.floor(annuity)
     beyond_half = annuity - whole_cents - 0.5
     in_doubt = (F.abs(beyond_half) < annuity * _TOO_CLOSE_TO_TELL) & (months <= _LONGEST_REPLAY_MONTHS)
-    replayed = _half_cent_more_is_not_too_much(whole_cents, size, rate_bp, months)
+    replayed = _rounds_up(whole_cents, size, rate_bp, months)
     with_interest = whole_cents + F.when(in_doubt, replayed).otherwise(beyond_half >= 0).cast("int")
     rounded = F.when(rate > 0, with_interest).when(rate <= 0, int_div(int_div(2 * size, months) + 1, 2))
     return F.when(months >= 1, F.signum(principal).cast("long") * rounded)

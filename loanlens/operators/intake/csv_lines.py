@@ -15,7 +15,9 @@ SKIPPED, STAGED, REJECTED = "skipped", "staged", "rejected"
 
 # What exporting tools write for a missing value. Only type inference reads them so; staging takes them as text.
 MISSING_MARKERS = ("", "NA", "N/A", "NaN", "NULL", "null")
-INFERRED_TYPES = ("bigint", "double", "date")
+
+# The types to try, narrowest first, each with the types of value that it can hold.
+INFERRED_TYPES = {"bigint": ("bigint",), "double": ("bigint", "double"), "date": ("date",)}
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
@@ -35,11 +37,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     texts = {name: F.get(fields, index) for index, name in enumerate(EXTRACT.names)}
     types = {field.name: field.dataType.simpleString() for field in EXTRACT}
     misfits = (
-        F.when((texts[name] != "") & F.isnull(name), f"{name} is no {type_name}")
+        F.when((texts[name] != "") & F.isnull(name), f"{name} is not a valid {type_name}")
         for name, type_name in types.items()
         if type_name != "string"
     )
-    # array_compact keeps this out of the parser's generated method, which would else be too long for the JIT compiler.
+    # array_compact keeps this out of the parser's generated method, which would then be too long for the JIT compiler.
     reason = (
         F.when(fields.isNull(), "misplaced quote")
         .when(F.size(fields) != width, F.concat(F.size(fields), F.lit(f" fields instead of {width}")))
@@ -94,28 +96,28 @@ def infer_columns(lines: DataFrame) -> DataFrame:
         return sized.select("file_name", "width", F.posexplode("fields").alias("index", "text"))
 
     is_header, text = F.col("line_no") == 1, F.col("text")
-    is_value = ~text.isin(*MISSING_MARKERS)
-    tallies = (
-        cells(lines.where(~is_header))
-        .groupBy(*place)
-        .agg(
-            F.count_if(is_value).alias("value_count"),
-            F.count_if(~is_value).alias("missing_count"),
-            *(F.count(parse_value(text, name)).alias(f"{name}_count") for name in INFERRED_TYPES),
-        )
-    )
-    values = F.col("value_count")
-    fitting = first_match(((values > 0) & (F.col(f"{name}_count") == values), name) for name in INFERRED_TYPES)
+    # Numbers and dates start with a minus or a digit, which spares most text the patterns.
+    narrowest_type = first_match(
+        [
+            (text.isin(*MISSING_MARKERS), "missing"),
+            (~text.between("-", ":"), "string"),
+            *((parse_value(text, name).isNotNull(), name) for name in INFERRED_TYPES),
+        ]
+    ).otherwise("string")
+
+    def values_of(*types):
+        return F.sum(F.when(F.col("type").isin(*types), F.col("count")).otherwise(0))
+
+    values = values_of("string", *INFERRED_TYPES)
+    fitting = first_match((values_of(*held) == values, name) for name, held in INFERRED_TYPES.items())
+    tallies = cells(lines.where(~is_header)).groupBy(*place, narrowest_type.alias("type")).count()
     return (
         cells(lines.where(is_header))
         .join(tallies, place, "left")
-        .select(
-            "file_name",
-            (F.col("index") + 1).alias("column_no"),
-            unescape(text).alias("column_name"),
-            fitting.otherwise("string").alias("inferred_type"),
-            "value_count",
-            "missing_count",
+        .groupBy("file_name", (F.col("index") + 1).alias("column_no"), unescape(text).alias("column_name"))
+        .agg(
+            F.coalesce(F.when(values > 0, fitting), F.lit("string")).alias("inferred_type"),
+            values.alias("value_count"),
+            values_of("missing").alias("missing_count"),
         )
-        .fillna(0, ["value_count", "missing_count"])
     )

@@ -45,8 +45,8 @@ def pricing_summary(priced: DataFrame) -> DataFrame:
 def _with_opening_balances(terms: DataFrame) -> DataFrame:
     """One row per loan and ``instalment_no``, with the ``opening`` balance in cents.
 
-    Interest is rounded every month, so a balance has no closed form and must be carried forward. That is done in two
-    steps, a fold over the years and twelve columns within a year, because a fold copies its result with every item.
+    Interest is rounded every month, so a balance has no closed form and must be carried forward. A single fold over
+    the months would copy its growing array every month, so the fold goes by years and plain columns fill each year.
     """
     months = F.col("tenure_months")
 

@@ -3,6 +3,8 @@
 Only what would break a constraint stops a loan. Odd amounts, statuses or days past due are for the quality report.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,12 +49,13 @@ def _restore_copies(groups: DataFrame) -> DataFrame:
 
     Copies are made in chunks that are shuffled in between, so no task has to write all copies of one row.
     """
-    chunks = (groups.agg(F.sum("copies")).first()[0] or 0) // COPIES_PER_CHUNK + 1
+    copies = groups.agg(F.sum("copies")).first()[0] or 0
+    chunk = max(COPIES_PER_CHUNK, math.isqrt(copies))
     last_copy, first_in_chunk = F.col("copies") - 1, F.col("first_in_chunk")
     return (
-        groups.withColumn("first_in_chunk", F.explode(F.sequence(F.lit(0), last_copy, F.lit(COPIES_PER_CHUNK))))
-        .repartition(min(chunks, shuffle_partitions(groups)), "loan_id", first_in_chunk)
-        .withColumn("last_in_chunk", F.least(first_in_chunk + COPIES_PER_CHUNK - 1, last_copy))
+        groups.withColumn("first_in_chunk", F.explode(F.sequence(F.lit(0), last_copy, F.lit(chunk))))
+        .repartition(min(copies // chunk + 1, shuffle_partitions(groups)), "loan_id", first_in_chunk)
+        .withColumn("last_in_chunk", F.least(first_in_chunk + chunk - 1, last_copy))
         .withColumn("copy", F.explode(F.sequence(first_in_chunk, "last_in_chunk")))
         .select("row.*", F.when(F.col("copy") > 0, SURPLUS_COPY).alias("reason"))
     )

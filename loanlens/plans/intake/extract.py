@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators.intake import profiling, quality
-from loanlens.sources.tables import read_table
+from loanlens.operators.synthesis import synthetic_extract
+from loanlens.sources.tables import read_star, read_table
 from loanlens.storage import new_folder, write_table, write_tables
 
 
@@ -93,3 +94,9 @@ def customer_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def portfolio_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract in one row: loans, principal, mean days past due and bucket sizes."""
     return profiling.portfolio_overview(read_table(spark, data_dir, "loan_staging"))
+
+
+def synthesize_extract(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A faultless extract for load tests, with the book's ids, size and skew but none of its names or amounts."""
+    book = read_star(spark, data_dir)
+    return synthetic_extract(book.fact, book.products, book.branches, seed)

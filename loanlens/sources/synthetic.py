@@ -1,22 +1,14 @@
-"""Made-up loans for demonstrations and load tests. They pass every quality rule.
-
-Each value is a hash of the loan's number, the seed and the column, so the loans are the same however the work is split
-and however often a task is run again.
-"""
+"""Sample data out of nothing: starter lists of products and branches, and any number of made-up loans."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanlens import policy
-from loanlens.functions.ageing import is_delinquent, is_npa
-from loanlens.functions.columns import first_match, record
 from loanlens.operators.frames import literal_rows
-from loanlens.operators.pricing import price_loans
-from loanlens.schemas import BRANCHES, EXTRACT, PRODUCTS
+from loanlens.operators.synthesis import Draws, synthetic_extract
+from loanlens.schemas import BRANCHES, PRODUCTS
 from loanlens.sources.csv_files import write_loans_csv
 from loanlens.sources.tables import CSV_FOLDER, table_path
 
@@ -43,85 +35,32 @@ STARTER_BRANCHES = (
     ("BR-10", "Delhi South", "North"),
 )
 
-# Where made-up customers live.
-CITIES = ("Mumbai", "Delhi", "Bangalore", "Chennai", "Hyderabad", "Pune", "Kolkata", "Ahmedabad")
-
-DEEPEST_DPD = 180
-
 
-def _records(rows: Sequence[tuple], schema: StructType) -> list[Column]:
-    return [record(**dict(zip(schema.names, row, strict=True))).cast(schema) for row in rows]
+def _table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
+    return literal_rows(spark, (F.struct(*map(F.lit, row)).cast(schema) for row in rows))
 
 
 def starter_products(spark: SparkSession) -> DataFrame:
-    """The products that made-up loans use."""
-    return literal_rows(spark, _records(STARTER_PRODUCTS, PRODUCTS))
+    """The products that sample loans use."""
+    return _table(spark, STARTER_PRODUCTS, PRODUCTS)
 
 
 def starter_branches(spark: SparkSession) -> DataFrame:
-    """The branches that made-up loans use."""
-    return literal_rows(spark, _records(STARTER_BRANCHES, BRANCHES))
+    """The branches that sample loans use."""
+    return _table(spark, STARTER_BRANCHES, BRANCHES)
 
 
 def synthesize_loans(spark: SparkSession, loans: int, seed: int = 42, agents: int = 15) -> DataFrame:
-    """An extract of so many loans with the expected bucket mix. Current loans are paid in full, others not at all."""
-
-    def number(purpose, lowest, highest, of="id"):
-        return F.pmod(F.xxhash64(of, F.lit(seed), F.lit(purpose)), F.lit(highest - lowest + 1)) + lowest
-
-    def choice(purpose, options, of="id"):
-        return F.get(F.array(*map(F.lit, options)), number(purpose, 0, len(options) - 1, of).cast("int"))
-
-    def chance(purpose, percent, of="id"):
-        return number(purpose, 0, 99, of) < percent
-
-    def days_past_due(bucket):
-        return number("dpd", bucket.first_day, DEEPEST_DPD if bucket.last_day is None else bucket.last_day)
-
-    thresholds = accumulate(bucket.target_pct for bucket in policy.BUCKETS)
-    dpd = first_match(
-        (chance("bucket", threshold), days_past_due(bucket))
-        for bucket, threshold in zip(policy.BUCKETS, thresholds, strict=True)
-    )
-    drawn = spark.range(1, loans + 1).select(
-        "id",
-        number("customer", 1, 2 * loans).alias("customer"),
-        number("agent", 1, agents).alias("agent"),
-        choice("product", _records(STARTER_PRODUCTS, PRODUCTS)).alias("product"),
-        choice("branch", _records(STARTER_BRANCHES, BRANCHES)).alias("branch"),
-        dpd.alias("dpd"),
-    )
-
-    first_day, last_day = policy.DISBURSEMENT_SPAN
-    thousands = [(F.col(f"product.{end}_amount") / 1000).cast("long") for end in ("min", "max")]
-    status = (
-        F.when(is_npa(), choice("status", (policy.NON_PERFORMING, policy.WRITTEN_OFF)))
-        .when(~is_delinquent() & chance("status", 15), policy.CLOSED)
-        .otherwise(policy.ACTIVE)
+    """An extract of so many made-up loans, spread evenly over the starter lists. Some customers have several."""
+    draws = Draws("id", seed)
+    ids = spark.range(1, loans + 1).select(
+        F.format_string("LN-%013d", "id").alias("loan_id"),
+        F.format_string("CUST-%013d", draws.number("customer", 1, 2 * loans)).alias("customer_id"),
+        F.format_string("AGT-%06d", draws.number("agent", 1, agents)).alias("agent_id"),
+        draws.choice("product", [product_id for product_id, *_ in STARTER_PRODUCTS]).alias("product_id"),
+        draws.choice("branch", [branch_id for branch_id, *_ in STARTER_BRANCHES]).alias("branch_id"),
     )
-    terms = {
-        "loan_id": F.format_string("LN-%013d", "id"),
-        "customer_id": F.format_string("CUST-%013d", "customer"),
-        "customer_name": F.concat(F.lit("Customer "), "customer"),
-        "age": number("age", 22, 65, of="customer"),
-        "gender": F.when(chance("gender", 55, of="customer"), "Male").otherwise("Female"),
-        "city": choice("city", CITIES, of="customer"),
-        "product_type": F.col("product.product_type"),
-        "loan_amount": number("amount", *thousands) * 1000.0,
-        "interest_rate": number("rate", 80, 240) / 10,
-        "tenure_months": number("years", 1, 5) * 12,
-        "disbursement_date": F.date_add(F.lit(first_day), number("day", 0, (last_day - first_day).days).cast("int")),
-        "branch_id": F.col("branch.branch_id"),
-        "branch_name": F.col("branch.branch_name"),
-        "agent_id": F.format_string("AGT-%06d", "agent"),
-        "agent_name": F.concat(F.lit("Agent "), "agent"),
-        "loan_status": status,
-    }
-    payment = {
-        "payment_date": F.when(~is_delinquent(), F.date_sub("due_date", number("early", 0, 2).cast("int"))),
-        "amount_paid": F.when(is_delinquent(), 0.0).otherwise(F.col("emi_amount")),
-    }
-    return price_loans(drawn.withColumns(terms)).withColumns(payment).to(EXTRACT)
+    return synthetic_extract(ids, starter_products(spark), starter_branches(spark), seed)
 
 
 def write_sample_delivery(spark: SparkSession, data_dir: str, loans: int, seed: int = 42) -> None:

@@ -7,23 +7,23 @@ from datetime import date
 
 import pytest
 
-from loanlens.operators.intake import quality
+from loanlens.operators.intake import profiling, quality
 from loanlens.plans.intake import deliveries, extract
 from loanlens.schemas import EXTRACT
 from loanlens.sources.csv_files import read_csv_inferred, read_csv_lines, read_loans_csv, write_loans_csv
 from loanlens.sources.staging import read_line_counts, read_quarantine, read_staging
-from loanlens.sources.tables import read_table
+from loanlens.sources.tables import read_star, read_table
 from tests.building import HEADER, csv_file, csv_line, data_folder, frame, staged, values
 
 # Deliberately corrupted lines, made up for the tests, with the reason each must be given.
 UNREADABLE = {
     csv_line(city='Al"by'): "misplaced quote",
     csv_line() + ",more": "22 fields instead of 21",
-    csv_line(age="forty"): "age is no int",
-    csv_line(dpd="2147483648"): "dpd is no int",
-    csv_line(loan_amount="1e3"): "loan_amount is no double",
-    csv_line(due_date="2023-02-29"): "due_date is no date",
-    HEADER: "age is no int",
+    csv_line(age="forty"): "age is not a valid int",
+    csv_line(dpd="2147483648"): "dpd is not a valid int",
+    csv_line(loan_amount="1e3"): "loan_amount is not a valid double",
+    csv_line(due_date="2023-02-29"): "due_date is not a valid date",
+    HEADER: "age is not a valid int",
 }
 
 
@@ -136,6 +136,17 @@ def test_flagged_and_clean_rows_add_up_to_the_extract(spark, odd_dir, tmp_path):
     assert Counter(written) == Counter(values(read_table(spark, odd_dir, "loan_staging")))
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+def test_a_synthetic_extract_keeps_the_ids_of_the_book_and_breaks_no_rule(request, crowded_spark, folder):
+    data_dir = request.getfixturevalue(folder)
+    loans, book = extract.synthesize_extract(crowded_spark, data_dir), read_star(crowded_spark, data_dir)
+    ids = ("loan_id", "customer_id", "agent_id", "product_type", "branch_id", "branch_name")
+    listed = book.fact.join(book.products, "product_id").join(book.branches, "branch_id")
+    assert sorted(values(loans, *ids)) == sorted(values(listed, *ids))
+    assert quality.rule_report(loans, book.products).where("NOT passed").isEmpty()
+    assert profiling.customer_conflicts(loans).isEmpty()
+
+
 def test_nan_is_a_missing_number_and_no_payment(spark):
     loans = frame(spark, "loan_staging", [staged(amount_paid=float("nan"), payment_date=None)])
     assert values(quality.check_nulls(loans).where("NOT passed"), "rule") == [("null_amount_paid",)]
