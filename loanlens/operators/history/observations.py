@@ -36,7 +36,7 @@ def by_loan(reports: DataFrame) -> DataFrame:
     return reports.repartition("loan_id").withColumn("loan_hash", F.xxhash64("loan_id"))
 
 
-def _collapse_hot_loans(reports: DataFrame) -> DataFrame:
+def collapse_hot_loans(reports: DataFrame) -> DataFrame:
     """Reduce the loans that flood the feed to one report per month, where their rows lie; pass on all others."""
     loan_hash = F.xxhash64("loan_id")
     hot = hot_hashes(reports, loan_hash)
@@ -52,7 +52,7 @@ def observations(history: DataFrame) -> DataFrame:
     One shuffle and one sort serve both this step and the timelines that follow it.
     """
     next_month = F.lead("month").over(loan_timeline().orderBy("month", "record_id"))
-    reports = by_loan(_collapse_hot_loans(with_month(history))).withColumn("_next_month", next_month)
+    reports = by_loan(collapse_hot_loans(with_month(history))).withColumn("_next_month", next_month)
     return reports.where(~F.equal_null("_next_month", "month")).drop("_next_month")
 
 

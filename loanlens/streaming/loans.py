@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from loanlens.functions.ageing import bucket_label, bucket_rank, movement_type
 from loanlens.functions.periods import month_label
 from loanlens.operators.frames import aggregate_by_id
-from loanlens.operators.history.observations import OBSERVATION_KEY, by_loan, latest_per_key, loan_timeline, with_month
+from loanlens.operators.history.observations import (
+    OBSERVATION_KEY,
+    by_loan,
+    collapse_hot_loans,
+    latest_per_key,
+    loan_timeline,
+    with_month,
+)
 from loanlens.sources.versions import Versions
 from loanlens.streaming.job import StreamJob, read_feed
 from loanlens.streaming.state import BatchLog
@@ -83,18 +90,18 @@ class BucketMovements(StreamJob):
         return with_month(feed).select("loan_id", "month", "record_id", bucket_rank().alias("rank"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        reports = batch.to(self.log.schema)
+        reports = collapse_hot_loans(batch).to(self.log.schema)
         earlier = self.log.earlier_matches(batch, batch_id, ["loan_id"])
         if earlier is not None:
             reports = reports.unionByName(earlier)
-        timelines = reports.groupBy(*OBSERVATION_KEY).agg(
+        timelines = by_loan(reports).groupBy("loan_hash", *OBSERVATION_KEY).agg(
             F.max("record_id").alias("record_id"),
             F.max_by("rank", "record_id").alias("rank"),
             F.max_by("record_id", "revision").alias("stored_record_id"),
             F.max_by("prior_rank", "revision").alias("stored_prior_rank"),
         )
         as_stored = F.equal_null("record_id", "stored_record_id") & F.equal_null("prior_rank", "stored_prior_rank")
-        revised = by_loan(timelines).withColumn("prior_rank", F.lag("rank").over(loan_timeline())).where(~as_stored)
+        revised = timelines.withColumn("prior_rank", F.lag("rank").over(loan_timeline())).where(~as_stored)
         self.log.append(revised.withColumn("revision", F.lit(batch_id)), batch_id)
 
     def result(self) -> DataFrame:
