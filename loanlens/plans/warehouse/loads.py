@@ -77,6 +77,5 @@ def merge_loan_history(
     for start, end in pairwise([None, *sorted(cutoffs), None]):
         delivery = feed.where(F.col("recorded_at") >= start) if start else feed
         delivery = delivery.where(F.col("recorded_at") < end) if end else delivery
-        period = "-".join(str(moment.timestamp()) if moment else "open" for moment in (start, end))
-        merge_delivery(table, delivery, f"{files}-{period}")
+        merge_delivery(table, delivery, f"{files} from {start} until {end}")
     return read_months(table).select("loan_id", "year_month", *(name for name in HISTORY.names if name != "loan_id"))

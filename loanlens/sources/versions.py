@@ -5,6 +5,7 @@ marker. Readers look at complete versions only, so a stopped job leaves the earl
 versions stay for readers that still use them; expiring them is left to the storage's retention rules.
 """
 
+import hashlib
 import logging
 from dataclasses import dataclass
 
@@ -16,6 +17,11 @@ from loanlens.storage import COMPLETE_MARKER, find, is_complete, touch, write_ta
 log = logging.getLogger(__name__)
 
 
+def _marker(inputs: str) -> str:
+    """A file name that stands for any text."""
+    return f"_inputs-{hashlib.sha256(inputs.encode()).hexdigest()[:32]}"
+
+
 @dataclass(frozen=True)
 class Versions:
     """The numbered folders under ``root``. There must be one writer at a time."""
@@ -39,7 +45,7 @@ class Versions:
 
     def made_from(self, inputs: str) -> list[int]:
         """The versions, complete or not, that were drafted for these inputs."""
-        return [version for version, _ in self.holding(f"_inputs-{inputs}")]
+        return [version for version, _ in self.holding(_marker(inputs))]
 
     def latest(self) -> str:
         """The folder of the newest complete version."""
@@ -59,7 +65,7 @@ class Versions:
             return self.folder(last + 1)
         resumable = last in self.made_from(inputs) and last not in self.complete()
         folder = self.folder(last if resumable else last + 1)
-        touch(self.spark, f"{folder}/_inputs-{inputs}")
+        touch(self.spark, f"{folder}/{_marker(inputs)}")
         return folder
 
     def publish(self, folder: str) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loanlens.schemas import INPUT_TABLES
 from loanlens.sources.csv_files import with_file_position
 from loanlens.sources.tables import CSV_FOLDER, delivery_path
-from loanlens.storage import new_folder
+from loanlens.storage import exists, find, new_folder
 
 FILES_PER_BATCH = 10_000
 
@@ -49,11 +49,14 @@ class StreamJob(ABC):
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the feed at an interval such as ``"1 minute"``, or only until the files now present are done."""
+        checkpoint = f"{self.folder}/checkpoint"
+        if not exists(self.spark, checkpoint) and find(self.spark, f"{self.folder}/*"):
+            raise FileExistsError(f"{self.folder} has contents but no checkpoint; start the stream in an empty folder")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.select(feed)
             .writeStream.foreachBatch(self.apply)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
         )

@@ -1,5 +1,8 @@
 """Sample data, and the way from it to reports by command line alone."""
 
+import re
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,3 +54,8 @@ def test_every_job_is_listed_with_a_description(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(jobs())
     assert all(line.endswith(".") for line in lines)
+
+
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^### (\w+)$", guide, re.MULTILINE)) == sorted(jobs())

@@ -50,6 +50,18 @@ def test_lookup_spreads_a_hot_key_over_the_tasks(crowded_spark, hot_key):
     assert largest_task_share(lookup(rows, table, "key", "left")) < 0.3
 
 
+def test_a_salted_join_gives_the_same_rows_after_losing_part_of_its_shuffle(crowded_spark):
+    joined = lookup(skewed_rows(crowded_spark, 7), crowded_spark.range(4000).toDF("key"), "key")
+    before = sorted(values(joined))
+
+    tracker = crowded_spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    shuffles = tracker.shuffleStatuses()
+    for shuffle_id in sorted(map(int, shuffles.keys().mkString(",").split(",")))[-2:]:
+        for index, output in list(enumerate(shuffles.apply(shuffle_id).mapStatuses()))[::2]:
+            tracker.unregisterMapOutput(shuffle_id, index, output.location())
+    assert sorted(values(joined)) == before
+
+
 def test_lookup_broadcasts_only_what_passes_the_size_check(spark):
     rows, large = spark.range(10**7), spark.range(10**7)
     few_of_many = large.where(F.col("id") < 5)

@@ -95,6 +95,12 @@ def test_loan_state_is_folded_into_snapshots(spark, odd_rows, tmp_path):
     assert_matches_sql(state, sql_statement(loans.stream_loan_state), data_dir)
 
 
+def test_a_stream_refuses_tables_whose_checkpoint_is_gone(spark, sample_dir, tmp_path):
+    (tmp_path / "snapshots/v000000").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        loans.stream_loan_state(spark, sample_dir, str(tmp_path))
+
+
 def test_an_absurd_amount_does_not_block_the_ingest(spark, tmp_path):
     lines = csv_file("a.csv", [HEADER, csv_line(loan_amount="1" + "0" * 30), csv_line()])
     account = ingest.stream_csv_ingest(spark, data_folder(tmp_path, loan_csv_lines=lines))

@@ -113,7 +113,7 @@ def test_a_delivery_rewrites_only_the_months_it_touches(spark, tmp_path):
     table = Versions(spark, str(tmp_path))
     merge_delivery(table, frame(spark, "loan_history", [reported(5, "L1", 0, 10), reported(6, "L1", 1, 40)]), "first")
     late = frame(spark, "loan_history", [reported(2, "L1", 1, 99), reported(7, "L2", 1, None)])
-    for delivery_id in ("late", "late", "late-under-another-id"):
+    for delivery_id in ("late/12:00", "late/12:00", "late*"):
         merge_delivery(table, late, delivery_id)
 
     assert sorted(values(read_months(table), "loan_id", "year_month", "dpd")) == [
