@@ -1,6 +1,6 @@
 """Loans repaid in equal monthly instalments (EMI) on a reducing balance.
 
-Amounts are whole cents and yearly rates are basis points, so that a month's interest is an exact fraction.
+Amounts are whole cents and yearly rates are parts per million, so that a month's interest is an exact fraction.
 """
 
 from pyspark.sql import Column
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.columns import int_div
 
-# A yearly rate in basis points divided by this is the monthly rate.
-MONTHLY_BASIS = 12 * 100 * 100
+# A yearly rate in parts per million divided by this is the monthly rate.
+MONTHLY_BASIS = 12 * 1_000_000
 
 # Doubles cannot tell on which side of a half cent an instalment lies if it is this close to it, relative to its size.
 _TOO_CLOSE_TO_TELL = 1e-14
@@ -17,12 +17,17 @@ _LONGEST_REPLAY_MONTHS = 1200
 _PARTS_PER_CENT = 10**8
 
 
+def parts_per_million(rate_pct: Column) -> Column:
+    """A percentage with up to four decimals as a whole number."""
+    return F.rint(rate_pct * 10_000).cast("long")
+
+
 def _repaid_share(monthly_rate: Column, months: Column) -> Column:
     """``1 - (1 + r) ** -n``, accurate for the smallest rates too."""
     return -F.expm1(-F.log1p(monthly_rate) * months)
 
 
-def _rounds_up(whole_cents: Column, principal: Column, rate_bp: Column, months: Column) -> Column:
+def _rounds_up(whole_cents: Column, principal: Column, rate_ppm: Column, months: Column) -> Column:
     """Whether the exact instalment is at least ``whole_cents`` and a half, told by replaying the loan in decimals."""
     precise = "decimal(38,6)"
     start = principal.cast(precise) * _PARTS_PER_CENT
@@ -30,33 +35,33 @@ def _rounds_up(whole_cents: Column, principal: Column, rate_bp: Column, months:
 
     def a_month_later(balance, _):
         # Only the final sign matters, so the balance is kept from running away in either direction.
-        return F.greatest(F.least(balance + balance * rate_bp / MONTHLY_BASIS - payment, start), -payment)
+        return F.greatest(F.least(balance + balance * rate_ppm / MONTHLY_BASIS - payment, start), -payment)
 
     return F.aggregate(F.array_repeat(F.lit(0), months.cast("int")), start, a_month_later) >= 0
 
 
-def instalment_cents(principal: Column, rate_bp: Column, months: Column) -> Column:
+def instalment_cents(principal: Column, rate_ppm: Column, months: Column) -> Column:
     """The instalment, rounded to a cent. A rate of zero or less spreads the principal evenly; null without a term."""
-    size, rate = F.abs(principal), rate_bp.cast("double")
+    size, rate = F.abs(principal), rate_ppm.cast("double")
     annuity = size * rate / MONTHLY_BASIS / _repaid_share(rate / MONTHLY_BASIS, months)
     whole_cents = F.floor(annuity)
     beyond_half = annuity - whole_cents - 0.5
     in_doubt = (F.abs(beyond_half) < annuity * _TOO_CLOSE_TO_TELL) & (months <= _LONGEST_REPLAY_MONTHS)
-    replayed = _rounds_up(whole_cents, size, rate_bp, months)
+    replayed = _rounds_up(whole_cents, size, rate_ppm, months)
     with_interest = whole_cents + F.when(in_doubt, replayed).otherwise(beyond_half >= 0).cast("int")
     rounded = F.when(rate > 0, with_interest).when(rate <= 0, int_div(int_div(2 * size, months) + 1, 2))
     return F.when(months >= 1, F.signum(principal).cast("long") * rounded)
 
 
-def interest_cents(balance: Column, rate_bp: Column) -> Column:
+def interest_cents(balance: Column, rate_ppm: Column) -> Column:
     """One month's interest, rounded to a cent. Neither argument may be negative."""
     whole, rest = int_div(balance, MONTHLY_BASIS), balance % MONTHLY_BASIS
-    return whole * rate_bp + int_div(rest * rate_bp + MONTHLY_BASIS // 2, MONTHLY_BASIS)
+    return whole * rate_ppm + int_div(rest * rate_ppm + MONTHLY_BASIS // 2, MONTHLY_BASIS)
 
 
-def next_balance(balance: Column, rate_bp: Column, instalment: Column) -> Column:
+def next_balance(balance: Column, rate_ppm: Column, instalment: Column) -> Column:
     """The balance after one more month's interest and instalment; never below zero."""
-    return F.greatest(balance + interest_cents(balance, rate_bp) - instalment, F.lit(0))
+    return F.greatest(balance + interest_cents(balance, rate_ppm) - instalment, F.lit(0))
 
 
 def highest_monthly_rate(markup: Column, instalment_share: Column, months: Column) -> Column:

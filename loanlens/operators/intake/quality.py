@@ -22,7 +22,8 @@ from loanlens.schemas import EXTRACT
 FLAGS = ("has_null", "repeated_id", "bad_status", "bad_payment", "bad_date", "bad_dpd", "bad_amount")
 
 
-def _nan_as_null(loans: DataFrame) -> DataFrame:
+def nan_as_null(loans: DataFrame) -> DataFrame:
+    """The rows with NaN, which Spark takes for a number above all others, as the missing value that it is."""
     doubles = [name for name, type_name in loans.dtypes if type_name == "double"]
     return loans.withColumns({name: F.nanvl(name, F.lit(None)) for name in doubles})
 
@@ -45,7 +46,7 @@ def evaluate(
         for rule in checked
     )
     extras = (value.alias(name) for name, value in statistics.items())
-    totals = _nan_as_null(loans).groupBy(*by).agg(F.array(*results).alias("results"), *extras)
+    totals = nan_as_null(loans).groupBy(*by).agg(F.array(*results).alias("results"), *extras)
     return _with_passed(totals.select(*by, F.inline("results"), *statistics))
 
 
@@ -112,7 +113,7 @@ def bucket_distribution(loans: DataFrame, targets: Sequence[float] | None = None
 
 def _amounts_by_product(loans: DataFrame, products: DataFrame, by: Sequence[str]) -> DataFrame:
     return (
-        lookup(_nan_as_null(loans), products, "product_type")
+        lookup(nan_as_null(loans), products, "product_type")
         .groupBy(*by, "product_type")
         .agg(
             F.count("*").alias("loan_count"),
@@ -206,7 +207,7 @@ def with_quality_flags(loans: DataFrame, products: DataFrame) -> DataFrame:
     }
     verdict = F.when(any_of(map(F.col, FLAGS)), "flagged").otherwise("clean")
     return (
-        lookup(with_repeated_id(_nan_as_null(loans)), products, "product_type", "left", origin=loans)
+        lookup(with_repeated_id(nan_as_null(loans)), products, "product_type", "left", origin=loans)
         .withColumns(flags)
         .select(*loans.columns, *FLAGS, verdict.alias("verdict"))
     )

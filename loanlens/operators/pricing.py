@@ -11,6 +11,7 @@ from loanlens.functions.annuity import (
     instalment_cents,
     interest_cents,
     next_balance,
+    parts_per_million,
 )
 from loanlens.functions.columns import int_div
 from loanlens.functions.money import cents, from_cents, sum_cents
@@ -24,7 +25,8 @@ NEWTON_STEPS = 4
 
 def with_emi(loans: DataFrame) -> DataFrame:
     """Set ``emi_amount`` from the principal, the yearly rate and the tenure; null if the loan cannot be priced."""
-    instalment = instalment_cents(cents("loan_amount"), cents("interest_rate"), F.col("tenure_months"))
+    rate = parts_per_million(F.col("interest_rate"))
+    instalment = instalment_cents(cents("loan_amount"), rate, F.col("tenure_months"))
     return loans.withColumn("emi_amount", from_cents(instalment))
 
 
@@ -51,7 +53,7 @@ def _with_opening_balances(terms: DataFrame) -> DataFrame:
     months = F.col("tenure_months")
 
     def a_month_later(balance, _=None):
-        return next_balance(balance, F.col("rate_bp"), F.col("instalment"))
+        return next_balance(balance, F.col("rate_ppm"), F.col("instalment"))
 
     def with_next_year(openings, _):
         a_year_later = F.aggregate(F.array_repeat(F.lit(0), 12), F.element_at(openings, -1), a_month_later)
@@ -72,11 +74,12 @@ def _with_opening_balances(terms: DataFrame) -> DataFrame:
 
 def amortization_schedule(new_loans: DataFrame) -> DataFrame:
     """Every instalment of every valid loan, split into interest and principal. The last one clears the balance."""
-    months, rate = F.col("tenure_months"), F.col("rate_bp")
+    months, rate = F.col("tenure_months"), F.col("rate_ppm")
     terms = (
         new_loans.where(F.col("loan_amount") > 0)
         .where(F.col("interest_rate").between(0, MAX_RATE_PCT) & months.between(1, MAX_TENURE_MONTHS))
-        .select("loan_id", months, cents("loan_amount").alias("principal"), cents("interest_rate").alias("rate_bp"))
+        .withColumn("rate_ppm", parts_per_million(F.col("interest_rate")))
+        .select("loan_id", months, rate, cents("loan_amount").alias("principal"))
         .withColumn("instalment", instalment_cents(F.col("principal"), rate, months))
     )
     # A loan becomes dozens of rows, so the narrow input is spread over the cluster before it grows.

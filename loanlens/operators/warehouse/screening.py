@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import any_of, first_match, holds
-from loanlens.operators.intake.quality import with_repeated_id
+from loanlens.operators.intake.quality import nan_as_null, with_repeated_id
 from loanlens.operators.joins import fits_broadcast, lookup
 from loanlens.operators.skew import shuffle_partitions
 from loanlens.operators.warehouse.integrity import too_long
@@ -67,7 +67,8 @@ def screen_loans(extract: DataFrame, products: DataFrame, branches: DataFrame) -
     A loan loads, once, if it has rows without defects and those are all identical. Only rows with a repeated id are
     compared, by their least and their greatest, which takes one row per id however often the id occurs.
     """
-    loans, is_sound, whole_row = extract.select(*EXTRACT.names), F.isnull("reason"), F.struct(*EXTRACT.names)
+    loans = nan_as_null(extract.select(*EXTRACT.names))
+    is_sound, whole_row = F.isnull("reason"), F.struct(*EXTRACT.names)
     repeated = _with_defect(with_repeated_id(loans).where("repeated_id"), products, branches).where(is_sound)
     compared = repeated.groupBy("loan_id").agg(
         F.min(whole_row).alias("row"),

@@ -94,7 +94,7 @@ def publish_report_pack(spark: SparkSession, data_dir: str, out_dir: str | None
     A stopped run keeps the reports it finished, as long as the inputs are unchanged.
     """
     packs = Versions(spark, out_dir or new_folder(spark, "report_pack"))
-    folder = packs.draft(fingerprint(spark, [table_path(data_dir, name) for name in INPUTS]))
+    folder = packs.draft(fingerprint(spark, [table_path(spark, data_dir, name) for name in INPUTS]))
     book, movements = run_together(
         spark,
         [

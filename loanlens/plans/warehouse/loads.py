@@ -2,18 +2,16 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanlens.operators.frames import row_counts
 from loanlens.operators.warehouse.merging import upsert_from_extract
 from loanlens.operators.warehouse.screening import loaded_loans, rejected_loans, screen_loans, storable_customer_rows
 from loanlens.operators.warehouse.tables import build_dim_customer, build_fact
 from loanlens.schemas import HISTORY, INPUT_TABLES
-from loanlens.sources.monthly_history import merge_delivery, read_months
-from loanlens.sources.tables import fingerprint, read_table, table_path
+from loanlens.sources.monthly_history import merge_new_files, read_months
+from loanlens.sources.tables import read_table, table_path
 from loanlens.sources.versions import Versions
 from loanlens.sources.warehouse import load_warehouse
 from loanlens.storage import new_folder, write_tables
@@ -67,15 +65,10 @@ def upsert_borrowers(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def merge_loan_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoffs: Sequence[datetime] = DELIVERY_CUTOFFS
 ) -> DataFrame:
-    """Merge the feed into the stored loan-by-month table, one delivery per period between ``cutoffs``.
+    """Merge the feed's new files into the stored loan-by-month table, one delivery per period between ``cutoffs``.
 
-    Deliveries that an earlier run finished from the same files are skipped.
+    Only the months that a delivery touches are written. A stopped run resumes with the unfinished delivery.
     """
     table = Versions(spark, out_dir or new_folder(spark, "loan_history"))
-    feed = read_table(spark, data_dir, "loan_history")
-    files = fingerprint(spark, [table_path(data_dir, "loan_history")])
-    for start, end in pairwise([None, *sorted(cutoffs), None]):
-        delivery = feed.where(F.col("recorded_at") >= start) if start else feed
-        delivery = delivery.where(F.col("recorded_at") < end) if end else delivery
-        merge_delivery(table, delivery, f"{files} from {start} until {end}")
+    merge_new_files(table, table_path(spark, data_dir, "loan_history"), cutoffs)
     return read_months(table).select("loan_id", "year_month", *(name for name in HISTORY.names if name != "loan_id"))

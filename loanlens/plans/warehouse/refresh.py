@@ -51,8 +51,8 @@ def refresh_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None =
     the inputs are unchanged, and starts afresh otherwise. Failed quality rules are reported but do not block the load.
     """
     runs = Versions(spark, out_dir or new_folder(spark, "refresh"))
-    inputs = [delivery_path(spark, data_dir), table_path(data_dir, "loan_products"), table_path(data_dir, "branches")]
-    run = runs.draft(fingerprint(spark, inputs))
+    lists = (table_path(spark, data_dir, name) for name in ("loan_products", "branches"))
+    run = runs.draft(fingerprint(spark, [delivery_path(spark, data_dir), *lists]))
     for name, stage in STAGES.items():
         record = f"{run}/stages/{name}"
         if is_complete(spark, record):

@@ -1,5 +1,7 @@
 """Loan data as CSV files: UTF-8, a header, commas, ISO dates, empty fields for nulls, inner quotes doubled."""
 
+from pathlib import PurePosixPath
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -40,10 +42,11 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_DIALECT, inferSchema=True).csv(path)
 
 
-def with_file_position(text: DataFrame) -> DataFrame:
-    """The lines of a text source, batch or stream, with their file and the start of the block they were read from."""
+def with_file_position(text: DataFrame, folder: str) -> DataFrame:
+    """The lines of a text source, batch or stream, with their file's path below the folder and their block's start."""
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return text.select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.substring_index(path, f"/{PurePosixPath(folder).name}/", -1).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("raw_line"),
     )
@@ -66,5 +69,5 @@ def number_lines(positioned: DataFrame) -> DataFrame:
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder, whatever their state, as rows of ``file_name``, ``line_no`` and ``raw_line``."""
-    return number_lines(with_file_position(spark.read.text(folder)))
+    """The files under a folder, whatever their state, as rows of ``file_name``, ``line_no`` and ``raw_line``."""
+    return number_lines(with_file_position(spark.read.text(folder, recursiveFileLookup=True), folder))

@@ -4,12 +4,16 @@ It is partitioned by due month. A delivery writes only the months it touches int
 from the newest complete version that has it. A stopped merge therefore changes nothing.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanlens.operators.warehouse.merging import merge_reports, with_year_month
 from loanlens.schemas import HISTORY
+from loanlens.sources.tables import list_files
 from loanlens.sources.versions import Versions
 from loanlens.storage import write_table
 
@@ -32,7 +36,26 @@ def merge_delivery(table: Versions, delivery: DataFrame, delivery_id: str) -> No
         return
     reports = with_year_month(delivery)
     months = {row.year_month for row in reports.select("year_month").distinct().collect()}
+    if not months:
+        return
     merged = merge_reports(read_months(table, months), reports)
     folder = table.draft(delivery_id)
     write_table(merged.hint("rebalance", "year_month"), f"{folder}/reports", partition_by="year_month")
     table.publish(folder)
+
+
+def merge_new_files(table: Versions, feed_path: str, cutoffs: Sequence[datetime]) -> None:
+    """Merge the feed's files that no finished run has seen, as one delivery per period between the cutoffs."""
+    ledger = Versions(table.spark, f"{table.root}/merged_files")
+    files = list_files(table.spark, [feed_path])
+    merged_files = ledger.read(ledger.complete(), files.schema)
+    new_files = materialize(files.join(merged_files, files.columns, "left_anti"), "files")
+    stamps = dict(new_files.collect())
+    if not stamps:
+        return
+    feed = table.spark.read.schema(HISTORY).parquet(*stamps)
+    for start, end in pairwise([None, *sorted(cutoffs), None]):
+        delivery = feed.where(F.col("recorded_at") >= start) if start else feed
+        delivery = delivery.where(F.col("recorded_at") < end) if end else delivery
+        merge_delivery(table, delivery, f"{sum(stamps.values())} from {start} until {end}")
+    write_table(new_files, ledger.draft())

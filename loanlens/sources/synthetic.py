@@ -65,6 +65,6 @@ def synthesize_loans(spark: SparkSession, loans: int, seed: int = 42, agents: in
 
 def write_sample_delivery(spark: SparkSession, data_dir: str, loans: int, seed: int = 42) -> None:
     """Fill a new data folder with made-up CSV files and the starter lists. Existing data is never replaced."""
-    starter_products(spark).write.parquet(table_path(data_dir, "loan_products"))
-    starter_branches(spark).write.parquet(table_path(data_dir, "branches"))
+    starter_products(spark).write.parquet(table_path(spark, data_dir, "loan_products"))
+    starter_branches(spark).write.parquet(table_path(spark, data_dir, "branches"))
     write_loans_csv(synthesize_loans(spark, loans, seed), f"{data_dir}/{CSV_FOLDER}")

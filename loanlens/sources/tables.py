@@ -20,17 +20,16 @@ NAMES_IN_WAREHOUSE = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where an input table lies."""
+    if name in NAMES_IN_WAREHOUSE and exists(spark, loaded := f"{data_dir}/{NAMES_IN_WAREHOUSE[name]}"):
+        return loaded
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema, which saves the job that would infer it."""
-    path = table_path(data_dir, name)
-    if name in NAMES_IN_WAREHOUSE and exists(spark, loaded := f"{data_dir}/{NAMES_IN_WAREHOUSE[name]}"):
-        path = loaded
-    return spark.read.schema(INPUT_TABLES[name]).parquet(path)
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(spark, data_dir, name))
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
@@ -45,7 +44,7 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
 
 def delivery_path(spark: SparkSession, data_dir: str) -> str:
     """Where the delivered CSV files are: in the table ``loan_csv_lines`` if there is one, else in ``loan_csv/``."""
-    table = table_path(data_dir, "loan_csv_lines")
+    table = table_path(spark, data_dir, "loan_csv_lines")
     return table if exists(spark, table) else f"{data_dir}/{CSV_FOLDER}"
 
 
@@ -55,8 +54,12 @@ def read_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_lines(spark, path) if path.endswith(CSV_FOLDER) else read_table(spark, data_dir, "loan_csv_lines")
 
 
-def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the names, sizes and modification times of all files under the paths. No file is opened."""
+def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each file's ``path``, and a ``stamp`` that changes with its name, size or modification time. None is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-    digest = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
-    return digest or "empty"
+    return files.select("path", F.xxhash64("path", "length", "modificationTime").alias("stamp"))
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A text that changes whenever a file under the paths is added, removed or modified."""
+    return str(list_files(spark, paths).agg(F.bit_xor("stamp")).first()[0])

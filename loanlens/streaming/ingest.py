@@ -13,6 +13,8 @@ from loanlens.streaming.job import StreamJob, read_landing
 class CsvIngest(StreamJob):
     """Adds one staging folder per batch. Its staged rows, quarantine and line counts become visible together."""
 
+    NAME = "csv_ingest"
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self.batches = Versions(spark, f"{self.folder}/batches")

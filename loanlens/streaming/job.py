@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from loanlens.schemas import INPUT_TABLES
 from loanlens.sources.csv_files import with_file_position
@@ -13,27 +13,33 @@ from loanlens.storage import exists, find, new_folder
 FILES_PER_BATCH = 10_000
 
 
+def _file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # By default Spark ignores a file that is a week older than the newest one, such as a backfill that is moved in.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def read_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """An input table as a stream of the Parquet files that land in it, under its declared schema."""
-    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; as a glob pattern it may be a single file as well.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _file_stream(spark, files_per_batch).schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def read_landing(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The delivered files as a stream: CSV files themselves, or Parquet files of their numbered lines."""
     path = delivery_path(spark, data_dir)
     if path.endswith(CSV_FOLDER):
-        return with_file_position(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path))
+        return with_file_position(_file_stream(spark, files_per_batch).text(path, recursiveFileLookup=True), path)
     return read_feed(spark, data_dir, "loan_csv_lines", files_per_batch)
 
 
 class StreamJob(ABC):
     """A stream applied to stored tables. They share a folder with the checkpoint and are of no use without it."""
 
+    NAME: str
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = folder or new_folder(spark, type(self).__name__)
+        self.folder = folder or new_folder(spark, self.NAME)
 
     @abstractmethod
     def select(self, feed: DataFrame) -> DataFrame:
@@ -49,9 +55,9 @@ class StreamJob(ABC):
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the feed at an interval such as ``"1 minute"``, or only until the files now present are done."""
-        checkpoint = f"{self.folder}/checkpoint"
+        checkpoint = f"{self.folder}/{self.NAME}_checkpoint"
         if not exists(self.spark, checkpoint) and find(self.spark, f"{self.folder}/*"):
-            raise FileExistsError(f"{self.folder} has contents but no checkpoint; start the stream in an empty folder")
+            raise FileExistsError(f"{self.folder} has contents but no checkpoint of this job; use an empty folder")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.select(feed)

@@ -26,6 +26,7 @@ class LoanState(StreamJob):
     batches these are folded into a full snapshot, which bounds what a reader has to merge.
     """
 
+    NAME = "loan_state"
     SCHEMA = (
         "loan_id string, month int, record_id bigint, branch_id string, agent_id string, loan_amount double, dpd int, "
         "loan_status string"
@@ -81,6 +82,8 @@ class BucketMovements(StreamJob):
     or corrected report so revises its own month and the one after it. Readers take each row's newest revision.
     """
 
+    NAME = "bucket_movements"
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         schema = "loan_id string, month int, record_id bigint, rank int, prior_rank int, revision bigint"

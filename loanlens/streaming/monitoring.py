@@ -1,4 +1,7 @@
-"""Jobs that watch the servicing feed record by record. A redelivered record is recognised by its ``record_id``."""
+"""Jobs that watch the servicing feed record by record. A redelivered record is recognised by its ``record_id``.
+
+Customers and branches are read from the data folder with every batch, so a running job sees changes to them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +25,11 @@ RECORD_KEY = ["record_id", "month"]
 class NpaAlerts(StreamJob):
     """One alert per record that reports a loan in the last performing bucket."""
 
-    def __init__(self, spark: SparkSession, customers: DataFrame, branches: DataFrame, folder: str | None = None):
+    NAME = "npa_alerts"
+
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str | None = None):
         super().__init__(spark, folder)
-        self.customers = customers.select("customer_id", "customer_name")
-        self.branches = branches.select("branch_id", "branch_name")
+        self.data_dir = data_dir
         schema = (
             "record_id bigint, loan_id string, recorded_at timestamp, customer_name string, branch_name string, "
             "agent_id string, dpd int, days_to_npa int, urgency_tier string, potential_loss_if_npa double, month int"
@@ -42,8 +46,9 @@ class NpaAlerts(StreamJob):
         earlier = self.log.earlier_matches(batch, batch_id, RECORD_KEY)
         if earlier is not None:
             records = records.join(earlier, RECORD_KEY, "left_anti")
-        named = lookup(records, self.customers, "customer_id", "left", origin=batch)
-        named = lookup(named, self.branches, "branch_id", "left", origin=batch)
+        customers = read_table(self.spark, self.data_dir, "borrowers").select("customer_id", "customer_name")
+        named = lookup(records, customers, "customer_id", "left", origin=batch)
+        named = lookup(named, read_table(self.spark, self.data_dir, "branches"), "branch_id", "left", origin=batch)
         self.log.append(with_potential_loss(with_npa_urgency(named)), batch_id)
 
     def result(self) -> DataFrame:
@@ -53,12 +58,13 @@ class NpaAlerts(StreamJob):
 class FeedMonitor(StreamJob):
     """Per UTC day of delivery: the rows, the distinct records among them, and the records that are late or faulty."""
 
+    NAME = "feed_monitor"
     FINDINGS = ("late_records", "missing_values", "bad_dpd", "bad_status", "unknown_branch")
     COUNTS = ("delivered_rows", "distinct_records", *FINDINGS)
 
-    def __init__(self, spark: SparkSession, branches: DataFrame, folder: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str | None = None):
         super().__init__(spark, folder)
-        self.branches = branches.select("branch_id", F.lit(True).alias("is_listed"))
+        self.data_dir = data_dir
         findings = ", ".join(f"{name} boolean" for name in self.FINDINGS)
         schema = f"record_id bigint, month int, recorded_day date, deliveries bigint, is_new boolean, {findings}"
         self.log = BatchLog(spark, f"{self.folder}/records", schema)
@@ -79,9 +85,9 @@ class FeedMonitor(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         checked = (
-            lookup(batch, self.branches, "branch_id", "left")
-            .withColumn("unknown_branch", F.isnotnull("branch_id") & F.isnull("is_listed"))
-            .drop("branch_id", "is_listed")
+            lookup(batch, read_table(self.spark, self.data_dir, "branches"), "branch_id", "left")
+            .withColumn("unknown_branch", F.isnotnull("branch_id") & F.isnull("region"))
+            .select(*RECORD_KEY, "recorded_day", *self.FINDINGS)
         )
         records = checked.groupBy(*checked.columns).agg(F.count("*").alias("deliveries"), F.lit(True).alias("is_new"))
         earlier = self.log.earlier_matches(batch, batch_id, RECORD_KEY)
@@ -105,11 +111,9 @@ class FeedMonitor(StreamJob):
 
 def stream_npa_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raise an alert, with customer and branch, for each new report of a loan one bucket from non-performing."""
-    job = NpaAlerts(spark, read_table(spark, data_dir, "borrowers"), read_table(spark, data_dir, "branches"), out_dir)
-    return job.catch_up(read_feed(spark, data_dir, "loan_history"))
+    return NpaAlerts(spark, data_dir, out_dir).catch_up(read_feed(spark, data_dir, "loan_history"))
 
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the daily counts of redeliveries, late reports and bad values up to date with the feed."""
-    job = FeedMonitor(spark, read_table(spark, data_dir, "branches"), out_dir)
-    return job.catch_up(read_feed(spark, data_dir, "loan_history"))
+    return FeedMonitor(spark, data_dir, out_dir).catch_up(read_feed(spark, data_dir, "loan_history"))

@@ -21,6 +21,8 @@ def _weighted(integers: Column) -> Column:
 class MonthlyDelinquency(StreamJob):
     """Delinquency and portfolio at risk per due month."""
 
+    NAME = "monthly_delinquency"
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self.sums = {
@@ -53,9 +55,11 @@ class MonthlyDelinquency(StreamJob):
 class BranchCollections(StreamJob):
     """Each branch's collections over the seven days up to each day, by the UTC day on which they were reported."""
 
-    def __init__(self, spark: SparkSession, branches: DataFrame, folder: str | None = None):
+    NAME = "branch_collections"
+
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str | None = None):
         super().__init__(spark, folder)
-        self.branches = branches
+        self.data_dir = data_dir
         self.sums = {
             "reports": F.sum("weight"),
             "billed_cents": _weighted(cents("emi_amount")),
@@ -78,7 +82,8 @@ class BranchCollections(StreamJob):
 
     def result(self) -> DataFrame:
         # Totals are kept for unlisted branches too, so they stay right when the branch list changes.
-        periods = self.totals.rows().where(F.col("reports") > 0).join(self.branches, "branch_id", "left_semi")
+        branches = read_table(self.spark, self.data_dir, "branches")
+        periods = self.totals.rows().where(F.col("reports") > 0).join(branches, "branch_id", "left_semi")
         return periods.select(
             "branch_id",
             "last_day",
@@ -96,5 +101,4 @@ def stream_monthly_delinquency(spark: SparkSession, data_dir: str, out_dir: str
 
 def stream_branch_collections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring each branch's seven-day collections up to date with the feed. A corrected report stops counting."""
-    job = BranchCollections(spark, read_table(spark, data_dir, "branches"), out_dir)
-    return job.catch_up(read_feed(spark, data_dir, "loan_history"))
+    return BranchCollections(spark, data_dir, out_dir).catch_up(read_feed(spark, data_dir, "loan_history"))

@@ -121,10 +121,12 @@ def star(spark, loans, customers=None):
 
 
 def land(data_dir, name, rows):
-    """Add one more file to an input table."""
+    """Add one more file to an input table and return its path."""
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(name, rows), folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    path = folder / f"part-{len(list(folder.iterdir())):03d}.parquet"
+    pq.write_table(_arrow(name, rows), path)
+    return path
 
 
 def data_folder(path, files=1, **tables):

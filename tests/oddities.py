@@ -141,7 +141,7 @@ def _new_loans(draw):
         staged(
             f"N{number}",
             loan_amount=draw.choice([None, *AMOUNTS]),
-            interest_rate=draw.choice([None, -1.0, 0.0, 0.01, 6.0, 12.3, 24.0, 100.0, 100.01]),
+            interest_rate=draw.choice([None, -1.0, 0.0, 0.01, 6.0, 7.125, 12.3, 24.0, 100.0, 100.01]),
             tenure_months=draw.choice([None, -1, 0, 1, 2, 3, 12, 13, 25, 360, 600, 601]),
             disbursement_date=draw.choice([None, *DAYS]),
         )

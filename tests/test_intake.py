@@ -43,10 +43,11 @@ def test_staging_accounts_for_every_line_and_replaces_an_earlier_run(spark, tmp_
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(crowded_spark, tmp_path):
     large = [f"{number},{'x' * (number % 90)}" if number % 7 else "" for number in range(6000)]
-    files = {"large.csv": large, "a b+c%20.csv": ["é", "", "z"]}
+    files = {"large.csv": large, "a b+c%20.csv": ["é", "", "z"], "day=2/large.csv": ["same name"]}
+    (tmp_path / "day=2").mkdir()
     for name, lines in files.items():
         (tmp_path / name).write_text("\r\n".join(lines) + "\r\n", encoding="utf-8")
-    assert crowded_spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
+    assert crowded_spark.read.text(str(tmp_path / "large.csv")).rdd.getNumPartitions() > 5
     expected = [tuple(row.values()) for name, lines in files.items() for row in csv_file(name, lines)]
     assert sorted(values(read_csv_lines(crowded_spark, str(tmp_path)))) == sorted(expected)
 

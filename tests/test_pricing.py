@@ -82,7 +82,7 @@ def test_instalments_of_exactly_half_a_cent_round_up(spark):
 
 def test_instalments_closer_to_half_a_cent_than_doubles_can_tell(spark):
     grid = []
-    for rate_pct, months, size in product([7.99, 12.0, 23.5], [12, 60, 360], [10**8, 10**9, 10**10, 10**11]):
+    for rate_pct, months, size in product([7.125, 7.99, 12.0, 23.5], [12, 60, 360], [10**8, 10**9, 10**10, 10**11]):
         rate = exact(rate_pct) / 1200
         half_cents_per_cent = 2 * rate / (1 - (1 + rate) ** -months)
         grid.append((half_cents_per_cent.limit_denominator(size).denominator / 100, rate_pct, months))

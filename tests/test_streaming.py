@@ -1,32 +1,32 @@
 """Streams must end with the batch answer, however the rows are cut into files and wherever the job is stopped."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from loanlens.catalog import sql_statement
-from loanlens.sources.tables import read_table
 from loanlens.streaming import ingest, loans, monitoring, totals
 from loanlens.streaming.job import read_feed, read_landing
 from loanlens.streaming.state import RunningTotals
-from tests.building import BRANCHES, HEADER, csv_file, csv_line, data_folder, frame, land, reported, timeline, values
+from tests.building import HEADER, csv_file, csv_line, customer, data_folder, land, reported, timeline, values
 from tests.comparing import assert_matches_sql
 
-# Each job with its class, its feed and the tables that the class is given.
+# Each job with its class and its feed.
 STREAMS = [
-    (ingest.stream_csv_ingest, ingest.CsvIngest, "loan_csv_lines", []),
-    (loans.stream_loan_state, loans.LoanState, "loan_history", []),
-    (loans.stream_bucket_movements, loans.BucketMovements, "loan_history", []),
-    (totals.stream_monthly_delinquency, totals.MonthlyDelinquency, "loan_history", []),
-    (totals.stream_branch_collections, totals.BranchCollections, "loan_history", ["branches"]),
-    (monitoring.stream_npa_alerts, monitoring.NpaAlerts, "loan_history", ["borrowers", "branches"]),
-    (monitoring.stream_feed_monitor, monitoring.FeedMonitor, "loan_history", ["branches"]),
+    (ingest.stream_csv_ingest, ingest.CsvIngest, "loan_csv_lines"),
+    (loans.stream_loan_state, loans.LoanState, "loan_history"),
+    (loans.stream_bucket_movements, loans.BucketMovements, "loan_history"),
+    (totals.stream_monthly_delinquency, totals.MonthlyDelinquency, "loan_history"),
+    (totals.stream_branch_collections, totals.BranchCollections, "loan_history"),
+    (monitoring.stream_npa_alerts, monitoring.NpaAlerts, "loan_history"),
+    (monitoring.stream_feed_monitor, monitoring.FeedMonitor, "loan_history"),
 ]
+READING_DIMENSIONS = (totals.BranchCollections, monitoring.NpaAlerts, monitoring.FeedMonitor)
 
 
-@pytest.mark.parametrize(("job", "job_class", "feed", "tables"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS])
-def test_shuffled_files_and_a_stop_give_the_batch_answer(
-    crowded_spark, odd_rows, tmp_path, job, job_class, feed, tables
-):
+@pytest.mark.parametrize(("job", "job_class", "feed"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS])
+def test_shuffled_files_and_a_stop_give_the_batch_answer(crowded_spark, odd_rows, tmp_path, job, job_class, feed):
     spark, out = crowded_spark, str(tmp_path / "out")
     data_dir = data_folder(tmp_path / "in", borrowers=odd_rows["borrowers"])
     *early_files, last_file = (odd_rows[feed][index::4] for index in range(4))
@@ -39,7 +39,7 @@ def test_shuffled_files_and_a_stop_give_the_batch_answer(
             if batch_id == 2:
                 raise InterruptedError
 
-    arguments = [spark, *(read_table(spark, data_dir, name) for name in tables), out]
+    arguments = [spark, data_dir, out] if job_class in READING_DIMENSIONS else [spark, out]
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
         StoppingBeforeCommit(*arguments).catch_up(read_feed(spark, data_dir, feed, files_per_batch=1))
     resumed = job_class(*arguments).catch_up(read_feed(spark, data_dir, feed, files_per_batch=1))
@@ -64,7 +64,7 @@ def test_a_stop_between_the_log_and_the_totals_loses_no_correction(spark, tmp_pa
 
 def test_periods_vanish_when_their_only_report_is_corrected_away(spark, tmp_path):
     data_dir = data_folder(tmp_path / "in", loan_history=[reported(1, "L1", 0, 0)])
-    job = totals.BranchCollections(spark, frame(spark, "branches", BRANCHES), str(tmp_path / "out"))
+    job = totals.BranchCollections(spark, data_dir, str(tmp_path / "out"))
     query = job.start(read_feed(spark, data_dir, "loan_history"), interval="100 milliseconds")
     try:
         query.processAllAvailable()
@@ -101,6 +101,29 @@ def test_a_stream_refuses_tables_whose_checkpoint_is_gone(spark, sample_dir, tmp
         loans.stream_loan_state(spark, sample_dir, str(tmp_path))
 
 
+def test_a_stream_refuses_the_folder_of_another(spark, sample_dir, tmp_path):
+    loans.stream_loan_state(spark, sample_dir, str(tmp_path))
+    with pytest.raises(FileExistsError, match="no checkpoint of this job"):
+        totals.stream_monthly_delinquency(spark, sample_dir, str(tmp_path))
+
+
+def test_a_file_written_years_ago_is_still_picked_up(spark, tmp_path):
+    data_dir, out = data_folder(tmp_path, loan_history=[reported(1, "L1", 0, 0)]), str(tmp_path / "out")
+    loans.stream_loan_state(spark, data_dir, out)
+    os.utime(land(data_dir, "loan_history", [reported(2, "L2", 0, 0)]), (10**9, 10**9))
+    assert sorted(values(loans.stream_loan_state(spark, data_dir, out), "loan_id")) == [("L1",), ("L2",)]
+
+
+def test_alerts_name_customers_who_were_added_after_the_job_began(spark, tmp_path):
+    data_dir = data_folder(tmp_path, loan_history=[reported(1, "L1", 0, 70)])
+    job = monitoring.NpaAlerts(spark, data_dir)
+    job.catch_up(read_feed(spark, data_dir, "loan_history"))
+    land(data_dir, "borrowers", [customer()])
+    land(data_dir, "loan_history", [reported(2, "L1", 1, 80)])
+    alerts = job.catch_up(read_feed(spark, data_dir, "loan_history"))
+    assert dict(values(alerts, "record_id", "customer_name")) == {1: None, 2: "Ana Test"}
+
+
 def test_an_absurd_amount_does_not_block_the_ingest(spark, tmp_path):
     lines = csv_file("a.csv", [HEADER, csv_line(loan_amount="1" + "0" * 30), csv_line()])
     account = ingest.stream_csv_ingest(spark, data_folder(tmp_path, loan_csv_lines=lines))

@@ -18,7 +18,7 @@ from loanlens.sources.monthly_history import merge_delivery, read_months
 from loanlens.sources.tables import read_star
 from loanlens.sources.versions import Versions
 from loanlens.sources.warehouse import IntegrityError, write_star
-from tests.building import BRANCHES, PRODUCTS, booked, data_folder, frame, land, reported, staged, values
+from tests.building import BRANCHES, PRODUCTS, booked, data_folder, frame, land, reported, staged, timeline, values
 from tests.comparing import assert_matches_sql
 
 
@@ -58,6 +58,7 @@ def test_each_rejected_row_is_given_its_reason(spark):
         (staged("conflicting", branch_name=None), CONFLICT),
         (staged("half valid"), None),
         (staged("half valid", age=None), "missing age"),
+        (staged("no number", amount_paid=float("nan")), "missing amount_paid"),
         (staged("long", gender="x" * 11), "gender too long"),
         (staged("product", product_type="cash"), "unknown product_type"),
         (staged("branch", branch_id="B99"), "unknown branch_id"),
@@ -141,6 +142,25 @@ def test_history_merge_resumes_with_the_unfinished_delivery_wherever_it_is_cut(s
     assert Versions(spark, str(tmp_path)).complete() == [0, 1, 2]
 
 
+def test_history_merge_reads_only_the_files_that_are_new(spark, tmp_path):
+    data_dir = data_folder(tmp_path / "in", loan_history=timeline("L1", [0, 30, 60]))
+    table = Versions(spark, str(tmp_path / "out"))
+    loads.merge_loan_history(spark, data_dir, table.root)
+    land(data_dir, "loan_history", [reported(9, "L1", 2, 0)])
+    for _ in range(2):
+        merged = loads.merge_loan_history(spark, data_dir, table.root)
+        assert dict(values(merged, "year_month", "dpd")) == {"2022-01": 0, "2022-02": 30, "2022-03": 0}
+        assert table.holding("reports/year_month=*")[3:] == [(1, "reports/year_month=2022-03")]
+
+
+def test_report_pack_can_be_made_from_a_loaded_warehouse(spark, tmp_path):
+    warehouse = Versions(spark, str(tmp_path / "warehouse"))
+    loads.load_star_schema(spark, data_folder(tmp_path / "in", loan_staging=[staged(dpd=70)]), warehouse.root)
+    land(warehouse.latest(), "loan_history", timeline("L1", [40, 70]))
+    manifest = dict(values(pack.publish_report_pack(spark, warehouse.latest())))
+    assert (manifest["npa_early_warning"], manifest["roll_rate_matrix"]) == (1, 1)
+
+
 def test_report_pack_resumes_and_holds_the_same_reports_as_the_single_jobs(spark, odd_dir, tmp_path):
     packs = Versions(spark, str(tmp_path))
     with stopping_at("worst_months"):
