@@ -15,7 +15,7 @@ from loanlens.operators.warehouse.merging import merge_reports, with_year_month
 from loanlens.schemas import HISTORY
 from loanlens.sources.tables import list_files
 from loanlens.sources.versions import Versions
-from loanlens.storage import write_table
+from loanlens.storage import materialize, write_table
 
 
 def read_months(table: Versions, months: Collection[str] | None = None) -> DataFrame:
