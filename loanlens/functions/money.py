@@ -5,7 +5,7 @@ partitioned, so amounts are turned into whole cents, added exactly, and turned b
 halves away from zero.
 """
 
-from fractions import Fraction
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,14 +50,17 @@ def from_cents(total: ColumnOrName) -> Column:
 
 
 def total_amount(amount: ColumnOrName) -> Column:
-    """Aggregate for unchecked input: the sum as an amount. Amounts too large to count in cents are added as doubles."""
+    """Aggregate for unchecked input: the sum as an amount. What cannot be counted in cents is added as doubles."""
     value = column(amount)
-    countable = F.abs(value) < LARGEST_AMOUNT
+    countable = (F.abs(value) < LARGEST_AMOUNT) & (F.rint(value * 100) / 100 == value)
     return from_cents(sum_cents(value, countable)) + F.coalesce(F.sum(F.when(~countable, value)), F.lit(0.0))
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int, times: int = 1) -> Column:
-    """``times * numerator / denominator`` for integers, rounded exactly; null for a zero denominator."""
+    """``times * numerator / denominator`` for integers, rounded exactly; null for a zero denominator.
+
+    The integers may be of any size, but the result must fit 64 bits: this is for shares and means, not for totals.
+    """
     # Rounding looks at one more digit only, so the quotient can be cut off there by integer division.
     unit = 10 ** (places + 1)
     divisor = column(denominator)
@@ -88,13 +91,13 @@ def fine_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
 
 def whole_amount(total: ColumnOrName) -> Column:
     """Cents rounded to a whole amount."""
-    return ratio(total, F.lit(100), 0)
+    return F.round(column(total).cast("decimal(38,6)") / 100).cast("double")
 
 
 def potential_loss(principal: ColumnOrName, loss_rate: float) -> Column:
     """The part of a principal in cents that a default would cost, rounded once to a whole amount."""
-    rate = Fraction(str(loss_rate))
-    return ratio(principal, F.lit(100 * rate.denominator), 0, times=rate.numerator)
+    per_cent = Decimal(str(loss_rate)) / 100
+    return F.round(column(principal).cast("decimal(26,0)") * F.lit(per_cent)).cast("double")
 
 
 def rate_change(later: ColumnOrName, earlier: ColumnOrName) -> Column:

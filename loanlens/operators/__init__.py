@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of where their input lies."""
+"""Transformations from DataFrames to DataFrames. They know nothing of where their input lies.
+
+Most only build a plan. Those that look for hot keys, rank in slices, screen loans or fit models run jobs when they are
+called, and may store intermediate tables under ``spark.checkpoint.dir`` until the application ends.
+"""

@@ -10,22 +10,28 @@ from loanlens.operators.joins import lookup
 from loanlens.operators.star import Star
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+MERGE_LANES = 256
 
 
-def approx_overdue_percentiles(star: Star, rank_error: float = 0.0005) -> DataFrame:
+def approx_overdue_percentiles(star: Star, sketch_size: int = 4096) -> DataFrame:
     """Median and tail of dpd and of loan size among delinquent loans, by region and product.
 
-    Each estimate is a value of the group whose rank is off by at most the share ``rank_error`` of its loans.
+    Each estimate comes from a KLL sketch and is a value of the group. With the default size, its rank is off by less
+    than 0.07 percent of the group in 99 cases of 100.
     """
     measures = ["dpd", "loan_amount"]
-    loans = lookup(lookup(star.fact.where(is_delinquent()), star.branches, "branch_id"), star.products, "product_id")
-    estimates = (
-        F.percentile_approx(F.col(name).cast("double"), list(QUANTILES.values()), round(1 / rank_error)).alias(name)
-        for name in measures
-    )
+    overdue = star.fact.where(is_delinquent())
+    loans = lookup(lookup(overdue, star.branches, "branch_id"), star.products, "product_id", origin=overdue)
+    sketches = (F.kll_sketch_agg_double(F.col(name).cast("double"), sketch_size).alias(name) for name in measures)
+    ranks = F.lit(list(QUANTILES.values()))
+    estimates = (F.kll_sketch_get_quantile_double(F.kll_merge_agg_double(name), ranks).alias(name) for name in measures)
+    # Every scan task has a sketch per group. Merging them in two steps keeps that from falling to one task per group.
     return (
-        loans.groupBy("region", "product_type")
-        .agg(F.count("*").alias("loan_count"), *estimates)
+        loans.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy("region", "product_type", "lane")
+        .agg(F.count("*").alias("loan_count"), *sketches)
+        .groupBy("region", "product_type")
+        .agg(F.sum("loan_count").alias("loan_count"), *estimates)
         .unpivot(["region", "product_type", "loan_count"], measures, "measure", "estimates")
         .select(
             "region",

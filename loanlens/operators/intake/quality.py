@@ -15,9 +15,10 @@ from loanlens.functions.columns import any_of, holds, record
 from loanlens.functions.money import percent
 from loanlens.operators.frames import union_all
 from loanlens.operators.intake import rules
-from loanlens.operators.joins import lookup, measured
+from loanlens.operators.joins import fits_broadcast, lookup, measured
 from loanlens.policy import BUCKETS, DISBURSEMENT_SPAN, MAX_PLAUSIBLE_DPD
 from loanlens.schemas import EXTRACT
+from loanlens.storage import materialize
 
 FLAGS = ("has_null", "repeated_id", "bad_status", "bad_payment", "bad_date", "bad_dpd", "bad_amount")
 
@@ -161,32 +162,38 @@ def quality_summary(report: DataFrame) -> DataFrame:
     )
 
 
+def file_rule_report(staged: DataFrame, files: DataFrame, products: DataFrame) -> DataFrame:
+    """Every rule's result for each of the ``files``, judged on its staged rows alone. A rule without rows passes."""
+    key = ["file_name", "check_id", "rule"]
+    every_rule = rule_report(staged.limit(0), products).agg(F.collect_list(F.struct("check_id", "rule"))).scalar()
+    expected = files.withColumn("rules", every_rule).select("file_name", F.inline("rules"))
+    found = expected.join(rule_report(staged, products, by=["file_name"]), key, "left")
+    return _with_passed(found.fillna(0, ["rows_checked", "violations"]))
+
+
 def file_verdicts(account: DataFrame, report: DataFrame) -> DataFrame:
     """A verdict per file, from its line account and its rule report: ready if no rule failed and no line was lost."""
     failed = report.groupBy("file_name").agg(F.count_if(~F.col("passed")).cast("int").alias("issues_found"))
-    return (
-        account.join(failed, "file_name", "left")
-        .fillna(0, ["issues_found"])
-        .select(
-            "file_name",
-            F.col("staged_lines").alias("rows_validated"),
-            "rejected_lines",
-            F.lit(rules.CHECKS_RUN).alias("checks_run"),
-            "issues_found",
-            (F.col("issues_found") + F.col("rejected_lines") == 0).alias("ready_to_load"),
-        )
+    return account.join(failed, "file_name").select(
+        "file_name",
+        F.col("staged_lines").alias("rows_validated"),
+        "rejected_lines",
+        F.lit(rules.CHECKS_RUN).alias("checks_run"),
+        "issues_found",
+        (F.col("issues_found") + F.col("rejected_lines") == 0).alias("ready_to_load"),
     )
 
 
-def with_repeated_id(loans: DataFrame, key: str = "loan_id") -> DataFrame:
+def with_repeated_id(loans: DataFrame, key: str = "loan_id", reused: bool = False) -> DataFrame:
     """Add ``repeated_id``: whether another row has the same key, null being one key.
 
-    Only the keys are shuffled to find the repeated ones. While those are few, the full rows never move.
+    Only the keys are shuffled to find the repeated ones. While those are few, the full rows never move. If they do
+    have to move and the result is ``reused``, it is stored, so that they move only once.
     """
     keyed = loans.withColumn("_id", F.struct(key))
-    repeated = keyed.groupBy("_id").agg((F.count("*") > 1).alias("repeated_id")).where("repeated_id")
-    marked = lookup(keyed, measured(repeated), "_id", "left")
-    return marked.select(*loans.columns, holds(F.col("repeated_id")).alias("repeated_id"))
+    repeated = measured(keyed.groupBy("_id").agg((F.count("*") > 1).alias("repeated_id")).where("repeated_id"))
+    marked = lookup(keyed, repeated, "_id", "left").drop("_id").fillna(False, ["repeated_id"])
+    return materialize(marked, "marked") if reused and not fits_broadcast(repeated) else marked
 
 
 def check_duplicate_ids(loans: DataFrame, key: str = "loan_id") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.ageing import bucket_label, bucket_rank
 from loanlens.functions.money import from_cents, percent, ratio, whole_amount
 from loanlens.operators.star import Star, roll_up
-from loanlens.policy import NPA, UNKNOWN_BUCKET
+from loanlens.policy import BUCKETS, NPA, UNKNOWN_BUCKET
 
 _SHARES = ("portfolio_share_pct", "exposure_share_pct")
 
@@ -26,22 +26,25 @@ def _bucket_shares(star: Star) -> DataFrame:
     )
 
 
+def in_bucket_order(report: DataFrame) -> DataFrame:
+    """The rows by ``dpd_bucket``, from best to worst and then Unknown."""
+    names = F.lit([*(bucket.name for bucket in BUCKETS), UNKNOWN_BUCKET])
+    return report.orderBy(F.array_position(names, F.col("dpd_bucket")))
+
+
 def dpd_bucket_summary(star: Star) -> DataFrame:
     """Size, exposure and share of each bucket, best first. Loans with a negative dpd come last, as Unknown."""
-    return (
-        _bucket_shares(star)
-        .orderBy(F.asc_nulls_last("bucket_rank"))
-        .select("dpd_bucket", "loan_count", "total_exposure", "avg_dpd", *_SHARES, "min_dpd", "max_dpd")
+    return in_bucket_order(_bucket_shares(star)).select(
+        "dpd_bucket", "loan_count", "total_exposure", "avg_dpd", *_SHARES, "min_dpd", "max_dpd"
     )
 
 
 def bucket_headline(star: Star) -> DataFrame:
-    """The bucket summary with the number of different customers in place of the dpd extremes."""
+    """The bucket summary, unordered, with the number of different customers in place of the dpd extremes."""
     customers = star.fact.groupBy(bucket_rank().alias("rank")).agg(F.count_distinct("customer_id").alias("customers"))
     return (
         _bucket_shares(star)
         .join(customers, F.col("bucket_rank").eqNullSafe(F.col("rank")))
-        .orderBy(F.asc_nulls_last("bucket_rank"))
         .select("dpd_bucket", "loan_count", "customers", "total_exposure", "avg_dpd", *_SHARES)
     )
 

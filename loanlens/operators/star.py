@@ -51,7 +51,7 @@ def roll_up(totals: DataFrame, *by: ColumnOrName) -> DataFrame:
     return totals.groupBy(*by).agg(*combined(totals))
 
 
-@dataclass(frozen=True)
+@dataclass(repr=False, eq=False)
 class Star:
     """One row per loan in ``fact``, and the tables that its ids point to.
 
@@ -62,7 +62,7 @@ class Star:
     customers: DataFrame
     products: DataFrame
     branches: DataFrame
-    summaries: tuple[DataFrame, ...] = ()
+    summaries: Sequence[DataFrame] = ()
 
     def totals(self, by: Sequence[str], measures: Sequence[str], bucket: Bucket | None = None) -> DataFrame:
         """Measures by columns of the fact table or by ``bucket_rank``, of all loans or of one bucket."""

@@ -15,7 +15,7 @@ def too_long(name: str) -> Column:
     return F.length(name) > MAX_LENGTHS[name]
 
 
-def _table_constraints(table_name: str, table: DataFrame) -> DataFrame:
+def _table_constraints(table_name: str, table: DataFrame, lengths: bool) -> DataFrame:
     def result(name, constraint, violations):
         return record(
             table_name=table_name,
@@ -26,9 +26,10 @@ def _table_constraints(table_name: str, table: DataFrame) -> DataFrame:
         )
 
     key = table.columns[0]
+    texts = [name for name in table.columns if lengths and name in MAX_LENGTHS]
     per_row = [
         *(result(name, "not_null", F.count_if(F.isnull(name))) for name in table.columns),
-        *(result(name, "max_length", F.count_if(too_long(name))) for name in table.columns if name in MAX_LENGTHS),
+        *(result(name, "max_length", F.count_if(too_long(name))) for name in texts),
     ]
     # Counted apart, so that the shuffle of distinct keys does not carry all the other counters.
     primary_key = [result(key, "primary_key", F.count(key) - F.count_distinct(key))]
@@ -37,9 +38,9 @@ def _table_constraints(table_name: str, table: DataFrame) -> DataFrame:
     )
 
 
-def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
+def check_constraints(tables: Mapping[str, DataFrame], lengths: bool = True) -> DataFrame:
     """Violations per table, column and constraint. Every column is required, and a table's first column is its key."""
-    return union_all(_table_constraints(name, table) for name, table in tables.items())
+    return union_all(_table_constraints(name, table, lengths) for name, table in tables.items())
 
 
 def check_foreign_keys(rows: DataFrame, keys: Mapping[str, DataFrame]) -> DataFrame:
@@ -67,7 +68,7 @@ def check_foreign_keys(rows: DataFrame, keys: Mapping[str, DataFrame]) -> DataFr
 
 
 def warehouse_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The constraints and foreign keys that the five warehouse tables break; no rows if they are sound."""
+    """The keys and required values that the five warehouse tables break; no rows if they are sound."""
     days = tables["dim_date"].select("date_id")
     foreign_keys = {
         "customer_id": tables["dim_customer"].select("customer_id"),
@@ -83,4 +84,4 @@ def warehouse_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
         "rows_checked",
         F.col("orphan_rows").alias("violations"),
     )
-    return check_constraints(tables).unionByName(orphans).where(F.col("violations") > 0)
+    return check_constraints(tables, lengths=False).unionByName(orphans).where(F.col("violations") > 0)

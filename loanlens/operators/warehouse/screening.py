@@ -8,9 +8,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import any_of, first_match, holds
+from loanlens.functions.columns import any_of, first_match
 from loanlens.operators.intake.quality import nan_as_null, with_repeated_id
-from loanlens.operators.joins import fits_broadcast, lookup
+from loanlens.operators.joins import lookup
 from loanlens.operators.skew import shuffle_partitions
 from loanlens.operators.warehouse.integrity import too_long
 from loanlens.policy import CALENDAR_SPAN, MAX_LENGTHS
@@ -61,28 +61,33 @@ def _restore_copies(groups: DataFrame) -> DataFrame:
     )
 
 
-def screen_loans(extract: DataFrame, products: DataFrame, branches: DataFrame) -> DataFrame:
-    """Every row of the extract with the ``reason`` why it is rejected, which is null for the rows that load.
+def _settle_repeats(rows: DataFrame) -> DataFrame:
+    """Give a ``reason`` to all rows of a loan whose rows differ, and to all but one of a loan's identical rows.
 
-    A loan loads, once, if it has rows without defects and those are all identical. Only rows with a repeated id are
-    compared, by their least and their greatest, which takes one row per id however often the id occurs.
+    A loan's rows are compared by their least and their greatest, which takes one row per id however often it occurs.
     """
-    loans = nan_as_null(extract.select(*EXTRACT.names))
-    is_sound, whole_row = F.isnull("reason"), F.struct(*EXTRACT.names)
-    repeated = _with_defect(with_repeated_id(loans).where("repeated_id"), products, branches).where(is_sound)
-    compared = repeated.groupBy("loan_id").agg(
+    whole_row = F.struct(*rows.columns)
+    compared = rows.groupBy("loan_id").agg(
         F.min(whole_row).alias("row"),
         F.count("*").alias("copies"),
         (F.min(whole_row) == F.max(whole_row)).alias("identical"),
     )
     groups = materialize(compared, "repeats")
-    verdicts = groups.select("loan_id", "identical")
-    rows = lookup(_with_defect(loans, products, branches), verdicts, "loan_id", "left", origin=loans)
-    reason = F.coalesce("reason", F.when(~F.col("identical"), CONFLICT))
-    others = rows.where(~holds(is_sound & F.col("identical"))).select(*EXTRACT.names, reason.alias("reason"))
-    screened = others.unionByName(_restore_copies(groups.where("identical")))
-    # The result feeds several tables. Scanning the extract again is cheaper than storing it; shuffling it again is not.
-    return screened if fits_broadcast(verdicts) else materialize(screened, "screened")
+    conflicts = groups.where(~F.col("identical")).select("loan_id", F.lit(CONFLICT).alias("reason"))
+    return lookup(rows, conflicts, "loan_id").unionByName(_restore_copies(groups.where("identical")))
+
+
+def screen_loans(extract: DataFrame, products: DataFrame, branches: DataFrame) -> DataFrame:
+    """Every row of the extract with the ``reason`` why it is rejected, which is null for the rows that load.
+
+    A loan loads, once, if it has rows without defects and those are all identical. Only the rows with a repeated id are
+    set aside and compared.
+    """
+    marked = with_repeated_id(nan_as_null(extract.select(*EXTRACT.names)), reused=True)
+    rows = _with_defect(marked, products, branches)
+    is_contested = F.col("repeated_id") & F.isnull("reason")
+    contested = materialize(rows.where(is_contested).select(*EXTRACT.names), "contested")
+    return rows.where(~is_contested).drop("repeated_id").unionByName(_settle_repeats(contested))
 
 
 def loaded_loans(screened: DataFrame) -> DataFrame:

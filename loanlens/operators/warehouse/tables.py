@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.periods import date_id, month_name
 from loanlens.operators.joins import lookup
 from loanlens.policy import CALENDAR_SPAN
-from loanlens.schemas import BRANCHES, CUSTOMER_DETAILS, FACT
+from loanlens.schemas import BRANCHES, CUSTOMER_DETAILS, FACT, PRODUCTS
 
 _SATURDAY = 5
 
@@ -21,8 +21,8 @@ def build_dim_customer(loans: DataFrame) -> DataFrame:
 
 
 def build_dim_product(products: DataFrame) -> DataFrame:
-    """The products with their ids and risk categories."""
-    return products.select("product_id", "product_type", "risk_category")
+    """The products with their risk categories and allowed principals."""
+    return products.select(*PRODUCTS.names)
 
 
 def build_dim_branch(branches: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """All twenty risk and collections reports, published as one consistent set."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import replace
 from functools import partial
 from typing import TypeVar
 
@@ -56,7 +55,7 @@ SHARED_TOTALS = (
 
 def _with_shared_totals(star: Star) -> Star:
     scans = (partial(materialize, star.totals(by, measures), "totals") for by, measures in SHARED_TOTALS)
-    return replace(star, summaries=tuple(run_together(star.fact.sparkSession, scans)))
+    return Star(star.fact, star.customers, star.products, star.branches, run_together(star.fact.sparkSession, scans))
 
 
 def _write_reports(

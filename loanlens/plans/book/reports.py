@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlens.functions.ageing import segments
 from loanlens.operators import enrich
 from loanlens.operators.reports import ageing, agents, borrowers, branches, early_warning, trends
 from loanlens.sources.tables import read_star, read_table
-from loanlens.storage import new_folder, write_table
+from loanlens.storage import new_folder, write_parts
 
 
 def dpd_bucket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,4 +138,4 @@ def split_loan_segments(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write the delinquent, sma2, npa and collected loans to ``loans/segment=<name>`` and return them as written."""
     loans = read_table(spark, data_dir, "loan_book").select("loan_id", "branch_id", "loan_amount", "amount_paid", "dpd")
     path = f"{out_dir or new_folder(spark, 'segments')}/loans"
-    return write_table(enrich.explode_segments(loans), path, partition_by="segment")
+    return write_parts(enrich.explode_segments(loans), path, "segment", segments())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators.intake.csv_lines import infer_columns, line_account, parse_lines, staged_rows
-from loanlens.operators.intake.quality import file_verdicts, rule_report
+from loanlens.operators.intake.quality import file_rule_report, file_verdicts
 from loanlens.sources.csv_files import read_loans_csv, write_loans_csv
 from loanlens.sources.staging import stage_lines
 from loanlens.sources.tables import read_delivery, read_table
@@ -24,9 +24,10 @@ def validate_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Check each delivered file on its own; write its ``rule_results`` and return the written ``verdicts``."""
     folder = out_dir or new_folder(spark, "file_quality")
     parsed = materialize(parse_lines(read_delivery(spark, data_dir)), "parsed")
-    results = rule_report(staged_rows(parsed), read_table(spark, data_dir, "loan_products"), by=["file_name"])
+    account = line_account(parsed)
+    results = file_rule_report(staged_rows(parsed), account, read_table(spark, data_dir, "loan_products"))
     report = write_table(results, f"{folder}/rule_results")
-    return write_table(file_verdicts(line_account(parsed), report), f"{folder}/verdicts")
+    return write_table(file_verdicts(account, report), f"{folder}/verdicts")
 
 
 def export_loans_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

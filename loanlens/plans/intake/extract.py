@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loanlens.operators.intake import profiling, quality
 from loanlens.operators.synthesis import synthetic_extract
 from loanlens.sources.tables import read_star, read_table
-from loanlens.storage import new_folder, write_table, write_tables
+from loanlens.storage import new_folder, write_parts, write_table, write_tables
 
 
 def write_quality_report(extract: DataFrame, products: DataFrame, folder: str) -> dict[str, DataFrame]:
@@ -30,7 +30,7 @@ def flag_invalid_loans(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write the extract as ``loans/verdict=flagged`` and ``loans/verdict=clean``, and list the flagged rows."""
     extract, products = read_table(spark, data_dir, "loan_staging"), read_table(spark, data_dir, "loan_products")
     path = f"{out_dir or new_folder(spark, 'review')}/loans"
-    written = write_table(quality.with_quality_flags(extract, products), path, partition_by="verdict")
+    written = write_parts(quality.with_quality_flags(extract, products), path, "verdict", ["flagged", "clean"])
     return written.where(F.col("verdict") == "flagged").select("loan_id", "customer_id", *quality.FLAGS)
 
 

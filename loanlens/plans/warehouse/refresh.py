@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators.frames import row_counts
-from loanlens.operators.reports.ageing import bucket_headline
+from loanlens.operators.reports.ageing import bucket_headline, in_bucket_order
 from loanlens.plans.book.pack import write_book_reports
 from loanlens.plans.intake.extract import write_quality_report
 from loanlens.schemas import EXTRACT
@@ -60,5 +60,6 @@ def refresh_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None =
         else:
             log.info("Starting the stage %s of %s", name, run)
             write_table(row_counts(stage(spark, data_dir, run)), record)
+    headline = write_table(bucket_headline(read_star(spark, f"{run}/warehouse")), f"{run}/headline")
     runs.publish(run)
-    return bucket_headline(read_star(spark, f"{run}/warehouse"))
+    return in_bucket_order(headline)

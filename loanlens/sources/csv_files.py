@@ -1,7 +1,5 @@
 """Loan data as CSV files: UTF-8, a header, commas, ISO dates, empty fields for nulls, inner quotes doubled."""
 
-from pathlib import PurePosixPath
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,7 +7,7 @@ from pyspark.sql.types import StructType
 from loanlens.functions.csv_fields import plain_number
 from loanlens.operators.joins import lookup, measured
 from loanlens.schemas import EXTRACT
-from loanlens.storage import materialize
+from loanlens.storage import absolute_path, materialize
 
 _DIALECT = {
     "header": True,
@@ -45,8 +43,9 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 def with_file_position(text: DataFrame, folder: str) -> DataFrame:
     """The lines of a text source, batch or stream, with their file's path below the folder and their block's start."""
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    prefix = f"{absolute_path(text.sparkSession, folder)}/"
     return text.select(
-        F.substring_index(path, f"/{PurePosixPath(folder).name}/", -1).alias("file_name"),
+        F.substr(path, F.locate(prefix, path) + len(prefix)).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("raw_line"),
     )

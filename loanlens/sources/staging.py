@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from loanlens.operators.intake.csv_lines import STAGED, line_account, parse_lines, quarantined_lines, staged_rows
 from loanlens.schemas import CSV_LINES, EXTRACT
-from loanlens.storage import exists, write_table, write_tables
+from loanlens.storage import write_parts, write_tables
 
 STAGING = StructType([CSV_LINES["file_name"], CSV_LINES["line_no"], *EXTRACT])
 QUARANTINE = "file_name string, line_no bigint, raw_line string, reason string"
@@ -20,15 +20,14 @@ LINE_COUNTS = (
 
 def stage_lines(lines: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Parse the lines once into a staging folder; return its ``staging``, ``quarantine`` and ``line_counts``."""
-    parsed = write_table(parse_lines(lines), f"{folder}/lines", partition_by="outcome")
+    parsed = write_parts(parse_lines(lines), f"{folder}/lines", "outcome", [STAGED])
     reports = write_tables({"quarantine": quarantined_lines(parsed), "line_counts": line_account(parsed)}, folder)
     return {"staging": staged_rows(parsed), **reports}
 
 
 def read_staging(spark: SparkSession, *folders: str) -> DataFrame:
     """The staged rows of some staging folders."""
-    paths = (f"{folder}/lines/outcome={STAGED}" for folder in folders)
-    return spark.read.schema(STAGING).parquet(*(path for path in paths if exists(spark, path)))
+    return spark.read.schema(STAGING).parquet(*(f"{folder}/lines/outcome={STAGED}" for folder in folders))
 
 
 def read_quarantine(spark: SparkSession, *folders: str) -> DataFrame:

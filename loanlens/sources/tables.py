@@ -3,6 +3,8 @@
 A warehouse that was loaded here serves as a data folder too, for the jobs that read the book and its dimensions.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,14 +34,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(spark, data_dir, name))
 
 
+def _opened_on_first_use(name: str) -> cached_property:
+    return cached_property(lambda star: read_table(star.spark, star.data_dir, name))
+
+
+class _StoredStar(Star):
+    fact = _opened_on_first_use("loan_book")
+    customers = _opened_on_first_use("borrowers")
+    products = _opened_on_first_use("loan_products")
+    branches = _opened_on_first_use("branches")
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.data_dir = data_dir
+
+
 def read_star(spark: SparkSession, data_dir: str) -> Star:
-    """The loan book with its customers, products and branches."""
-    return Star(
-        fact=read_table(spark, data_dir, "loan_book"),
-        customers=read_table(spark, data_dir, "borrowers"),
-        products=read_table(spark, data_dir, "loan_products"),
-        branches=read_table(spark, data_dir, "branches"),
-    )
+    """The loan book with its customers, products and branches. Only the tables that get used need to be there."""
+    return _StoredStar(spark, data_dir)
 
 
 def delivery_path(spark: SparkSession, data_dir: str) -> str:

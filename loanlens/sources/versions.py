@@ -7,6 +7,7 @@ versions stay for readers that still use them; expiring them is left to the stor
 
 import hashlib
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +80,6 @@ class Versions:
             return self.read([version], rows.schema)
         return write_table(rows, self.folder(version))
 
-    def read(self, versions: list[int], schema: StructType | str) -> DataFrame:
-        """The rows of the given versions together; no rows if the list is empty."""
+    def read(self, versions: Iterable[int], schema: StructType | str) -> DataFrame:
+        """The rows of the given versions together; no rows if there are none."""
         return self.spark.read.schema(schema).parquet(*map(self.folder, versions))

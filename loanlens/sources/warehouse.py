@@ -13,7 +13,7 @@ STAR_TABLES = ("fact_loan_payments", "dim_customer", "dim_product", "dim_branch"
 
 
 class IntegrityError(Exception):
-    """The written tables break a key, required-value or length constraint."""
+    """The written tables repeat a key, lack a required value or point to a row that is missing."""
 
 
 def write_star(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

@@ -45,6 +45,15 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def write_parts(rows: DataFrame, path: str, column: str, parts: Iterable[str]) -> DataFrame:
+    """Write the rows in one pass to a subfolder ``column=part`` for each part, also for a part without rows."""
+    spark, written = rows.sparkSession, write_table(rows, path, partition_by=column)
+    for folder in (f"{path}/{column}={part}" for part in parts):
+        if not exists(spark, folder):
+            write_table(written.drop(column).limit(0), folder)
+    return written
+
+
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write each table to the subfolder of its name, side by side, and return them as read from the files."""
     spark = next(iter(tables.values())).sparkSession
@@ -53,8 +62,15 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
-    """Compute the rows once into the shared folder, where they outlive any executor, and read them from there."""
-    return write_table(rows, new_folder(rows.sparkSession, name))
+    """Compute the rows once into the shared folder, where they outlive any executor, and read them from there.
+
+    The table gets a new folder of its own, which goes when the application ends.
+    """
+    folder = new_folder(rows.sparkSession, name)
+    stored = write_table(rows, folder)
+    file_system, hadoop_path = _locate(rows.sparkSession, folder)
+    file_system.deleteOnExit(hadoop_path)
+    return stored
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
@@ -75,6 +91,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is there and is not a folder."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.isFile(hadoop_path)
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, without scheme or host."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().getPath()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the folder carries the marker that a finished write leaves."""
     return exists(spark, f"{folder}/{COMPLETE_MARKER}")

@@ -7,28 +7,31 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from loanlens.schemas import INPUT_TABLES
 from loanlens.sources.csv_files import with_file_position
-from loanlens.sources.tables import CSV_FOLDER, delivery_path
-from loanlens.storage import exists, find, new_folder
+from loanlens.sources.tables import CSV_FOLDER, delivery_path, table_path
+from loanlens.storage import exists, find, is_file, new_folder
 
 FILES_PER_BATCH = 10_000
 
 
 def _file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     # By default Spark ignores a file that is a week older than the newest one, such as a backfill that is moved in.
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", recursiveFileLookup=True)
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """An input table as a stream of the Parquet files that land in it, under its declared schema."""
-    # A plain path would have to be a folder; as a glob pattern it may be a single file as well.
-    return _file_stream(spark, files_per_batch).schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    path = table_path(spark, data_dir, name)
+    if is_file(spark, path):
+        # Spark streams a single file only if it is named by a glob pattern.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    return _file_stream(spark, files_per_batch).schema(INPUT_TABLES[name]).parquet(path)
 
 
 def read_landing(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The delivered files as a stream: CSV files themselves, or Parquet files of their numbered lines."""
     path = delivery_path(spark, data_dir)
     if path.endswith(CSV_FOLDER):
-        return with_file_position(_file_stream(spark, files_per_batch).text(path, recursiveFileLookup=True), path)
+        return with_file_position(_file_stream(spark, files_per_batch).text(path), path)
     return read_feed(spark, data_dir, "loan_csv_lines", files_per_batch)
 
 

@@ -11,26 +11,41 @@ from loanlens.sources.versions import Versions
 
 
 class BatchLog:
-    """Rows appended batch by batch, sorted by ``month`` so that a scan can skip the months it does not need."""
+    """Rows appended batch by batch, sorted by ``month`` so that a scan can skip the months it does not need.
+
+    Each full run of batches is packed once into a segment, which readers use in place of its many small folders.
+    """
+
+    BATCHES_PER_SEGMENT = 128
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
-        self.batches = Versions(spark, folder)
+        self.batches = Versions(spark, f"{folder}/batches")
+        self.segments = Versions(spark, f"{folder}/segments")
         self.schema = StructType.fromDDL(schema)
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows, once, and return them as stored."""
-        return self.batches.write(rows.to(self.schema).sortWithinPartitions("month"), batch_id)
+        stored = self.batches.write(rows.to(self.schema).sortWithinPartitions("month"), batch_id)
+        segment, position = divmod(batch_id, self.BATCHES_PER_SEGMENT)
+        if position == self.BATCHES_PER_SEGMENT - 1:
+            run = self.batches.read(range(batch_id - position, batch_id + 1), self.schema)
+            self.segments.write(run.hint("rebalance", "month").sortWithinPartitions("month"), segment)
+        return stored
+
+    def _first_batches(self, count: int) -> DataFrame:
+        segments = self.segments.complete(before=count // self.BATCHES_PER_SEGMENT)
+        unpacked = self.batches.read(range(len(segments) * self.BATCHES_PER_SEGMENT, count), self.schema)
+        return self.segments.read(segments, self.schema).unionByName(unpacked)
 
     def rows(self) -> DataFrame:
         """The rows of all complete batches."""
-        return self.batches.read(self.batches.complete(), self.schema)
+        return self._first_batches(max(self.batches.complete(), default=-1) + 1)
 
     def earlier_matches(self, batch: DataFrame, batch_id: int, on: Sequence[str]) -> DataFrame | None:
-        """The rows of earlier batches that match a row of this one; None if there are no earlier batches."""
-        earlier = self.batches.complete(before=batch_id)
-        if not earlier:
+        """The rows of earlier batches that match a row of this one; None for the first batch."""
+        if batch_id == 0:
             return None
-        rows = self.batches.read(earlier, self.schema)
+        rows = self._first_batches(batch_id)
         if "month" in on:
             rows = rows.where(F.col("month").isin([row.month for row in batch.select("month").distinct().collect()]))
         return rows.join(batch.select(*on).distinct(), list(on), "left_semi")

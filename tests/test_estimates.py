@@ -4,9 +4,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loanlens.operators.estimates import QUANTILES, approx_delinquent_borrowers, approx_heavy_borrowers
+from loanlens.operators.estimates import (
+    QUANTILES,
+    approx_delinquent_borrowers,
+    approx_heavy_borrowers,
+    approx_overdue_percentiles,
+)
 from loanlens.plans import estimates
-from tests.building import BRANCHES, frame, values
+from tests.building import BRANCHES, frame, star, values
 from tests.comparing import connect
 
 
@@ -32,6 +37,15 @@ def test_percentiles_are_values_of_nearly_the_right_rank(spark, data_dir):
             assert (expected[group] <= estimate).sum() >= (quantile - 0.001) * count - 1
 
 
+def test_percentiles_stay_close_when_the_sketches_are_full(spark):
+    size, book = 2_000_000, star(spark, [])
+    book.fact = spark.range(1, size + 1, numPartitions=20).withColumns(
+        {"branch_id": F.lit("B1"), "product_id": F.lit(1), "dpd": F.col("id"), "loan_amount": F.col("id") * 7 % size}
+    )
+    expected = tuple(pytest.approx(quantile * size, abs=0.002 * size) for quantile in QUANTILES.values())
+    assert values(approx_overdue_percentiles(book), *QUANTILES) == [expected] * 2
+
+
 def test_borrower_counts_are_close_at_every_level(spark, data_dir):
     counts = connect(data_dir).sql("""
         SELECT ['region_month', 'region', 'month', 'total'][grouping(region, month) + 1],

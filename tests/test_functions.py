@@ -2,12 +2,22 @@ import math
 from datetime import UTC, date, datetime, timedelta
 from fractions import Fraction
 
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from loanlens.functions.csv_fields import plain_number, split_fields, unescape
-from loanlens.functions.money import exact_sum, fine_ratio, percent, ratio_of_ratios, sum_cents
+from loanlens.functions.money import (
+    exact_sum,
+    fine_ratio,
+    percent,
+    potential_loss,
+    ratio_of_ratios,
+    sum_cents,
+    total_amount,
+    whole_amount,
+)
 from loanlens.functions.periods import calendar_day, utc_day
 from tests.building import values
 
@@ -32,6 +42,15 @@ def test_sums_outgrow_64_bits(spark):
     assert total == sum(filter(None, numbers))
 
 
+def test_totals_beyond_64_bits_are_rounded_without_wrapping(spark):
+    total = F.lit("160500000000000000049").cast("decimal(38,0)")
+    assert values(spark.range(1).select(whole_amount(total), potential_loss(total, 0.6))) == [(1.605e18, 9.63e17)]
+
+
+def test_unchecked_amounts_keep_their_fractions_of_a_cent(spark):
+    assert values(spark.range(1000).agg(total_amount(F.lit(100.004)))) == [(pytest.approx(100_004, rel=1e-12),)]
+
+
 def test_amounts_add_up_exactly_and_to_zero_without_rows(spark):
     tenths = spark.range(1000).select(F.lit(0.1).alias("amount"))
     assert values(tenths.agg(sum_cents("amount"), sum_cents("amount", F.lit(False)))) == [(10_000, 0)]

@@ -13,7 +13,7 @@ from loanlens.schemas import EXTRACT
 from loanlens.sources.csv_files import read_csv_inferred, read_csv_lines, read_loans_csv, write_loans_csv
 from loanlens.sources.staging import read_line_counts, read_quarantine, read_staging
 from loanlens.sources.tables import read_star, read_table
-from tests.building import HEADER, csv_file, csv_line, data_folder, frame, staged, values
+from tests.building import HEADER, PRODUCTS, csv_file, csv_line, data_folder, frame, staged, values
 
 # Deliberately corrupted lines, made up for the tests, with the reason each must be given.
 UNREADABLE = {
@@ -43,8 +43,8 @@ def test_staging_accounts_for_every_line_and_replaces_an_earlier_run(spark, tmp_
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(crowded_spark, tmp_path):
     large = [f"{number},{'x' * (number % 90)}" if number % 7 else "" for number in range(6000)]
-    files = {"large.csv": large, "a b+c%20.csv": ["é", "", "z"], "day=2/large.csv": ["same name"]}
-    (tmp_path / "day=2").mkdir()
+    files = {"large.csv": large, "a b+c%20.csv": ["é", "", "z"], f"day=2/{tmp_path.name}/large.csv": ["same name"]}
+    (tmp_path / "day=2" / tmp_path.name).mkdir(parents=True)
     for name, lines in files.items():
         (tmp_path / name).write_text("\r\n".join(lines) + "\r\n", encoding="utf-8")
     assert crowded_spark.read.text(str(tmp_path / "large.csv")).rdd.getNumPartitions() > 5
@@ -108,7 +108,9 @@ def test_each_file_is_judged_alone(spark, tmp_path):
         ("same_id_as_clean.csv", 1, 0, 8, 0, True),
         ("unreadable.csv", 1, 1, 8, 0, False),
     ]
-    failed = spark.read.parquet(str(tmp_path / "out/rule_results")).where("NOT passed")
+    results = spark.read.parquet(str(tmp_path / "out/rule_results"))
+    assert dict(values(results.groupBy("file_name").count())) == dict.fromkeys(files, 29 + len(PRODUCTS))
+    failed = results.where("NOT passed")
     assert sorted(values(failed, "file_name", "rule", "violations")) == [
         ("faulty.csv", "dpd_negative", 2),
         ("faulty.csv", "duplicate_loan_id", 1),

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from loanlens.operators import enrich
 from loanlens.operators.reports import ageing, agents, borrowers, branches, early_warning, kpis, trends
-from tests.building import booked, frame, star, values
+from loanlens.plans.book import reports
+from tests.building import booked, frame, land, star, values
 
 # Branch, agent, due day, principal and dpd. Each instalment is 1% of the principal and is paid unless overdue.
 BAND_EDGES = [
@@ -53,6 +54,11 @@ def test_bucket_summary(book):
     ]
 
 
+def test_a_report_needs_only_the_tables_that_it_reads(spark, tmp_path):
+    land(tmp_path, "loan_book", [booked()])
+    assert values(reports.dpd_bucket_summary(spark, str(tmp_path)), "dpd_bucket", "loan_count") == [("Current", 1)]
+
+
 def test_monthly_trend_bridges_months_without_loans(book):
     assert values(trends.monthly_delinquency_trend(book)) == [
         ("2022-02", 4, 2, 50.0, 33.33, None, 0.0, "Baseline"),

@@ -8,8 +8,8 @@ from pyspark.errors import StreamingQueryException
 from loanlens.catalog import sql_statement
 from loanlens.streaming import ingest, loans, monitoring, totals
 from loanlens.streaming.job import read_feed, read_landing
-from loanlens.streaming.state import RunningTotals
-from tests.building import HEADER, csv_file, csv_line, customer, data_folder, land, reported, timeline, values
+from loanlens.streaming.state import BatchLog, RunningTotals
+from tests.building import HEADER, csv_file, csv_line, customer, data_folder, frame, land, reported, timeline, values
 from tests.comparing import assert_matches_sql
 
 # Each job with its class and its feed.
@@ -26,7 +26,10 @@ READING_DIMENSIONS = (totals.BranchCollections, monitoring.NpaAlerts, monitoring
 
 
 @pytest.mark.parametrize(("job", "job_class", "feed"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS])
-def test_shuffled_files_and_a_stop_give_the_batch_answer(crowded_spark, odd_rows, tmp_path, job, job_class, feed):
+def test_shuffled_files_and_a_stop_give_the_batch_answer(
+    crowded_spark, odd_rows, tmp_path, monkeypatch, job, job_class, feed
+):
+    monkeypatch.setattr(BatchLog, "BATCHES_PER_SEGMENT", 3)
     spark, out = crowded_spark, str(tmp_path / "out")
     data_dir = data_folder(tmp_path / "in", borrowers=odd_rows["borrowers"])
     *early_files, last_file = (odd_rows[feed][index::4] for index in range(4))
@@ -87,6 +90,16 @@ def test_a_late_report_revises_only_its_own_month_and_the_next(spark, tmp_path):
     assert sorted(values(job.log.rows().where("revision = 1"), "loan_id", "record_id")) == [("L1", 1), ("L1", 2)]
 
 
+def test_a_log_reads_segments_in_place_of_the_batches_packed_into_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(BatchLog, "BATCHES_PER_SEGMENT", 2)
+    log = BatchLog(spark, str(tmp_path), "month bigint")
+    for batch_id in [0, 1, 1, 2, 3, 4]:
+        log.append(spark.range(batch_id, batch_id + 1).toDF("month"), batch_id)
+        assert sorted(values(log.rows())) == [(month,) for month in range(batch_id + 1)]
+    folders = {"/".join(path.split("/")[-3:-1]) for path in log.rows().inputFiles()}
+    assert folders == {"segments/v000000", "segments/v000001", "batches/v000004"}
+
+
 def test_loan_state_is_folded_into_snapshots(spark, odd_rows, tmp_path):
     data_dir = data_folder(tmp_path / "in", files=6, loan_history=odd_rows["loan_history"])
     job = loans.LoanState(spark, str(tmp_path / "out"), batches_per_snapshot=2)
@@ -124,6 +137,13 @@ def test_alerts_name_customers_who_were_added_after_the_job_began(spark, tmp_pat
     assert dict(values(alerts, "record_id", "customer_name")) == {1: None, 2: "Ana Test"}
 
 
+def test_a_missing_feed_is_an_error_and_a_partitioned_one_is_read(spark, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        loans.stream_loan_state(spark, str(tmp_path))
+    frame(spark, "loan_history", timeline("L1", [0])).write.parquet(str(tmp_path / "loan_history.parquet/day=5"))
+    assert values(loans.stream_loan_state(spark, str(tmp_path)), "loan_id") == [("L1",)]
+
+
 def test_an_absurd_amount_does_not_block_the_ingest(spark, tmp_path):
     lines = csv_file("a.csv", [HEADER, csv_line(loan_amount="1" + "0" * 30), csv_line()])
     account = ingest.stream_csv_ingest(spark, data_folder(tmp_path, loan_csv_lines=lines))

@@ -77,6 +77,12 @@ def test_unsound_tables_are_refused(spark, tmp_path):
         write_star(tables, str(tmp_path))
 
 
+def test_the_branch_list_is_loaded_as_it_is(spark, tmp_path):
+    branch = {"branch_id": "B" * 11, "branch_name": "Far", "region": "North Eastern Frontier"}
+    data_dir = data_folder(tmp_path, branches=[branch], loan_staging=[staged(branch_id="B" * 11)])
+    assert dict(values(loads.load_star_schema(spark, data_dir)))["fact_loan_payments"] == 1
+
+
 def test_a_stopped_load_leaves_the_warehouse_as_it_was_and_can_be_rerun(spark, tmp_path):
     first = data_folder(tmp_path / "first", loan_staging=[staged("L0")])
     rows = [staged("L1", city="Rejected", dpd=None), staged("L2", city="Lowest"), staged("L3", city="Higher")]
@@ -209,3 +215,5 @@ def test_a_segment_that_has_emptied_does_not_keep_its_old_loans(spark, sample_di
     data_dir = data_folder(tmp_path / "in", loan_book=[booked("L1")])
     segments = reports.split_loan_segments(session, data_dir, str(tmp_path / "out"))
     assert values(segments, "segment", "loan_id") == [("collected", "L1")]
+    emptied = spark.read.parquet(str(tmp_path / "out/loans/segment=npa"))
+    assert emptied.isEmpty() and emptied.columns == segments.columns[1:]
