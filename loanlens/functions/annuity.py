@@ -14,7 +14,7 @@ MONTHLY_BASIS = 12 * 1_000_000
 # Doubles cannot tell on which side of a half cent an instalment lies if it is this close to it, relative to its size.
 _TOO_CLOSE_TO_TELL = 1e-14
 _LONGEST_REPLAY_MONTHS = 1200
-_PARTS_PER_CENT = 10**8
+_PARTS_PER_CENT = 10**7
 
 
 def parts_per_million(rate_pct: Column) -> Column:

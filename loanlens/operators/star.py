@@ -4,8 +4,8 @@ Reports first total the fact table by its own keys, so that only a few rows per
 Names are joined to those totals afterwards. Amounts stay in cents until a report formats them.
 """
 
+import copy
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,19 +51,23 @@ def roll_up(totals: DataFrame, *by: ColumnOrName) -> DataFrame:
     return totals.groupBy(*by).agg(*combined(totals))
 
 
-@dataclass(repr=False, eq=False)
 class Star:
-    """One row per loan in ``fact``, and the tables that its ids point to.
+    """One row per loan in ``fact``, and the tables that its ids point to."""
 
-    ``summaries`` are optional totals of the fact table, computed ahead so that many reports can share one scan.
-    """
-
-    fact: DataFrame
-    customers: DataFrame
-    products: DataFrame
-    branches: DataFrame
     summaries: Sequence[DataFrame] = ()
 
+    def __init__(self, fact: DataFrame, customers: DataFrame, products: DataFrame, branches: DataFrame):
+        self.fact = fact
+        self.customers = customers
+        self.products = products
+        self.branches = branches
+
+    def with_summaries(self, summaries: Sequence[DataFrame]) -> "Star":
+        """The same book with some ``totals`` computed ahead, so that many reports can share one scan."""
+        summarised = copy.copy(self)
+        summarised.summaries = summaries
+        return summarised
+
     def totals(self, by: Sequence[str], measures: Sequence[str], bucket: Bucket | None = None) -> DataFrame:
         """Measures by columns of the fact table or by ``bucket_rank``, of all loans or of one bucket."""
         needed = {*by, *measures, *(["bucket_rank"] if bucket else [])}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.columns import any_of, first_match
 from loanlens.operators.intake.quality import nan_as_null, with_repeated_id
-from loanlens.operators.joins import lookup
+from loanlens.operators.joins import lookup, measured
 from loanlens.operators.skew import shuffle_partitions
 from loanlens.operators.warehouse.integrity import too_long
 from loanlens.policy import CALENDAR_SPAN, MAX_LENGTHS
@@ -74,7 +74,7 @@ def _settle_repeats(rows: DataFrame) -> DataFrame:
     )
     groups = materialize(compared, "repeats")
     conflicts = groups.where(~F.col("identical")).select("loan_id", F.lit(CONFLICT).alias("reason"))
-    return lookup(rows, conflicts, "loan_id").unionByName(_restore_copies(groups.where("identical")))
+    return lookup(rows, measured(conflicts), "loan_id").unionByName(_restore_copies(groups.where("identical")))
 
 
 def screen_loans(extract: DataFrame, products: DataFrame, branches: DataFrame) -> DataFrame:

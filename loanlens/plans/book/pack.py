@@ -55,7 +55,7 @@ SHARED_TOTALS = (
 
 def _with_shared_totals(star: Star) -> Star:
     scans = (partial(materialize, star.totals(by, measures), "totals") for by, measures in SHARED_TOTALS)
-    return Star(star.fact, star.customers, star.products, star.branches, run_together(star.fact.sparkSession, scans))
+    return star.with_summaries(run_together(star.fact.sparkSession, scans))
 
 
 def _write_reports(

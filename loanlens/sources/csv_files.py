@@ -44,21 +44,25 @@ def with_file_position(text: DataFrame, folder: str) -> DataFrame:
     """The lines of a text source, batch or stream, with their file's path below the folder and their block's start."""
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     prefix = f"{absolute_path(text.sparkSession, folder)}/"
+    below_folder = F.substr(path, F.locate(prefix, path) + len(prefix))
     return text.select(
-        F.substr(path, F.locate(prefix, path) + len(prefix)).alias("file_name"),
+        F.when(path.contains(prefix), below_folder).otherwise(path).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("raw_line"),
     )
 
 
-def number_lines(positioned: DataFrame) -> DataFrame:
+def number_lines(positioned: DataFrame, fixed_blocks: bool = False) -> DataFrame:
     """Number the lines of each file from 1, without bringing a file into one task.
 
     A scan gives a block's lines consecutive ids in file order. Shifting them by the lines of the file's earlier blocks
-    makes them line numbers. The ids are stored first, because a second scan might cut the files into other blocks.
+    makes them line numbers. The ids are stored first, because a second scan might cut the files into other blocks,
+    unless the input has ``fixed_blocks``, as a micro-batch does.
     """
     place = ["file_name", "block"]
-    lines = materialize(positioned.withColumn("id", F.monotonically_increasing_id()), "lines")
+    lines = positioned.withColumn("id", F.monotonically_increasing_id())
+    if not fixed_blocks:
+        lines = materialize(lines, "lines")
     blocks = lines.groupBy(*place).agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
     last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = blocks.select(*place, (last_line - F.col("last_id")).alias("shift"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loanlens.operators.warehouse.merging import merge_reports, with_year_month
 from loanlens.schemas import HISTORY
-from loanlens.sources.tables import list_files
+from loanlens.sources.tables import list_files, read_files
 from loanlens.sources.versions import Versions
 from loanlens.storage import materialize, write_table
 
@@ -53,7 +53,7 @@ def merge_new_files(table: Versions, feed_path: str, cutoffs: Sequence[datetime]
     stamps = dict(new_files.collect())
     if not stamps:
         return
-    feed = table.spark.read.schema(HISTORY).parquet(*stamps)
+    feed = read_files(table.spark, feed_path, stamps, HISTORY)
     for start, end in pairwise([None, *sorted(cutoffs), None]):
         delivery = feed.where(F.col("recorded_at") >= start) if start else feed
         delivery = delivery.where(F.col("recorded_at") < end) if end else delivery

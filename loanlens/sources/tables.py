@@ -3,15 +3,18 @@
 A warehouse that was loaded here serves as a data folder too, for the jobs that read the book and its dimensions.
 """
 
+import re
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanlens.operators.star import Star
 from loanlens.schemas import INPUT_TABLES
 from loanlens.sources.csv_files import read_csv_lines
-from loanlens.storage import exists
+from loanlens.storage import exists, is_file
 
 CSV_FOLDER = "loan_csv"
 NAMES_IN_WAREHOUSE = {
@@ -72,6 +75,13 @@ def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     return files.select("path", F.xxhash64("path", "length", "modificationTime").alias("stamp"))
 
 
+def read_files(spark: SparkSession, table: str, files: Iterable[str], schema: StructType) -> DataFrame:
+    """Some files of a Parquet table, with any columns that the names of its folders hold."""
+    reader = spark.read.schema(schema)
+    patterns = (re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", file) for file in files)
+    return (reader if is_file(spark, table) else reader.option("basePath", table)).parquet(*patterns)
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A text that changes whenever a file under the paths is added, removed or modified."""
     return str(list_files(spark, paths).agg(F.bit_xor("stamp")).first()[0])

@@ -67,10 +67,10 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     The table gets a new folder of its own, which goes when the application ends.
     """
     folder = new_folder(rows.sparkSession, name)
-    stored = write_table(rows, folder)
     file_system, hadoop_path = _locate(rows.sparkSession, folder)
+    file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
-    return stored
+    return write_table(rows, folder)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -28,7 +28,7 @@ class CsvIngest(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id not in self.batches.complete():
             folder = self.batches.folder(batch_id)
-            stage_lines(batch if "line_no" in batch.columns else number_lines(batch), folder)
+            stage_lines(batch if "line_no" in batch.columns else number_lines(batch, fixed_blocks=True), folder)
             self.batches.publish(folder)
 
     def staging(self) -> DataFrame:

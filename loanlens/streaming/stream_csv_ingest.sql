@@ -18,6 +18,6 @@ SELECT file_name,
     count(*) FILTER (line_no = 1 OR lines.raw_line = '') AS skipped_lines,
     count(readable.f) AS staged_lines,
     count(*) - skipped_lines - staged_lines AS rejected_lines,
-    coalesce(sum(round(readable.f[8]::DOUBLE * 100)), 0) / 100 AS staged_exposure
+    coalesce(sum(round(readable.f[8]::DOUBLE * 1e4)), 0) / 1e4 AS staged_exposure
 FROM lines LEFT JOIN readable USING (file_name, line_no)
 GROUP BY file_name

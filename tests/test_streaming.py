@@ -140,8 +140,9 @@ def test_alerts_name_customers_who_were_added_after_the_job_began(spark, tmp_pat
 def test_a_missing_feed_is_an_error_and_a_partitioned_one_is_read(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         loans.stream_loan_state(spark, str(tmp_path))
-    frame(spark, "loan_history", timeline("L1", [0])).write.parquet(str(tmp_path / "loan_history.parquet/day=5"))
-    assert values(loans.stream_loan_state(spark, str(tmp_path)), "loan_id") == [("L1",)]
+    feed = frame(spark, "loan_history", timeline("L1", [0])).selectExpr("*", "5 AS day")
+    feed.write.parquet(str(tmp_path / "loan_history.parquet"), partitionBy=["day", "branch_id"])
+    assert values(loans.stream_loan_state(spark, str(tmp_path)), "loan_id", "branch_id") == [("L1", "B1")]
 
 
 def test_an_absurd_amount_does_not_block_the_ingest(spark, tmp_path):
@@ -150,6 +151,15 @@ def test_an_absurd_amount_does_not_block_the_ingest(spark, tmp_path):
     assert values(account) == [("a.csv", 1, 2, 0, 1e30)]
 
 
+def test_a_landed_file_of_many_blocks_keeps_its_line_numbers(crowded_spark, tmp_path):
+    numbers = range(2, 2000)
+    (tmp_path / "loan_csv").mkdir()
+    (tmp_path / "loan_csv/a.csv").write_text("\n".join([HEADER, *(csv_line(dpd=str(number)) for number in numbers)]))
+    job = ingest.CsvIngest(crowded_spark)
+    job.catch_up(read_landing(crowded_spark, str(tmp_path)))
+    assert sorted(values(job.staging(), "line_no", "dpd")) == [(number, number) for number in numbers]
+
+
 def test_csv_files_are_ingested_once_as_they_land(spark, tmp_path):
     landing = tmp_path / "loan_csv"
     landing.mkdir()

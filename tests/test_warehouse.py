@@ -1,5 +1,6 @@
 """What the loading and publishing jobs leave on disk, also when they are repeated or stopped half-way."""
 
+import shutil
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
@@ -159,6 +160,13 @@ def test_history_merge_reads_only_the_files_that_are_new(spark, tmp_path):
         assert table.holding("reports/year_month=*")[3:] == [(1, "reports/year_month=2022-03")]
 
 
+def test_history_merge_reads_partition_folders_and_odd_file_names(spark, tmp_path):
+    feed = tmp_path / "loan_history.parquet"
+    frame(spark, "loan_history", timeline("L1", [0])).write.parquet(str(feed), partitionBy="branch_id")
+    shutil.copy(next(feed.glob("*/part-*")), feed / "branch_id=B1/copy [1].parquet")
+    assert values(loads.merge_loan_history(spark, str(tmp_path)), "loan_id", "branch_id") == [("L1", "B1")]
+
+
 def test_report_pack_can_be_made_from_a_loaded_warehouse(spark, tmp_path):
     warehouse = Versions(spark, str(tmp_path / "warehouse"))
     loads.load_star_schema(spark, data_folder(tmp_path / "in", loan_staging=[staged(dpd=70)]), warehouse.root)
