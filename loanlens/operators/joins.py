@@ -28,8 +28,10 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, o
     """Shuffle both sides. The rows of a hot key, null included, are spread, and its match is copied to each piece."""
     key_hash = F.hash(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     salts = salts_per_key(origin, key_hash)
-    # The partition number parts identical rows too, and it is the same when a lost task is run again.
-    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    # The loan id parts the rows of one input partition, and the partition number parts identical rows. Unlike a random
+    # number or a row counter, both are the same when a lost task is run again.
+    row_hash = F.xxhash64(F.spark_partition_id(), *(["loan_id"] if "loan_id" in rows.columns else []))
+    spread = rows.withColumn("_salt", F.pmod(row_hash, salts).cast("int"))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     # With the hash mixed in, the salt is a first sort key that tells most rows apart.
     left, right = (side.withColumn("_salt", key_hash.bitwiseXOR(F.col("_salt"))) for side in (spread, copied))

@@ -50,6 +50,11 @@ def test_lookup_spreads_a_hot_key_over_the_tasks(crowded_spark, hot_key):
     assert largest_task_share(lookup(rows, table, "key", "left")) < 0.3
 
 
+def test_lookup_spreads_a_hot_key_whose_loans_lie_in_one_file(crowded_spark):
+    rows = skewed_rows(crowded_spark, 7).withColumnRenamed("id", "loan_id").coalesce(1)
+    assert largest_task_share(lookup(rows, crowded_spark.range(4000).toDF("key"), "key", "left")) < 0.3
+
+
 def test_a_salted_join_gives_the_same_rows_after_losing_part_of_its_shuffle(crowded_spark):
     joined = lookup(skewed_rows(crowded_spark, 7), crowded_spark.range(4000).toDF("key"), "key")
     before = sorted(values(joined))
