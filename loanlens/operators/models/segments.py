@@ -56,7 +56,8 @@ def segment_borrowers(history: DataFrame, segments: int = 5, seed: int = 0) -> D
     if count < 2:
         return borrowers.withColumn("segment", F.lit(1))
 
-    kmeans = KMeans(k=segments, seed=seed, weightCol="borrowers", maxIter=100, tol=1e-3)
+    # Only the row solver copes with fewer distinct centres than segments.
+    kmeans = KMeans(k=segments, seed=seed, weightCol="borrowers", maxIter=100, tol=1e-3, solver="row")
     model = kmeans.fit(cells.withColumn("features", array_to_vector("mean")))
     risks = [overdue + depth - paid for overdue, depth, paid in model.clusterCenters()]
     best_first = sorted(range(len(risks)), key=risks.__getitem__)

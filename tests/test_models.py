@@ -155,3 +155,12 @@ def test_borrowers_who_barely_differ_are_still_told_apart(spark):
         for number in range(150)
     ]
     assert_segments_are_tight(segments.segment_borrowers(frame(spark, "loan_history", history)).toPandas())
+
+
+@pytest.mark.parametrize("kinds", [1, 2, 4])
+def test_fewer_kinds_of_borrower_than_segments(spark, kinds):
+    history = [
+        reported(number, f"L{number}", 0, 50 * (number % kinds + 1), customer_id=f"C{number}") for number in range(8)
+    ]
+    found = set(values(segments.segment_borrowers(frame(spark, "loan_history", history)), "peak_depth", "segment"))
+    assert [segment for _, segment in sorted(found)] == list(range(1, kinds + 1))
