@@ -3,8 +3,10 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -18,6 +20,8 @@ Result = TypeVar("Result")
 
 log = logging.getLogger(__name__)
 
+_scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary one."""
@@ -64,19 +68,39 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive any executor, and read them from there.
 
-    The table gets a new folder of its own, which goes when the application ends.
+    The table gets a new folder of its own, which goes when the enclosing ``scratch`` block or the application ends.
     """
     folder = new_folder(rows.sparkSession, name)
     file_system, hadoop_path = _locate(rows.sparkSession, folder)
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
+    if (made := _scratch_folders.get()) is not None:
+        made.append(folder)
     return write_table(rows, folder)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the tables that ``materialize`` makes inside the block when it ends.
+
+    Yields a function like ``materialize`` for the results that must outlive the block.
+    """
+    keep, made = partial(copy_context().run, materialize), []
+    token = _scratch_folders.set(made)
+    try:
+        yield keep
+    finally:
+        _scratch_folders.reset(token)
+        for folder in made:
+            file_system, hadoop_path = _locate(spark, folder)
+            file_system.delete(hadoop_path, True)
+            file_system.cancelDeleteOnExit(hadoop_path)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 
