@@ -14,12 +14,12 @@ from loanlens.storage import is_complete, new_folder, scratch, write_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score below 0.5 under a classifier trained on the folder's labels; none without labels."""
+    """Drop the documents that a classifier trained on the folder's labels scores below 0.5; none without labels."""
     return quality.keep_good_quality(docs, queries.learn_quality(docs, sf_dir))
 
 
 def keep_identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, have no letter, or fit no language of the corpus clearly better than another."""
+    """Drop the documents that are null, have no letter, or fit no language clearly better than another."""
     return language.keep_identified(docs, queries.learn_languages(docs))
 
 

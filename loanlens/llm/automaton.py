@@ -20,7 +20,7 @@ SEPARATOR = b"\xff"
 
 
 class Automaton(NamedTuple):
-    """State 0 is the start. A byte leads to ``transitions[state, classes[byte]]``; ``accepts`` has a bit per pattern."""
+    """From state 0, each byte leads to ``transitions[state, classes[byte]]``. ``accepts`` has a bit per pattern."""
 
     classes: np.ndarray
     transitions: np.ndarray

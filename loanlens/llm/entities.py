@@ -99,8 +99,8 @@ def _doubled(digit: Column) -> Column:
 def _iban(draw: Draw) -> Column:
     """The country stays, and the check digits are valid."""
     country, account = F.left(draw.identity, F.lit(2)), F.upper(draw.widened(F.substr(draw.identity, F.lit(5))))
-    values = F.transform(F.split(F.concat(account, country, F.lit("00")), ""), lambda c: F.conv(c, 36, 10).cast("int"))
-    rest = F.aggregate(values, F.lit(0), lambda so_far, value: (so_far * F.when(value > 9, 100).otherwise(10) + value) % 97)
+    values = F.transform(F.split(F.concat(account, country, F.lit("00")), ""), lambda c: F.conv(c, 36, 10))
+    rest = F.aggregate(values, F.lit(0), lambda so_far, digits: F.concat(so_far, digits).cast("int") % 97)
     return F.concat(country, F.format_string("%02d", 98 - rest), account)
 
 
@@ -148,7 +148,10 @@ KINDS = {
         lambda mention, surrogate: F.when(mention == F.upper(mention), F.upper(surrogate)).otherwise(surrogate),
     ),
     "iban": Kind(
-        rf"{_START}[A-Z]{{2}}\d\d ?[A-Z0-9]{{4}}(?: ?\d{{4}}){{2,6}}(?: ?\d{{1,3}})?{_END}", _iban, _alphanumerics, _in_layout
+        rf"{_START}[A-Z]{{2}}\d\d ?[A-Z0-9]{{4}}(?: ?\d{{4}}){{2,6}}(?: ?\d{{1,3}})?{_END}",
+        _iban,
+        _alphanumerics,
+        _in_layout,
     ),
     "card": Kind(
         rf"{_NUMBER_START}(?:\d{{4}}(?:[ -]?\d{{4}}){{3}}|3\d{{3}}[ -]?\d{{6}}[ -]?\d{{5}}){_NUMBER_END}",
@@ -209,5 +212,6 @@ def titled_given_names(text: Column, gender: str) -> Column:
 
 def gender_of(word: Column, titled: Mapping[str, Column]) -> Column:
     """The gender of a given name, from the lists or else from its title in the text; null for any other word."""
-    listed = (F.when(word.rlike(f"^(?:{'|'.join(names)})(?:-|$)"), gender) for (_, gender), names in GIVEN_NAMES.items())
+    first_part = F.substring_index(word, "-", 1)
+    listed = (F.when(first_part.rlike(f"^({'|'.join(names)})$"), gender) for (_, gender), names in GIVEN_NAMES.items())
     return F.coalesce(*listed, _first_of({gender: F.array_contains(names, word) for gender, names in titled.items()}))

@@ -54,7 +54,8 @@ def _digests(texts: pa.StringArray) -> pa.StringArray:
     length = np.log2([len(text) + 1 for text in values]) * LENGTH_STEPS_PER_DOUBLING
     ratios = quartiles[:, :2] * RATIO_STEPS // np.maximum(quartiles[:, 2:], 1)
     body = codes.reshape(-1, BUCKETS // 4, 4) @ np.array([64, 16, 4, 1], np.uint8)
-    return pa.array([row.tobytes().hex() for row in np.column_stack([length, ratios, body]).astype(np.uint8)], pa.string())
+    digests = np.column_stack([length, ratios, body]).astype(np.uint8)
+    return pa.array([digest.tobytes().hex() for digest in digests], pa.string())
 
 
 def fingerprint(text: str = "text") -> Column:

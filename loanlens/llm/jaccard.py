@@ -1,7 +1,7 @@
 """An exact n-gram Jaccard self-join on parity sketches, returned as groups of linked documents.
 
 1. Documents with equal shingle sets are represented by the one with the smallest id.
-2. Within each size band, the cells of all sketches are joined. A document with too many cells of its own has no partner.
+2. Within each size band, the cells of all sketches are joined. A set with too many cells of its own has no partner.
    The others enter the buckets of only their rarest cells, which keeps boilerplate from bringing documents together.
 3. Each of them is compared with the most central member of its buckets, which links a large group in linear work.
 4. Members of a bucket that are still in different groups are compared by Hamming distance, in tiles of bounded size.
@@ -37,7 +37,8 @@ def _band_of_key() -> Column:
 def _described(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct rows of ``id``, ``size``, ``digest`` and ``spare``."""
     description = map_texts(similarity.describe, "size long, digest binary, spare map<int, int>", "text")
-    return store(texts.select("id", description.alias("set")).select("id", "set.*").dropDuplicates(["id", "digest"]), "sets")
+    sets = texts.select("id", description.alias("set")).select("id", "set.*")
+    return store(sets.dropDuplicates(["id", "digest"]), "sets")
 
 
 def _shared_cells(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -57,12 +58,12 @@ def _shared_cells(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     # Two rows per batch prove that a key is shared. The surplus is spread by id, so no task gets all of a hot key.
     together = Window.partitionBy("key", F.when(F.col("surplus"), F.col("id")))
-    counted = texts.mapInArrow(cells, "key long, id long, surplus boolean").withColumn("rows", F.count("*").over(together))
-    return counted.where("surplus OR rows > 1").select("key", "id")
+    all_cells = texts.mapInArrow(cells, "key long, id long, surplus boolean")
+    return all_cells.withColumn("rows", F.count("*").over(together)).where("surplus OR rows > 1").select("key", "id")
 
 
 def _rarest_cells(shared: DataFrame, representatives: DataFrame) -> DataFrame:
-    """The shared cells that each sketch has to keep, with a measure of how ``central`` the document is among its peers."""
+    """The shared cells that each sketch has to keep, and how ``central`` its document is among its peers."""
     sketch = Window.partitionBy("id", _band_of_key())
     known = shared.join(representatives, "id").withColumn("spare", F.col("spare")[_band_of_key()])
     counted = known.select("key", "id", "size", "spare").distinct().withColumn("shared", F.count("*").over(sketch))
@@ -127,7 +128,7 @@ def _tiles(members: DataFrame) -> DataFrame:
 
 
 def _nearest_in_other_groups(tiles: DataFrame, similarity: Similarity, partners: int) -> DataFrame:
-    """For each probe ``a``, up to ``partners`` targets ``b`` that the sketches allow, and whether there are ``more``."""
+    """For each probe ``a``, up to ``partners`` targets ``b`` that the sketches allow, and if there are ``more``."""
 
     def compare(tile: pa.Table) -> pa.Table:
         ids, groups, sizes, targets = (tile[name].to_numpy() for name in ("id", "component", "size", "target"))
@@ -154,7 +155,7 @@ def _components(texts: DataFrame, representatives: DataFrame, similarity: Simila
     labels = connected_components(store(_verified(spokes, candidates, similarity), "links"))
     partners = FIRST_PARTNERS
     while True:
-        members = store(relabel(buckets.select("key", "id", F.col("id").alias("component")), "component", labels), "members")
+        members = store(relabel(buckets.selectExpr("key", "id", "id AS component"), "component", labels), "members")
         mixed, count = store_counted(_mixed_buckets(members), "mixed")
         if not count:
             return labels

@@ -99,7 +99,7 @@ def _with_cells(rows: DataFrame, to_points, pivots: np.ndarray) -> DataFrame:
 
 
 def _summarised(placed: DataFrame, rings: int = 256) -> list[np.ndarray]:
-    """Count each cell's vectors in rings around its pivot, as arrays of the cell, the count and the greatest distance."""
+    """Count each cell's vectors in rings around its pivot, as arrays of cell, count and greatest distance."""
     counted = placed.groupBy("cell", F.floor(F.col("distance") * rings / 2).alias("ring"))
     summary = counted.agg(F.count("*"), F.max("distance")).drop("ring").toArrow()
     return [column.to_numpy() for column in summary.columns]
@@ -107,7 +107,7 @@ def _summarised(placed: DataFrame, rings: int = 256) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class _Region:
-    """Neighbouring query cells that share their copies of the data. Its queries form ``groups``, and its data ``blocks``."""
+    """Neighbouring query cells that share copies of the data. Their queries form ``groups``, the data ``blocks``."""
 
     cells: list[int]
     groups: int
@@ -142,9 +142,10 @@ def _dealt(batch: pa.RecordBatch, number: int, region: _Region, queries: bool) -
     """Copy a region's queries to every block of their group, or its data to every group for their block."""
     own, others = (region.groups, region.blocks) if queries else (region.blocks, region.groups)
     place = (mix(batch["id"].to_numpy().view(np.uint64)) % own).view(np.int64)
+    numbers = np.full(len(batch), number)
     for other in range(others if len(batch) else 0):
         tile = place * region.blocks + other if queries else other * region.blocks + place
-        yield pa.record_batch({"region": np.full(len(batch), number), "tile": tile, "id": batch["id"], "vector": batch["vector"]})
+        yield pa.record_batch({"region": numbers, "tile": tile, "id": batch["id"], "vector": batch["vector"]})
 
 
 def _tiled(queries: DataFrame, data: DataFrame, sphere: _Sphere, needed: int, pivot_count: int, group_size: int):
@@ -161,9 +162,9 @@ def _tiled(queries: DataFrame, data: DataFrame, sphere: _Sphere, needed: int, pi
 
     def deal_data(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            within_reach = _distances(sphere.data_points(batch["vector"]), pivots) <= reach
+            in_reach = _distances(sphere.data_points(batch["vector"]), pivots) <= reach
             for number, region in enumerate(regions):
-                yield from _dealt(batch.filter(within_reach[:, region.cells].any(axis=1)), number, region, queries=False)
+                yield from _dealt(batch.filter(in_reach[:, region.cells].any(axis=1)), number, region, queries=False)
 
     schema = "region long, tile long, id long, vector array<long>"
     return placed.mapInArrow(deal_queries, schema), data.mapInArrow(deal_data, schema)
@@ -197,11 +198,11 @@ def top_k_join(
     pivots: int = PIVOTS,
     queries_per_group: int = QUERIES_PER_GROUP,
 ) -> DataFrame:
-    """Each query's ``k`` highest inner products, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` highest inner products, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have integer keys and integer vectors (see ``quantized``). Ties go to the smaller ``vec_id``. With
-    ``skip_own``, a query does not find the row of its own key. Rows with a null key, vector or component take no part; a
-    repeated key counts once, with its smallest vector; shorter vectors are filled up with zeros; other columns are
+    ``skip_own``, a query does not find the row of its own key. Rows with a null key, vector or component take no part;
+    a repeated key counts once, with its smallest vector; shorter vectors are filled up with zeros; other columns are
     ignored. If either side is empty, so is the result. Scores that might not fit 63 bits are an error.
 
     The pivots come from a sample of ``pivots * SAMPLE_PER_PIVOT`` vectors. They affect the cost, never the result.

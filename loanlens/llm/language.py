@@ -1,8 +1,8 @@
 """Language identification by compression.
 
 Each language has a Zstandard raw-content dictionary: passages of its training texts, end to end. A text is compressed
-with every dictionary and belongs to the language that makes it smallest. It is compressed in short blocks, because a long
-text would soon refer to itself more than to any dictionary.
+with every dictionary and belongs to the language that makes it smallest. It is compressed in short blocks, because a
+long text would soon refer to itself more than to any dictionary.
 """
 
 from dataclasses import dataclass
@@ -111,7 +111,9 @@ def _verdict(model: LanguageModel, min_margin: float, text: str) -> Column:
     return map_texts(lambda texts: model.classify(texts, min_margin), _VERDICT, text)
 
 
-def with_language(docs: DataFrame, model: LanguageModel, min_margin: float = MIN_MARGIN, text: str = "text") -> DataFrame:
+def with_language(
+    docs: DataFrame, model: LanguageModel, min_margin: float = MIN_MARGIN, text: str = "text"
+) -> DataFrame:
     """Add each whole text's ``lang_pred``, ``score`` and ``rejected``, in place of columns of those names.
 
     The score, from 0 to 1, is the share of bytes that the best dictionary saves over the second best; the text is
@@ -122,6 +124,8 @@ def with_language(docs: DataFrame, model: LanguageModel, min_margin: float = MIN
     return docs.withColumns({name: verdict[name] for name in ("lang_pred", "score", "rejected")})
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_margin: float = MIN_MARGIN, text: str = "text") -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_margin: float = MIN_MARGIN, text: str = "text"
+) -> DataFrame:
     """The rows that ``with_language`` does not reject, with their columns unchanged."""
     return docs.where(~_verdict(model, min_margin, text)["rejected"])

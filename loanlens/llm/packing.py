@@ -6,7 +6,8 @@ with gaps as opening brackets, so a distributed running sum gives each entry its
 neighbours on a level. Pieces that compete for a gap are thereby served by rank. The gaps shrink, and the round repeats.
 
 Sequences are opened only as far as a lower bound proves them necessary. A gap with room for several of the longest
-waiting pieces offers as many slots, so the number of rounds follows the spread of the lengths, not the number of pieces.
+waiting pieces offers as many slots, so the number of rounds follows the spread of the lengths, not the number of
+pieces.
 """
 
 from dataclasses import dataclass
@@ -97,7 +98,7 @@ def _with_levels(entries: DataFrame, stripes: list[int]) -> DataFrame:
 
 
 def _matched(levelled: DataFrame) -> DataFrame:
-    """Give each piece the sequence and gap of the slot before it on its level, which has two entries per size at most."""
+    """Give each piece the sequence and gap of the slot before it on its level. A level has two entries per size."""
 
     def of_partner(name: str) -> Column:
         return F.coalesce(name, F.lag(name).over(Window.partitionBy("level").orderBy("range"))).alias(name)
@@ -146,7 +147,9 @@ def pack_best_fit(pieces: DataFrame, capacity: int, length: str = "length") -> D
     an error. An empty table gives no rows. Which of several equally long pieces gets a place follows the input's order.
     """
     numbered = pieces.select(
-        F.monotonically_increasing_id().alias("item"), F.col(length).cast("long").alias("size"), F.struct("*").alias("row")
+        F.monotonically_increasing_id().alias("item"),
+        F.col(length).cast("long").alias("size"),
+        F.struct("*").alias("row"),
     )
     items = store(numbered, "pieces")
     with scratch(pieces.sparkSession) as keep:

@@ -96,7 +96,7 @@ class Similarity:
         return pa.array([sketch(each) for each in self.sets(texts)], pa.binary())
 
     def slack(self, sketches: np.ndarray, sizes: np.ndarray, probe: int) -> np.ndarray:
-        """How far each set's Hamming distance from the probe stays within the threshold; if negative, it is dissimilar."""
+        """How far each Hamming distance from the probe stays within the threshold. Negative means dissimilar."""
         distance = np.bitwise_count(sketches ^ sketches[probe]).sum(axis=1, dtype=np.int64)
         difference = np.maximum(distance, np.abs(sizes - sizes[probe]))
         part, whole = self.threshold.as_integer_ratio()

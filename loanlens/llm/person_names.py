@@ -6,16 +6,16 @@ FEMALE, MALE = "female", "male"
 GIVEN_NAMES = {
     ("Latin", FEMALE): """Aisha Alice Amelia Ananya Anna Barbara Camille Carmen Charlotte Claire Deepa Elena Elizabeth
         Emily Emma Fatima Greta Hannah Isabel Jane Jennifer Jessica Julia Kavya Laura Linda Lucía Margaret Maria María
-        Marie Mary Meera Monika Neha Olivia Patricia Pooja Priya Sabine Sarah Sofia Sophie Sunita Susan Ursula""".split(),
+        Marie Mary Meera Monika Neha Olivia Patricia Pooja Priya Sabine Sarah Sofia Sophie Sunita Susan""".split(),
     ("Latin", MALE): """Ahmed Amit Andreas Andrew Antonio Arjun Carlos Charles Daniel David Diego François George Henry
-        Jacques James Javier John José Joseph Juan Jürgen Klaus Luis Manuel Matthew Michael Miguel Mohammed Nicolas Oliver
-        Paul Peter Pierre Rahul Rajesh Richard Robert Rohan Sanjay Stefan Suresh Thomas Vikram William Wolfgang""".split(),
+        Jacques James Javier John José Joseph Juan Jürgen Klaus Luis Manuel Matthew Michael Miguel Mohammed Nicolas
+        Paul Peter Pierre Rahul Rajesh Richard Robert Rohan Sanjay Stefan Suresh Thomas Vikram William""".split(),
     ("Cyrillic", FEMALE): """Анастасия Анна Валентина Галина Дарья Екатерина Елена Ирина Ксения Людмила Марина Мария
         Наталья Оксана Ольга Светлана Татьяна Юлия""".split(),
     ("Cyrillic", MALE): """Александр Алексей Андрей Борис Виктор Владимир Дмитрий Евгений Иван Игорь Максим Михаил
         Николай Олег Павел Пётр Сергей Юрий""".split(),
     ("Greek", FEMALE): "Αγγελική Αικατερίνη Βασιλική Γεωργία Δήμητρα Ειρήνη Ελένη Ιωάννα Μαρία Σοφία Χριστίνα".split(),
-    ("Greek", MALE): "Αθανάσιος Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Μιχάλης Νίκος Παναγιώτης Σπύρος Χρήστος".split(),
+    ("Greek", MALE): "Αθανάσιος Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Μιχάλης Νίκος Παναγιώτης Χρήστος".split(),
 }
 
 # Forms of address as regular expressions, by the gender that they tell.

@@ -1,8 +1,8 @@
 """A SentencePiece vocabulary as a table of pieces, with what tasks need to cut texts into words and to decode ids.
 
-In a byte-pair model the best-scoring path is not the one that merging gives. Merging gives the only path on which no two
-neighbouring pieces would have merged across their border before both were complete. To tell that, each piece records
-where its last merge joined it, and until which rank each of its prefixes and suffixes stood alone at its edge.
+In a byte-pair model the best-scoring path is not the one that merging gives. Merging gives the only path on which no
+two neighbouring pieces would have merged across their border before both were complete. To tell that, each piece
+records where its last merge joined it, and until which rank each of its prefixes and suffixes stood alone at its edge.
 """
 
 from dataclasses import dataclass
@@ -73,7 +73,7 @@ def _merge_history(piece: str, ranks: dict[str, int]) -> dict | None:
 
 @cache
 def load_piece_model(path: str) -> PieceModel:
-    """Read a byte-pair model file. It must fall back on bytes, add a leading space, and otherwise leave text as it is."""
+    """Read a byte-pair model file. It must fall back on bytes, add a leading space, and not normalise the text."""
     model = SentencePieceProcessor(model_file=path)
     ids = range(model.vocab_size())
     special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)

@@ -23,9 +23,9 @@ MAX_LEVELS = 24
 def _mentions(texts: DataFrame) -> DataFrame:
     """Each text's mentions by ``position``, with their ``kind``, ``identity`` and ``gender``."""
     text, mention = F.col("text"), F.col("mention")
-    found = texts.withColumns({gender: entities.titled_given_names(text, gender) for gender in (FEMALE, MALE)}).select(
-        "digest", FEMALE, MALE, F.posexplode(F.regexp_extract_all(text, F.col("pattern"), 0)).alias("position", "mention")
-    )
+    titled = (entities.titled_given_names(text, gender).alias(gender) for gender in (FEMALE, MALE))
+    matches = texts.select("digest", *titled, F.regexp_extract_all(text, F.col("pattern"), 0).alias("matches"))
+    found = matches.select("*", F.posexplode("matches").alias("position", "mention"))
     return found.withColumn("kind", entities.kind_of(mention)).select(
         *("digest", "position", "mention", "kind"),
         by_kind(F.col("kind"), lambda kind: kind.identity(mention)).alias("identity"),
@@ -36,11 +36,13 @@ def _mentions(texts: DataFrame) -> DataFrame:
 def _accepted_draws(waiting: DataFrame, taken: DataFrame, secret: str, level: int) -> DataFrame:
     """The first of each entity's draws that is not ``taken`` and that no other entity has a better claim to."""
     tries = waiting.withColumn("try", F.explode(F.lit(list(range(RETRIES_PER_LEVEL if level else 1)))))
-    seeded = tries.withColumn("seed", F.sha2(F.concat_ws("|", F.lit(secret), F.lit(level), "try", "kind", "identity"), 256))
+    seed = F.sha2(F.concat_ws("|", F.lit(secret), F.lit(level), "try", "kind", "identity"), 256)
     draw = Draw(F.col("identity"), F.col("gender"), F.col("seed"), F.lit(secret), level)
-    drawn = seeded.select("kind", "identity", "try", by_kind(F.col("kind"), lambda kind: kind.surrogate(draw)).alias("surrogate"))
+    surrogate = by_kind(F.col("kind"), lambda kind: kind.surrogate(draw))
+    drawn = tries.withColumn("seed", seed).select("kind", "identity", "try", surrogate.alias("surrogate"))
     claims = drawn.unionByName(taken.withColumn("try", F.lit(-1)), allowMissingColumns=True)
-    best = claims.groupBy("kind", "surrogate").agg(F.min(F.struct("try", "identity")).alias("claim")).where("claim.try >= 0")
+    first_claims = claims.groupBy("kind", "surrogate").agg(F.min(F.struct("try", "identity")).alias("claim"))
+    best = first_claims.where("claim.try >= 0")
     return best.groupBy("kind", "claim.identity").agg(F.min_by("surrogate", "claim.try").alias("surrogate"))
 
 
@@ -74,7 +76,9 @@ def with_surrogates(docs: DataFrame, secret: str, text: str = "text", count: str
     suspect = entities.may_have_mentions(F.col("text"))
     with scratch(docs.sparkSession) as keep:
         described = rows.where(suspect).select(
-            "row", F.unhex(F.sha2("text", 256)).alias("digest"), entities.mention_pattern(F.col("text")).alias("pattern")
+            "row",
+            F.unhex(F.sha2("text", 256)).alias("digest"),
+            entities.mention_pattern(F.col("text")).alias("pattern"),
         )
         suspects = keep(described, "suspects").withColumn("text", F.col("row")[text].cast("string"))
         mentions = store(_mentions(suspects).distinct(), "mentions")

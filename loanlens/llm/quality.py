@@ -1,8 +1,8 @@
 """A quality classifier: logistic regression on hashed word n-grams, trained by follow-the-regularised-leader.
 
 A text's features are the n-grams of its words and of their shapes. A shape says which kinds of character a word has,
-about how long it is, and whether it repeats the word before, which carries over to words that training never saw.
-Tasks run FTRL-Proximal (McMahan et al., 2013) over shards of the examples, and their states are averaged after each epoch.
+about how long it is, and whether it repeats the word before, which carries over to words that training never saw. Tasks
+run FTRL-Proximal (McMahan et al., 2013) over shards of the examples, and their states are averaged after each epoch.
 """
 
 from collections.abc import Iterator
@@ -16,7 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.staging import store_counted
-from loanlens.llm.texts import Words, hash_ngrams, hash_strings, map_texts, mix, raw_bytes, slices, split_words, whole_text
+from loanlens.llm.texts import (
+    Words,
+    hash_ngrams,
+    hash_strings,
+    map_texts,
+    mix,
+    raw_bytes,
+    slices,
+    split_words,
+    whole_text,
+)
 from loanlens.storage import scratch
 
 MAX_EXAMPLES = 20_000

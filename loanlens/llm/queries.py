@@ -1,4 +1,4 @@
-"""The corpus jobs. Each applies one operator to a whole table of a data folder, with the settings used in production."""
+"""The corpus jobs. Each applies one operator to a whole table of a data folder, with production settings."""
 
 import logging
 
@@ -111,7 +111,8 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     base = [rule.kind for rule in secret_scan.BASE_RULES]
     return secret_scan.with_secrets(read_corpus_table(spark, data_dir)).select(

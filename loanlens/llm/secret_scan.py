@@ -1,7 +1,8 @@
 """Finding credentials in texts with one automaton for all rules.
 
-A single pass over the bytes finds where any rule's match can end, at a cost that does not depend on the number of rules.
-Only around those places do the rule's own automata run, backwards for the starts and forwards for the longest match.
+A single pass over the bytes finds where any rule's match can end, at a cost that does not depend on the number of
+rules. Only around those places do the rule's own automata run, backwards for the starts and forwards for the longest
+match.
 """
 
 import re
@@ -19,7 +20,7 @@ from loanlens.llm.texts import map_texts
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret. A match counts only if its ``group`` (0 for the whole match) has ``min_length`` bytes or more."""
+    """A kind of secret. A match counts only if its ``group`` (0: all of it) has ``min_length`` bytes or more."""
 
     kind: str
     pattern: str
@@ -32,8 +33,9 @@ class Rule:
         return len(measured or b"") >= self.min_length
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
+    Rule("assign", _ASSIGNMENT, min_length=6, group=2),
     Rule("access", r"AKIA[A-Z0-9]+", 20),
     Rule("hex", r"[0-9a-f]{24,}"),
 )

@@ -25,9 +25,9 @@ BROADCAST_BYTES = 64 << 20
 CHARACTERS_PER_TASK = 250_000
 WORD_SLICE_BYTES = 4 << 20
 
-# ``edges`` is ordered by start, and ``firsts[p]`` is the place, from 1, of the first edge that starts at position p.
-# A path is its end, its score and the places of its edges. At each position the best path that ends there is extended
-# by each edge that starts there, unless a crossing piece would have been merged from the ends of both. The ``transform``
+# ``edges`` is ordered by start, and ``firsts[p]`` is the place, from 1, of the first edge that starts at position p. A
+# path is its end, its score and the places of its edges. At each position the best path that ends there is extended by
+# each edge that starts there, unless a crossing piece would have been merged from the ends of both. The ``transform``
 # calls over arrays of one element name a value for reuse.
 _VITERBI = """
 aggregate(
@@ -45,10 +45,14 @@ aggregate(
           crossing -> transform(
             filter(
               sequence(firsts[p], firsts[p + 1] - 1),
-              i -> NOT exists(crossing, e -> e.stop <= edges[i - 1].stop AND edges[i - 1].heads[e.stop - p - 1] >= e.rank)
+              i -> NOT exists(
+                crossing, e -> e.stop <= edges[i - 1].stop AND edges[i - 1].heads[e.stop - p - 1] >= e.rank
+              )
             ),
             i -> named_struct(
-              'stop', edges[i - 1].stop, 'score', best.score + edges[i - 1].score, 'places', concat(best.places, array(i))
+              'stop', edges[i - 1].stop,
+              'score', best.score + edges[i - 1].score,
+              'places', concat(best.places, array(i))
             )
           )
         )[0]
@@ -74,7 +78,7 @@ def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _spell(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the ``ids`` of each distinct ``word``. Its edges are made in the task that groups them, and never shuffled."""
+    """Add the ``ids`` of each distinct ``word``. Its edges are made in the task that groups them, not shuffled."""
     characters = words.agg(F.sum(F.length("word"))).first()[0] or 0
     tasks = max(characters // CHARACTERS_PER_TASK + 1, words.sparkSession.sparkContext.defaultParallelism)
     edges = _edges(words.repartition(tasks, "word"), model)
@@ -150,7 +154,8 @@ def encode_pieces(
             rare = _look_up(words.vocabulary, index.value).is_null().to_numpy(zero_copy_only=False)[words.codes]
             pairs = pa.table({"owner": words.owners()[rare], "code": words.codes[rare]})
             owners, codes = pairs.group_by(["owner", "code"], use_threads=False).aggregate([]).columns
-            yield from pa.table({"address": batch["address"].take(owners), "word": words.vocabulary.take(codes)}).to_batches()
+            listed = pa.table({"address": batch["address"].take(owners), "word": words.vocabulary.take(codes)})
+            yield from listed.to_batches()
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, words in _cut(batches, cutter):

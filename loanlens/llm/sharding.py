@@ -45,7 +45,10 @@ def _prefix(hashes: Column, depth: Column | int) -> Column:
 def _buckets(hashed: DataFrame, depths: range, max_bytes: int) -> DataFrame:
     """The buckets that splitting reaches at these depths. ``splits`` marks those that have to split again."""
     finest = hashed.groupBy(_prefix(F.col("hash"), depths[-1])).agg(
-        F.count("*").alias("rows"), F.sum("bytes").alias("bytes"), F.min("hash").alias("low"), F.max("hash").alias("high")
+        F.count("*").alias("rows"),
+        F.sum("bytes").alias("bytes"),
+        F.min("hash").alias("low"),
+        F.max("hash").alias("high"),
     )
     totals = {"rows": F.sum("rows"), "bytes": F.sum("bytes"), "low": F.min("low"), "high": F.max("high")}
     buckets = (
@@ -68,7 +71,8 @@ def build_directory(rows: DataFrame, key: str = "doc_id", max_bytes: int = MAX_S
 
     The id is the ``depth`` prefix bits behind a leading 1. Buckets without rows are not listed, so an empty table has
     no shards. Rows with one key, null included, stay together; if they alone exceed ``max_bytes``, they get a shard to
-    themselves, marked ``oversized``. Each pass settles twelve bits, and reads only the buckets that are still too large.
+    themselves, marked ``oversized``. Each pass settles twelve bits, and reads only the buckets that are still too
+    large.
     """
     with scratch(rows.sparkSession) as keep:
         hashed = store(rows.select(_key_hash(key).alias("hash"), row_bytes(rows).alias("bytes")), "hashes")

@@ -90,8 +90,8 @@ def token_pieces(
 ) -> DataFrame:
     """Tokenize each text, add ``end_id``, and cut those longer than ``max_tokens`` into pieces of that length.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` as little-endian 32-bit integers. A null or
-    empty text gives the end id alone. Every row counts, also a repeated one or one without a key; other columns are
+    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` as little-endian 32-bit integers. A null
+    or empty text gives the end id alone. Every row counts, also a repeated one or one without a key; other columns are
     ignored. ``by_word`` tokenizes each distinct word of a task once, which is several times faster, and gives the same
     ids if the tokenizer drops white space.
     """
