@@ -6,20 +6,22 @@ Amounts are whole cents and yearly rates are parts per million, so that a month'
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import int_div
+from loanlens.functions.columns import int_div, named, record
 
 # A yearly rate in parts per million divided by this is the monthly rate.
 MONTHLY_BASIS = 12 * 1_000_000
 
 # Doubles cannot tell on which side of a half cent an instalment lies if it is this close to it, relative to its size.
 _TOO_CLOSE_TO_TELL = 1e-14
-_LONGEST_REPLAY_MONTHS = 1200
-_PARTS_PER_CENT = 10**7
+# Pairs of doubles tell that much more. What is still closer is the half cent itself.
+_EXACT_TIE = 1e-28
+_HALF_OF_THE_BITS = 2.0**27 + 1
+_TENURE_BITS = 31
 
 
 def parts_per_million(rate_pct: Column) -> Column:
-    """A percentage with up to four decimals as a whole number."""
-    return F.rint(rate_pct * 10_000).cast("long")
+    """A percentage with up to four decimals as a double that holds a whole number."""
+    return F.rint(rate_pct * 10_000)
 
 
 def _repaid_share(monthly_rate: Column, months: Column) -> Column:
@@ -27,30 +29,78 @@ def _repaid_share(monthly_rate: Column, months: Column) -> Column:
     return -F.expm1(-F.log1p(monthly_rate) * months)
 
 
+def _pair(high: Column | float, low: Column | float = 0.0) -> Column:
+    """A number of about 32 digits, as the sum of two doubles."""
+    return record(high=high, low=low)
+
+
+def _product(left: Column, right: Column) -> Column:
+    """The product of two pairs, by Dekker's method: the halves of doubles multiply without rounding."""
+
+    def halves(number: Column) -> tuple[Column, Column]:
+        stretched = number * _HALF_OF_THE_BITS
+        upper = stretched - (stretched - number)
+        return upper, number - upper
+
+    def unbalanced(factors: Column) -> Column:
+        x, y = factors[0], factors[1]
+        (a, b), (c, d), rounded = halves(x["high"]), halves(y["high"]), x["high"] * y["high"]
+        return _pair(rounded, a * c - rounded + a * d + b * c + b * d + (x["high"] * y["low"] + x["low"] * y["high"]))
+
+    def balanced(number: Column) -> Column:
+        high = number["high"] + number["low"]
+        return _pair(high, number["low"] - (high - number["high"]))
+
+    return named(named(F.array(left, right), unbalanced), balanced)
+
+
+def _discount(rate_ppm: Column, months: Column) -> Column:
+    """``(1 + r) ** -n`` as a pair. Squaring and multiplying takes the same steps for every tenure."""
+    growth = MONTHLY_BASIS + rate_ppm
+    quotient = MONTHLY_BASIS / growth
+    shortfall = named(_product(_pair(quotient), _pair(growth)), lambda back: MONTHLY_BASIS - back["high"] - back["low"])
+
+    def step(power: Column, number: Column) -> Column:
+        has_bit = F.getbit(months, F.shiftright(number, 1)) == 1
+        factor = F.when(number % 2 == 1, power).when(has_bit, _pair(quotient, shortfall / growth))
+        return _product(power, factor.otherwise(_pair(1.0)))
+
+    return F.aggregate(F.sequence(F.lit(2 * _TENURE_BITS - 1), F.lit(0)), _pair(1.0), step)
+
+
 def _rounds_up(whole_cents: Column, principal: Column, rate_ppm: Column, months: Column) -> Column:
-    """Whether the exact instalment is at least ``whole_cents`` and a half, told by replaying the loan in decimals."""
-    precise = "decimal(38,6)"
-    start = principal.cast(precise) * _PARTS_PER_CENT
-    payment = whole_cents.cast(precise) * _PARTS_PER_CENT + _PARTS_PER_CENT // 2
+    """Whether the exact instalment is at least ``whole_cents`` and a half.
 
-    def a_month_later(balance, _):
-        # Only the final sign matters, so the balance is kept from running away in either direction.
-        return F.greatest(F.least(balance + balance * rate_ppm / MONTHLY_BASIS - payment, start), -payment)
+    That is so if a month's interest and that payment, discounted over the whole term, add up to the payment or more.
+    """
+    payment = _product(_pair(whole_cents + 0.5), _pair(float(MONTHLY_BASIS)))
+
+    def covers(due: Column) -> Column:
+        firsts, seconds = F.array(_pair(principal), due), F.array(_pair(rate_ppm), _discount(rate_ppm, months))
+        larger_first = F.sort_array(F.zip_with(firsts, seconds, lambda a, b: _product(a, b)), asc=False)
+        # In this order the leading digits cancel without rounding.
+        surplus = named(
+            larger_first, lambda p: p[0]["high"] - due["high"] + p[1]["high"] + (p[0]["low"] - due["low"] + p[1]["low"])
+        )
+        return surplus >= -_EXACT_TIE * due["high"]
 
-    return F.aggregate(F.array_repeat(F.lit(0), months.cast("int")), start, a_month_later) >= 0
+    return named(payment, covers)
 
 
 def instalment_cents(principal: Column, rate_ppm: Column, months: Column) -> Column:
-    """The instalment, rounded to a cent. A rate of zero or less spreads the principal evenly; null without a term."""
-    size, rate = F.abs(principal), rate_ppm.cast("double")
-    annuity = size * rate / MONTHLY_BASIS / _repaid_share(rate / MONTHLY_BASIS, months)
-    whole_cents = F.floor(annuity)
+    """The instalment, rounded to a cent. A rate of zero or less spreads the principal evenly; null without a term.
+
+    Cents are held in doubles here, so that no principal or rate is too large.
+    """
+    size, rate = F.abs(principal.cast("double")), rate_ppm.cast("double")
+    annuity = size * (rate / MONTHLY_BASIS / _repaid_share(rate / MONTHLY_BASIS, months))
+    whole_cents = F.rint(annuity - 0.5)
     beyond_half = annuity - whole_cents - 0.5
-    in_doubt = (F.abs(beyond_half) < annuity * _TOO_CLOSE_TO_TELL) & (months <= _LONGEST_REPLAY_MONTHS)
-    replayed = _rounds_up(whole_cents, size, rate_ppm, months)
-    with_interest = whole_cents + F.when(in_doubt, replayed).otherwise(beyond_half >= 0).cast("int")
-    rounded = F.when(rate > 0, with_interest).when(rate <= 0, int_div(int_div(2 * size, months) + 1, 2))
-    return F.when(months >= 1, F.signum(principal).cast("long") * rounded)
+    in_doubt = F.abs(beyond_half) < annuity * _TOO_CLOSE_TO_TELL
+    rounds_up = F.when(in_doubt, _rounds_up(whole_cents, size, rate, months)).otherwise(beyond_half >= 0)
+    evenly = (size - size % months) / months + (2 * (size % months) >= months).cast("int")
+    rounded = F.when(rate > 0, whole_cents + rounds_up.cast("int")).when(rate <= 0, evenly)
+    return F.when(months >= 1, F.signum(principal) * rounded + 0.0)
 
 
 def interest_cents(balance: Column, rate_ppm: Column) -> Column:

@@ -1,6 +1,6 @@
 """Small helpers for building column expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import or_
 
@@ -41,6 +41,11 @@ def record(**fields: object) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
+def named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to a value that is computed once, instead of being written out wherever it is needed."""
+    return F.transform(F.array(value), lambda item: use(item))[0]
+
+
 def clamp(value: Column, lowest: float, highest: float) -> Column:
     """The value limited to a range; null stays null."""
     return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)

@@ -1,105 +1,127 @@
-"""Exact money arithmetic and rounding.
+"""Totals of money, and what reports make of them. All rounding takes halves away from zero.
 
-Amounts are stored as doubles with at most two decimals. Adding doubles would make a total depend on how the rows are
-partitioned, so amounts are turned into whole cents, added exactly, and turned back only for output. All rounding takes
-halves away from zero.
+Amounts are doubles, and adding doubles would make a total depend on how the rows are partitioned. So each amount is
+split into whole ``cents``, which are added exactly, and a ``rest``, which is added as a double. The rest is zero for an
+ordinary amount. It takes up fractions of a cent, and all of an amount so large that a double has no cents. A total is
+a struct of the two sums. Every finite amount therefore counts in full, and an absurd one does not wash out the others.
 """
 
 from decimal import Decimal
+from functools import reduce
+from operator import add, and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import ColumnOrName, column, int_div
+from loanlens.functions.columns import ColumnOrName, column
+from loanlens.functions.ratios import WIDE_INTEGER, fine_ratio, percent, ratio_of_ratios
 
-WIDE_INTEGER = "decimal(38,0)"
-LARGEST_AMOUNT = 9e16
-_LOW_BITS = 16
+_LARGEST_IN_CENTS = 4e16
+_LOW_BITS = 21
 
 
 def cents(amount: ColumnOrName) -> Column:
-    """An amount in whole cents; null stays null."""
-    return F.rint(column(amount) * 100).cast("long")
+    """The part of an amount that is counted in whole cents; zero for null."""
+    value = column(amount)
+    return F.when(F.abs(value) < _LARGEST_IN_CENTS, F.rint(value * 100)).otherwise(0.0).cast("long")
+
+
+def rest(amount: ColumnOrName) -> Column:
+    """What an amount holds beyond its ``cents``; zero for null."""
+    value, counted = column(amount), cents(amount)
+    fraction = value.try_cast("decimal(37,20)") - (counted * F.lit(Decimal("0.01"))).cast("decimal(19,2)")
+    return F.when(value != counted / 100, F.when(counted == 0, value).otherwise(fraction.cast("double"))).otherwise(0.0)
+
+
+def from_cents(whole_cents: ColumnOrName) -> Column:
+    """Cents as an amount."""
+    return column(whole_cents).cast("double") / 100
 
 
-def cents_or_zero(amount: ColumnOrName) -> Column:
-    """An amount in whole cents, with null read as zero."""
-    return F.coalesce(cents(amount), F.lit(0))
+def _sum(values: Column, where: Column | None, over: WindowSpec | None) -> Column:
+    summed = F.sum(values if where is None else F.when(where, values))
+    return F.coalesce(summed if over is None else summed.over(over), F.lit(0))
 
 
-def exact_sum(integers: ColumnOrName) -> Column:
+def exact_sum(integers: ColumnOrName, where: Column | None = None, over: WindowSpec | None = None) -> Column:
     """Aggregate: the sum of 64-bit integers as a wide decimal, zero if there are none.
 
     A large book holds more cents than 64 bits can count, and adding decimals row by row is several times slower than
-    adding longs. The high and the low bits are therefore summed apart and put together once per group.
+    adding longs. The high, middle and low bits are therefore summed apart and put together once per group.
     """
-    value = column(integers)
-    high = F.sum(F.shiftright(value, _LOW_BITS))
-    low = F.sum(value.bitwiseAND(2**_LOW_BITS - 1))
-    return F.coalesce(high.cast("decimal(20,0)") * 2**_LOW_BITS + low, F.lit(0))
+    value, mask = column(integers), 2**_LOW_BITS - 1
+    parts = F.shiftright(value, 2 * _LOW_BITS), F.shiftright(value, _LOW_BITS).bitwiseAND(mask), value.bitwiseAND(mask)
+    high, middle, low = (_sum(part, where, over) for part in parts)
+    return (high.cast(WIDE_INTEGER) * 2**_LOW_BITS + middle) * 2**_LOW_BITS + low
 
 
-def sum_cents(amount: ColumnOrName, where: Column | None = None) -> Column:
-    """Aggregate: the exact sum in cents of the amounts for which ``where`` holds, zero if there are none."""
-    return exact_sum(cents(amount) if where is None else F.when(where, cents(amount)))
+def total_of(whole_cents: Column, remainder: Column) -> Column:
+    """The total with these two parts."""
+    return F.struct(whole_cents.cast(WIDE_INTEGER).alias("cents"), remainder.alias("rest"))
 
 
-def from_cents(total: ColumnOrName) -> Column:
-    """Cents as an amount."""
-    return column(total).cast("double") / 100
+def total(amount: ColumnOrName, where: Column | None = None, over: WindowSpec | None = None) -> Column:
+    """Aggregate or window: the total of the amounts for which ``where`` holds, zero if there are none."""
+    return total_of(exact_sum(cents(amount), where, over), _sum(rest(amount), where, over))
 
 
-def total_amount(amount: ColumnOrName) -> Column:
-    """Aggregate for unchecked input: the sum as an amount. What cannot be counted in cents is added as doubles."""
-    value = column(amount)
-    countable = (F.abs(value) < LARGEST_AMOUNT) & (F.rint(value * 100) / 100 == value)
-    return from_cents(sum_cents(value, countable)) + F.coalesce(F.sum(F.when(~countable, value)), F.lit(0.0))
+def pooled(totals: ColumnOrName, where: Column | None = None, over: WindowSpec | None = None) -> Column:
+    """Aggregate or window: the total of the totals for which ``where`` holds."""
+    return total_of(*(_sum(column(totals)[part], where, over) for part in ("cents", "rest")))
 
 
-def ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int, times: int = 1) -> Column:
-    """``times * numerator / denominator`` for integers, rounded exactly; null for a zero denominator.
+def minus(first: ColumnOrName, second: ColumnOrName) -> Column:
+    """One total less another."""
+    return total_of(*(column(first)[part] - column(second)[part] for part in ("cents", "rest")))
 
-    The integers may be of any size, but the result must fit 64 bits: this is for shares and means, not for totals.
-    """
-    # Rounding looks at one more digit only, so the quotient can be cut off there by integer division.
-    unit = 10 ** (places + 1)
-    divisor = column(denominator)
-    truncated = int_div(column(numerator).cast(WIDE_INTEGER) * (times * unit), F.when(divisor != 0, divisor))
-    return F.round(truncated, -1) / unit
 
+def amount_of(money: ColumnOrName) -> Column:
+    """A total as an amount."""
+    return from_cents(column(money)["cents"]) + column(money)["rest"]
 
-def percent(part: ColumnOrName, whole: ColumnOrName, places: int = 2) -> Column:
-    """One integer as a rounded percentage of another; null if the whole is zero."""
-    return ratio(part, whole, places, times=100)
 
+def _all_in_cents(*totals: ColumnOrName) -> Column:
+    return reduce(and_, (column(money)["rest"] == 0 for money in totals))
 
-def ratio_of_ratios(
-    upper: tuple[ColumnOrName, ColumnOrName], lower: tuple[ColumnOrName, ColumnOrName], places: int
-) -> Column:
-    """One (numerator, denominator) pair of integers divided by another and rounded; null for any zero divisor."""
-    a, b, c, d = (column(term).cast(WIDE_INTEGER) for term in (*upper, *lower))
-    rough = F.try_divide(a.cast("double") * d, b.cast("double") * c)
-    # Products of two totals outgrow 38 digits on the very largest books, where doubles have to do.
-    fits = F.greatest(*map(F.abs, (a, b, c, d))) < 10 ** ((37 - places) // 2)
-    return F.when(d != 0, F.when(fits, ratio(a * d, b * c, places)).otherwise(F.round(rough, places)))
+
+def weighted_whole_amount(*terms: tuple[ColumnOrName, float | Decimal]) -> Column:
+    """The sum of some totals, each times its weight, rounded once to a whole amount."""
+    in_decimals = (
+        column(money)["cents"].try_cast("decimal(26,0)") * F.lit(Decimal(str(weight)) / 100) for money, weight in terms
+    )
+    exact = F.when(_all_in_cents(*(money for money, _ in terms)), F.round(reduce(add, in_decimals)).cast("double"))
+    return F.coalesce(exact, F.round(reduce(add, (amount_of(money) * float(weight) for money, weight in terms))))
 
 
-def fine_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
-    """A sort key for the unrounded ratio of two integers, to 18 decimals. Equal ratios give equal keys."""
-    return F.try_divide(column(numerator).cast("decimal(20,0)"), column(denominator).cast("decimal(20,0)"))
+def whole_amount(money: ColumnOrName, times: float = 1) -> Column:
+    """A total, or a part of it such as the loss that a default would cause, rounded once to a whole amount."""
+    return weighted_whole_amount((money, times))
 
 
-def whole_amount(total: ColumnOrName) -> Column:
-    """Cents rounded to a whole amount."""
-    return F.round(column(total).cast("decimal(38,6)") / 100).cast("double")
+def quotient(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """One total divided by another, unrounded; null if the whole is zero."""
+    of_cents = F.try_divide(*(column(money)["cents"].cast("double") for money in (part, whole)))
+    return F.when(_all_in_cents(part, whole), of_cents).otherwise(F.try_divide(amount_of(part), amount_of(whole)))
 
 
-def potential_loss(principal: ColumnOrName, loss_rate: float) -> Column:
-    """The part of a principal in cents that a default would cost, rounded once to a whole amount."""
-    per_cent = Decimal(str(loss_rate)) / 100
-    return F.round(column(principal).cast("decimal(26,0)") * F.lit(per_cent)).cast("double")
+def share(part: ColumnOrName, whole: ColumnOrName, places: int = 2) -> Column:
+    """One total as a rounded percentage of another; null if the whole is zero."""
+    exact = percent(column(part)["cents"], column(whole)["cents"], places)
+    return F.when(_all_in_cents(part, whole), exact).otherwise(F.round(quotient(part, whole) * 100, places))
 
 
-def rate_change(later: ColumnOrName, earlier: ColumnOrName) -> Column:
-    """The exact difference of two percentages that have two decimals."""
-    return from_cents(cents(later) - cents(earlier))
+def fine_share(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """A sort key for the unrounded ratio of two totals; null if the whole is zero."""
+    value = quotient(part, whole)
+    rough = F.when(value.isNotNull(), F.struct(value.alias("ratio"), F.lit(None).alias("digits")))
+    exact = fine_ratio(column(part)["cents"], column(whole)["cents"])
+    return F.when(_all_in_cents(part, whole), exact).otherwise(rough)
+
+
+def ratio_of_shares(
+    upper: tuple[ColumnOrName, ColumnOrName], lower: tuple[ColumnOrName, ColumnOrName], places: int
+) -> Column:
+    """One (part, whole) pair of totals divided by another and rounded; null for any zero divisor."""
+    exact = ratio_of_ratios(*(tuple(column(money)["cents"] for money in pair) for pair in (upper, lower)), places)
+    rough = F.round(F.try_divide(quotient(*upper), quotient(*lower)), places)
+    return F.when(_all_in_cents(*upper, *lower), exact).otherwise(rough)

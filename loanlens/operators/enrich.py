@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.ageing import bucket_label, bucket_rank, days_to_npa, segments, urgency_tier
 from loanlens.functions.columns import ColumnOrName
-from loanlens.functions.money import cents, potential_loss
+from loanlens.functions.money import cents, rest, total_of, whole_amount
 from loanlens.functions.periods import calendar_day, date_id, month_label, month_number, quarter_label, quarter_number
 from loanlens.policy import BUCKETS, LOSS_RATE
 
@@ -51,7 +51,8 @@ def with_npa_urgency(loans: DataFrame) -> DataFrame:
 
 def with_potential_loss(loans: DataFrame, loss_rate: float = LOSS_RATE) -> DataFrame:
     """Add ``potential_loss_if_npa``: the share ``loss_rate`` of the principal, as a whole amount."""
-    return loans.withColumn("potential_loss_if_npa", potential_loss(cents("loan_amount"), loss_rate))
+    loss = whole_amount(total_of(cents("loan_amount"), rest("loan_amount")), loss_rate)
+    return loans.withColumn("potential_loss_if_npa", F.when(F.isnotnull("loan_amount"), loss))
 
 
 def filter_segment(loans: DataFrame, segment: str) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.ageing import in_bucket, is_delinquent, is_npa, is_written_off, urgency_tier
-from loanlens.functions.money import cents_or_zero, exact_sum, from_cents, percent
+from loanlens.functions.money import amount_of, cents, exact_sum, pooled, rest
 from loanlens.functions.periods import in_adjacent_period, month_label, month_number
+from loanlens.functions.ratios import percent
 from loanlens.operators.frames import fill_gaps
 from loanlens.operators.history.observations import aged_observations, loan_timeline, observations
 from loanlens.policy import CURRENT, SMA2
@@ -78,12 +79,13 @@ def npa_flow_statement(history: DataFrame) -> DataFrame:
     """
     timeline = loan_timeline()
     in_stock = is_npa() & ~F.col("written_off")
-    held = F.when(in_stock, cents_or_zero("loan_amount")).otherwise(0)
+    held = F.when(in_stock, F.col("loan_amount"))
     reports = aged_observations(history.withColumn("written_off", is_written_off())).select(
         "month",
         "written_off",
         (in_stock.cast("int") - F.lag(in_stock.cast("int"), default=0).over(timeline)).alias("change"),
-        (held - F.lag(held, default=0).over(timeline)).alias("cents_change"),
+        held.alias("held"),
+        F.lag(held).over(timeline).alias("held_before"),
     )
     left = F.col("change") < 0
     flows = reports.groupBy("month").agg(
@@ -91,7 +93,8 @@ def npa_flow_statement(history: DataFrame) -> DataFrame:
         F.count_if(left & ~F.col("written_off")).alias("upgraded_loans"),
         F.count_if(left & F.col("written_off")).alias("written_off_loans"),
         F.sum("change").alias("change"),
-        exact_sum("cents_change").alias("cents_change"),
+        exact_sum(cents("held") - cents("held_before")).alias("cents"),
+        F.sum(rest("held") - rest("held_before")).alias("rest"),
     )
     to_date = Window.orderBy("month")
     closing = F.sum("change").over(to_date)
@@ -102,7 +105,7 @@ def npa_flow_statement(history: DataFrame) -> DataFrame:
         "upgraded_loans",
         "written_off_loans",
         closing.alias("closing_loans"),
-        from_cents(F.sum("cents_change").over(to_date)).alias("closing_exposure"),
+        amount_of(pooled(F.struct("cents", "rest"), over=to_date)).alias("closing_exposure"),
     )
 
 

@@ -1,26 +1,15 @@
 """From the raw feed to one valid report per loan and month."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanlens.functions.periods import month_number
-from loanlens.operators.frames import aggregate_by_id
-from loanlens.operators.skew import hot_hashes
+from loanlens.operators.frames import latest_per_key
+from loanlens.operators.skew import hot_keys
 
 OBSERVATION_KEY = ("loan_id", "month")
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    """Per key, the row with the highest version, nulls included. Rows with equal key and version must be identical.
-
-    As an aggregation, it collapses the versions that a task holds before they are shuffled.
-    """
-    values = (F.max_by(name, version).alias(name) for name in rows.columns if name not in (*key, version))
-    return aggregate_by_id(rows, key, F.max(version).alias(version), *values)
-
-
 def with_month(history: DataFrame) -> DataFrame:
     """Add ``month``, the running number of the due month."""
     return history.withColumn("month", month_number("due_date"))
@@ -39,11 +28,11 @@ def by_loan(reports: DataFrame) -> DataFrame:
 def collapse_hot_loans(reports: DataFrame) -> DataFrame:
     """Reduce the loans that flood the feed to one report per month, where their rows lie; pass on all others."""
     loan_hash = F.xxhash64("loan_id")
-    hot = hot_hashes(reports, loan_hash)
-    if not hot:
+    hot = hot_keys(reports, loan_hash)
+    if hot is None:
         return reports
-    is_hot = loan_hash.isin(*hot)
-    return reports.where(~is_hot).unionByName(latest_per_key(reports.where(is_hot), OBSERVATION_KEY, "record_id"))
+    floods, others = (reports.join(hot, loan_hash == F.col("_hot_hash"), how) for how in ("left_semi", "left_anti"))
+    return others.unionByName(latest_per_key(floods, OBSERVATION_KEY, "record_id"))
 
 
 def observations(history: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.ageing import is_delinquent
-from loanlens.functions.money import percent, rate_change
+from loanlens.functions.money import share
 from loanlens.functions.periods import (
     in_adjacent_period,
     month_label,
@@ -13,6 +13,7 @@ from loanlens.functions.periods import (
     quarter_number,
     utc_day,
 )
+from loanlens.functions.ratios import percent, rate_change
 from loanlens.operators.history.observations import OBSERVATION_KEY, observations, with_month
 from loanlens.operators.ranking import with_rank_and_tile
 from loanlens.operators.star import summarise
@@ -43,9 +44,9 @@ def agent_quartile_migration(history: DataFrame, tiles: int = 4) -> DataFrame:
     """Each agent's recovery quartile per quarter, and for how many quarters in a row it has been the lowest."""
     by = ["agent_id", quarter_number("month").alias("quarter")]
     rates = (
-        summarise(observations(history), by, ["billed_cents", "paid_cents"])
-        .where(F.col("agent_id").isNotNull() & (F.col("billed_cents") > 0))
-        .select("agent_id", "quarter", percent("paid_cents", "billed_cents").alias("recovery_rate_pct"))
+        summarise(observations(history), by, ["billed_total", "paid_total"])
+        .where(F.col("agent_id").isNotNull() & (F.col("billed_total") > 0))
+        .select("agent_id", "quarter", share("paid_total", "billed_total").alias("recovery_rate_pct"))
     )
     timeline = Window.partitionBy("agent_id").orderBy("quarter")
     ranked = with_rank_and_tile(rates, "recovery_rate_pct", ["agent_id"], tiles, within=["quarter"])

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.ageing import bucket_label, bucket_rank, is_open, movement_type
 from loanlens.functions.markov import after_months, long_run, transition_matrix
-from loanlens.functions.money import from_cents, percent, sum_cents, whole_amount
+from loanlens.functions.money import amount_of, pooled, share, total, whole_amount
 from loanlens.functions.periods import in_adjacent_period, month_label
+from loanlens.functions.ratios import percent
 from loanlens.operators.history.observations import aged_observations, loan_timeline, observations
 from loanlens.policy import BUCKETS, NPA, SMA0, SMA2
 
@@ -51,7 +52,7 @@ def roll_rate_movements(moves: DataFrame) -> DataFrame:
 
 def roll_rate_summary(moves: DataFrame) -> DataFrame:
     """Loans and exposure per month and kind of movement; the exposure is null if no amount is known."""
-    exposure = F.when(F.count("loan_amount") > 0, whole_amount(sum_cents("loan_amount")))
+    exposure = F.when(F.count("loan_amount") > 0, whole_amount(total("loan_amount")))
     return (
         moves.groupBy("year_month", "movement_type")
         .agg(F.count("*").alias("loan_count"), exposure.alias("total_exposure"))
@@ -93,7 +94,7 @@ def roll_rates_by_product(history: DataFrame, products: DataFrame) -> DataFrame:
     cells = (
         _monthly_transitions(history)
         .groupBy("product_id", "month", "rank", "next_rank")
-        .agg(F.count("*").alias("loan_count"), sum_cents("loan_amount").alias("cents"))
+        .agg(F.count("*").alias("loan_count"), total("loan_amount").alias("principal"))
     )
     origin = Window.partitionBy("product_id", "month", "rank")
     return cells.join(products, "product_id").select(
@@ -102,9 +103,9 @@ def roll_rates_by_product(history: DataFrame, products: DataFrame) -> DataFrame:
         bucket_label("rank").alias("from_bucket"),
         bucket_label("next_rank").alias("to_bucket"),
         "loan_count",
-        from_cents("cents").alias("exposure"),
+        amount_of("principal").alias("exposure"),
         percent("loan_count", F.sum("loan_count").over(origin), 1).alias("count_pct"),
-        percent("cents", F.sum("cents").over(origin), 1).alias("exposure_pct"),
+        share("principal", pooled("principal", over=origin), 1).alias("exposure_pct"),
     )
 
 
@@ -117,7 +118,7 @@ def project_bucket_mix(history: DataFrame, products: DataFrame, months: int = 12
         .agg(
             F.count("*").alias("moves"),
             F.count_if(is_position).cast("double").alias("loans"),
-            from_cents(sum_cents("loan_amount", is_position)).alias("exposure"),
+            amount_of(total("loan_amount", is_position)).alias("exposure"),
         )
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.ageing import bucket_label, bucket_rank, is_delinquent, is_npa, is_written_off
 from loanlens.functions.columns import holds
-from loanlens.functions.money import cents_or_zero, from_cents, sum_cents
+from loanlens.functions.money import amount_of, minus, total
 from loanlens.functions.periods import month_label
 from loanlens.operators.history.observations import aged_observations, loan_timeline, observations, with_month
 from loanlens.operators.joins import lookup
@@ -36,11 +36,11 @@ def loan_arrears_ledger(history: DataFrame) -> DataFrame:
     """Each loan's running account, with its short payments in six calendar months and its worst dpd in twelve."""
     timeline = loan_timeline()
     to_date = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    billed, paid = cents_or_zero("emi_amount"), cents_or_zero("amount_paid")
+    billed, paid = (F.coalesce(name, F.lit(0.0)) for name in ("emi_amount", "amount_paid"))
     accounts = observations(history).withColumns(
         {
-            "billed": F.sum(billed).over(to_date),
-            "paid": F.sum(paid).over(to_date),
+            "billed": total("emi_amount", over=to_date),
+            "paid": total("amount_paid", over=to_date),
             "short_months_6": F.count_if(paid < billed).over(timeline.rangeBetween(-5, 0)).cast("int"),
             "max_dpd_12": F.max("dpd").over(timeline.rangeBetween(-11, 0)),
         }
@@ -48,9 +48,9 @@ def loan_arrears_ledger(history: DataFrame) -> DataFrame:
     return accounts.select(
         "loan_id",
         month_label("month").alias("year_month"),
-        from_cents("billed").alias("billed_to_date"),
-        from_cents("paid").alias("paid_to_date"),
-        from_cents(F.col("billed") - F.col("paid")).alias("arrears"),
+        amount_of("billed").alias("billed_to_date"),
+        amount_of("paid").alias("paid_to_date"),
+        amount_of(minus("billed", "paid")).alias("arrears"),
         "short_months_6",
         "max_dpd_12",
     )
@@ -75,7 +75,7 @@ def delinquency_spells(history: DataFrame) -> DataFrame:
             month_label(F.max("month")).alias("end_month"),
             F.count("*").alias("months_observed"),
             F.max("dpd").alias("peak_dpd"),
-            from_cents(sum_cents("amount_paid")).alias("paid_in_spell"),
+            amount_of(total("amount_paid")).alias("paid_in_spell"),
             outcome.otherwise("Open").alias("outcome"),
         )
     )
@@ -93,7 +93,7 @@ def cross_default_watch(history: DataFrame) -> DataFrame:
         .groupBy(*key)
         .agg(
             F.count("*").alias("customer_npa_loans"),
-            from_cents(sum_cents("loan_amount")).alias("customer_npa_exposure"),
+            amount_of(total("loan_amount")).alias("customer_npa_exposure"),
             F.min(F.struct(-F.col("dpd"), "loan_id"))["loan_id"].alias("worst_loan_id"),
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.columns import first_match
 from loanlens.functions.csv_fields import parse_value, split_fields, unescape
-from loanlens.functions.money import total_amount
+from loanlens.functions.money import amount_of, total
 from loanlens.schemas import EXTRACT
 
 SKIPPED, STAGED, REJECTED = "skipped", "staged", "rejected"
@@ -20,7 +20,8 @@ MISSING_MARKERS = ("", "NA", "N/A", "NaN", "NULL", "null")
 INFERRED_TYPES = {"bigint": ("bigint",), "double": ("bigint", "double"), "date": ("date",)}
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add each line's ``fields``; null if it is unreadable."""
     # Behind a generator the line is split once; a plain column would be copied into every filter that uses a field.
     return lines.withColumn("fields", F.explode(F.array(split_fields("raw_line"))))
 
@@ -49,7 +50,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     is_rejected = F.col("reason").isNotNull()
     return (
-        _with_fields(lines)
+        with_fields(lines)
         .withColumns({name: parse_value(texts[name], type_name) for name, type_name in types.items()})
         .withColumn("reason", F.when(has_data, reason))
         .select(
@@ -78,10 +79,16 @@ def line_account(parsed: DataFrame) -> DataFrame:
     outcome = F.col("outcome")
     return parsed.groupBy("file_name").agg(
         *(F.count_if(outcome == name).alias(f"{name}_lines") for name in (SKIPPED, STAGED, REJECTED)),
-        total_amount(F.when(outcome == STAGED, F.col("loan_amount"))).alias("staged_exposure"),
+        amount_of(total("loan_amount", outcome == STAGED)).alias("staged_exposure"),
     )
 
 
+def tallied_line_account(tallies: DataFrame) -> DataFrame:
+    """Per file, the staged and rejected lines, from ``rows`` that were counted by file and outcome."""
+    lines = {name: F.when(F.col("outcome") == name, F.col("rows")).otherwise(0) for name in (STAGED, REJECTED)}
+    return tallies.groupBy("file_name").agg(*(F.sum(count).alias(f"{name}_lines") for name, count in lines.items()))
+
+
 def infer_columns(lines: DataFrame) -> DataFrame:
     """For each header field of each file, the narrowest type that fits all its values, and how many are missing.
 
@@ -91,7 +98,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     place = ["file_name", "width", "index"]
 
     def cells(chosen_lines):
-        readable = _with_fields(chosen_lines.where(F.col("raw_line") != ""))
+        readable = with_fields(chosen_lines.where(F.col("raw_line") != ""))
         sized = readable.select("file_name", "fields", F.size("fields").alias("width"))
         return sized.select("file_name", "width", F.posexplode("fields").alias("index", "text"))
 

@@ -6,7 +6,8 @@ from pyspark.sql.types import DateType, NumericType, StringType
 
 from loanlens.functions.ageing import in_bucket, is_delinquent
 from loanlens.functions.columns import record
-from loanlens.functions.money import ratio, sum_cents, whole_amount
+from loanlens.functions.money import total, whole_amount
+from loanlens.functions.ratios import ratio
 from loanlens.operators.frames import aggregate_by_id, literal_rows
 from loanlens.operators.intake.rules import MAY_BE_NULL
 from loanlens.operators.joins import lookup, measured
@@ -21,7 +22,7 @@ def portfolio_overview(loans: DataFrame) -> DataFrame:
     overdue_dpd = F.when(is_delinquent(), F.col("dpd"))
     return loans.agg(
         F.count("*").alias("total_loans"),
-        whole_amount(sum_cents("loan_amount")).alias("total_exposure"),
+        whole_amount(total("loan_amount")).alias("total_exposure"),
         ratio(F.sum("dpd"), F.count("dpd"), 1).alias("avg_dpd"),
         ratio(F.sum(overdue_dpd), F.count(overdue_dpd), 1).alias("avg_overdue_dpd"),
         *(F.count_if(in_bucket(bucket)).alias(f"{bucket.name.lower().replace('-', '')}_loans") for bucket in BUCKETS),

@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.ageing import in_bucket
 from loanlens.functions.columns import any_of, holds, record
-from loanlens.functions.money import percent
-from loanlens.operators.frames import union_all
+from loanlens.functions.ratios import percent
 from loanlens.operators.intake import rules
-from loanlens.operators.joins import fits_broadcast, lookup, measured
+from loanlens.operators.joins import lookup, measured
 from loanlens.policy import BUCKETS, DISBURSEMENT_SPAN, MAX_PLAUSIBLE_DPD
 from loanlens.schemas import EXTRACT
-from loanlens.storage import materialize
 
+DUPLICATES_RULE = "duplicate_loan_id"
 FLAGS = ("has_null", "repeated_id", "bad_status", "bad_payment", "bad_date", "bad_dpd", "bad_amount")
 
 
@@ -64,7 +63,7 @@ def check_unique_ids(loans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         totals.select(
             *by,
             F.lit(rules.DUPLICATES_CHECK).alias("check_id"),
-            F.lit("duplicate_loan_id").alias("rule"),
+            F.lit(DUPLICATES_RULE).alias("rule"),
             "rows_checked",
             (F.col("rows_checked") - F.col("ids")).alias("violations"),
         )
@@ -98,24 +97,39 @@ def check_dpd_range(loans: DataFrame, max_dpd: int = MAX_PLAUSIBLE_DPD) -> DataF
     return evaluate(loans, rules.dpd_rules(max_dpd))
 
 
-def bucket_distribution(loans: DataFrame, targets: Sequence[float] | None = None) -> DataFrame:
-    """Check 7, which only informs: each bucket's share of all rows beside the expected share."""
+def _bucket_counts() -> list[Column]:
+    return [F.count_if(in_bucket(bucket)).alias(f"in_bucket_{bucket.rank}") for bucket in BUCKETS]
+
+
+def _summed(counter: str) -> Column:
+    return F.coalesce(F.sum(counter), F.lit(0))
+
+
+def bucket_mix(tallies: DataFrame, by: Sequence[str] = (), targets: Sequence[float] | None = None) -> DataFrame:
+    """Check 7 from a ``tally``, per group if ``by`` is given."""
     expected = targets or [bucket.target_pct for bucket in BUCKETS]
     buckets = (
-        record(dpd_bucket=bucket.name, loan_count=F.count_if(in_bucket(bucket)), target_pct=float(target))
+        record(dpd_bucket=bucket.name, loan_count=_summed(f"in_bucket_{bucket.rank}"), target_pct=float(target))
         for bucket, target in zip(BUCKETS, expected, strict=True)
     )
     return (
-        loans.agg(F.count("*").alias("rows"), F.array(*buckets).alias("buckets"))
-        .select("rows", F.inline("buckets"))
-        .select("dpd_bucket", "loan_count", percent("loan_count", "rows", 1).alias("actual_pct"), "target_pct")
+        tallies.groupBy(*by)
+        .agg(F.sum("rows").alias("rows"), F.array(*buckets).alias("buckets"))
+        .select(*by, "rows", F.inline("buckets"))
+        .select(*by, "dpd_bucket", "loan_count", percent("loan_count", "rows", 1).alias("actual_pct"), "target_pct")
     )
 
 
-def _amounts_by_product(loans: DataFrame, products: DataFrame, by: Sequence[str]) -> DataFrame:
-    return (
+def bucket_distribution(loans: DataFrame, targets: Sequence[float] | None = None) -> DataFrame:
+    """Check 7, which only informs: each bucket's share of all rows beside the expected share."""
+    return bucket_mix(loans.agg(F.count("*").alias("rows"), *_bucket_counts()), targets=targets)
+
+
+def check_amount_ranges(loans: DataFrame, products: DataFrame) -> DataFrame:
+    """Check 8: every product's loans against its allowed principal. Loans of unknown products are not checked."""
+    amounts = (
         lookup(nan_as_null(loans), products, "product_type")
-        .groupBy(*by, "product_type")
+        .groupBy("product_type")
         .agg(
             F.count("*").alias("loan_count"),
             F.min("loan_amount").alias("smallest_loan"),
@@ -123,32 +137,71 @@ def _amounts_by_product(loans: DataFrame, products: DataFrame, by: Sequence[str]
             F.count_if(rules.amount_out_of_range()).alias("violations"),
         )
     )
+    found = products.select("product_type").join(amounts, "product_type", "left")
+    return _with_passed(found.fillna(0, ["loan_count", "violations"]))
 
 
-def check_amount_ranges(loans: DataFrame, products: DataFrame) -> DataFrame:
-    """Check 8: every product's loans against its allowed principal. Loans of unknown products are not checked."""
-    found = products.select("product_type").join(_amounts_by_product(loans, products, ()), "product_type", "left")
-    return _with_passed(found.fillna(0, ["loan_count", "violations"]))
+def tally(
+    loans: DataFrame, products: DataFrame, by: Sequence[str] = (), checked: Sequence[rules.Rule] | None = None
+) -> DataFrame:
+    """All that the checks count in single rows, from one scan: a row of counters per group and ``product_id``."""
+    checked = checked or rules.row_rules()
+    return (
+        lookup(nan_as_null(loans), products, "product_type", "left")
+        .groupBy(*by, "product_id")
+        .agg(
+            F.count("*").alias("rows"),
+            *(F.count_if(rule.scope).alias(f"rows_for_{rule.name}") for rule in checked if rule.scope is not None),
+            *(F.count_if(rule.violation()).alias(rule.name) for rule in checked),
+            F.count_if(rules.amount_out_of_range()).alias("out_of_range"),
+            *_bucket_counts(),
+            F.min("disbursement_date").alias("earliest_date"),
+            F.max("disbursement_date").alias("latest_date"),
+        )
+    )
+
+
+def disbursement_dates(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The earliest and the latest disbursement in a ``tally``, per group if ``by`` is given."""
+    extremes = F.min("earliest_date").alias("earliest_date"), F.max("latest_date").alias("latest_date")
+    return tallies.groupBy(*by).agg(*extremes)
 
 
-def rule_report(loans: DataFrame, products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The report of all rules. With ``by``, each group is judged alone, and on the products it has loans of."""
-    row_rules = [
-        *rules.null_rules(EXTRACT.names),
-        *rules.status_rules(),
-        *rules.payment_rules(),
-        *rules.date_rules(),
-        *rules.dpd_rules(),
-    ]
-    amounts = _amounts_by_product(loans, products, by) if by else check_amount_ranges(loans, products)
-    amount_rules = amounts.select(
-        *by,
-        F.lit(rules.AMOUNTS_CHECK).alias("check_id"),
-        F.concat(F.lit("amount_"), "product_type").alias("rule"),
-        F.col("loan_count").alias("rows_checked"),
-        "violations",
+def _tallied_rules(
+    tallies: DataFrame, products: DataFrame, by: Sequence[str], checked: Sequence[rules.Rule] | None
+) -> DataFrame:
+    """Each group's results of all rules but that of check 2."""
+    row_results = (
+        record(
+            check_id=rule.check_id,
+            rule=rule.name,
+            rows_checked=_summed("rows" if rule.scope is None else f"rows_for_{rule.name}"),
+            violations=_summed(rule.name),
+        )
+        for rule in checked or rules.row_rules()
     )
-    return union_all([evaluate(loans, row_rules, by), check_unique_ids(loans, by), _with_passed(amount_rules)])
+    amounts = F.when(F.isnotnull("product_id"), F.struct("product_id", F.struct("rows", "out_of_range")))
+    groups = tallies.groupBy(*by).agg(
+        F.array(*row_results).alias("results"), F.map_from_entries(F.collect_list(amounts)).alias("amounts")
+    )
+
+    def amount_result(product: Column) -> Column:
+        found = F.try_element_at("amounts", product["product_id"])
+        return record(
+            check_id=rules.AMOUNTS_CHECK,
+            rule=F.concat(F.lit("amount_"), product["product_type"]),
+            rows_checked=F.coalesce(found["rows"], F.lit(0)),
+            violations=F.coalesce(found["out_of_range"], F.lit(0)),
+        )
+
+    listed = groups.withColumn("listed", products.agg(F.collect_list(F.struct("product_id", "product_type"))).scalar())
+    return _with_passed(listed.select(*by, F.inline(F.concat("results", F.transform("listed", amount_result)))))
+
+
+def rule_report(loans: DataFrame, products: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
+    """The report of all rules, from the loans' ``tally`` and one more scan of their ids."""
+    tallies = tally(loans, products) if tallies is None else tallies
+    return _tallied_rules(tallies, products, (), None).unionByName(check_unique_ids(loans))
 
 
 def quality_summary(report: DataFrame) -> DataFrame:
@@ -162,13 +215,23 @@ def quality_summary(report: DataFrame) -> DataFrame:
     )
 
 
-def file_rule_report(staged: DataFrame, files: DataFrame, products: DataFrame) -> DataFrame:
-    """Every rule's result for each of the ``files``, judged on its staged rows alone. A rule without rows passes."""
-    key = ["file_name", "check_id", "rule"]
-    every_rule = rule_report(staged.limit(0), products).agg(F.collect_list(F.struct("check_id", "rule"))).scalar()
-    expected = files.withColumn("rules", every_rule).select("file_name", F.inline("rules"))
-    found = expected.join(rule_report(staged, products, by=["file_name"]), key, "left")
-    return _with_passed(found.fillna(0, ["rows_checked", "violations"]))
+def for_every_file(tallies: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows by ``file_name``, with a row of nulls for each of the files that has none."""
+    return files.select("file_name").join(tallies, "file_name", "left")
+
+
+def file_rule_report(
+    tallies: DataFrame,
+    rows: DataFrame,
+    files: DataFrame,
+    products: DataFrame,
+    checked: Sequence[rules.Rule] | None = None,
+) -> DataFrame:
+    """Every rule's result for each of the ``files``, from its own rows and their tally. A rule without rows passes."""
+    ids = for_every_file(check_unique_ids(rows, ["file_name"]), files)
+    no_ids = {"check_id": rules.DUPLICATES_CHECK, "rule": DUPLICATES_RULE, "rows_checked": 0, "violations": 0}
+    others = _tallied_rules(for_every_file(tallies, files), products, ["file_name"], checked)
+    return others.unionByName(_with_passed(ids.fillna(no_ids)))
 
 
 def file_verdicts(account: DataFrame, report: DataFrame) -> DataFrame:
@@ -184,16 +247,14 @@ def file_verdicts(account: DataFrame, report: DataFrame) -> DataFrame:
     )
 
 
-def with_repeated_id(loans: DataFrame, key: str = "loan_id", reused: bool = False) -> DataFrame:
+def with_repeated_id(loans: DataFrame, key: str = "loan_id") -> DataFrame:
     """Add ``repeated_id``: whether another row has the same key, null being one key.
 
-    Only the keys are shuffled to find the repeated ones. While those are few, the full rows never move. If they do
-    have to move and the result is ``reused``, it is stored, so that they move only once.
+    Only the keys are shuffled to find the repeated ones. While those are few, the full rows never move.
     """
     keyed = loans.withColumn("_id", F.struct(key))
     repeated = measured(keyed.groupBy("_id").agg((F.count("*") > 1).alias("repeated_id")).where("repeated_id"))
-    marked = lookup(keyed, repeated, "_id", "left").drop("_id").fillna(False, ["repeated_id"])
-    return materialize(marked, "marked") if reused and not fits_broadcast(repeated) else marked
+    return lookup(keyed, repeated, "_id", "left").drop("_id").fillna(False, ["repeated_id"])
 
 
 def check_duplicate_ids(loans: DataFrame, key: str = "loan_id") -> DataFrame:

@@ -3,7 +3,7 @@
 Check 2 (repeated ids) and check 8 (amount ranges) need other rows or tables; check 7 (bucket mix) never fails.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,8 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loanlens.functions.ageing import is_collected, is_delinquent, is_npa
-from loanlens.functions.columns import any_of, holds
+from loanlens.functions.columns import any_of, first_match, holds
 from loanlens.policy import CLOSED, DISBURSEMENT_SPAN, MAX_PLAUSIBLE_DPD, NON_PERFORMING, WRITTEN_OFF
+from loanlens.schemas import EXTRACT
 
 CHECKS_RUN = 8
 NULLS_CHECK, DUPLICATES_CHECK, STATUS_CHECK, PAYMENT_CHECK, DATES_CHECK, DPD_CHECK, AMOUNTS_CHECK = 1, 2, 3, 4, 5, 6, 8
@@ -27,6 +28,7 @@ class Rule:
 
     check_id: int
     name: str
+    columns: tuple[str, ...]
     broken: Column
     scope: Column | None = None
 
@@ -40,38 +42,58 @@ def breaks_any(rules: Iterable[Rule]) -> Column:
     return holds(any_of(rule.violation() for rule in rules))
 
 
-def null_rules(columns: Sequence[str], allowed: Sequence[str] = MAY_BE_NULL) -> list[Rule]:
-    """Every column but the allowed ones must have a value."""
-    return [Rule(NULLS_CHECK, f"null_{name}", F.isnull(name)) for name in columns if name not in allowed]
+def null_rules(
+    columns: Sequence[str], allowed: Sequence[str] = MAY_BE_NULL, missing: Mapping[str, Column] | None = None
+) -> list[Rule]:
+    """Every column but the allowed ones must have a value. ``missing`` has other tests than null for some columns."""
+    tests = {name: F.isnull(name) for name in columns} | dict(missing or {})
+    return [Rule(NULLS_CHECK, f"null_{name}", (name,), test) for name, test in tests.items() if name not in allowed]
 
 
 def status_rules() -> list[Rule]:
     """The status must agree with the days past due."""
-    status = F.col("loan_status")
+    status, used = F.col("loan_status"), ("loan_status", "dpd")
     return [
-        Rule(STATUS_CHECK, "npa_dpd", ~is_npa(), status == NON_PERFORMING),
-        Rule(STATUS_CHECK, "written_off_dpd", ~is_npa(), status == WRITTEN_OFF),
-        Rule(STATUS_CHECK, "closed_dpd", is_delinquent(), status == CLOSED),
+        Rule(STATUS_CHECK, "npa_dpd", used, ~is_npa(), status == NON_PERFORMING),
+        Rule(STATUS_CHECK, "written_off_dpd", used, ~is_npa(), status == WRITTEN_OFF),
+        Rule(STATUS_CHECK, "closed_dpd", used, is_delinquent(), status == CLOSED),
     ]
 
 
 def payment_rules() -> list[Rule]:
     """A payment date and a paid amount go together."""
+    used = ("payment_date", "amount_paid")
     return [
-        Rule(PAYMENT_CHECK, "unpaid_amount", is_collected(), F.isnull("payment_date")),
-        Rule(PAYMENT_CHECK, "paid_amount", F.col("amount_paid") == 0, F.isnotnull("payment_date")),
+        Rule(PAYMENT_CHECK, "unpaid_amount", used, is_collected(), F.isnull("payment_date")),
+        Rule(PAYMENT_CHECK, "paid_amount", used, F.col("amount_paid") == 0, F.isnotnull("payment_date")),
     ]
 
 
 def date_rules(span: tuple[date, date] = DISBURSEMENT_SPAN) -> list[Rule]:
     """Loans must have been disbursed within the span."""
-    return [Rule(DATES_CHECK, "disbursement_range", ~F.col("disbursement_date").between(*span))]
+    return [Rule(DATES_CHECK, "disbursement_range", ("disbursement_date",), ~F.col("disbursement_date").between(*span))]
 
 
 def dpd_rules(max_dpd: int = MAX_PLAUSIBLE_DPD) -> list[Rule]:
     """Days past due must be plausible."""
     dpd = F.col("dpd")
-    return [Rule(DPD_CHECK, "dpd_negative", dpd < 0), Rule(DPD_CHECK, "dpd_extreme", dpd > max_dpd)]
+    return [Rule(DPD_CHECK, "dpd_negative", ("dpd",), dpd < 0), Rule(DPD_CHECK, "dpd_extreme", ("dpd",), dpd > max_dpd)]
+
+
+def row_rules(missing: Mapping[str, Column] | None = None) -> list[Rule]:
+    """All row rules of an extract, with their usual limits."""
+    return [*null_rules(EXTRACT.names, missing=missing), *status_rules(), *payment_rules(), *date_rules(), *dpd_rules()]
+
+
+def columns_used(check_id: Column, name: Column, checked: Iterable[Rule]) -> Column:
+    """The columns that the rule in a row of a report needs, be it one of these or of checks 2 and 8."""
+    across_rows = {DUPLICATES_CHECK: ["loan_id"], AMOUNTS_CHECK: ["product_type", "loan_amount"]}
+    return first_match(
+        [
+            *((check_id == check, F.lit(columns)) for check, columns in across_rows.items()),
+            *((name == rule.name, F.lit(list(rule.columns))) for rule in checked),
+        ]
+    )
 
 
 def amount_out_of_range() -> Column:

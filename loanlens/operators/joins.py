@@ -1,13 +1,17 @@
 """A many-to-one join that stays balanced when one key, such as a corporate customer, holds much of the book."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.operators.skew import salts_per_key
+from loanlens.operators.skew import hot_keys
 from loanlens.storage import materialize
 
+FILTER_WORDS = 1 << 21
+FILTER_BITS_PER_KEY = 3
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate for the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -27,14 +31,18 @@ def measured(table: DataFrame) -> DataFrame:
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, origin: DataFrame) -> DataFrame:
     """Shuffle both sides. The rows of a hot key, null included, are spread, and its match is copied to each piece."""
     key_hash = F.hash(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    salts = salts_per_key(origin, key_hash)
+    hot = hot_keys(origin, key_hash)
+    salts = F.lit(1) if hot is None else F.coalesce("_salts", F.lit(1))
+    if hot is not None:
+        rows, table = (side.join(hot, key_hash == F.col("_hot_hash"), "left") for side in (rows, table))
     # The loan id parts the rows of one input partition, and the partition number parts identical rows. Unlike a random
     # number or a row counter, both are the same when a lost task is run again.
     row_hash = F.xxhash64(F.spark_partition_id(), *(["loan_id"] if "loan_id" in rows.columns else []))
     spread = rows.withColumn("_salt", F.pmod(row_hash, salts).cast("int"))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     # With the hash mixed in, the salt is a first sort key that tells most rows apart.
-    left, right = (side.withColumn("_salt", key_hash.bitwiseXOR(F.col("_salt"))) for side in (spread, copied))
+    mixed = key_hash.bitwiseXOR(F.col("_salt"))
+    left, right = (side.withColumn("_salt", mixed).drop("_hot_hash", "_salts") for side in (spread, copied))
     return left.join(right, ["_salt", *keys], how).drop("_salt")
 
 
@@ -56,3 +64,21 @@ def lookup(
     if fits_broadcast(origin):
         table = table.join(F.broadcast(origin.select(*keys).distinct()), keys, "left_semi")
     return _salted_join(rows, table, keys, how, origin)
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a match among the keys, and those that surely have none. The rows are not shuffled.
+
+    The keys reach them as a Bloom filter of at most ``FILTER_WORDS`` words, however many keys there are. Up to about
+    ten million keys, one unmatched row in a hundred is taken for a match. Both sides must have the same key types.
+    """
+    key_hash = F.xxhash64(*on)
+
+    def bit(number: int) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(key_hash, 32 + 6 * number).cast("int"))
+
+    word = key_hash.bitwiseAND(FILTER_WORDS - 1)
+    bits = reduce(lambda a, b: a.bitwiseOR(b), map(bit, range(FILTER_BITS_PER_KEY)))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    has_all_bits = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return tuple(rows.join(F.broadcast(words), has_all_bits, how) for how in ("left_semi", "left_anti"))

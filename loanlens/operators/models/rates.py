@@ -1,47 +1,32 @@
 """Logistic regression for an outcome between 0 and 1."""
 
-from collections.abc import Mapping, Sequence
-from itertools import islice
+import math
+from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.operators.joins import lookup
 from loanlens.storage import materialize
 
 UNINFORMED_RATE = 0.5
 
-# The solver's work grows with the square of the number of effects, so only the commonest categories get their own.
-MAX_CATEGORIES = 500
 
+def _category_effects(cells: DataFrame, feature: str, overall: float, shrinkage: float) -> DataFrame:
+    """Each category's log odds above the overall ones, as if it also had some cases of the overall rate."""
+    prior_cases = shrinkage / (overall * (1 - overall))
+    rate = (F.sum(F.col("cases") * F.col("rate")) + prior_cases * overall) / (F.sum("cases") + prior_cases)
+    effect = F.log(rate / (1 - rate)) - math.log(overall / (1 - overall))
+    return cells.groupBy(feature).agg(F.round(effect, 9).alias(f"_effect_of_{feature}"))
 
-def _common_categories(cells: DataFrame, feature: str) -> list[str]:
-    sizes = cells.groupBy(feature).agg(F.sum("cases").alias("cases"))
-    return [row[feature] for row in sizes.orderBy(F.desc("cases"), feature).take(MAX_CATEGORIES)]
 
-
-def _with_vector(cells: DataFrame, numbers: Sequence[str], categories: Mapping[str, list[str]]) -> DataFrame:
-    """Add ``features``: the numbers, then a 0 or 1 for each category."""
-
-    def indicators(feature):
-        return F.transform(F.lit(categories[feature]), lambda category: (category == F.col(feature)).cast("double"))
-
-    dense = array_to_vector(F.concat(F.array(*numbers), *map(indicators, categories)))
-    return VectorAssembler(inputCols=["dense"], outputCol="features").transform(cells.withColumn("dense", dense))
-
-
-def _prediction(
-    model: GeneralizedLinearRegressionModel, numbers: Sequence[str], categories: Mapping[str, list[str]]
-) -> Column:
-    """The fitted model as a plain expression, which scores rows without building a vector for each."""
-    effects = iter(model.coefficients.toArray().tolist())
-    log_odds = sum((F.col(feature) * next(effects) for feature in numbers), F.lit(model.intercept))
-    for feature, names in categories.items():
-        by_category = F.map_from_arrays(F.lit(names), F.lit(list(islice(effects, len(names)))))
-        log_odds += F.coalesce(F.try_element_at(by_category, feature), F.lit(0.0))
-    return 1 / (1 + F.exp(-log_odds))
+def _with_effects(rows: DataFrame, effects: dict[str, DataFrame]) -> DataFrame:
+    joined = rows
+    for feature, by_category in effects.items():
+        joined = lookup(joined, by_category, feature, "left", origin=rows)
+    return joined
 
 
 def with_predicted_rate(
@@ -49,8 +34,9 @@ def with_predicted_rate(
 ) -> DataFrame:
     """Add to ``scored`` the column ``name``: the expected outcome as learned from ``training``.
 
-    Features must not be null. Text features are categories; one not seen in training has no effect. ``shrinkage``
-    pulls effects with little evidence towards none. If the outcome never varies, it is the prediction.
+    Features must not be null. Text features are categories, of which there may be any number: each enters the
+    regression as its own smoothed log odds, and one not seen in training has no effect. A positive ``shrinkage`` pulls
+    effects with little evidence towards none. If the outcome never varies, it is the prediction.
     """
     rate = F.avg(F.col(outcome).cast("double"))
     pooled = training.groupBy(*features).agg(F.count("*").alias("cases"), rate.alias("rate"))
@@ -60,8 +46,9 @@ def with_predicted_rate(
     if not cases or overall in (0, 1):
         return scored.withColumn(name, F.lit(overall))
 
-    categories = {feature: _common_categories(cells, feature) for feature, kind in cells.dtypes if kind == "string"}
-    numbers = [feature for feature in features if feature not in categories]
+    categories = (feature for feature, kind in cells.dtypes if kind == "string")
+    effects = {feature: _category_effects(cells, feature, overall, shrinkage) for feature in categories}
+    values = [F.coalesce(f"_effect_of_{each}", F.lit(0.0)) if each in effects else F.col(each) for each in features]
     regression = GeneralizedLinearRegression(
         family="binomial",
         labelCol="rate",
@@ -69,5 +56,10 @@ def with_predicted_rate(
         regParam=shrinkage / (cases * overall * (1 - overall)),
         tol=1e-3,
     )
-    model = regression.fit(_with_vector(cells, numbers, categories))
-    return scored.withColumn(name, _prediction(model, numbers, categories))
+    encoded = materialize(_with_effects(cells, effects).select("cases", "rate", F.array(*values).alias("x")), "cells")
+    model = regression.fit(encoded.withColumn("features", array_to_vector("x")))
+    log_odds = F.lit(model.intercept)
+    for feature, value, weight in zip(features, values, model.coefficients.toArray().tolist(), strict=True):
+        # A weight above one would undo the smoothing of the categories.
+        log_odds += value * (min(weight, 1.0) if feature in effects else weight)
+    return _with_effects(scored, effects).select(*scored.columns, (1 / (1 + F.exp(-log_odds))).alias(name))

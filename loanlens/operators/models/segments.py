@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.ageing import is_delinquent
 from loanlens.functions.columns import any_of, clamp, in_steps
-from loanlens.functions.money import sum_cents
+from loanlens.functions.money import amount_of, quotient, total
 from loanlens.operators.history.observations import aged_observations
 from loanlens.policy import MAX_PLAUSIBLE_DPD
 from loanlens.storage import materialize
@@ -20,7 +20,7 @@ CELLS_PER_SEGMENT = 20
 
 def borrower_behaviour(history: DataFrame) -> DataFrame:
     """Per borrower, from 0 to 1: how often overdue, how deeply at worst, and how much of what was billed was paid."""
-    billed = sum_cents("emi_amount").cast("double")
+    paid_share = F.when(amount_of("billed") > 0, clamp(quotient("paid", "billed"), 0.0, 1.0)).otherwise(1.0)
     return (
         aged_observations(history)
         .where(F.col("customer_id").isNotNull())
@@ -28,8 +28,11 @@ def borrower_behaviour(history: DataFrame) -> DataFrame:
         .agg(
             (F.count_if(is_delinquent()) / F.count("*")).alias("overdue_share"),
             clamp(F.max("dpd") / MAX_PLAUSIBLE_DPD, 0.0, 1.0).alias("peak_depth"),
-            F.when(billed > 0, clamp(sum_cents("amount_paid") / billed, 0.0, 1.0)).otherwise(1.0).alias("paid_share"),
+            total("emi_amount").alias("billed"),
+            total("amount_paid").alias("paid"),
         )
+        .withColumn("paid_share", paid_share)
+        .drop("billed", "paid")
     )
 
 

@@ -14,7 +14,7 @@ from loanlens.functions.annuity import (
     parts_per_million,
 )
 from loanlens.functions.columns import int_div
-from loanlens.functions.money import cents, from_cents, sum_cents
+from loanlens.functions.money import amount_of, from_cents, total
 from loanlens.operators.skew import shuffle_partitions
 from loanlens.policy import DAYS_TO_FIRST_INSTALMENT
 
@@ -26,7 +26,7 @@ NEWTON_STEPS = 4
 def with_emi(loans: DataFrame) -> DataFrame:
     """Set ``emi_amount`` from the principal, the yearly rate and the tenure; null if the loan cannot be priced."""
     rate = parts_per_million(F.col("interest_rate"))
-    instalment = instalment_cents(cents("loan_amount"), rate, F.col("tenure_months"))
+    instalment = instalment_cents(F.rint(F.col("loan_amount") * 100), rate, F.col("tenure_months"))
     return loans.withColumn("emi_amount", from_cents(instalment))
 
 
@@ -39,7 +39,7 @@ def pricing_summary(priced: DataFrame) -> DataFrame:
     """One row: the loans, their total principal, and how many could not be priced."""
     return priced.agg(
         F.count("*").alias("loans"),
-        from_cents(sum_cents("loan_amount")).alias("total_principal"),
+        amount_of(total("loan_amount")).alias("total_principal"),
         F.count_if(F.col("emi_amount").isNull()).alias("unpriced_loans"),
     )
 
@@ -78,9 +78,9 @@ def amortization_schedule(new_loans: DataFrame) -> DataFrame:
     terms = (
         new_loans.where(F.col("loan_amount") > 0)
         .where(F.col("interest_rate").between(0, MAX_RATE_PCT) & months.between(1, MAX_TENURE_MONTHS))
-        .withColumn("rate_ppm", parts_per_million(F.col("interest_rate")))
-        .select("loan_id", months, rate, cents("loan_amount").alias("principal"))
-        .withColumn("instalment", instalment_cents(F.col("principal"), rate, months))
+        .withColumn("rate_ppm", parts_per_million(F.col("interest_rate")).cast("long"))
+        .select("loan_id", months, rate, F.rint(F.col("loan_amount") * 100).cast("long").alias("principal"))
+        .withColumn("instalment", instalment_cents(F.col("principal"), rate, months).cast("long"))
     )
     # A loan becomes dozens of rows, so the narrow input is spread over the cluster before it grows.
     spread = terms.repartition(shuffle_partitions(terms), "loan_id")

@@ -24,22 +24,21 @@ def _sum_of_earlier_slices(name: str, group: WindowSpec) -> Column:
     return F.coalesce(F.sum(name).over(group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
-def with_running_total(rows: DataFrame, order: Sequence[ColumnOrName], value: str) -> DataFrame:
-    """Add each row's ``position`` and the value's ``running_total`` and ``total``. ``order`` must leave no ties."""
+def with_running_totals(rows: DataFrame, order: Sequence[ColumnOrName], values: Sequence[str]) -> DataFrame:
+    """Add each row's ``position``, and ``running_<value>`` and ``total_<value>``. ``order`` must leave no ties."""
     sliced, everything = _in_slices(rows, order), Window.partitionBy()
-    slices = sliced.groupBy("_slice").agg(F.count("*").alias("rows"), F.sum(value).alias("sum"))
+    slices = sliced.groupBy("_slice").agg(F.count("*").alias("_rows"), *(F.sum(name).alias(name) for name in values))
     offsets = slices.select(
         "_slice",
-        _sum_of_earlier_slices("rows", everything).alias("_rows_before"),
-        _sum_of_earlier_slices("sum", everything).alias("_sum_before"),
-        F.sum("sum").over(everything).alias("total"),
+        *(_sum_of_earlier_slices(name, everything).alias(f"{name}_before") for name in ("_rows", *values)),
+        *(F.sum(name).over(everything).alias(f"total_{name}") for name in values),
     )
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return sliced.join(offsets, "_slice").select(
         *rows.columns,
         (F.col("_rows_before") + F.row_number().over(so_far)).alias("position"),
-        (F.col("_sum_before") + F.sum(value).over(so_far)).alias("running_total"),
-        "total",
+        *((F.col(f"{name}_before") + F.sum(name).over(so_far)).alias(f"running_{name}") for name in values),
+        *(f"total_{name}" for name in values),
     )
 
 

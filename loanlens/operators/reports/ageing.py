@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.ageing import bucket_label, bucket_rank
-from loanlens.functions.money import from_cents, percent, ratio, whole_amount
+from loanlens.functions.money import amount_of, pooled, share, whole_amount
+from loanlens.functions.ratios import percent, ratio
 from loanlens.operators.star import Star, roll_up
 from loanlens.policy import BUCKETS, NPA, UNKNOWN_BUCKET
 
@@ -12,16 +13,16 @@ _SHARES = ("portfolio_share_pct", "exposure_share_pct")
 
 
 def _bucket_shares(star: Star) -> DataFrame:
-    buckets = star.totals(["bucket_rank"], ["loans", "exposure_cents", "dpd_sum", "min_dpd", "max_dpd"])
+    buckets = star.totals(["bucket_rank"], ["loans", "exposure_total", "dpd_sum", "min_dpd", "max_dpd"])
     book = Window.partitionBy()
     return buckets.withColumns(
         {
             "dpd_bucket": F.coalesce(bucket_label("bucket_rank"), F.lit(UNKNOWN_BUCKET)),
             "loan_count": F.col("loans"),
-            "total_exposure": from_cents("exposure_cents"),
+            "total_exposure": amount_of("exposure_total"),
             "avg_dpd": ratio("dpd_sum", "loans", 1),
             "portfolio_share_pct": percent("loans", F.sum("loans").over(book), 1),
-            "exposure_share_pct": percent("exposure_cents", F.sum("exposure_cents").over(book), 1),
+            "exposure_share_pct": share("exposure_total", pooled("exposure_total", over=book), 1),
         }
     )
 
@@ -57,7 +58,7 @@ def portfolio_risk_summary(star: Star) -> DataFrame:
         .select(
             bucket_label("bucket_rank", "risk_tier").alias("risk_tier"),
             "loan_count",
-            whole_amount("exposure_cents").alias("total_exposure"),
+            whole_amount("exposure_total").alias("total_exposure"),
             "avg_dpd",
             *_SHARES,
             bucket_label("bucket_rank", "action").alias("action_required"),
@@ -68,21 +69,21 @@ def portfolio_risk_summary(star: Star) -> DataFrame:
 def dpd_by_product(star: Star) -> DataFrame:
     """Loans and exposure by product and bucket."""
     return (
-        star.totals(["product_id", "bucket_rank"], ["loans", "exposure_cents"])
+        star.totals(["product_id", "bucket_rank"], ["loans", "exposure_total"])
         .join(star.products, "product_id")
         .orderBy("product_type", "bucket_rank")
         .select(
             "product_type",
             bucket_label("bucket_rank").alias("dpd_bucket"),
             F.col("loans").alias("loan_count"),
-            whole_amount("exposure_cents").alias("total_exposure"),
+            whole_amount("exposure_total").alias("total_exposure"),
         )
     )
 
 
 def npa_by_branch_product(star: Star) -> DataFrame:
     """Non-performing loans by branch name and product, largest exposure first."""
-    cells = star.totals(["branch_id", "product_id"], ["loans", "exposure_cents", "dpd_sum"], NPA)
+    cells = star.totals(["branch_id", "product_id"], ["loans", "exposure_total", "dpd_sum"], NPA)
     named = cells.join(star.branches, "branch_id").join(star.products, "product_id")
     return (
         roll_up(named, "branch_name", "region", "product_type")
@@ -91,7 +92,7 @@ def npa_by_branch_product(star: Star) -> DataFrame:
             "region",
             "product_type",
             F.col("loans").alias("npa_loan_count"),
-            whole_amount("exposure_cents").alias("npa_exposure"),
+            whole_amount("exposure_total").alias("npa_exposure"),
             ratio("dpd_sum", "loans", 0).alias("avg_dpd_in_npa"),
         )
         .orderBy(F.desc("npa_exposure"), "branch_name", "region", "product_type")

@@ -9,7 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.money import fine_ratio, percent, ratio, whole_amount
+from loanlens.functions.money import fine_share, share, whole_amount
+from loanlens.functions.ratios import percent, ratio
 from loanlens.operators.enrich import with_risk_tier
 from loanlens.operators.joins import lookup, measured
 from loanlens.operators.ranking import with_rank_and_tile
@@ -17,7 +18,7 @@ from loanlens.operators.star import Star, roll_up
 from loanlens.policy import AGENT_LABELS, SMA0, SMA2
 
 AGENT_KEYS = ("agent_id", "agent_name", "branch_id")
-RECOVERY_MEASURES = ("loans", "billed_cents", "paid_cents")
+RECOVERY_MEASURES = ("loans", "billed_total", "paid_total")
 SCORECARD_MEASURES = (*RECOVERY_MEASURES, "delinquent_loans", "npa_loans", "delinquent_dpd_sum")
 
 
@@ -26,15 +27,17 @@ def _agent_totals(star: Star, by: Sequence[str], measures: Sequence[str]) -> Dat
     return totals.withColumns(
         {
             "assigned_loans": F.col("loans"),
-            "recovered_amount": whole_amount("paid_cents"),
-            "recovery_rate_pct": percent("paid_cents", "billed_cents"),
-            "unrounded_rate": fine_ratio("paid_cents", "billed_cents"),
+            "recovered_amount": whole_amount("paid_total"),
+            "recovery_rate_pct": share("paid_total", "billed_total"),
+            "unrounded_rate": fine_share("paid_total", "billed_total"),
         }
     )
 
 
 def agent_scorecard(star: Star, tiles: int = 4, labels: Sequence[str] = AGENT_LABELS) -> DataFrame:
     """Every agent's recovery and delinquency, with an overall rank and quartile by the rounded recovery rate."""
+    if len(labels) != tiles:
+        raise ValueError(f"{tiles} tiles need {tiles} labels, best first, not {len(labels)}")
     key = ["agent_id", "agent_name", "branch_name", "region"]
     return (
         with_rank_and_tile(_agent_totals(star, key, SCORECARD_MEASURES), "recovery_rate_pct", key, tiles)
@@ -45,7 +48,7 @@ def agent_scorecard(star: Star, tiles: int = 4, labels: Sequence[str] = AGENT_LA
             "delinquent_loans",
             "npa_loans",
             "recovered_amount",
-            whole_amount("billed_cents").alias("total_emi_due"),
+            whole_amount("billed_total").alias("total_emi_due"),
             "recovery_rate_pct",
             percent("npa_loans", "loans").alias("agent_npa_rate_pct"),
             percent("delinquent_loans", "loans").alias("agent_delinquency_rate_pct"),

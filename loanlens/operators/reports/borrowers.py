@@ -1,13 +1,13 @@
 """The book seen by borrower and by single loan."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.ageing import bucket_label, bucket_rank, is_delinquent
-from loanlens.functions.money import from_cents, sum_cents
+from loanlens.functions.money import amount_of, quotient, total, total_of
 from loanlens.functions.periods import calendar_day, month_name
 from loanlens.operators.enrich import with_dpd_bucket
-from loanlens.operators.ranking import with_running_total
+from loanlens.operators.ranking import with_running_totals
 from loanlens.operators.star import Star
 from loanlens.policy import UNKNOWN_BUCKET
 
@@ -38,8 +38,8 @@ def borrower_exposure(star: Star) -> DataFrame:
     borrowers = star.fact.groupBy("customer_id").agg(
         F.count("*").alias("loan_count"),
         F.count_distinct("product_id").alias("product_count"),
-        from_cents(sum_cents("loan_amount")).alias("total_exposure"),
-        from_cents(sum_cents("loan_amount", is_delinquent())).alias("overdue_exposure"),
+        amount_of(total("loan_amount")).alias("total_exposure"),
+        amount_of(total("loan_amount", is_delinquent())).alias("overdue_exposure"),
         F.max("dpd").alias("worst_dpd"),
         F.min(worst_first)["loan_id"].alias("worst_loan_id"),
     )
@@ -55,14 +55,20 @@ def borrower_exposure(star: Star) -> DataFrame:
 def exposure_concentration(fact: DataFrame) -> DataFrame:
     """All overdue borrowers, largest overdue exposure first, with their own and their cumulative share of it."""
     overdue = fact.where(is_delinquent() & (F.col("loan_amount") > 0))
-    borrowers = overdue.groupBy("customer_id").agg(sum_cents("loan_amount").alias("cents"))
-    total = F.col("total").cast("double")
-    return with_running_total(borrowers, [F.desc("cents"), "customer_id"], "cents").select(
+    borrowers = overdue.groupBy("customer_id").agg(total("loan_amount").alias("overdue"))
+    amounts = borrowers.select("customer_id", amount_of("overdue").alias("overdue_exposure"), "overdue.*")
+    largest_first = [F.desc("overdue_exposure"), F.desc("cents"), "customer_id"]
+
+    def percent_of_all(prefix: str) -> Column:
+        part, whole = (total_of(F.col(f"{start}cents"), F.col(f"{start}rest")) for start in (prefix, "total_"))
+        return quotient(part, whole) * 100
+
+    return with_running_totals(amounts, largest_first, ["cents", "rest"]).select(
         "customer_id",
-        from_cents("cents").alias("overdue_exposure"),
+        "overdue_exposure",
         F.col("position").alias("borrower_rank"),
-        (F.col("cents") / total * 100).alias("share_pct"),
-        (F.col("running_total") / total * 100).alias("cumulative_share_pct"),
+        percent_of_all("").alias("share_pct"),
+        percent_of_all("running_").alias("cumulative_share_pct"),
     )
 
 

@@ -7,7 +7,8 @@ loans; the share by amount is ``exposure_at_risk_pct``. Their windows see at mos
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.money import fine_ratio, percent, ratio, ratio_of_ratios, whole_amount
+from loanlens.functions.money import ratio_of_shares, share, whole_amount
+from loanlens.functions.ratios import fine_ratio, percent, ratio
 from loanlens.operators.star import Star, combined, roll_up
 
 
@@ -21,10 +22,10 @@ def branch_efficiency(star: Star, top: int = 3, attention_from: int = 8) -> Data
         star,
         "delinquent_loans",
         "npa_loans",
-        "exposure_cents",
-        "delinquent_cents",
-        "billed_cents",
-        "paid_cents",
+        "exposure_total",
+        "delinquent_total",
+        "billed_total",
+        "paid_total",
         "delinquent_dpd_sum",
     )
     scored = totals.select(
@@ -35,13 +36,13 @@ def branch_efficiency(star: Star, top: int = 3, attention_from: int = 8) -> Data
         "collected_loans",
         "delinquent_loans",
         "npa_loans",
-        whole_amount("exposure_cents").alias("total_exposure"),
-        whole_amount("paid_cents").alias("total_collected"),
+        whole_amount("exposure_total").alias("total_exposure"),
+        whole_amount("paid_total").alias("total_collected"),
         percent("collected_loans", "loans").alias("collection_efficiency_pct"),
-        percent("paid_cents", "billed_cents").alias("emi_collection_rate_pct"),
+        share("paid_total", "billed_total").alias("emi_collection_rate_pct"),
         percent("delinquent_loans", "loans").alias("par_pct"),
         percent("npa_loans", "loans").alias("npa_rate_pct"),
-        percent("delinquent_cents", "exposure_cents").alias("exposure_at_risk_pct"),
+        share("delinquent_total", "exposure_total").alias("exposure_at_risk_pct"),
         ratio("delinquent_dpd_sum", "delinquent_loans", 1).alias("avg_dpd_delinquent"),
     )
     ranked = scored.withColumns(
@@ -77,7 +78,7 @@ def branch_product_performance(star: Star) -> DataFrame:
 
 def region_performance(star: Star) -> DataFrame:
     """Branch results pooled by region and ranked on the unrounded efficiency. Branches are counted by name."""
-    branches = _branch_totals(star, "delinquent_loans", "exposure_cents", "paid_cents")
+    branches = _branch_totals(star, "delinquent_loans", "exposure_total", "paid_total")
     by_efficiency = Window.orderBy(fine_ratio("collected_loans", "loans").desc())
     return (
         branches.groupBy("region")
@@ -88,8 +89,8 @@ def region_performance(star: Star) -> DataFrame:
             F.col("loans").alias("total_loans"),
             "collected_loans",
             "delinquent_loans",
-            whole_amount("exposure_cents").alias("total_exposure"),
-            whole_amount("paid_cents").alias("total_collected"),
+            whole_amount("exposure_total").alias("total_exposure"),
+            whole_amount("paid_total").alias("total_collected"),
             percent("collected_loans", "loans").alias("region_collection_efficiency_pct"),
             percent("delinquent_loans", "loans").alias("region_par_pct"),
             F.rank().over(by_efficiency).alias("region_rank"),
@@ -101,19 +102,19 @@ def region_performance(star: Star) -> DataFrame:
 def branch_quartile_gap(star: Star, tiles: int = 4) -> DataFrame:
     """Branches pooled into efficiency quartiles, each with its exposure at risk as a multiple of the best one's."""
     by_efficiency = Window.orderBy(fine_ratio("collected_loans", "loans").desc(), "branch_id")
-    branches = _branch_totals(star, "exposure_cents", "delinquent_cents")
+    branches = _branch_totals(star, "exposure_total", "delinquent_total")
     quartiles = (
         branches.withColumn("quartile", F.ntile(tiles).over(by_efficiency))
         .groupBy("quartile")
         .agg(F.count("*").alias("branch_count"), *combined(branches))
     )
-    at_risk = ("delinquent_cents", "exposure_cents")
+    at_risk = ("delinquent_total", "exposure_total")
     best_at_risk = tuple(F.first(name).over(Window.orderBy("quartile")) for name in at_risk)
     return quartiles.select(
         "quartile",
         "branch_count",
         F.col("loans").alias("total_loans"),
         percent("collected_loans", "loans").alias("collection_efficiency_pct"),
-        percent(*at_risk).alias("exposure_at_risk_pct"),
-        ratio_of_ratios(at_risk, best_at_risk, 2).alias("risk_vs_best"),
+        share(*at_risk).alias("exposure_at_risk_pct"),
+        ratio_of_shares(at_risk, best_at_risk, 2).alias("risk_vs_best"),
     ).orderBy("quartile")

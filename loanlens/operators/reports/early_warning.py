@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.ageing import days_to_npa, in_bucket, is_delinquent, is_npa
-from loanlens.functions.money import from_cents, percent, potential_loss, ratio, whole_amount
+from loanlens.functions.money import amount_of, pooled, whole_amount
+from loanlens.functions.ratios import percent, ratio
 from loanlens.operators.enrich import with_npa_urgency, with_potential_loss
 from loanlens.operators.star import Star, roll_up
 from loanlens.policy import LOSS_RATE, SMA2
@@ -41,14 +42,14 @@ def npa_early_warning(star: Star, loss_rate: float = LOSS_RATE) -> DataFrame:
 
 
 def _sma2_totals(star: Star, key: str, dimension: DataFrame, by: Sequence[str], loss_rate: float) -> DataFrame:
-    cells = star.totals([key], ["loans", "critical_loans", "exposure_cents", "dpd_sum", "min_dpd", "max_dpd"], SMA2)
+    cells = star.totals([key], ["loans", "critical_loans", "exposure_total", "dpd_sum", "min_dpd", "max_dpd"], SMA2)
     totals = roll_up(cells.join(dimension, key), *by).withColumns(
         {
             "sma2_loan_count": F.col("loans"),
-            "sma2_exposure": whole_amount("exposure_cents"),
+            "sma2_exposure": whole_amount("exposure_total"),
             "avg_dpd": ratio("dpd_sum", "loans", 1),
             "critical_count": F.col("critical_loans"),
-            "potential_loss_exposure": potential_loss("exposure_cents", loss_rate),
+            "potential_loss_exposure": whole_amount("exposure_total", loss_rate),
         }
     )
     return totals.orderBy(F.desc("sma2_exposure"), *by)
@@ -92,23 +93,20 @@ def dpd_stress_scenarios(
     The scenarios are applied to totals by dpd, so their number does not add to the work per loan.
     """
     scenarios = (
-        star.totals(["branch_id", "dpd"], ["loans", "exposure_cents"])
+        star.totals(["branch_id", "dpd"], ["loans", "exposure_total"])
         .join(star.branches, "branch_id")
         .withColumn("extra_days", F.explode(F.lit(list(extra_days))))
     )
     stressed = F.col("dpd").cast("long") + F.when(is_delinquent(), F.col("extra_days")).otherwise(0)
-
-    def total(measure, condition):
-        return F.sum(F.when(condition, F.col(measure)).otherwise(0))
-
+    npa_loans = F.sum(F.when(is_npa(stressed), F.col("loans")).otherwise(0))
     return (
         scenarios.groupBy("region", "extra_days")
         .agg(
-            total("loans", is_npa(stressed)).alias("npa_loans"),
-            percent(total("loans", is_npa(stressed)), F.sum("loans")).alias("npa_rate_pct"),
-            from_cents(total("exposure_cents", is_npa(stressed))).alias("npa_value"),
-            from_cents(total("exposure_cents", in_bucket(SMA2, stressed))).alias("sma2_exposure"),
-            potential_loss(total("exposure_cents", is_npa(stressed) & ~is_npa()), loss_rate).alias("added_loss"),
+            npa_loans.alias("npa_loans"),
+            percent(npa_loans, F.sum("loans")).alias("npa_rate_pct"),
+            amount_of(pooled("exposure_total", is_npa(stressed))).alias("npa_value"),
+            amount_of(pooled("exposure_total", in_bucket(SMA2, stressed))).alias("sma2_exposure"),
+            whole_amount(pooled("exposure_total", is_npa(stressed) & ~is_npa()), loss_rate).alias("added_loss"),
         )
         .orderBy("region", "extra_days")
     )

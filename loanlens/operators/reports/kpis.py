@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import record
-from loanlens.functions.money import from_cents, percent, ratio
+from loanlens.functions.money import amount_of, share
+from loanlens.functions.ratios import percent, ratio
 from loanlens.operators.frames import all_slices
 from loanlens.operators.star import Star, combined, summarise
 
@@ -30,13 +31,13 @@ class Kpi:
         return summarise(loans, by, self.measures).select(*by, self.column())
 
 
-PAR = Kpi("par_pct", percent, ("delinquent_cents", "exposure_cents"))
+PAR = Kpi("par_pct", share, ("delinquent_total", "exposure_total"))
 NPA_RATE = Kpi("npa_rate_pct", percent, ("npa_loans", "loans"))
-NPA_VALUE = Kpi("npa_value", from_cents, ("npa_cents",))
-COLLECTION_RATE = Kpi("collection_rate_pct", percent, ("paid_cents", "billed_cents"))
-RECOVERY_RATE = Kpi("recovery_rate_pct", percent, ("paid_cents", "delinquent_cents"))
+NPA_VALUE = Kpi("npa_value", amount_of, ("npa_total",))
+COLLECTION_RATE = Kpi("collection_rate_pct", share, ("paid_total", "billed_total"))
+RECOVERY_RATE = Kpi("recovery_rate_pct", share, ("paid_total", "delinquent_total"))
 DELINQUENCY_RATE = Kpi("delinquency_rate_pct", percent, ("delinquent_loans", "loans"))
-SMA2_EXPOSURE = Kpi("sma2_exposure", from_cents, ("sma2_cents",))
+SMA2_EXPOSURE = Kpi("sma2_exposure", amount_of, ("sma2_total",))
 AVG_DELINQUENT_DPD = Kpi("avg_delinquent_dpd", partial(ratio, places=1), ("delinquent_dpd_sum", "delinquent_loans"))
 
 DASHBOARD = (

@@ -7,7 +7,7 @@ previous one with loans. Their windows see one row per period of the calendar.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.money import percent, rate_change
+from loanlens.functions.money import share
 from loanlens.functions.periods import (
     calendar_day,
     month_label,
@@ -17,9 +17,10 @@ from loanlens.functions.periods import (
     quarter_label,
     quarter_number,
 )
+from loanlens.functions.ratios import percent, rate_change
 from loanlens.operators.star import Star, roll_up
 
-DAILY_MEASURES = ("loans", "delinquent_loans", "npa_loans", "exposure_cents", "delinquent_cents")
+DAILY_MEASURES = ("loans", "delinquent_loans", "npa_loans", "exposure_total", "delinquent_total")
 
 
 def _rates_by_period(star: Star, quarterly: bool = False) -> DataFrame:
@@ -31,7 +32,7 @@ def _rates_by_period(star: Star, quarterly: bool = False) -> DataFrame:
         {
             "total_loans": F.col("loans"),
             "delinquency_rate_pct": percent("delinquent_loans", "loans"),
-            "par_pct": percent("delinquent_cents", "exposure_cents"),
+            "par_pct": share("delinquent_total", "exposure_total"),
         }
     ).withColumn("previous_rate", F.lag("delinquency_rate_pct").over(Window.orderBy("period")))
 

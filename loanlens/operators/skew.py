@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 SAMPLE_FRACTION = 0.01
 HOT_KEY_ROWS = 2000
-MAX_HOT_KEYS = 1024
+HOT_KEYS_PER_PARTITION = 8
 SALTS_PER_PARTITION = 4
 
 
@@ -14,21 +14,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_hashes(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """The hashes of the most frequent keys with their estimated rows, as far as they have ``HOT_KEY_ROWS`` or more.
+def hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
+    """Each frequent key's ``_hot_hash`` and the ``_salts`` to split it into, for broadcast; None without any.
 
-    They are found in a sample, so callers may use them only to choose between ways that give the same result.
+    Only the most frequent ``HOT_KEYS_PER_PARTITION`` keys per shuffle partition are listed. That bounds the table, and
+    leaves out no key with more than an eighth of an even partition's rows. The keys are found in a sample, so callers
+    may use them only to choose between ways that give the same result.
     """
+    partitions = shuffle_partitions(rows)
     sampled = rows.select(key_hash.alias("hash")).sample(fraction=SAMPLE_FRACTION, seed=0)
     sizes = sampled.groupBy("hash").agg(F.ceil(F.count("*") / SAMPLE_FRACTION).alias("rows"))
-    return dict(sizes.where(F.col("rows") >= HOT_KEY_ROWS).orderBy(F.desc("rows")).take(MAX_HOT_KEYS))
-
-
-def salts_per_key(rows: DataFrame, key_hash: Column) -> Column:
-    """Into how many pieces to split each key: one, or for a hot key enough to reach every shuffle partition."""
-    hot = hot_hashes(rows, key_hash)
+    hot = sizes.where(F.col("rows") >= HOT_KEY_ROWS).orderBy(F.desc("rows")).take(HOT_KEYS_PER_PARTITION * partitions)
     if not hot:
-        return F.lit(1)
-    pieces = [min(size // HOT_KEY_ROWS, SALTS_PER_PARTITION * shuffle_partitions(rows)) for size in hot.values()]
-    by_hash = F.map_from_arrays(F.lit(list(hot)), F.lit(pieces))
-    return F.when(key_hash.isin(*hot), by_hash[key_hash]).otherwise(1)
+        return None
+    values = ", ".join(f"({key}L, {min(size // HOT_KEY_ROWS, SALTS_PER_PARTITION * partitions)})" for key, size in hot)
+    return F.broadcast(rows.sparkSession.sql(f"VALUES {values} AS hot(_hot_hash, _salts)"))

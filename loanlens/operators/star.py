@@ -1,7 +1,7 @@
 """The loan book with its dimensions, and the additive measures from which all its reports are made.
 
 Reports first total the fact table by its own keys, so that only a few rows per task are shuffled and no key can be hot.
-Names are joined to those totals afterwards. Amounts stay in cents until a report formats them.
+Names are joined to those totals afterwards. Money stays in exact totals until a report formats it.
 """
 
 import copy
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.ageing import bucket_rank, in_bucket, is_collected, is_critical, is_delinquent, is_npa
 from loanlens.functions.columns import ColumnOrName
-from loanlens.functions.money import sum_cents
+from loanlens.functions.money import pooled, total
 from loanlens.operators.joins import lookup
 from loanlens.policy import SMA2, Bucket
 
@@ -22,18 +22,18 @@ MEASURES: dict[str, Callable[[], Column]] = {
     "delinquent_loans": lambda: F.count_if(is_delinquent()),
     "critical_loans": lambda: F.count_if(is_critical()),
     "npa_loans": lambda: F.count_if(is_npa()),
-    "exposure_cents": lambda: sum_cents("loan_amount"),
-    "delinquent_cents": lambda: sum_cents("loan_amount", is_delinquent()),
-    "sma2_cents": lambda: sum_cents("loan_amount", in_bucket(SMA2)),
-    "npa_cents": lambda: sum_cents("loan_amount", is_npa()),
-    "billed_cents": lambda: sum_cents("emi_amount"),
-    "paid_cents": lambda: sum_cents("amount_paid"),
+    "exposure_total": lambda: total("loan_amount"),
+    "delinquent_total": lambda: total("loan_amount", is_delinquent()),
+    "sma2_total": lambda: total("loan_amount", in_bucket(SMA2)),
+    "npa_total": lambda: total("loan_amount", is_npa()),
+    "billed_total": lambda: total("emi_amount"),
+    "paid_total": lambda: total("amount_paid"),
     "dpd_sum": lambda: F.sum("dpd"),
     "delinquent_dpd_sum": lambda: F.sum(F.greatest("dpd", F.lit(0))),
     "min_dpd": lambda: F.min("dpd"),
     "max_dpd": lambda: F.max("dpd"),
 }
-_COMBINED_OTHERWISE = {"min_dpd": F.min, "max_dpd": F.max}
+_COMBINED_OTHERWISE = {"min_dpd": F.min, "max_dpd": F.max} | {name: pooled for name in MEASURES if "_total" in name}
 
 
 def summarise(loans: DataFrame, by: Sequence[ColumnOrName], measures: Iterable[str]) -> DataFrame:

@@ -46,17 +46,25 @@ def check_constraints(tables: Mapping[str, DataFrame], lengths: bool = True) ->
 def check_foreign_keys(rows: DataFrame, keys: Mapping[str, DataFrame]) -> DataFrame:
     """For each named column, the rows and values that its one-column table of unique keys lacks. Nulls are not checked.
 
-    Equal values are counted together before the join, so a frequent value is looked up once.
+    One scan counts the equal values of all columns together before the join, so a frequent value is looked up once.
     """
-
-    def values(name, known):
-        found = rows.where(F.isnotnull(name)).groupBy(F.col(name).alias("value")).count()
-        matched = found.join(known.toDF("known"), F.col("value") == F.col("known"), "left")
-        return matched.select(F.lit(name).alias("column_name"), "count", F.isnull("known").alias("orphan"))
-
+    types = {name: rows.schema[name].dataType.simpleString() for name in keys}
+    slots = {kind: f"as_{number}" for number, kind in enumerate(dict.fromkeys(types.values()))}
+
+    def cell(name: str) -> Column:
+        values = {slot: F.col(name) if kind == types[name] else F.lit(None).cast(kind) for kind, slot in slots.items()}
+        return record(column_name=name, **values)
+
+    cells = rows.select(F.inline(F.array(*map(cell, keys)))).groupBy("column_name", *slots.values()).count()
+    found = cells.withColumn("value", F.coalesce(*(F.col(slot).cast("string") for slot in slots.values())))
+    known = union_all(
+        table.select(F.lit(name).alias("column_name"), table[0].cast("string").alias("value"), F.lit(1).alias("known"))
+        for name, table in keys.items()
+    )
+    matched = found.where(F.isnotnull("value")).join(known, ["column_name", "value"], "left")
     every_column = literal_rows(rows.sparkSession, (record(column_name=name, count=0, orphan=False) for name in keys))
     return (
-        union_all([every_column, *(values(name, known) for name, known in keys.items())])
+        every_column.unionByName(matched.select("column_name", "count", F.isnull("known").alias("orphan")))
         .groupBy("column_name")
         .agg(
             F.sum("count").alias("rows_checked"),

@@ -1,44 +1,62 @@
-"""Bringing a stored table up to date with newer rows."""
+"""Comparing newer rows with a stored table, and laying them over it. Both sides have one row per key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.periods import month_label, month_number
-from loanlens.operators.history.observations import observations
-from loanlens.operators.joins import fits_broadcast
-from loanlens.schemas import HISTORY
+from loanlens.functions.ageing import bucket_label, bucket_rank
+from loanlens.functions.money import amount_of, total
+from loanlens.operators.frames import union_all
+from loanlens.operators.joins import fits_broadcast, split_by_keys
+from loanlens.policy import UNKNOWN_BUCKET
 
+INSERTED, UPDATED, UNCHANGED, KEPT = "inserted", "updated", "unchanged", "kept"
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """The stored rows with the incoming ones replacing or joining them. Both sides have one row per key.
 
-    ``change_type`` is ``inserted``, ``updated``, ``unchanged``, or ``kept`` where nothing came in. Nothing is deleted.
-    """
-    values = [name for name in incoming.columns if name != key]
-    old, new = F.col("old"), F.col("new")
-    change = F.when(old.isNull(), "inserted").when(new.isNull(), "kept").when(old == new, "unchanged")
-    return (
-        stored.select(key, F.struct(*values).alias("old"))
-        .join(incoming.select(key, F.struct(*values).alias("new")), key, "full")
-        .select(key, F.coalesce(new, old).alias("row"), change.otherwise("updated").alias("change_type"))
-        .select(key, "row.*", "change_type")
-    )
-
-
-def upsert_from_extract(stored: DataFrame, incoming: DataFrame, key: str, extract: DataFrame) -> DataFrame:
-    """``upsert`` rows made from an extract. If that is small, the stored rows it does not mention are not shuffled."""
-    if not fits_broadcast(extract) or fits_broadcast(stored):
-        return upsert(stored, incoming, key)
-    mentioned = F.broadcast(extract.select(key).distinct())
-    untouched = stored.join(mentioned, key, "left_anti").withColumn("change_type", F.lit("kept"))
-    return upsert(stored.join(mentioned, key, "left_semi"), incoming, key).unionByName(untouched)
+def compare(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The incoming rows with their ``change_type``, and for an update the stored values as ``previous``.
 
+    Of the stored rows, only those that may have an incoming key are shuffled.
+    """
+    values = F.struct(*(name for name in incoming.columns if name != key))
+    mentioned, _ = split_by_keys(stored, incoming, [key])
+    previous = F.col("previous")
+    change = F.when(previous.isNull(), INSERTED).when(previous == values, UNCHANGED).otherwise(UPDATED)
+    paired = incoming.join(mentioned.select(key, values.alias("previous")), key, "left")
+    return paired.withColumns({"change_type": change, "previous": F.when(previous != values, previous)})
 
-def with_year_month(reports: DataFrame) -> DataFrame:
-    """Reports of the servicing feed with the ``year_month`` under which they are stored."""
-    return reports.select(*HISTORY.names, month_label(month_number("due_date")).alias("year_month"))
 
+def overlay(stored: DataFrame, newer: DataFrame, key: str, newer_keys: DataFrame | None = None) -> DataFrame:
+    """The newer rows, and the stored ones that they do not replace, most of which are passed on without a shuffle.
 
-def merge_reports(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """One row per loan and ``year_month``: the report with the highest ``record_id`` on either side."""
-    return with_year_month(observations(stored.unionByName(delivery)))
+    Where ``newer`` is costly to compute, ``newer_keys`` is a stored table with the same keys.
+    """
+    keys = (newer if newer_keys is None else newer_keys).select(key)
+    if fits_broadcast(keys):
+        return stored.join(F.broadcast(keys), key, "left_anti").unionByName(newer)
+    mentioned, others = split_by_keys(stored, keys, [key])
+    return union_all([others, mentioned.join(keys, key, "left_anti"), newer])
+
+
+def bucket_changes(opening: DataFrame, closing: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per bucket, the loans and exposure before and after a merge, and the insertions and moves that lie between."""
+
+    def bucket(dpd: str) -> Column:
+        return F.coalesce(bucket_label(bucket_rank(dpd)), F.lit(UNKNOWN_BUCKET)).alias("dpd_bucket")
+
+    moved = changes.where((F.col("change_type") == UPDATED) & (bucket("dpd") != bucket("previous.dpd")))
+    counted = {
+        "opening_loans": (opening, "dpd"),
+        "inserted_loans": (changes.where(F.col("change_type") == INSERTED), "dpd"),
+        "moved_in": (moved, "dpd"),
+        "moved_out": (moved, "previous.dpd"),
+        "closing_loans": (closing, "dpd"),
+    }
+    entries = union_all(
+        rows.select(bucket(dpd), F.lit(name).alias("counts_in"), "loan_amount") for name, (rows, dpd) in counted.items()
+    )
+    counts_in = F.col("counts_in")
+    return entries.groupBy("dpd_bucket").agg(
+        *(F.count_if(counts_in == name).alias(name) for name in counted),
+        amount_of(total("loan_amount", counts_in == "opening_loans")).alias("opening_exposure"),
+        amount_of(total("loan_amount", counts_in == "closing_loans")).alias("closing_exposure"),
+    )

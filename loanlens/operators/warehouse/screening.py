@@ -25,7 +25,7 @@ SURPLUS_COPY = "surplus copy"
 COPIES_PER_CHUNK = 10_000
 
 
-def _with_defect(loans: DataFrame, products: DataFrame, branches: DataFrame) -> DataFrame:
+def _with_defect(loans: DataFrame, products: DataFrame, branches: DataFrame, origin: DataFrame) -> DataFrame:
     """Add ``reason``: the first defect that the row has by itself, or null."""
     required = [name for name in EXTRACT.names if name not in NOT_WAREHOUSED]
     free_texts = [name for name in required if name in MAX_LENGTHS and name not in LOOKED_UP]
@@ -40,7 +40,7 @@ def _with_defect(loans: DataFrame, products: DataFrame, branches: DataFrame) ->
     matched = loans
     for name, table in zip(LOOKED_UP, (products, branches), strict=True):
         known = table.select(name, F.lit(True).alias(f"known_{name}"))
-        matched = lookup(matched, known, name, "left", origin=loans)
+        matched = lookup(matched, known, name, "left", origin=origin)
     return matched.select(*loans.columns, defect.alias("reason"))
 
 
@@ -80,14 +80,17 @@ def _settle_repeats(rows: DataFrame) -> DataFrame:
 def screen_loans(extract: DataFrame, products: DataFrame, branches: DataFrame) -> DataFrame:
     """Every row of the extract with the ``reason`` why it is rejected, which is null for the rows that load.
 
-    A loan loads, once, if it has rows without defects and those are all identical. Only the rows with a repeated id are
-    set aside and compared.
+    A loan loads, once, if it has rows without defects and those are all identical. After a pass over the ids, the rows
+    are screened once into a table split by outcome, so later readers scan only the part they want. Only the rows with
+    a repeated id are then compared.
     """
-    marked = with_repeated_id(nan_as_null(extract.select(*EXTRACT.names)), reused=True)
-    rows = _with_defect(marked, products, branches)
-    is_contested = F.col("repeated_id") & F.isnull("reason")
-    contested = materialize(rows.where(is_contested).select(*EXTRACT.names), "contested")
-    return rows.where(~is_contested).drop("repeated_id").unionByName(_settle_repeats(contested))
+    marked = with_repeated_id(nan_as_null(extract.select(*EXTRACT.names)))
+    outcome = F.when(F.isnotnull("reason"), "rejected").when(F.col("repeated_id"), "contested").otherwise("loaded")
+    screened = _with_defect(marked, products, branches, extract).withColumn("outcome", outcome)
+    rows = materialize(screened.drop("repeated_id"), "screened", partition_by="outcome")
+    loaded, rejected, contested = (rows.where(F.col("outcome") == name) for name in ("loaded", "rejected", "contested"))
+    settled = materialize(_settle_repeats(contested.select(*EXTRACT.names)), "settled")
+    return loaded.withColumn("reason", F.lit(None)).unionByName(rejected).drop("outcome").unionByName(settled)
 
 
 def loaded_loans(screened: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from loanlens.operators.reports import ageing, agents, branches, early_warning,
 from loanlens.operators.star import MEASURES, Star
 from loanlens.sources.tables import fingerprint, read_star, read_table, table_path
 from loanlens.sources.versions import Versions
-from loanlens.storage import is_complete, materialize, new_folder, run_together, write_table
+from loanlens.storage import is_complete, materialize, new_folder, run_together, scratch, write_table
 
 Source = TypeVar("Source")
 
@@ -65,20 +65,24 @@ def _write_reports(
     folder: str,
 ) -> dict[str, DataFrame]:
     """Write the reports that the folder lacks. Return the rows of all of them, without columns, for counting."""
-    missing = [name for name in reports if not is_complete(spark, f"{folder}/{name}")]
-    if missing:
-        source = prepare()
 
-        def write(name):
-            return write_table(reports[name](source), f"{folder}/{name}")
+    def write(name: str, source: Source) -> None:
+        write_table(reports[name](source), f"{folder}/{name}")
 
-        run_together(spark, (partial(write, name) for name in missing))
+    missing = [name for name in reports if not is_complete(spark, f"{folder}/{name}")]
+    if missing:
+        with scratch(spark):
+            source = prepare()
+            run_together(spark, (partial(write, name, source) for name in missing))
     return {name: spark.read.schema(StructType()).parquet(f"{folder}/{name}") for name in reports}
 
 
-def write_book_reports(star: Star, folder: str) -> dict[str, DataFrame]:
-    """Complete the seventeen reports that need no history, each in its own subfolder."""
-    return _write_reports(star.fact.sparkSession, BOOK_REPORTS, partial(_with_shared_totals, star), folder)
+def write_book_reports(
+    star: Star, folder: str, more: Mapping[str, Callable[[Star], DataFrame]] | None = None
+) -> dict[str, DataFrame]:
+    """Complete the seventeen reports that need no history, and any ``more``, each in its own subfolder."""
+    reports = {**BOOK_REPORTS, **(more or {})}
+    return _write_reports(star.fact.sparkSession, reports, partial(_with_shared_totals, star), folder)
 
 
 def write_movement_reports(history: DataFrame, folder: str) -> dict[str, DataFrame]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.functions.ageing import segments
 from loanlens.operators import enrich
-from loanlens.operators.reports import ageing, agents, borrowers, branches, early_warning, trends
+from loanlens.operators.reports import ageing, agents, borrowers, branches, caseloads, early_warning, trends
 from loanlens.sources.tables import read_star, read_table
 from loanlens.storage import new_folder, write_parts
 
@@ -89,6 +89,11 @@ def agent_call_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return agents.agent_call_lists(read_star(spark, data_dir))
 
 
+def rebalance_agent_caseloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's overdue loans shared evenly among its agents, with the fewest handovers."""
+    return caseloads.rebalance_agent_caseloads(read_table(spark, data_dir, "loan_book"))
+
+
 def npa_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan one bucket away from non-performing, with its urgency and potential loss."""
     return early_warning.npa_early_warning(read_star(spark, data_dir))

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.operators.history import defaults, performance, roll_rates, timelines
-from loanlens.sources.tables import read_table
+from loanlens.operators.history import defaults, losses, performance, reconciliation, roll_rates, timelines
+from loanlens.sources.tables import read_star, read_table
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +93,18 @@ def agent_quartile_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def delinquency_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and corrected reports changed each month's delinquency rate after it was first reported."""
     return performance.delinquency_restatement(_history(spark, data_dir))
+
+
+def expected_loss_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open loans' potential loss, weighted by their bucket's chance of turning non-performing within a year."""
+    return losses.expected_loss_by_bucket(read_star(spark, data_dir), _history(spark, data_dir))
+
+
+def recovery_after_npa(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loans really paid after turning non-performing, against the recovery that potential losses assume."""
+    return losses.recovery_after_npa(_history(spark, data_dir), read_table(spark, data_dir, "loan_products"))
+
+
+def reconcile_book_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loans whose standing in the book disagrees with their latest report, with both sides."""
+    return reconciliation.reconcile_book_with_feed(read_table(spark, data_dir, "loan_book"), _history(spark, data_dir))

@@ -1,13 +1,14 @@
 """CSV files coming in and going out."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loanlens.operators.intake.csv_lines import infer_columns, line_account, parse_lines, staged_rows
-from loanlens.operators.intake.quality import file_rule_report, file_verdicts
+from loanlens.operators.intake import named_columns, quality
+from loanlens.operators.intake.csv_lines import STAGED, infer_columns, parse_lines, staged_rows, tallied_line_account
 from loanlens.sources.csv_files import read_loans_csv, write_loans_csv
 from loanlens.sources.staging import stage_lines
 from loanlens.sources.tables import read_delivery, read_table
-from loanlens.storage import materialize, new_folder, write_table
+from loanlens.storage import materialize, new_folder, scratch, write_table, write_tables
 
 
 def stage_loan_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -23,11 +24,35 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check each delivered file on its own; write its ``rule_results`` and return the written ``verdicts``."""
     folder = out_dir or new_folder(spark, "file_quality")
-    parsed = materialize(parse_lines(read_delivery(spark, data_dir)), "parsed")
-    account = line_account(parsed)
-    results = file_rule_report(staged_rows(parsed), account, read_table(spark, data_dir, "loan_products"))
-    report = write_table(results, f"{folder}/rule_results")
-    return write_table(file_verdicts(account, report), f"{folder}/verdicts")
+    parsed, products = parse_lines(read_delivery(spark, data_dir)), read_table(spark, data_dir, "loan_products")
+    with scratch(spark):
+        tallies = materialize(quality.tally(parsed, products, ["file_name", "outcome"]), "tallies")
+        account, staged = tallied_line_account(tallies), tallies.where(F.col("outcome") == STAGED)
+        results = quality.file_rule_report(staged, staged_rows(parsed), account, products)
+        report = write_table(results, f"{folder}/rule_results")
+        return write_table(quality.file_verdicts(account, report), f"{folder}/verdicts")
+
+
+def validate_csv_by_header(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check each delivered file by its header names, whether columns are reordered, added or missing.
+
+    Writes their ``columns``, ``bucket_mix``, ``disbursement_dates``, ``summary`` and the returned ``rule_results``.
+    """
+    folder, by = out_dir or new_folder(spark, "header_quality"), ["file_name"]
+    lines, products = read_delivery(spark, data_dir), read_table(spark, data_dir, "loan_products")
+    with scratch(spark):
+        headers = materialize(named_columns.file_headers(lines), "headers")
+        rows = named_columns.named_rows(lines, headers)
+        tallies = materialize(quality.tally(rows, products, by, named_columns.named_row_rules()), "tallies")
+        parts = {
+            "rule_results": named_columns.header_rule_report(lines, headers, tallies, products),
+            "columns": named_columns.columns_found(headers),
+            "bucket_mix": quality.bucket_mix(quality.for_every_file(tallies, headers), by),
+            "disbursement_dates": quality.disbursement_dates(quality.for_every_file(tallies, headers), by),
+        }
+        report = write_tables(parts, folder)["rule_results"]
+    write_table(named_columns.file_summaries(report), f"{folder}/summary")
+    return report
 
 
 def export_loans_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators.intake import profiling, quality
-from loanlens.operators.synthesis import synthetic_extract
-from loanlens.sources.tables import read_star, read_table
-from loanlens.storage import new_folder, write_parts, write_table, write_tables
+from loanlens.sources.tables import read_table
+from loanlens.storage import materialize, new_folder, scratch, write_parts, write_table, write_tables
 
 
 def write_quality_report(extract: DataFrame, products: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Run all eight checks; write and return ``rules``, ``bucket_mix``, ``disbursement_dates`` and ``summary``."""
-    parts = {
-        "rules": quality.rule_report(extract, products),
-        "bucket_mix": quality.bucket_distribution(extract),
-        "disbursement_dates": quality.check_date_range(extract).select("earliest_date", "latest_date"),
-    }
-    written = write_tables(parts, folder)
+    with scratch(extract.sparkSession):
+        tallies = materialize(quality.tally(extract, products), "tallies")
+        parts = {
+            "rules": quality.rule_report(extract, products, tallies),
+            "bucket_mix": quality.bucket_mix(tallies),
+            "disbursement_dates": quality.disbursement_dates(tallies),
+        }
+        written = write_tables(parts, folder)
     return {**written, "summary": write_table(quality.quality_summary(written["rules"]), f"{folder}/summary")}
 
 
@@ -94,9 +95,3 @@ def customer_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def portfolio_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract in one row: loans, principal, mean days past due and bucket sizes."""
     return profiling.portfolio_overview(read_table(spark, data_dir, "loan_staging"))
-
-
-def synthesize_extract(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """A faultless extract for load tests, with the book's ids, size and skew but none of its names or amounts."""
-    book = read_star(spark, data_dir)
-    return synthetic_extract(book.fact, book.products, book.branches, seed)

@@ -2,19 +2,20 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators.frames import row_counts
-from loanlens.operators.warehouse.merging import upsert_from_extract
 from loanlens.operators.warehouse.screening import loaded_loans, rejected_loans, screen_loans, storable_customer_rows
 from loanlens.operators.warehouse.tables import build_dim_customer, build_fact
-from loanlens.schemas import HISTORY, INPUT_TABLES
-from loanlens.sources.monthly_history import merge_new_files, read_months
-from loanlens.sources.tables import read_table, table_path
+from loanlens.sources.merged_table import MergedTable
+from loanlens.sources.tables import read_table
 from loanlens.sources.versions import Versions
 from loanlens.sources.warehouse import load_warehouse
-from loanlens.storage import new_folder, write_tables
+from loanlens.storage import new_folder, scratch
+from loanlens.streaming.history import HistoryMerge
+from loanlens.streaming.job import read_feed
 
 DELIVERY_CUTOFFS = (datetime(2024, 1, 1, tzinfo=UTC),)
 
@@ -29,37 +30,33 @@ def load_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return row_counts({"loan_staging": extract, **written})
 
 
-def _stored_table(versions: Versions, data_dir: str, name: str) -> DataFrame:
-    """The table's newest version. It starts as the input table, which is read where it lies instead of being copied."""
-    if not versions.complete():
-        return read_table(versions.spark, data_dir, name)
-    return versions.spark.read.schema(INPUT_TABLES[name]).parquet(f"{versions.latest()}/{name}")
+def merge_loans(book: MergedTable, data_dir: str, merge_id: str | None = None) -> int:
+    """Merge a folder's extract into a book, which starts as the folder's own. Return the new version."""
+    read = partial(read_table, book.spark, data_dir)
+    book.start_from(partial(read, "loan_book"))
+    with scratch(book.spark):
+        screened = screen_loans(read("loan_staging"), read("loan_products"), read("branches"))
+        incoming = build_fact(loaded_loans(screened), read("loan_products"))
+        return book.merge(incoming, merge_id, rejected_loans=rejected_loans(screened))
 
 
-def _publish(versions: Versions, **tables: DataFrame) -> dict[str, DataFrame]:
-    folder = versions.draft()
-    written = write_tables(tables, folder)
-    versions.publish(folder)
-    return written
+def merge_customers(borrowers: MergedTable, data_dir: str, merge_id: str | None = None) -> int:
+    """Merge a folder's extract into the borrowers, who start as the folder's own. Return the new version."""
+    read = partial(read_table, borrowers.spark, data_dir)
+    borrowers.start_from(partial(read, "borrowers"))
+    return borrowers.merge(build_dim_customer(storable_customer_rows(read("loan_staging"))), merge_id)
 
 
 def upsert_loan_book(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the extract's loadable loans into the stored book, and keep the other rows as ``rejected_loans``."""
-    versions = Versions(spark, out_dir or new_folder(spark, "loan_book"))
-    extract, products = read_table(spark, data_dir, "loan_staging"), read_table(spark, data_dir, "loan_products")
-    screened = screen_loans(extract, products, read_table(spark, data_dir, "branches"))
-    incoming = build_fact(loaded_loans(screened), products)
-    merged = upsert_from_extract(_stored_table(versions, data_dir, "loan_book"), incoming, "loan_id", extract)
-    return _publish(versions, loan_book=merged, rejected_loans=rejected_loans(screened))["loan_book"]
+    book = MergedTable(spark, out_dir or new_folder(spark, "loan_book"), "loan_book")
+    return book.with_change_type(merge_loans(book, data_dir))
 
 
 def upsert_borrowers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the extract's complete customer details into the stored customer dimension."""
-    versions = Versions(spark, out_dir or new_folder(spark, "borrowers"))
-    extract = read_table(spark, data_dir, "loan_staging")
-    incoming = build_dim_customer(storable_customer_rows(extract))
-    merged = upsert_from_extract(_stored_table(versions, data_dir, "borrowers"), incoming, "customer_id", extract)
-    return _publish(versions, borrowers=merged)["borrowers"]
+    borrowers = MergedTable(spark, out_dir or new_folder(spark, "borrowers"), "borrowers")
+    return borrowers.with_change_type(merge_customers(borrowers, data_dir))
 
 
 def merge_loan_history(
@@ -67,8 +64,6 @@ def merge_loan_history(
 ) -> DataFrame:
     """Merge the feed's new files into the stored loan-by-month table, one delivery per period between ``cutoffs``.
 
-    Only the months that a delivery touches are written. A stopped run resumes with the unfinished delivery.
+    A delivery writes only its own reports. A stopped run resumes with the unfinished delivery.
     """
-    table = Versions(spark, out_dir or new_folder(spark, "loan_history"))
-    merge_new_files(table, table_path(spark, data_dir, "loan_history"), cutoffs)
-    return read_months(table).select("loan_id", "year_month", *(name for name in HISTORY.names if name != "loan_id"))
+    return HistoryMerge(spark, data_dir, out_dir, cutoffs).catch_up(read_feed(spark, data_dir, "loan_history"))

@@ -1,21 +1,35 @@
-"""The whole way from delivered CSV files to published reports, in stages that survive a restart."""
+"""The whole way from deliveries to published reports, in stages that survive a restart."""
 
-import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.operators.frames import row_counts
 from loanlens.operators.reports.ageing import bucket_headline, in_bucket_order
-from loanlens.plans.book.pack import write_book_reports
+from loanlens.operators.reports.kpis import dashboard_kpis
+from loanlens.operators.star import Star
+from loanlens.operators.warehouse.merging import bucket_changes
+from loanlens.plans.book.pack import write_book_reports, write_movement_reports
 from loanlens.plans.intake.extract import write_quality_report
+from loanlens.plans.warehouse import loads
+from loanlens.plans.warehouse.stages import Stage, run_stages
 from loanlens.schemas import EXTRACT
+from loanlens.sources.merged_table import MergedTable
 from loanlens.sources.staging import read_staging, stage_lines
-from loanlens.sources.tables import delivery_path, fingerprint, read_delivery, read_star, read_table, table_path
+from loanlens.sources.tables import (
+    MERGED_TABLES,
+    delivery_path,
+    fingerprint,
+    read_delivery,
+    read_star,
+    read_table,
+    table_path,
+)
 from loanlens.sources.versions import Versions
 from loanlens.sources.warehouse import load_warehouse
-from loanlens.storage import is_complete, new_folder, write_table
-
-log = logging.getLogger(__name__)
+from loanlens.storage import new_folder, run_together, write_table
+from loanlens.streaming.history import HistoryMerge
+from loanlens.streaming.job import read_feed
 
 
 def _staged_extract(spark: SparkSession, run: str) -> DataFrame:
@@ -53,13 +67,61 @@ def refresh_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None =
     runs = Versions(spark, out_dir or new_folder(spark, "refresh"))
     lists = (table_path(spark, data_dir, name) for name in ("loan_products", "branches"))
     run = runs.draft(fingerprint(spark, [delivery_path(spark, data_dir), *lists]))
-    for name, stage in STAGES.items():
-        record = f"{run}/stages/{name}"
-        if is_complete(spark, record):
-            log.info("Keeping the finished stage %s of %s", name, run)
-        else:
-            log.info("Starting the stage %s of %s", name, run)
-            write_table(row_counts(stage(spark, data_dir, run)), record)
+    run_stages(spark, run, {name: partial(stage, spark, data_dir, run) for name, stage in STAGES.items()})
     headline = write_table(bucket_headline(read_star(spark, f"{run}/warehouse")), f"{run}/headline")
     runs.publish(run)
     return in_bucket_order(headline)
+
+
+def _merge_stages(spark: SparkSession, data_dir: str, folder: str, run_id: str) -> dict[str, Stage]:
+    """The stages that bring the stored tables up to date. Each merges once per run, even if its record got lost."""
+
+    def upsert(name: str, merge: Callable[[MergedTable, str, str], int]) -> dict[str, DataFrame]:
+        table = MergedTable(spark, f"{folder}/{name}", name)
+        return {"changes": table.changes(table.versions.finished(run_id) or merge(table, data_dir, run_id))}
+
+    def follow_feed() -> dict[str, DataFrame]:
+        job = HistoryMerge(spark, data_dir, f"{folder}/loan_history", loads.DELIVERY_CUTOFFS)
+        job.start(read_feed(spark, data_dir, "loan_history")).awaitTermination()
+        return {"reports": read_table(spark, folder, "loan_history")}
+
+    return {
+        "loan_book": partial(upsert, "loan_book", loads.merge_loans),
+        "borrowers": partial(upsert, "borrowers", loads.merge_customers),
+        "loan_history": follow_feed,
+    }
+
+
+def _report_on_merged(spark: SparkSession, data_dir: str, folder: str, run: str) -> dict[str, DataFrame]:
+    fact, customers, history = (read_table(spark, folder, name) for name in MERGED_TABLES)
+    star = Star(fact, customers, *(read_table(spark, data_dir, name) for name in ("loan_products", "branches")))
+    writes = [
+        partial(write_book_reports, star, f"{run}/reports", {"measures": dashboard_kpis}),
+        partial(write_movement_reports, history, f"{run}/reports"),
+    ]
+    book, movements = run_together(spark, writes)
+    return book | movements
+
+
+def refresh_from_merges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the extract and the feed into the stored warehouse, republish the reports, and account for the change.
+
+    The merged tables lie in ``out_dir`` under their names, where the next run finds them; the first run starts them
+    from the data folder's own. The reports and measures are published together under ``runs``. A stopped run resumes
+    after its finished stages if the deliveries are unchanged.
+    """
+    folder = out_dir or new_folder(spark, "merges")
+    runs = Versions(spark, f"{folder}/runs")
+    delivered = [table_path(spark, data_dir, name) for name in ("loan_staging", "loan_products", "branches")]
+    run = runs.draft(fingerprint(spark, [*delivered, f"{data_dir}/loan_history.parquet"]))
+    run_id = run.rpartition("/")[2]
+    merges = _merge_stages(spark, data_dir, folder, run_id)
+    run_together(spark, (partial(run_stages, spark, run, {name: stage}) for name, stage in merges.items()))
+    run_stages(spark, run, {"reports": partial(_report_on_merged, spark, data_dir, folder, run)})
+
+    book = MergedTable(spark, f"{folder}/loan_book", "loan_book")
+    version = book.versions.finished(run_id)
+    changes = bucket_changes(book.rows(before=version), book.rows(before=version + 1), book.changes(version))
+    account = write_table(changes, f"{run}/bucket_changes")
+    runs.publish(run)
+    return in_bucket_order(account)

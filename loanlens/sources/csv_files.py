@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanlens.functions.csv_fields import plain_number
-from loanlens.operators.joins import lookup, measured
 from loanlens.schemas import EXTRACT
 from loanlens.storage import absolute_path, materialize
 
+MAX_BROADCAST_BLOCKS = 4_000_000
+
+_MIN_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -52,23 +54,29 @@ def with_file_position(text: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def number_lines(positioned: DataFrame, fixed_blocks: bool = False) -> DataFrame:
-    """Number the lines of each file from 1, without bringing a file into one task.
+def number_lines(positioned: DataFrame) -> DataFrame:
+    """Number the lines of each file from 1, without copying or shuffling their text.
 
-    A scan gives a block's lines consecutive ids in file order. Shifting them by the lines of the file's earlier blocks
-    makes them line numbers. The ids are stored first, because a second scan might cut the files into other blocks,
-    unless the input has ``fixed_blocks``, as a micro-batch does.
+    A scan gives a block's lines consecutive ids in file order. A first scan counts each block, and the second shifts
+    the ids by the lines of the file's earlier blocks. The shifts are four numbers per block, and are broadcast up to
+    ``MAX_BROADCAST_BLOCKS`` blocks. Both scans must cut the files alike, and the second fails if they did not.
     """
-    place = ["file_name", "block"]
+    spark = positioned.sparkSession
+    # Left open, this setting follows the number of executors, which can change between the scans.
+    if not spark.conf.get(_MIN_SCAN_TASKS, None):
+        spark.conf.set(_MIN_SCAN_TASKS, spark.sparkContext.defaultParallelism)
+    place = F.xxhash64("file_name", "block")
     lines = positioned.withColumn("id", F.monotonically_increasing_id())
-    if not fixed_blocks:
-        lines = materialize(lines, "lines")
-    blocks = lines.groupBy(*place).agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
-    last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = blocks.select(*place, (last_line - F.col("last_id")).alias("shift"))
-    return lookup(lines, measured(shifts), place).select(
-        "file_name", (F.col("id") + F.col("shift")).alias("line_no"), "raw_line"
-    )
+    blocks = lines.groupBy("file_name", "block").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    last_line = F.sum(F.col("last_id") - F.col("first_id") + 1).over(Window.partitionBy("file_name").orderBy("block"))
+    shift = (last_line - F.col("last_id")).alias("shift")
+    shifts = materialize(blocks.select(place.alias("place"), "first_id", "last_id", shift), "shifts")
+    if shifts.count() <= MAX_BROADCAST_BLOCKS:
+        shifts = F.broadcast(shifts)
+    as_counted = F.col("id").between(F.col("first_id"), F.col("last_id"))
+    changed = F.raise_error(F.concat("file_name", F.lit(" was cut or changed after its lines were counted")))
+    line_no = F.when(as_counted, F.col("id") + F.col("shift")).otherwise(changed).alias("line_no")
+    return lines.withColumn("place", place).join(shifts, "place", "left").select("file_name", line_no, "raw_line")
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,61 +1,82 @@
 """The stored loan-by-month table.
 
-It is partitioned by due month. A delivery writes only the months it touches into a new version, and a month is read
-from the newest complete version that has it. A stopped merge therefore changes nothing.
+It is partitioned by due month. A delivery adds a part with its own reports to each month that it touches, in a new
+version, so a stopped merge changes nothing. Readers take the highest ``record_id`` among a month's parts. A month that
+has gathered many parts is rewritten as one by the next delivery that touches it.
 """
 
-from collections.abc import Collection, Sequence
-from datetime import datetime
-from itertools import pairwise
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.operators.warehouse.merging import merge_reports, with_year_month
+from loanlens.functions.periods import month_label, month_number
+from loanlens.operators.history.observations import collapse_hot_loans, with_month
 from loanlens.schemas import HISTORY
-from loanlens.sources.tables import list_files, read_files
 from loanlens.sources.versions import Versions
-from loanlens.storage import materialize, write_table
+from loanlens.storage import touch, write_table
+
+MAX_PARTS = 8
+_REWRITTEN = "_rewritten"
+
+
+def _with_year_month(reports: DataFrame) -> DataFrame:
+    return reports.select(*HISTORY.names, month_label(month_number("due_date")).alias("year_month"))
+
+
+def _parts(table: Versions) -> dict[str, list[str]]:
+    """The folders that make up each month."""
+    complete, parts = set(table.complete()), {}
+    rewritten = {(version, entry.rpartition("=")[2]) for version, entry in table.holding(f"{_REWRITTEN}=*")}
+    for version, entry in table.holding("reports/year_month=*"):
+        if version in complete:
+            month = entry.rpartition("=")[2]
+            earlier = [] if (version, month) in rewritten else parts.get(month, [])
+            parts[month] = [*earlier, f"{table.folder(version)}/{entry}"]
+    return parts
+
+
+def _read(table: Versions, months: Iterable[list[str]]) -> DataFrame:
+    return table.spark.read.schema(HISTORY).parquet(*(path for paths in months for path in paths))
+
+
+def _corrected(reports: DataFrame) -> DataFrame:
+    """Of reports with a ``loan_hash``, the one with the highest ``record_id`` per loan and ``year_month``."""
+    newest_first = Window.partitionBy("year_month", "loan_hash", "loan_id").orderBy(F.desc("record_id"))
+    ranked = reports.withColumn("newer", F.lag("record_id").over(newest_first))
+    return ranked.where(F.isnull("newer")).drop("newer", "loan_hash")
+
+
+def _keyed(reports: DataFrame) -> DataFrame:
+    return _with_year_month(reports).withColumn("loan_hash", F.xxhash64("loan_id"))
+
+
+def read_reports(table: Versions) -> DataFrame:
+    """The stored reports in the layout of the feed. As there, a higher ``record_id`` corrects a lower one."""
+    return _read(table, _parts(table).values())
 
 
 def read_months(table: Versions, months: Collection[str] | None = None) -> DataFrame:
-    """The current rows of the given months, or of all."""
-    complete = set(table.complete())
-    newest = {
-        entry.rpartition("=")[2]: f"{table.folder(version)}/{entry}"
-        for version, entry in table.holding("reports/year_month=*")
-        if version in complete
-    }
-    paths = [path for month, path in newest.items() if months is None or month in months]
-    return with_year_month(table.spark.read.schema(HISTORY).parquet(*paths))
+    """One row per loan and ``year_month``, for the given months or all. Months of a single part are not shuffled."""
+    wanted = [paths for month, paths in _parts(table).items() if months is None or month in months]
+    settled = _with_year_month(_read(table, (paths for paths in wanted if len(paths) == 1)))
+    return settled.unionByName(_corrected(_keyed(_read(table, (paths for paths in wanted if len(paths) > 1)))))
 
 
 def merge_delivery(table: Versions, delivery: DataFrame, delivery_id: str) -> None:
     """Merge reports of any age into the table, unless a delivery with this id has been merged already."""
-    if set(table.made_from(delivery_id)) & set(table.complete()):
+    table.declare("loan_history")
+    if table.finished(delivery_id) is not None or delivery.isEmpty():
         return
-    reports = with_year_month(delivery)
-    months = {row.year_month for row in reports.select("year_month").distinct().collect()}
-    if not months:
-        return
-    merged = merge_reports(read_months(table, months), reports)
+    crowded = {month: paths for month, paths in _parts(table).items() if len(paths) >= MAX_PARTS}
+    if crowded:
+        touched = _with_year_month(delivery).select("year_month").where(F.col("year_month").isin(*crowded))
+        crowded = {month: crowded[month] for (month,) in touched.distinct().collect()}
+    reports = delivery.unionByName(_read(table, crowded.values())) if crowded else delivery
+    # One shuffle serves both the corrections and the layout: a task gets a range of loans of one or few months.
+    ranges = _keyed(collapse_hot_loans(with_month(reports))).repartitionByRange("year_month", "loan_hash")
     folder = table.draft(delivery_id)
-    write_table(merged.hint("rebalance", "year_month"), f"{folder}/reports", partition_by="year_month")
+    write_table(_corrected(ranges), f"{folder}/reports", partition_by="year_month")
+    for month in crowded:
+        touch(table.spark, f"{folder}/{_REWRITTEN}={month}")
     table.publish(folder)
-
-
-def merge_new_files(table: Versions, feed_path: str, cutoffs: Sequence[datetime]) -> None:
-    """Merge the feed's files that no finished run has seen, as one delivery per period between the cutoffs."""
-    ledger = Versions(table.spark, f"{table.root}/merged_files")
-    files = list_files(table.spark, [feed_path])
-    merged_files = ledger.read(ledger.complete(), files.schema)
-    new_files = materialize(files.join(merged_files, files.columns, "left_anti"), "files")
-    stamps = dict(new_files.collect())
-    if not stamps:
-        return
-    feed = read_files(table.spark, feed_path, stamps, HISTORY)
-    for start, end in pairwise([None, *sorted(cutoffs), None]):
-        delivery = feed.where(F.col("recorded_at") >= start) if start else feed
-        delivery = delivery.where(F.col("recorded_at") < end) if end else delivery
-        merge_delivery(table, delivery, f"{sum(stamps.values())} from {start} until {end}")
-    write_table(new_files, ledger.draft())

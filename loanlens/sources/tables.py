@@ -1,22 +1,23 @@
 """The input tables of a data folder. Each is a Parquet file or folder called ``<name>.parquet``.
 
-A warehouse that was loaded here serves as a data folder too, for the jobs that read the book and its dimensions.
+A loaded warehouse and the output of a merge serve as data folders too, for the jobs that read the tables they hold.
 """
 
-import re
-from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from loanlens.operators.star import Star
 from loanlens.schemas import INPUT_TABLES
 from loanlens.sources.csv_files import read_csv_lines
-from loanlens.storage import exists, is_file
+from loanlens.sources.merged_table import MergedTable
+from loanlens.sources.monthly_history import read_reports
+from loanlens.sources.versions import Versions
+from loanlens.storage import exists
 
 CSV_FOLDER = "loan_csv"
+MERGED_TABLES = ("loan_book", "borrowers", "loan_history")
 NAMES_IN_WAREHOUSE = {
     "loan_book": "fact_loan_payments",
     "borrowers": "dim_customer",
@@ -25,8 +26,16 @@ NAMES_IN_WAREHOUSE = {
 }
 
 
+def merged_versions(spark: SparkSession, data_dir: str, name: str) -> Versions | None:
+    """The versions that merges have left of a table, in the data folder itself or in a subfolder of its name."""
+    places = (Versions(spark, root) for root in (data_dir, f"{data_dir}/{name}") if name in MERGED_TABLES)
+    return next((versions for versions in places if versions.is_declared(name)), None)
+
+
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where an input table lies."""
+    if merged := merged_versions(spark, data_dir, name):
+        return merged.root
     if name in NAMES_IN_WAREHOUSE and exists(spark, loaded := f"{data_dir}/{NAMES_IN_WAREHOUSE[name]}"):
         return loaded
     return f"{data_dir}/{name}.parquet"
@@ -34,6 +43,8 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema, which saves the job that would infer it."""
+    if merged := merged_versions(spark, data_dir, name):
+        return read_reports(merged) if name == "loan_history" else MergedTable(spark, merged.root, name).rows()
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(spark, data_dir, name))
 
 
@@ -69,19 +80,7 @@ def read_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_lines(spark, path) if path.endswith(CSV_FOLDER) else read_table(spark, data_dir, "loan_csv_lines")
 
 
-def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each file's ``path``, and a ``stamp`` that changes with its name, size or modification time. None is opened."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-    return files.select("path", F.xxhash64("path", "length", "modificationTime").alias("stamp"))
-
-
-def read_files(spark: SparkSession, table: str, files: Iterable[str], schema: StructType) -> DataFrame:
-    """Some files of a Parquet table, with any columns that the names of its folders hold."""
-    reader = spark.read.schema(schema)
-    patterns = (re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", file) for file in files)
-    return (reader if is_file(spark, table) else reader.option("basePath", table)).parquet(*patterns)
-
-
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A text that changes whenever a file under the paths is added, removed or modified."""
-    return str(list_files(spark, paths).agg(F.bit_xor("stamp")).first()[0])
+    """A text that changes whenever a file under the paths is added, removed or modified. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])

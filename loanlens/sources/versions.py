@@ -7,13 +7,14 @@ versions stay for readers that still use them; expiring them is left to the stor
 
 import hashlib
 import logging
-from collections.abc import Iterable
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loanlens.storage import COMPLETE_MARKER, find, is_complete, touch, write_table
+from loanlens.storage import COMPLETE_MARKER, exists, find, is_complete, touch, write_table
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +24,14 @@ def _marker(inputs: str) -> str:
     return f"_inputs-{hashlib.sha256(inputs.encode()).hexdigest()[:32]}"
 
 
+def count_leading(is_there: Callable[[int], bool]) -> int:
+    """How many numbers from 0 on pass a test that all later ones fail, found by doubling and halving."""
+    beyond = 1
+    while is_there(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2, key=lambda number: not is_there(number))
+
+
 @dataclass(frozen=True)
 class Versions:
     """The numbered folders under ``root``. There must be one writer at a time."""
@@ -44,10 +53,30 @@ class Versions:
         """The complete versions, oldest first."""
         return [version for version, _ in self.holding(COMPLETE_MARKER) if before is None or version < before]
 
+    def count(self) -> int:
+        """How many versions are complete, if they are completed in order. This takes a few probes and no listing."""
+        return count_leading(lambda version: is_complete(self.spark, self.folder(version)))
+
     def made_from(self, inputs: str) -> list[int]:
         """The versions, complete or not, that were drafted for these inputs."""
         return [version for version, _ in self.holding(_marker(inputs))]
 
+    def finished(self, inputs: str) -> int | None:
+        """The newest complete version that was made from these inputs, if there is one."""
+        drafts = self.made_from(inputs)
+        return max((version for version in drafts if is_complete(self.spark, self.folder(version))), default=None)
+
+    def declare(self, table: str) -> None:
+        """Mark the versions as those of an input table, so that jobs can read them in its place."""
+        if not self.is_declared(table):
+            if find(self.spark, f"{self.root}/_merged-*") or self.holding("_*"):
+                raise FileExistsError(f"{self.root} holds the versions of something other than {table}")
+            touch(self.spark, f"{self.root}/_merged-{table}")
+
+    def is_declared(self, table: str) -> bool:
+        """Whether the versions are marked as those of this input table."""
+        return exists(self.spark, f"{self.root}/_merged-{table}")
+
     def latest(self) -> str:
         """The folder of the newest complete version."""
         versions = self.complete()
@@ -74,11 +103,11 @@ class Versions:
         touch(self.spark, f"{folder}/{COMPLETE_MARKER}")
         log.info("Published %s", folder)
 
-    def write(self, rows: DataFrame, version: int) -> DataFrame:
+    def write(self, rows: DataFrame, version: int, **options: object) -> DataFrame:
         """Store the rows as the given version, unless it is complete already, and return its stored rows."""
         if is_complete(self.spark, self.folder(version)):
             return self.read([version], rows.schema)
-        return write_table(rows, self.folder(version))
+        return write_table(rows, self.folder(version), **options)
 
     def read(self, versions: Iterable[int], schema: StructType | str) -> DataFrame:
         """The rows of the given versions together; no rows if there are none."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from loanlens.operators.warehouse.integrity import warehouse_violations
 from loanlens.operators.warehouse.screening import loaded_loans, rejected_loans, screen_loans
 from loanlens.operators.warehouse.tables import build_star
-from loanlens.storage import write_tables
+from loanlens.storage import scratch, write_tables
 
 STAR_TABLES = ("fact_loan_payments", "dim_customer", "dim_product", "dim_branch", "dim_date")
 
@@ -28,6 +28,9 @@ def write_star(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFr
 
 def load_warehouse(extract: DataFrame, products: DataFrame, branches: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Screen an extract, then write and verify the star schema and ``rejected_loans``."""
-    screened = screen_loans(extract, products, branches)
-    star = build_star(loaded_loans(screened), products, branches)
-    return write_star({**star, "rejected_loans": rejected_loans(screened)}, folder)
+    with scratch(extract.sparkSession):
+        screened = screen_loans(extract, products, branches)
+        star = build_star(loaded_loans(screened), products, branches)
+        # In this order, the reports on one bucket skip the pages of all others.
+        star["fact_loan_payments"] = star["fact_loan_payments"].sortWithinPartitions("dpd")
+        return write_star({**star, "rejected_loans": rejected_loans(screened)}, folder)

@@ -40,9 +40,9 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/loanlens/{name}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None, **options: object) -> DataFrame:
     """Write a Parquet table in place of an earlier one and return its rows as read from the files."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **options)
     (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
     touch(rows.sparkSession, f"{path}/{COMPLETE_MARKER}")
     log.info("Wrote %s", path)
@@ -65,7 +65,7 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return dict(zip(tables, run_together(spark, writes)))
 
 
-def materialize(rows: DataFrame, name: str) -> DataFrame:
+def materialize(rows: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive any executor, and read them from there.
 
     The table gets a new folder of its own, which goes when the enclosing ``scratch`` block or the application ends.
@@ -76,7 +76,7 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     file_system.deleteOnExit(hadoop_path)
     if (made := _scratch_folders.get()) is not None:
         made.append(folder)
-    return write_table(rows, folder)
+    return write_table(rows, folder, partition_by)
 
 
 @contextmanager
@@ -121,6 +121,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a path."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, without scheme or host."""
     file_system, hadoop_path = _locate(spark, path)

@@ -3,33 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.functions.money import total_amount
+from loanlens.functions.money import amount_of, total
 from loanlens.sources.csv_files import number_lines
-from loanlens.sources.staging import read_line_counts, read_quarantine, read_staging, stage_lines
+from loanlens.sources.staging import LINE_COUNTS, read_line_counts, read_quarantine, read_staging, stage_lines
 from loanlens.sources.versions import Versions
+from loanlens.storage import is_complete
 from loanlens.streaming.job import StreamJob, read_landing
+from loanlens.streaming.state import BatchLog
 
 
 class CsvIngest(StreamJob):
-    """Adds one staging folder per batch. Its staged rows, quarantine and line counts become visible together."""
+    """Adds one staging folder per batch. It counts as there once its line counts are in the log of all batches."""
 
     NAME = "csv_ingest"
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self.batches = Versions(spark, f"{self.folder}/batches")
+        self.line_counts = BatchLog(spark, f"{self.folder}/line_counts", LINE_COUNTS, sorted_by="file_name")
 
     def _folders(self) -> list[str]:
-        return [self.batches.folder(batch_id) for batch_id in self.batches.complete()]
+        return [self.batches.folder(batch_id) for batch_id in range(self.line_counts.batches.count())]
 
     def select(self, feed: DataFrame) -> DataFrame:
         return feed
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id not in self.batches.complete():
-            folder = self.batches.folder(batch_id)
-            stage_lines(batch if "line_no" in batch.columns else number_lines(batch, fixed_blocks=True), folder)
+        folder = self.batches.folder(batch_id)
+        if not is_complete(self.spark, folder):
+            stage_lines(batch if "line_no" in batch.columns else number_lines(batch), folder)
             self.batches.publish(folder)
+        self.line_counts.append(read_line_counts(self.spark, folder), batch_id)
 
     def staging(self) -> DataFrame:
         """All rows staged so far."""
@@ -41,11 +45,11 @@ class CsvIngest(StreamJob):
 
     def result(self) -> DataFrame:
         return (
-            read_line_counts(self.spark, *self._folders())
+            self.line_counts.rows()
             .groupBy("file_name")
             .agg(
                 *(F.sum(name).alias(name) for name in ("skipped_lines", "staged_lines", "rejected_lines")),
-                total_amount("staged_exposure").alias("staged_exposure"),
+                amount_of(total("staged_exposure")).alias("staged_exposure"),
             )
         )
 

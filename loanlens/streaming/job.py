@@ -7,8 +7,8 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from loanlens.schemas import INPUT_TABLES
 from loanlens.sources.csv_files import with_file_position
-from loanlens.sources.tables import CSV_FOLDER, delivery_path, table_path
-from loanlens.storage import exists, find, is_file, new_folder
+from loanlens.sources.tables import CSV_FOLDER, delivery_path
+from loanlens.storage import exists, find, is_file, new_folder, scratch
 
 FILES_PER_BATCH = 10_000
 
@@ -20,7 +20,7 @@ def _file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
 
 def read_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """An input table as a stream of the Parquet files that land in it, under its declared schema."""
-    path = table_path(spark, data_dir, name)
+    path = f"{data_dir}/{name}.parquet"
     if is_file(spark, path):
         # Spark streams a single file only if it is named by a glob pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
@@ -56,16 +56,24 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of the last complete batch."""
 
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow the feed at an interval such as ``"1 minute"``, or only until the files now present are done."""
+    def checkpoint(self) -> str:
+        """Where Spark records the files that the job has seen."""
         checkpoint = f"{self.folder}/{self.NAME}_checkpoint"
         if not exists(self.spark, checkpoint) and find(self.spark, f"{self.folder}/*"):
             raise FileExistsError(f"{self.folder} has contents but no checkpoint of this job; use an empty folder")
+        return checkpoint
+
+    def _apply_and_release(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch(self.spark):
+            self.apply(batch, batch_id)
+
+    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow the feed at an interval such as ``"1 minute"``, or only until the files now present are done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.select(feed)
-            .writeStream.foreachBatch(self.apply)
-            .option("checkpointLocation", checkpoint)
+            .writeStream.foreachBatch(self._apply_and_release)
+            .option("checkpointLocation", self.checkpoint())
             .trigger(**trigger)
             .start()
         )

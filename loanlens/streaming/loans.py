@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.ageing import bucket_label, bucket_rank, movement_type
 from loanlens.functions.periods import month_label
-from loanlens.operators.frames import aggregate_by_id
+from loanlens.operators.frames import aggregate_by_id, latest_per_key
 from loanlens.operators.history.observations import (
     OBSERVATION_KEY,
     by_loan,
     collapse_hot_loans,
-    latest_per_key,
     loan_timeline,
     with_month,
 )
-from loanlens.sources.versions import Versions
+from loanlens.sources.versions import Versions, count_leading
+from loanlens.storage import is_complete
 from loanlens.streaming.job import StreamJob, read_feed
 from loanlens.streaming.state import BatchLog
 
@@ -23,7 +23,8 @@ class LoanState(StreamJob):
     """Every loan's latest standing.
 
     A batch stores only the standings it brings, and readers take the latest per loan. Every ``batches_per_snapshot``
-    batches these are folded into a full snapshot, which bounds what a reader has to merge.
+    batches these are folded into a full snapshot, which bounds what a reader has to merge. That number must stay
+    the same for the life of the folder.
     """
 
     NAME = "loan_state"
@@ -43,10 +44,14 @@ class LoanState(StreamJob):
         latest = aggregate_by_id(standings, ["loan_id"], F.max(F.struct(*self.STANDING)).alias("standing"))
         return latest.select("loan_id", "standing.*")
 
-    def _stored(self, before: int | None = None) -> tuple[DataFrame, bool]:
-        """The last snapshot with the updates since, and whether there are any such updates."""
-        snapshot = self.snapshots.complete(before)[-1:]
-        updates = [batch for batch in self.updates.complete(before) if batch > max(snapshot, default=-1)]
+    def _is_applied(self, batch_id: int) -> bool:
+        versions = self.updates if batch_id % self.batches_per_snapshot else self.snapshots
+        return is_complete(self.spark, versions.folder(batch_id))
+
+    def _stored(self, batches: int) -> tuple[DataFrame, bool]:
+        """The last snapshot among so many batches with the updates since, and whether there are any such updates."""
+        snapshot = range(0, batches, self.batches_per_snapshot)[-1:]
+        updates = range(max(snapshot, default=0) + 1, batches)
         rows = self.snapshots.read(snapshot, self.SCHEMA).unionByName(self.updates.read(updates, self.SCHEMA))
         return rows, bool(updates)
 
@@ -57,11 +62,11 @@ class LoanState(StreamJob):
         if batch_id % self.batches_per_snapshot:
             self.updates.write(self._latest(batch), batch_id)
         else:
-            stored, _ = self._stored(before=batch_id)
+            stored, _ = self._stored(batch_id)
             self.snapshots.write(self._latest(stored.unionByName(batch)), batch_id)
 
     def result(self) -> DataFrame:
-        stored, has_updates = self._stored()
+        stored, has_updates = self._stored(count_leading(self._is_applied))
         return (self._latest(stored) if has_updates else stored).select(
             "loan_id",
             month_label("month").alias("year_month"),
@@ -75,6 +80,23 @@ class LoanState(StreamJob):
         )
 
 
+class MovementLog(BatchLog):
+    """Revisions of each observation's move, sorted by a hash of the loan, as a batch needs all months of a loan."""
+
+    SLOTS = 1 << 16
+
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = "loan_id string, month int, record_id bigint, rank int, prior_rank int, revision bigint, slot int"
+        super().__init__(spark, folder, schema, sorted_by="slot")
+
+    def with_slot(self, rows: DataFrame) -> DataFrame:
+        """Add the number by which the log is sorted."""
+        return rows.withColumn("slot", F.pmod(F.xxhash64("loan_id"), F.lit(self.SLOTS)).cast("int"))
+
+    def current(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, OBSERVATION_KEY, "revision")
+
+
 class BucketMovements(StreamJob):
     """Every observation's move from the loan's previous bucket.
 
@@ -86,15 +108,14 @@ class BucketMovements(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        schema = "loan_id string, month int, record_id bigint, rank int, prior_rank int, revision bigint"
-        self.log = BatchLog(spark, f"{self.folder}/movements", schema)
+        self.log = MovementLog(spark, f"{self.folder}/movements")
 
     def select(self, feed: DataFrame) -> DataFrame:
         return with_month(feed).select("loan_id", "month", "record_id", bucket_rank().alias("rank"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         reports = collapse_hot_loans(batch).to(self.log.schema)
-        earlier = self.log.earlier_matches(batch, batch_id, ["loan_id"])
+        earlier = self.log.earlier_matches(self.log.with_slot(batch), batch_id, ["loan_id"])
         if earlier is not None:
             reports = reports.unionByName(earlier)
         timelines = by_loan(reports).groupBy("loan_hash", *OBSERVATION_KEY).agg(
@@ -105,10 +126,10 @@ class BucketMovements(StreamJob):
         )
         as_stored = F.equal_null("record_id", "stored_record_id") & F.equal_null("prior_rank", "stored_prior_rank")
         revised = timelines.withColumn("prior_rank", F.lag("rank").over(loan_timeline())).where(~as_stored)
-        self.log.append(revised.withColumn("revision", F.lit(batch_id)), batch_id)
+        self.log.append(self.log.with_slot(revised).withColumn("revision", F.lit(batch_id)), batch_id)
 
     def result(self) -> DataFrame:
-        return latest_per_key(self.log.rows(), OBSERVATION_KEY, "revision").select(
+        return self.log.current(self.log.rows()).select(
             "loan_id",
             month_label("month").alias("year_month"),
             "record_id",

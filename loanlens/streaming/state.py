@@ -6,49 +6,94 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanlens.operators.history.observations import OBSERVATION_KEY, latest_per_key
+from loanlens.functions.columns import any_of
+from loanlens.operators.frames import latest_per_key
+from loanlens.operators.history.observations import OBSERVATION_KEY
+from loanlens.operators.joins import split_by_keys
 from loanlens.sources.versions import Versions
+from loanlens.storage import is_complete
+
+MAX_SCAN_RANGES = 256
+
+
+def _in_ranges(name: str, ranges: Sequence[tuple[int, int]]) -> str:
+    """A condition that Parquet scans can apply page by page, as a balanced tree so that it does not grow deep."""
+    if len(ranges) < 2:
+        return f"{name} BETWEEN {ranges[0][0]} AND {ranges[0][1]}" if ranges else "false"
+    half = len(ranges) // 2
+    return f"({_in_ranges(name, ranges[:half])}) OR ({_in_ranges(name, ranges[half:])})"
+
+
+def _covering_ranges(values: list[int]) -> list[tuple[int, int]]:
+    """At most ``MAX_SCAN_RANGES`` ranges that hold all the sorted values and leave out the widest gaps between them."""
+    gaps = sorted(range(1, len(values)), key=lambda index: values[index - 1] - values[index])
+    cuts = sorted(gaps[: MAX_SCAN_RANGES - 1])
+    return [(values[start], values[stop - 1]) for start, stop in zip([0, *cuts], [*cuts, len(values)]) if values]
 
 
 class BatchLog:
-    """Rows appended batch by batch, sorted by ``month`` so that a scan can skip the months it does not need.
+    """Rows appended batch by batch, in small pages sorted by one column, so that a scan skips what it does not need.
 
-    Each full run of batches is packed once into a segment, which readers use in place of its many small folders.
+    Each full run of batches is packed into a segment. Like the digits of a binary counter, every second segment also
+    takes in the one before it, every fourth all three before it, and so on. A reader so needs only a few segments and
+    the batches since, and knows them from the number of batches alone.
     """
 
-    BATCHES_PER_SEGMENT = 128
+    BATCHES_PER_SEGMENT = 16
+    ROWS_PER_PAGE = 512
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, sorted_by: str = "month"):
         self.batches = Versions(spark, f"{folder}/batches")
         self.segments = Versions(spark, f"{folder}/segments")
         self.schema = StructType.fromDDL(schema)
+        self.sorted_by = sorted_by
+
+    def current(self, rows: DataFrame) -> DataFrame:
+        """The rows that no later one among them supersedes. Packing keeps only these."""
+        return rows
+
+    def _write(self, versions: Versions, rows: DataFrame, version: int) -> DataFrame:
+        in_order = rows.to(self.schema).sortWithinPartitions(self.sorted_by)
+        return versions.write(in_order, version, **{"parquet.page.row.count.limit": self.ROWS_PER_PAGE})
+
+    def _read(self, runs: range, batches: int) -> DataFrame:
+        """The segments that hold some runs, and the batches after them."""
+        segments, end = [], runs.stop
+        while end > runs.start:
+            segments.append(end - 1)
+            end &= end - 1
+        unpacked = self.batches.read(range(runs.stop * self.BATCHES_PER_SEGMENT, batches), self.schema)
+        return self.segments.read(segments, self.schema).unionByName(unpacked)
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows, once, and return them as stored."""
-        stored = self.batches.write(rows.to(self.schema).sortWithinPartitions("month"), batch_id)
-        segment, position = divmod(batch_id, self.BATCHES_PER_SEGMENT)
+        stored = self._write(self.batches, rows, batch_id)
+        run, position = divmod(batch_id, self.BATCHES_PER_SEGMENT)
         if position == self.BATCHES_PER_SEGMENT - 1:
-            run = self.batches.read(range(batch_id - position, batch_id + 1), self.schema)
-            self.segments.write(run.hint("rebalance", "month").sortWithinPartitions("month"), segment)
+            packed = self.current(self._read(range(run & (run + 1), run), batch_id + 1))
+            self._write(self.segments, packed.hint("rebalance", self.sorted_by), run)
         return stored
 
     def _first_batches(self, count: int) -> DataFrame:
-        segments = self.segments.complete(before=count // self.BATCHES_PER_SEGMENT)
-        unpacked = self.batches.read(range(len(segments) * self.BATCHES_PER_SEGMENT, count), self.schema)
-        return self.segments.read(segments, self.schema).unionByName(unpacked)
+        runs = count // self.BATCHES_PER_SEGMENT
+        unfinished = runs > 0 and not is_complete(self.segments.spark, self.segments.folder(runs - 1))
+        return self._read(range(runs - unfinished), count)
 
     def rows(self) -> DataFrame:
         """The rows of all complete batches."""
-        return self._first_batches(max(self.batches.complete(), default=-1) + 1)
+        return self._first_batches(self.batches.count())
 
     def earlier_matches(self, batch: DataFrame, batch_id: int, on: Sequence[str]) -> DataFrame | None:
-        """The rows of earlier batches that match a row of this one; None for the first batch."""
+        """The rows of earlier batches that match a row of this one; None for the first batch.
+
+        The sorting column must be a number with few values, on which matching rows agree.
+        """
         if batch_id == 0:
             return None
-        rows = self._first_batches(batch_id)
-        if "month" in on:
-            rows = rows.where(F.col("month").isin([row.month for row in batch.select("month").distinct().collect()]))
-        return rows.join(batch.select(*on).distinct(), list(on), "left_semi")
+        values = sorted(value for (value,) in batch.select(self.sorted_by).distinct().collect())
+        pages = self._first_batches(batch_id).where(_in_ranges(self.sorted_by, _covering_ranges(values)))
+        likely, _ = split_by_keys(pages, batch, on)
+        return likely.join(batch.select(*on).distinct(), list(on), "left_semi")
 
 
 class ObservationLog(BatchLog):
@@ -57,6 +102,9 @@ class ObservationLog(BatchLog):
     def __init__(self, spark: SparkSession, folder: str, values: str):
         super().__init__(spark, folder, f"loan_id string, month int, record_id bigint, {values}, weight int")
 
+    def current(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows.where(F.col("weight") == 1), OBSERVATION_KEY, "record_id")
+
     def record(self, reports: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the weighted changes that a batch makes. Copies and outdated reports make none."""
         key = list(OBSERVATION_KEY)
@@ -90,10 +138,14 @@ class RunningTotals:
         self.schema = StructType.fromDDL(", ".join([keys, *(f"{name} decimal(38,0)" for name in sums)]))
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
-        """Store the totals before this batch plus its changes."""
-        rows = self.rows(before=batch_id).unionByName(changes.to(self.schema))
-        self.snapshots.write(rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self.sums)), batch_id)
+        """Store the totals before this batch plus its changes. Keys whose sums are all back at zero go."""
+        rows = self._after(batch_id).unionByName(changes.to(self.schema))
+        totals = rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self.sums))
+        self.snapshots.write(totals.where(any_of(F.col(name) != 0 for name in self.sums)), batch_id)
 
-    def rows(self, before: int | None = None) -> DataFrame:
+    def _after(self, batches: int) -> DataFrame:
+        return self.snapshots.read(range(batches)[-1:], self.schema)
+
+    def rows(self) -> DataFrame:
         """The newest totals."""
-        return self.snapshots.read(self.snapshots.complete(before)[-1:], self.schema)
+        return self._after(self.snapshots.count())

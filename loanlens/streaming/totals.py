@@ -1,11 +1,16 @@
-"""Live totals of the servicing feed. A batch adds its changes to the stored sums; nothing is summed afresh."""
+"""Live totals of the servicing feed. A batch adds its changes to the stored sums; nothing is summed afresh.
+
+Sums are kept in whole cents. What an odd amount holds beyond those is part of the key, and counted instead of added, so
+that its correction takes it out again without a trace.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.ageing import is_delinquent, is_npa
-from loanlens.functions.money import cents, exact_sum, from_cents, percent
+from loanlens.functions.money import amount_of, cents, exact_sum, pooled, rest, share, total, total_of
 from loanlens.functions.periods import month_label, utc_day
+from loanlens.functions.ratios import percent
 from loanlens.operators.history.observations import with_month
 from loanlens.sources.tables import read_table
 from loanlens.streaming.job import StreamJob, read_feed
@@ -18,6 +23,11 @@ def _weighted(integers: Column) -> Column:
     return exact_sum(integers.cast("long") * F.col("weight"))
 
 
+def _money(whole_cents: str, remainder: str, reports: str) -> Column:
+    """Aggregate: the total of stored rows, each with its summed cents and so many reports of one remainder."""
+    return pooled(total_of(F.col(whole_cents), F.col(remainder) * F.col(reports)))
+
+
 class MonthlyDelinquency(StreamJob):
     """Delinquency and portfolio at risk per due month."""
 
@@ -33,22 +43,28 @@ class MonthlyDelinquency(StreamJob):
             "delinquent_cents": _weighted(F.when(is_delinquent(), cents("loan_amount"))),
         }
         self.log = ObservationLog(spark, f"{self.folder}/observations", "loan_amount double, dpd int")
-        self.totals = RunningTotals(spark, f"{self.folder}/months", "month int", list(self.sums))
+        self.totals = RunningTotals(spark, f"{self.folder}/months", "month int, rest double", list(self.sums))
 
     def select(self, feed: DataFrame) -> DataFrame:
         return with_month(feed).select("loan_id", "month", "record_id", "loan_amount", "dpd")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changes = self.log.record(batch, batch_id).groupBy("month")
+        changes = self.log.record(batch, batch_id).groupBy("month", rest("loan_amount").alias("rest"))
         self.totals.add(changes.agg(*(total.alias(name) for name, total in self.sums.items())), batch_id)
 
     def result(self) -> DataFrame:
-        return self.totals.rows().select(
+        counts = ("total_loans", "delinquent_loans", "npa_loans")
+        months = self.totals.rows().groupBy("month").agg(
+            *(F.sum(name).cast("long").alias(name) for name in counts),
+            _money("exposure_cents", "rest", "total_loans").alias("exposure"),
+            _money("delinquent_cents", "rest", "delinquent_loans").alias("at_risk"),
+        )
+        return months.select(
             month_label("month").alias("year_month"),
-            *(F.col(name).cast("long") for name in ("total_loans", "delinquent_loans", "npa_loans")),
-            from_cents("exposure_cents").alias("total_exposure"),
+            *counts,
+            amount_of("exposure").alias("total_exposure"),
             percent("delinquent_loans", "total_loans").alias("delinquency_rate_pct"),
-            percent("delinquent_cents", "exposure_cents").alias("par_pct"),
+            share("at_risk", "exposure").alias("par_pct"),
         )
 
 
@@ -67,14 +83,16 @@ class BranchCollections(StreamJob):
         }
         values = "branch_id string, day date, emi_amount double, amount_paid double"
         self.log = ObservationLog(spark, f"{self.folder}/observations", values)
-        self.totals = RunningTotals(spark, f"{self.folder}/periods", "branch_id string, last_day date", list(self.sums))
+        keys = "branch_id string, last_day date, billed_rest double, paid_rest double"
+        self.totals = RunningTotals(spark, f"{self.folder}/periods", keys, list(self.sums))
 
     def select(self, feed: DataFrame) -> DataFrame:
         day = utc_day("recorded_at").alias("day")
         return with_month(feed).select("loan_id", "month", "record_id", "branch_id", day, "emi_amount", "amount_paid")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changes = self.log.record(batch, batch_id).groupBy("branch_id", "day")
+        remainders = rest("emi_amount").alias("billed_rest"), rest("amount_paid").alias("paid_rest")
+        changes = self.log.record(batch, batch_id).groupBy("branch_id", "day", *remainders)
         days = changes.agg(*(total.alias(name) for name, total in self.sums.items()))
         # Days are fanned out into periods only after they are totalled, so reports are not repeated seven times.
         last_days = F.sequence("day", F.date_add("day", PERIOD_DAYS - 1))
@@ -83,14 +101,19 @@ class BranchCollections(StreamJob):
     def result(self) -> DataFrame:
         # Totals are kept for unlisted branches too, so they stay right when the branch list changes.
         branches = read_table(self.spark, self.data_dir, "branches")
-        periods = self.totals.rows().where(F.col("reports") > 0).join(branches, "branch_id", "left_semi")
+        listed = self.totals.rows().join(branches, "branch_id", "left_semi")
+        periods = listed.groupBy("branch_id", "last_day").agg(
+            F.sum("reports").cast("long").alias("reports"),
+            _money("billed_cents", "billed_rest", "reports").alias("billed"),
+            _money("paid_cents", "paid_rest", "reports").alias("paid"),
+        )
         return periods.select(
             "branch_id",
             "last_day",
-            F.col("reports").cast("long"),
-            from_cents("billed_cents").alias("emi_due"),
-            from_cents("paid_cents").alias("collected"),
-            percent("paid_cents", "billed_cents").alias("collection_rate_pct"),
+            "reports",
+            amount_of("billed").alias("emi_due"),
+            amount_of("paid").alias("collected"),
+            share("paid", "billed").alias("collection_rate_pct"),
         )
 
 
