@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from loanlens.schemas import INPUT_TABLES
-
 # Products of many doubles, whose last bits depend on the order of multiplication.
 INEXACT_COLUMNS = {"survival"}
 
@@ -16,11 +14,9 @@ INEXACT_COLUMNS = {"survival"}
 def connect(data_dir):
     """A DuckDB connection with a view for each input table in the folder."""
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 

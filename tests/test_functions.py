@@ -1,4 +1,5 @@
 import math
+import random
 from datetime import UTC, date, datetime, timedelta
 from fractions import Fraction
 
@@ -8,17 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from loanlens.functions.csv_fields import plain_number, split_fields, unescape
-from loanlens.functions.money import (
-    exact_sum,
-    fine_ratio,
-    percent,
-    potential_loss,
-    ratio_of_ratios,
-    sum_cents,
-    total_amount,
-    whole_amount,
-)
+from loanlens.functions.money import amount_of, exact_sum, fine_share, share, total, total_of, whole_amount
 from loanlens.functions.periods import calendar_day, utc_day
+from loanlens.functions.ratios import fine_ratio, percent, ratio_of_ratios
 from tests.building import values
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -38,22 +31,42 @@ def test_percentages_round_halves_away_from_zero(spark, pairs):
 
 def test_sums_outgrow_64_bits(spark):
     numbers = [2**63 - 1] * 5 + [-(2**63), -3, None]
-    total = spark.createDataFrame([(number,) for number in numbers], "n long").agg(exact_sum("n")).first()[0]
-    assert total == sum(filter(None, numbers))
+    summed = spark.createDataFrame([(number,) for number in numbers], "n long").agg(exact_sum("n")).first()[0]
+    assert summed == sum(filter(None, numbers))
 
 
 def test_totals_beyond_64_bits_are_rounded_without_wrapping(spark):
-    total = F.lit("160500000000000000049").cast("decimal(38,0)")
-    assert values(spark.range(1).select(whole_amount(total), potential_loss(total, 0.6))) == [(1.605e18, 9.63e17)]
-
-
-def test_unchecked_amounts_keep_their_fractions_of_a_cent(spark):
-    assert values(spark.range(1000).agg(total_amount(F.lit(100.004)))) == [(pytest.approx(100_004, rel=1e-12),)]
+    money = total_of(F.lit("160500000000000000049"), F.lit(0.0))
+    assert values(spark.range(1).select(whole_amount(money), whole_amount(money, 0.6))) == [(1.605e18, 9.63e17)]
+
+
+@pytest.mark.parametrize(
+    ("amounts", "expected"),
+    [
+        ([100.004] * 10, 1000.04),
+        ([100.004] * 1000, 100_004),
+        ([1e17, 32.0], 100_000_000_000_000_032.0),
+        ([1e30, 0.01, -1e30], 0.01),
+        ([1.7e308, 5.0], 1.7e308),
+        ([3.9e16] * 1000, 3.9e19),
+        ([1e-30, 1e-30, None], 2e-30),
+    ],
+)
+def test_every_finite_amount_counts_in_full(spark, amounts, expected):
+    rows = spark.createDataFrame([(amount,) for amount in amounts], "amount double")
+    assert values(rows.agg(amount_of(total("amount")))) == [(expected,)]
 
 
 def test_amounts_add_up_exactly_and_to_zero_without_rows(spark):
     tenths = spark.range(1000).select(F.lit(0.1).alias("amount"))
-    assert values(tenths.agg(sum_cents("amount"), sum_cents("amount", F.lit(False)))) == [(10_000, 0)]
+    assert values(tenths.agg(total("amount"), total("amount", F.lit(False)))) == [((10_000, 0), (0, 0))]
+
+
+def test_shares_of_ordinary_and_absurd_totals_compare(spark):
+    pairs = [(1.0, 0.0), (1.0, 1e30), (1.0, 3.0), (1e30, 2e30), (2.0, 3.0), (3e16, 0.01), (1e30, 1.0)]
+    rows = spark.createDataFrame(pairs, "a double, b double").groupBy("a", "b")
+    shares = rows.agg(share(total("a"), total("b")).alias("pct"), fine_share(total("a"), total("b")).alias("key"))
+    assert values(shares.orderBy("key"), "pct") == [(None,), (0,), (33.33,), (50,), (66.67,), (3e20,), (1e32,)]
 
 
 def test_fine_ratios_tell_apart_what_doubles_cannot(spark):
@@ -69,6 +82,17 @@ def test_ratio_of_ratios_copes_with_huge_totals_and_zero_divisors(spark):
     assert values(rows.select(ratio_of_ratios(("a", "b"), ("c", "d"), 2))) == [(1.01,), (3.0,), *[(None,)] * 3]
 
 
+@pytest.mark.parametrize("size", [10**6, 10**17, 10**30])
+def test_ratio_of_ratios_rounds_exactly_at_every_size(spark, size):
+    draw, terms = random.Random(0), []
+    for _ in range(70):
+        x, y = draw.randrange(size, 2 * size), draw.randrange(size, 2 * size)
+        terms += [(sign * (1235 * x + nudge), 3000 * x, y, 3 * y) for nudge in (-1, 0, 1) for sign in (1, -1)]
+    rows = spark.createDataFrame([tuple(map(str, row)) for row in terms], "a string, b string, c string, d string")
+    expected = [(sign * value,) for value in (1.23, 1.24, 1.24) for sign in (1, -1)] * 70
+    assert values(rows.select(ratio_of_ratios(("a", "b"), ("c", "d"), 2))) == expected
+
+
 def test_only_real_days_of_the_calendar_have_a_date(spark):
     ids = spark.range(20211200, 20250200).select(calendar_day(F.col("id").cast("int")).alias("day"))
     assert values(ids.dropna().orderBy("day")) == [(date(2022, 1, 1) + timedelta(days),) for days in range(1096)]

@@ -5,9 +5,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from loanlens.operators.history import defaults, roll_rates, timelines
+from loanlens.operators.history import defaults, losses, reconciliation, roll_rates, timelines
 from loanlens.plans.history import analyses
-from tests.building import BRANCHES, PRODUCTS, frame, reported, timeline, values
+from tests.building import BRANCHES, PRODUCTS, booked, frame, reported, star, timeline, values
 
 BUCKET_NAMES = ["Current", "SMA-0", "SMA-1", "SMA-2", "NPA"]
 
@@ -52,6 +52,36 @@ def test_a_silent_loan_stays_in_the_non_performing_stock(spark):
     ]
 
 
+def test_only_the_latest_month_s_latest_report_is_held_against_the_book(spark):
+    history = [reported(9, "L1", 0, 99), reported(1, "L1", 1, 5), reported(2, "L1", 1, None, agent_id="a1")]
+    history += [reported(3, "L2", 0, 0, loan_amount=None), reported(4, "L9", 0, 0)]
+    book = frame(spark, "loan_book", [booked("L1"), booked("L2"), booked("L3")])
+    findings = reconciliation.reconcile_book_with_feed(book, frame(spark, "loan_history", history))
+    assert sorted(values(findings, "loan_id", "finding", "differing_columns", "record_id")) == [
+        ("L1", "differs", "agent_id", 2),
+        ("L9", "not_in_book", None, 4),
+    ]
+
+
+def test_expected_losses_count_only_months_whose_year_has_passed(spark):
+    history = timeline("L1", [10, *[...] * 11, 95]) + timeline("L2", [10, ..., 40, *[...] * 10, 95], 100)
+    book = star(spark, [booked(f"L{dpd}", dpd=dpd) for dpd in (5, 40, 95, -1)] + [booked("X", loan_status="Closed")])
+    expected = losses.expected_loss_by_bucket(book, frame(spark, "loan_history", history))
+    assert sorted(values(expected, "dpd_bucket", "potential_loss", "npa_probability", "expected_loss")) == [
+        ("NPA", 60_000, 1.0, 60_000),
+        ("SMA-0", 60_000, 0.5, 30_000),
+        ("SMA-1", 60_000, None, None),
+    ]
+
+
+def test_recoveries_start_after_the_first_default(spark):
+    history = timeline("L1", [0, 95, 0, 95], amount_paid=15_000.25) + [reported(9, "L1", 4, 0, loan_status="Closed")]
+    products = frame(spark, "loan_products", PRODUCTS)
+    assert values(losses.recovery_after_npa(frame(spark, "loan_history", history), products)) == [
+        ("Cash", "2022-Q1", "Closed", 1, 100_000, 38_885.38, 38.89, 1115)
+    ]
+
+
 def aged_by_hand(history):
     """The valid report of each loan and month that has a bucket, with that bucket's index, in order of time."""
     latest = {}

@@ -7,13 +7,14 @@ from datetime import date
 
 import pytest
 
-from loanlens.operators.intake import profiling, quality
+from loanlens.operators.intake import quality
 from loanlens.plans.intake import deliveries, extract
 from loanlens.schemas import EXTRACT
 from loanlens.sources.csv_files import read_csv_inferred, read_csv_lines, read_loans_csv, write_loans_csv
 from loanlens.sources.staging import read_line_counts, read_quarantine, read_staging
-from loanlens.sources.tables import read_star, read_table
-from tests.building import HEADER, PRODUCTS, csv_file, csv_line, data_folder, frame, staged, values
+from loanlens.sources.tables import read_table
+from tests.building import HEADER, PRODUCTS, csv_file, csv_line, data_folder, frame, land, staged, values
+from tests.stopping import work_done
 
 # Deliberately corrupted lines, made up for the tests, with the reason each must be given.
 UNREADABLE = {
@@ -139,15 +140,72 @@ def test_flagged_and_clean_rows_add_up_to_the_extract(spark, odd_dir, tmp_path):
     assert Counter(written) == Counter(values(read_table(spark, odd_dir, "loan_staging")))
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
-def test_a_synthetic_extract_keeps_the_ids_of_the_book_and_breaks_no_rule(request, crowded_spark, folder):
-    data_dir = request.getfixturevalue(folder)
-    loans, book = extract.synthesize_extract(crowded_spark, data_dir), read_star(crowded_spark, data_dir)
-    ids = ("loan_id", "customer_id", "agent_id", "product_type", "branch_id", "branch_name")
-    listed = book.fact.join(book.products, "product_id").join(book.branches, "branch_id")
-    assert sorted(values(loans, *ids)) == sorted(values(listed, *ids))
-    assert quality.rule_report(loans, book.products).where("NOT passed").isEmpty()
-    assert profiling.customer_conflicts(loans).isEmpty()
+def test_real_files_are_staged_without_copying_or_shuffling_their_lines(crowded_spark, tmp_path):
+    numbers = range(2, 3002)
+    (tmp_path / "loan_csv").mkdir()
+    (tmp_path / "loan_csv/a.csv").write_text("\n".join(csv_line(dpd=str(number)) for number in [1, *numbers]))
+    with work_done(crowded_spark) as work:
+        staging = deliveries.stage_loan_csv(crowded_spark, str(tmp_path))
+    assert work["shuffled"] < 100 and work["written"] < 3100
+    assert sorted(values(staging, "line_no", "dpd")) == [(number, number) for number in numbers]
+    land(tmp_path, "loan_products", PRODUCTS)
+    with work_done(crowded_spark) as work:
+        deliveries.validate_csv_files(crowded_spark, str(tmp_path))
+    assert work["written"] < 100
+
+
+def test_lines_are_not_misnumbered_if_the_files_are_cut_anew(crowded_spark, tmp_path):
+    session = crowded_spark.newSession()
+    (tmp_path / "a.csv").write_text("line\n" * 30_000)
+    lines = read_csv_lines(session, str(tmp_path))
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    with pytest.raises(Exception, match="a.csv was cut or changed"):
+        lines.collect()
+
+
+def test_the_quality_report_scans_the_extract_twice(spark, tmp_path):
+    data_dir = data_folder(tmp_path, loan_staging=[staged(f"L{number}") for number in range(2000)])
+    with work_done(spark) as work:
+        extract.validate_loan_extract(spark, data_dir)
+    assert 4000 <= work["read"] < 4200
+
+
+def test_files_are_checked_by_their_header_names(spark, tmp_path):
+    # The wrong values and the cut-off line are made up for the test.
+    files = {
+        "reversed.csv": [",".join(reversed(line.split(","))) for line in (HEADER, csv_line())],
+        "other.csv": ["dpd,note,loan_status,dpd", "-1,,NPA,5", "400.5,x,Closed,", "forty,NA,NPA,1", "NULL,x,,1", "1,2"],
+        "headless.csv": ['a"b', "1"],
+    }
+    (tmp_path / "loan_csv").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "loan_csv" / name).write_text("\n".join(lines))
+    land(tmp_path, "loan_products", PRODUCTS)
+    report = deliveries.validate_csv_by_header(spark, str(tmp_path), str(tmp_path / "out"))
+
+    def written(name, file_name):
+        rows = spark.read.parquet(str(tmp_path / "out" / name))
+        return values(rows.where(rows.file_name == file_name).drop("file_name"))
+
+    counted = report.where("file_name = 'other.csv' AND rows_checked IS NOT NULL")
+    assert {rule: tuple(counts) for rule, *counts in values(counted, "rule", "rows_checked", "violations")} == {
+        "unreadable_lines": (5, 1),
+        "unreadable_values": (4, 1),
+        "null_dpd": (4, 1),
+        "null_note": (4, 2),
+        "null_loan_status": (4, 1),
+        "npa_dpd": (2, 1),
+        "written_off_dpd": (0, 0),
+        "closed_dpd": (1, 1),
+        "dpd_negative": (4, 1),
+        "dpd_extreme": (4, 1),
+    }
+    assert written("summary", "reversed.csv") == [(1, 8, 0, True)]
+    assert written("summary", "headless.csv") == [(0, 8, 30 + len(PRODUCTS), False)]
+    assert written("disbursement_dates", "reversed.csv") == [(date(2022, 1, 10),) * 2]
+    assert ("NPA", 1, 25.0, 5.0) in written("bucket_mix", "other.csv")
+    columns = set(written("columns", "other.csv"))
+    assert {(2, "note", "extra"), (4, "dpd", "repeated"), (None, "age", "absent")} < columns
 
 
 def test_nan_is_a_missing_number_and_no_payment(spark):

@@ -134,6 +134,18 @@ def test_degenerate_training_still_gives_probabilities(spark, training):
     assert [0 <= chance <= 1 for (chance,) in values(result, "chance")] == [True, True]
 
 
+def test_the_rarest_of_many_categories_keep_their_effects(spark):
+    common = spark.range(5000 * 20).selectExpr("string(id div 20) AS kind", "1D AS size", "double(id % 2) AS outcome")
+    rare = spark.createDataFrame([("always", 1.0, 1.0), ("never", 1.0, 0.0)] * 10, common.schema)
+    chances = {}
+    for categories in (400, 5000):
+        training = common.where(f"int(kind) < {categories}").union(rare)
+        result = with_predicted_rate(rare, training, "outcome", ["kind", "size"], "chance")
+        chances[categories] = dict(values(result, "kind", "chance"))
+    assert chances[5000]["always"] > 0.8 and chances[5000]["never"] < 0.2
+    assert chances[5000] == pytest.approx(chances[400], abs=0.01)
+
+
 def assert_segments_are_tight(result):
     features = result[list(segments.FEATURES)].to_numpy()
     means = result.groupby("segment")[list(segments.FEATURES)].mean()

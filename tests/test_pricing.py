@@ -75,14 +75,16 @@ def test_known_instalments(spark):
 
 
 def test_instalments_of_exactly_half_a_cent_round_up(spark):
-    grid = list(product([cents / 100 for cents in range(1, 700)], [0.0, 6.0, 12.0, 24.0, 60.0, 100.0], [1, 2, 3, 600]))
+    tenures = [1, 2, 3, 600, 2400]
+    grid = list(product([cents / 100 for cents in range(1, 700)], [0.0, 6.0, 12.0, 24.0, 60.0, 100.0], tenures))
     loans = spark.createDataFrame(grid, "loan_amount double, interest_rate double, tenure_months int")
     assert values(pricing.with_emi(loans)) == [(*loan, float(instalment_by_hand(*loan))) for loan in grid]
 
 
 def test_instalments_closer_to_half_a_cent_than_doubles_can_tell(spark):
     grid = []
-    for rate_pct, months, size in product([7.125, 7.99, 12.0, 23.5], [12, 60, 360], [10**8, 10**9, 10**10, 10**11]):
+    rates, tenures = [0.01, 0.35, 7.125, 7.99, 12.0, 23.5], [12, 60, 360, 1201, 2400, 20_000]
+    for rate_pct, months, size in product(rates, tenures, [10**8, 10**9, 10**10, 10**11]):
         rate = exact(rate_pct) / 1200
         half_cents_per_cent = 2 * rate / (1 - (1 + rate) ** -months)
         grid.append((half_cents_per_cent.limit_denominator(size).denominator / 100, rate_pct, months))
@@ -90,6 +92,11 @@ def test_instalments_closer_to_half_a_cent_than_doubles_can_tell(spark):
     assert values(pricing.with_emi(loans)) == [(*loan, float(instalment_by_hand(*loan))) for loan in grid]
 
 
+def test_absurd_principals_and_tenures_are_priced(spark):
+    loans = frame(spark, "new_loans", [staged(loan_amount=1e30), staged(loan_amount=0.5, tenure_months=2**31 - 1)])
+    assert values(pricing.with_emi(loans), "emi_amount") == [(pytest.approx(8.884878867834e28),), (0.01,)]
+
+
 def test_every_new_loan_is_priced_and_delivered(spark, data_dir, tmp_path):
     loans, expected = new_loans(data_dir), []
     for loan in loans:

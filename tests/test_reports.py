@@ -97,6 +97,143 @@ def test_headline_measures(book, kpi, whole_book, branch_b3):
     assert dict(values(kpi(book.fact, by=["branch_id"])))["B3"] == branch_b3
 
 
+def test_risk_tiers(book):
+    assert values(ageing.portfolio_risk_summary(book)) == [
+        ("1 - Current", 3, 1_400_000, 0.0, 27.3, 35.0, "No action needed"),
+        ("2 - SMA-0 Watch", 2, 200_000, 15.5, 18.2, 5.0, "Soft reminder calls"),
+        ("3 - SMA-1 Stressed", 2, 700_000, 45.5, 18.2, 17.5, "Field collection visit"),
+        ("4 - SMA-2 Critical", 2, 300_000, 75.5, 18.2, 7.5, "URGENT - Legal notice + calls"),
+        ("5 - NPA Loss Asset", 2, 1_400_000, 135.5, 18.2, 35.0, "Legal recovery / write-off"),
+    ]
+    levels = dict(values(enrich.with_risk_tier(book.fact).where("dpd IN (0, 30, 31, 90, 91)"), "dpd", "risk_level"))
+    assert levels == {0: "Standard", 30: "Watch", 31: "Stressed", 90: "Substandard", 91: "Loss Asset"}
+
+
+def test_quarters_and_worst_months(book):
+    assert values(trends.quarterly_delinquency(book)) == [
+        ("2022-Q1", 6, 4, 0, 66.67, 0.0, 69.23, None),
+        ("2022-Q2", 2, 2, 0, 100.0, 0.0, 100.0, 66.67),
+        ("2023-Q1", 3, 2, 2, 66.67, 66.67, 58.33, 100.0),
+    ]
+    assert values(trends.worst_months(book)) == [
+        ("2022-03", "March", 2022, 2, 2, 100.0, 1),
+        ("2022-05", "May", 2022, 2, 2, 100.0, 1),
+        ("2023-01", "January", 2023, 3, 2, 66.67, 3),
+        ("2022-02", "February", 2022, 4, 2, 50.0, 4),
+    ]
+
+
+@pytest.fixture(scope="module")
+def namesakes(spark):
+    """Loans of B1 and B5, which are both Quay in the West, and of B2 and B6, which are Mill in different regions."""
+    loans = [
+        ("B1", 1, 100.25, 91, 0),
+        ("B5", 1, 200.25, 92, 5),
+        ("B5", 2, 50.0, 0, 5),
+        ("B1", 1, 2.5, 85, 0),
+        ("B5", 2, 10.0, 62, 5),
+        ("B2", 1, 400.0, 100, 0),
+        ("B6", 1, 20.0, 84, 5),
+        ("B99", 2, 1000.0, 61, 0),
+    ]
+    names = ("branch_id", "product_id", "loan_amount", "dpd", "amount_paid")
+    return star(spark, [booked(f"L{number}", **dict(zip(names, loan))) for number, loan in enumerate(loans)])
+
+
+def test_reports_by_product_keep_loans_of_unlisted_branches(namesakes):
+    assert values(ageing.dpd_by_product(namesakes)) == [
+        ("Car", "Current", 1, 50),
+        ("Car", "SMA-2", 2, 1010),
+        ("Cash", "SMA-2", 2, 23),
+        ("Cash", "NPA", 3, 701),
+    ]
+    assert values(early_warning.sma2_by_product(namesakes)) == [
+        ("Car", "Medium", 2, 1010, 61.5, 28.5, 0, 606),
+        ("Cash", "High", 2, 23, 84.5, 5.5, 1, 14),
+    ]
+
+
+def test_branches_of_one_name_and_region_are_pooled(namesakes):
+    assert values(ageing.npa_by_branch_product(namesakes)) == [
+        ("Mill", "North", "Cash", 1, 400, 100),
+        ("Quay", "West", "Cash", 2, 301, 92),
+    ]
+    assert values(early_warning.sma2_by_branch(namesakes)) == [
+        ("Mill", "South", 1, 20, 84.0, 6, 6, 0, 12),
+        ("Quay", "West", 2, 13, 73.5, 5, 28, 1, 8),
+    ]
+    assert values(branches.branch_product_performance(namesakes)) == [
+        ("Mill", "South", "Cash", 1, 1, 100.0, 100.0, 0),
+        ("Mill", "North", "Cash", 1, 0, 0.0, 100.0, 1),
+        ("Quay", "West", "Car", 2, 2, 100.0, 50.0, 0),
+        ("Quay", "West", "Cash", 3, 1, 33.33, 100.0, 2),
+    ]
+    assert values(branches.region_performance(namesakes)) == [
+        ("South", 1, 1, 1, 1, 20, 5, 100.0, 100.0, 1),
+        ("West", 1, 5, 3, 4, 363, 15, 60.0, 80.0, 2),
+        ("North", 1, 1, 0, 1, 400, 0, 0.0, 100.0, 3),
+    ]
+
+
+def test_regions_rank_on_the_unrounded_efficiency(spark):
+    collected = {"B1": (1, 150), "B2": (2, 300), "B3": (1, 149), "B10": (0, 1)}
+    loans = [
+        booked(f"{branch}-{number}", branch_id=branch, amount_paid=float(number < paid))
+        for branch, (paid, count) in collected.items()
+        for number in range(count)
+    ]
+    regions = branches.region_performance(star(spark, loans))
+    assert values(regions, "region", "region_collection_efficiency_pct", "region_rank") == [
+        ("South", 0.67, 1),
+        ("North", 0.67, 2),
+        ("West", 0.67, 2),
+        ("East", 0.0, 4),
+    ]
+
+
+@pytest.fixture(scope="module")
+def close_agents(spark):
+    """Agents whose rates all but tie, with A1 at both branches called Quay and also at Mill."""
+    paid = [("A1", "B1", 400), ("A1", "B5", 600), ("A2", "B5", 500.04), ("A3", "B1", 500), ("A4", "B1", 100)]
+    paid += [("A5", "B5", 900), ("A1", "B2", 0)]
+    loans = [
+        booked(f"L{number}", agent_id=agent, branch_id=branch, emi_amount=1000, amount_paid=amount, dpd=number * 31)
+        for number, (agent, branch, amount) in enumerate(paid)
+    ]
+    return star(spark, loans)
+
+
+def test_the_scorecard_ranks_rounded_rates_and_breaks_ties_only_for_quartiles(close_agents):
+    scorecard = agents.agent_scorecard(close_agents).drop("agent_name", "region")
+    assert values(scorecard) == [
+        ("A5", "Quay", 1, 1, 1, 900, 1000, 90.0, 100.0, 100.0, 155.0, 1, 1, "Q1 - Top Performer"),
+        ("A1", "Quay", 2, 1, 0, 1000, 2000, 50.0, 0.0, 50.0, 31.0, 1, 2, "Q1 - Top Performer"),
+        ("A2", "Quay", 1, 1, 0, 500, 1000, 50.0, 0.0, 100.0, 62.0, 2, 2, "Q2 - Above Average"),
+        ("A3", "Quay", 1, 1, 1, 500, 1000, 50.0, 100.0, 100.0, 93.0, 2, 2, "Q2 - Above Average"),
+        ("A4", "Quay", 1, 1, 1, 100, 1000, 10.0, 100.0, 100.0, 124.0, 3, 5, "Q3 - Below Average"),
+        ("A1", "Mill", 1, 1, 1, 0, 1000, 0.0, 100.0, 100.0, 186.0, 4, 6, "Q4 - Needs Coaching"),
+    ]
+
+
+def test_agents_rank_on_unrounded_rates_within_a_branch_name(close_agents):
+    ranked = agents.agents_within_branch(close_agents)
+    assert values(ranked, "branch_name", "agent_id", "recovery_rate_pct", "rank_within_branch", "branch_quartile") == [
+        ("Mill", "A1", 0.0, 1, 1),
+        ("Quay", "A5", 90.0, 1, 1),
+        ("Quay", "A2", 50.0, 2, 1),
+        ("Quay", "A1", 50.0, 3, 2),
+        ("Quay", "A3", 50.0, 3, 3),
+        ("Quay", "A4", 10.0, 5, 4),
+    ]
+
+
+def test_every_tile_needs_its_label(close_agents):
+    halves = agents.agent_scorecard(close_agents, tiles=2, labels=["better", "worse"])
+    assert values(halves, "performance_label") == [("better",)] * 3 + [("worse",)] * 3
+    with pytest.raises(ValueError, match="5 tiles need 5 labels"):
+        agents.agent_scorecard(close_agents, tiles=5)
+
+
 def test_worklist_puts_the_most_urgent_first(book):
     worklist = early_warning.npa_early_warning(book, loss_rate=0.45)
     assert values(worklist, "loan_id", "days_to_npa", "urgency_tier", "potential_loss_if_npa") == [

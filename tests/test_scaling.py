@@ -14,11 +14,13 @@ from loanlens.operators.intake.csv_lines import parse_lines
 from loanlens.operators.joins import lookup, measured
 from loanlens.operators.pricing import amortization_schedule, effective_interest_rate
 from loanlens.operators.ranking import tile, with_rank_and_tile
-from loanlens.operators.warehouse.merging import upsert_from_extract
+from loanlens.operators.skew import hot_keys
+from loanlens.operators.warehouse.merging import compare, overlay
 from loanlens.operators.warehouse.screening import CONFLICT, COPIES_PER_CHUNK, SURPLUS_COPY, screen_loans
 from loanlens.sources.tables import read_table
-from loanlens.storage import shared_folder
+from loanlens.storage import exists, materialize, run_together, scratch, shared_folder
 from tests.building import BRANCHES, PRODUCTS, frame, staged, values
+from tests.stopping import work_done
 
 
 def plan(rows):
@@ -82,12 +84,14 @@ def test_a_few_rows_do_not_make_a_large_table_shuffle_whole(spark):
     assert sorted(values(found)) == [(-1, None), (0, 0), (1, -1)]
 
 
-def test_a_small_extract_is_merged_without_shuffling_the_stored_table(spark):
-    stored = spark.range(2 * 10**6).withColumn("value", F.lit(0))
-    extract = spark.range(-1, 3).withColumn("value", F.col("id").cast("int"))
-    merged = upsert_from_extract(stored, extract.where("id < 2"), "id", extract)
-    assert re.search("BroadcastHashJoin.*LeftAnti", plan(merged))
-    assert merged.count() == 2 * 10**6 + 1
+def test_an_extract_is_merged_without_shuffling_the_stored_table(crowded_spark):
+    stored = crowded_spark.range(2 * 10**6).withColumn("value", F.lit(0))
+    extract = crowded_spark.range(-1, 2).withColumn("value", F.col("id").cast("int"))
+    changes = compare(stored, extract, "id").drop("previous")
+    merged = overlay(stored.withColumn("change_type", F.lit("kept")), changes, "id")
+    with work_done(crowded_spark) as work:
+        assert merged.count() == 2 * 10**6 + 1
+    assert work["shuffled"] < 100
     assert sorted(values(merged.where("id < 4"))) == [
         (-1, -1, "inserted"),
         (0, 0, "unchanged"),
@@ -97,6 +101,21 @@ def test_a_small_extract_is_merged_without_shuffling_the_stored_table(spark):
     ]
 
 
+def test_more_partitions_allow_more_hot_keys(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    assert hot_keys(session.range(1500 * 6000), F.col("id") % 1500).count() == 1500
+
+
+def test_intermediate_tables_go_when_their_block_ends(spark):
+    with scratch(spark):
+        with scratch(spark) as keep:
+            passing, *_ = run_together(spark, [lambda: materialize(spark.range(3), "passing")])
+            kept = keep(passing, "kept")
+        assert not exists(spark, passing.inputFiles()[0]) and kept.count() == 3
+    assert not exists(spark, kept.inputFiles()[0])
+
+
 def test_lookup_refuses_joins_that_copied_rows_would_falsify(spark):
     with pytest.raises(ValueError, match="inner or a left join"):
         lookup(spark.range(1), spark.range(1), "id", "full")

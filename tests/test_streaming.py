@@ -6,11 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loanlens.catalog import sql_statement
+from loanlens.sources.versions import Versions
+from loanlens.storage import find, shared_folder
 from loanlens.streaming import ingest, loans, monitoring, totals
 from loanlens.streaming.job import read_feed, read_landing
 from loanlens.streaming.state import BatchLog, RunningTotals
 from tests.building import HEADER, csv_file, csv_line, customer, data_folder, frame, land, reported, timeline, values
 from tests.comparing import assert_matches_sql
+from tests.stopping import stopping_at, stored_rows, work_done
 
 # Each job with its class and its feed.
 STREAMS = [
@@ -93,11 +96,43 @@ def test_a_late_report_revises_only_its_own_month_and_the_next(spark, tmp_path):
 def test_a_log_reads_segments_in_place_of_the_batches_packed_into_them(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(BatchLog, "BATCHES_PER_SEGMENT", 2)
     log = BatchLog(spark, str(tmp_path), "month bigint")
-    for batch_id in [0, 1, 1, 2, 3, 4]:
+    for batch_id in [0, 1, 1, 2, 3, 4, 5, 6]:
         log.append(spark.range(batch_id, batch_id + 1).toDF("month"), batch_id)
         assert sorted(values(log.rows())) == [(month,) for month in range(batch_id + 1)]
     folders = {"/".join(path.split("/")[-3:-1]) for path in log.rows().inputFiles()}
-    assert folders == {"segments/v000000", "segments/v000001", "batches/v000004"}
+    assert folders == {"segments/v000001", "segments/v000002", "batches/v000006"}
+
+
+def test_packing_drops_superseded_rows_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(BatchLog, "BATCHES_PER_SEGMENT", 3)
+    data_dir = data_folder(tmp_path / "in", files=3, loan_history=[reported(n, "L1", 0, 40 * n) for n in range(3)])
+    job = loans.BucketMovements(spark, str(tmp_path / "out"))
+    with stopping_at("segments/v000000"):
+        job.catch_up(read_feed(spark, data_dir, "loan_history", files_per_batch=1))
+    assert values(job.result(), "current_bucket") == [("SMA-2",)]
+    assert values(job.catch_up(read_feed(spark, data_dir, "loan_history")), "current_bucket") == [("SMA-2",)]
+    assert stored_rows(tmp_path / "out/movements/segments") == job.log.rows().count() == 1
+
+
+def test_a_small_batch_reads_a_small_part_of_the_movements(spark, tmp_path):
+    history = [reported(number, f"L{number // 10}", number % 10, 0) for number in range(40_000)]
+    data_dir, out = data_folder(tmp_path / "in", loan_history=history), str(tmp_path / "out")
+    loans.stream_bucket_movements(spark, data_dir, out)
+    land(data_dir, "loan_history", [reported(50_000, "L77", 10, 95)])
+    with work_done(spark) as work:
+        moves = loans.stream_bucket_movements(spark, data_dir, out)
+    assert work["read"] < len(history) / 10
+    assert values(moves.where("record_id = 50000"), "prior_bucket", "movement_type") == [("Current", "New NPA")]
+
+
+def test_the_ingest_lists_no_past_batches_and_leaves_no_intermediates(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Versions, "holding")
+    (tmp_path / "loan_csv").mkdir()
+    before = set(find(spark, f"{shared_folder(spark)}/loanlens/*"))
+    for number in range(2):
+        (tmp_path / f"loan_csv/{number}.csv").write_text(f"{HEADER}\n{csv_line()}")
+        assert ingest.stream_csv_ingest(spark, str(tmp_path), str(tmp_path / "out")).count() == number + 1
+    assert set(find(spark, f"{shared_folder(spark)}/loanlens/*")) == before
 
 
 def test_loan_state_is_folded_into_snapshots(spark, odd_rows, tmp_path):

@@ -2,51 +2,38 @@
 
 import shutil
 from collections import Counter
-from contextlib import contextmanager
 from datetime import UTC, date, datetime
-from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from loanlens.catalog import jobs, sql_statement
+from loanlens.operators.warehouse.integrity import warehouse_violations
 from loanlens.operators.warehouse.screening import CONFLICT, SURPLUS_COPY, screen_loans
 from loanlens.operators.warehouse.tables import build_star
 from loanlens.plans.book import pack, reports
+from loanlens.plans.history import analyses
 from loanlens.plans.warehouse import loads, refresh
 from loanlens.schemas import FACT
+from loanlens.sources import merged_table, monthly_history
 from loanlens.sources.monthly_history import merge_delivery, read_months
-from loanlens.sources.tables import read_star
+from loanlens.sources.tables import read_star, read_table
 from loanlens.sources.versions import Versions
 from loanlens.sources.warehouse import IntegrityError, write_star
-from tests.building import BRANCHES, PRODUCTS, booked, data_folder, frame, land, reported, staged, timeline, values
+from tests.building import (
+    BRANCHES,
+    PRODUCTS,
+    booked,
+    customer,
+    data_folder,
+    frame,
+    land,
+    reported,
+    staged,
+    timeline,
+    values,
+)
 from tests.comparing import assert_matches_sql
-
-
-class Stopped(Exception):
-    """Stands for the loss of the application."""
-
-
-@contextmanager
-def stopping_at(path_ending):
-    """Expect the job to stop while it writes a certain table, leaving a stray file there."""
-    write = DataFrameWriter.parquet
-
-    def write_or_stop(writer, path):
-        if path.endswith(path_ending):
-            Path(path).mkdir(parents=True, exist_ok=True)
-            Path(path, "part-unfinished.parquet").write_bytes(b"PAR1")
-            raise Stopped
-        write(writer, path)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(DataFrameWriter, "parquet", write_or_stop)
-        yield
-
-
-def data_files(folder):
-    """Spark names its files afresh with every write, so equal sets mean that nothing was rewritten."""
-    return set(Path(folder).rglob("part-*"))
+from tests.stopping import data_files, stopping_at, stored_rows, work_done
 
 
 def test_each_rejected_row_is_given_its_reason(spark):
@@ -78,6 +65,15 @@ def test_unsound_tables_are_refused(spark, tmp_path):
         write_star(tables, str(tmp_path))
 
 
+def test_the_fact_table_is_verified_in_three_scans(spark, tmp_path):
+    extract = frame(spark, "loan_staging", [staged(f"L{number}") for number in range(20_000)])
+    tables = build_star(extract, frame(spark, "loan_products", PRODUCTS), frame(spark, "branches", BRANCHES))
+    written = write_star(tables, str(tmp_path))
+    with work_done(spark) as work:
+        assert not warehouse_violations(written).collect()
+    assert work["read"] // 20_000 == 3
+
+
 def test_the_branch_list_is_loaded_as_it_is(spark, tmp_path):
     branch = {"branch_id": "B" * 11, "branch_name": "Far", "region": "North Eastern Frontier"}
     data_dir = data_folder(tmp_path, branches=[branch], loan_staging=[staged(branch_id="B" * 11)])
@@ -107,14 +103,46 @@ def test_a_stopped_load_leaves_the_warehouse_as_it_was_and_can_be_rerun(spark, t
 )
 def test_merging_the_same_extract_again_changes_nothing(spark, odd_dir, tmp_path, job, table):
     merged = sorted(values(job(spark, odd_dir, str(tmp_path)).drop("change_type")))
-    with stopping_at(table):
+    with stopping_at("delta"):
         job(spark, odd_dir, str(tmp_path))
-    stored = spark.read.parquet(f"{Versions(spark, str(tmp_path)).latest()}/{table}")
-    assert sorted(values(stored.drop("change_type"))) == merged
+    assert sorted(values(read_table(spark, str(tmp_path), table))) == merged
 
     again = job(spark, odd_dir, str(tmp_path))
+    assert sorted(values(read_table(spark, str(tmp_path), table))) == merged
     assert sorted(values(again.drop("change_type"))) == merged
     assert set(values(again, "change_type")) == {("kept",), ("unchanged",)}
+    assert stored_rows(f"{Versions(spark, str(tmp_path)).latest()}/delta") == 0
+
+
+@pytest.mark.parametrize("job", [loads.upsert_loan_book, loads.upsert_borrowers])
+def test_a_merge_writes_and_shuffles_what_the_extract_brings(crowded_spark, tmp_path, job):
+    book = {"loan_book": [booked(f"L{n}") for n in range(5000)], "borrowers": [customer(f"C{n}") for n in range(5000)]}
+    job(crowded_spark, data_folder(tmp_path / "first", **book), str(tmp_path / "out"))
+    second = data_folder(tmp_path / "second", loan_staging=[staged("L1", dpd=5, city="Moved")])
+    with work_done(crowded_spark) as work:
+        merged = values(job(crowded_spark, second, str(tmp_path / "out")), "change_type")
+    assert Counter(merged) == {("kept",): 4999, ("updated",): 1}
+    assert work["written"] < 10 and work["shuffled"] < 50
+
+
+def test_a_merge_refuses_the_folder_of_another_table(spark, empty_dir, tmp_path):
+    loads.upsert_borrowers(spark, empty_dir, str(tmp_path))
+    for job in (loads.upsert_loan_book, loads.merge_loan_history):
+        with pytest.raises(FileExistsError, match="something other than"):
+            job(spark, empty_dir, str(tmp_path))
+
+
+def test_deltas_are_folded_into_a_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged_table, "MAX_DELTAS", 3)
+    monkeypatch.setattr(merged_table, "MAX_DELTA_SHARE", 100)
+    table, ages = merged_table.MergedTable(spark, str(tmp_path), "borrowers"), {"C0": 30, "C1": 30}
+    table.start_from(lambda: frame(spark, "borrowers", map(customer, ages)))
+    for age, key in enumerate(["C1", "C2", "C1", "C2"]):
+        table.merge(frame(spark, "borrowers", [customer(key, age=age)]))
+        ages[key] = age
+        assert sorted(values(table.rows(), "customer_id", "age")) == sorted(ages.items())
+    folders = {"/".join(path.split("/")[-3:-1]) for path in table.rows().inputFiles()}
+    assert folders == {"v000004/snapshot", "v000005/delta"}
 
 
 def test_a_delivery_rewrites_only_the_months_it_touches(spark, tmp_path):
@@ -167,6 +195,60 @@ def test_history_merge_reads_partition_folders_and_odd_file_names(spark, tmp_pat
     assert values(loads.merge_loan_history(spark, str(tmp_path)), "loan_id", "branch_id") == [("L1", "B1")]
 
 
+def test_a_late_report_costs_one_row_until_its_month_is_due_for_a_rewrite(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(monthly_history, "MAX_PARTS", 2)
+    reports_of_month = [reported(number, f"L{number}", 0, 0) for number in range(500)]
+    data_dir, out = data_folder(tmp_path / "in", loan_history=reports_of_month), tmp_path / "out"
+    with work_done(spark) as work:
+        loads.merge_loan_history(spark, data_dir, str(out))
+    assert 500 <= work["shuffled"] < 550
+    for record_id in (900, 800):
+        land(data_dir, "loan_history", [reported(record_id, "L7", 0, record_id)])
+        merged = loads.merge_loan_history(spark, data_dir, str(out))
+        assert (merged.count(), values(merged.where("dpd > 0"), "dpd")) == (500, [(900,)])
+    assert [stored_rows(out / f"v00000{version}") for version in range(3)] == [500, 1, 500]
+    assert all("v000002" in path for path in merged.inputFiles())
+
+
+def test_reports_read_what_the_merges_keep(spark, odd_dir, tmp_path):
+    loads.merge_loan_history(spark, odd_dir, str(tmp_path / "history"))
+    matrix = analyses.roll_rate_matrix(spark, str(tmp_path / "history"))
+    assert_matches_sql(matrix, sql_statement(analyses.roll_rate_matrix), odd_dir)
+
+    book = loads.upsert_loan_book(spark, odd_dir, str(tmp_path / "book"))
+    plain = data_folder(tmp_path / "plain", loan_book=[row.asDict() for row in book.collect()])
+    summary = reports.dpd_bucket_summary(spark, str(tmp_path / "book"))
+    assert_matches_sql(summary, sql_statement(reports.dpd_bucket_summary), plain)
+
+
+def test_a_refresh_from_merges_resumes_and_the_next_one_starts_from_its_tables(spark, tmp_path):
+    tables = {"loan_book": [booked("L1"), booked("L2")], "borrowers": [customer()], "loan_history": timeline("L1", [0])}
+    first = data_folder(tmp_path / "first", loan_staging=[staged("L2", dpd=70), staged("L3", loan_amount=5)], **tables)
+    out = tmp_path / "out"
+    with stopping_at("stages/loan_book"):
+        refresh.refresh_from_merges(spark, first, str(out))
+    merged = data_files(out / "loan_book")
+    assert not Versions(spark, str(out / "runs")).complete()
+    account = refresh.refresh_from_merges(spark, first, str(out))
+    assert values(account) == [("Current", 2, 1, 0, 1, 2, 200_000, 100_005), ("SMA-2", 0, 0, 1, 0, 1, 0, 100_000)]
+    assert data_files(out / "loan_book") == merged
+
+    extract = [staged("L4", dpd=80, customer_id="C9", customer_name="New Test"), staged("L5", age=None)]
+    second = data_folder(tmp_path / "second", loan_staging=extract, loan_history=[reported(9, "L1", 1, 95)])
+    account = refresh.refresh_from_merges(spark, second, str(out))
+    assert values(account) == [("Current", 2, 0, 0, 0, 2, 100_005, 100_005), ("SMA-2", 1, 1, 0, 0, 2, 100_000, 200_000)]
+
+    def published(name, *columns):
+        return sorted(values(spark.read.parquet(str(out / "runs/v000001/reports" / name)), *columns))
+
+    assert len(list(out.glob("runs/v000001/reports/*/_SUCCESS"))) == 21
+    assert published("npa_early_warning", "loan_id", "customer_name") == [("L2", "Ana Test"), ("L4", "New Test")]
+    assert published("roll_rate_matrix") == [("Current", "NPA", 1, 100.0)]
+    assert ("total", 4) in published("measures", "slice_level", "loan_count")
+    rejected = spark.read.parquet(f"{Versions(spark, str(out / 'loan_book')).latest()}/rejected_loans")
+    assert values(rejected, "loan_id", "reason") == [("L5", "missing age")]
+
+
 def test_report_pack_can_be_made_from_a_loaded_warehouse(spark, tmp_path):
     warehouse = Versions(spark, str(tmp_path / "warehouse"))
     loads.load_star_schema(spark, data_folder(tmp_path / "in", loan_staging=[staged(dpd=70)]), warehouse.root)
