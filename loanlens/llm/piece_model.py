@@ -18,6 +18,7 @@ from loanlens.llm.texts import Words, raw_bytes
 
 SPACE_MARK = "▁"
 MAX_WORD_BYTES = 1024
+TEXTS_AT_ONCE = 256
 NEVER_MERGED = 2**31 - 1
 
 
@@ -44,14 +45,35 @@ class WordCutter:
 
 
 @dataclass(frozen=True)
-class PieceModel:
-    """``pieces`` has a row per piece that encoding can give, and ``surfaces`` the bytes that each id stands for."""
+class Decoder:
+    """``surfaces`` holds the bytes that each id stands for."""
 
-    pieces: pa.Table
     surfaces: pa.BinaryArray
     first_byte_id: int
     unknown_id: int
+
+    def decode(self, lists: pa.ListArray) -> pa.StringArray:
+        """The text of each list of ids, without the leading space that encoding adds."""
+        texts, sizes = [], np.diff(raw_bytes(self.surfaces)[1])
+        own_spaces = (self.unknown_id, self.first_byte_id + ord(" "))
+        for part in (lists[start : start + TEXTS_AT_ONCE] for start in range(0, len(lists), TEXTS_AT_ONCE)):
+            numbers = part.flatten().fill_null(self.unknown_id).to_numpy()
+            numbers = np.where((numbers >= 0) & (numbers < len(sizes)), numbers, self.unknown_id)
+            data, bounds = raw_bytes(self.surfaces.take(numbers))
+            for start, stop in pairwise([0, *np.cumsum(part.value_lengths().fill_null(0)).tolist()]):
+                content = data[bounds[start] : bounds[stop]].tobytes()
+                first = next((number for number in numbers[start:stop] if sizes[number]), None)
+                texts.append((content if first in own_spaces else content.removeprefix(b" ")).decode(errors="replace"))
+        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+
+
+@dataclass(frozen=True)
+class PieceModel:
+    """``pieces`` has a row per piece that encoding can give."""
+
+    pieces: pa.Table
     cutter: WordCutter
+    decoder: Decoder
 
 
 def _merge_history(piece: str, ranks: dict[str, int]) -> dict | None:
@@ -102,4 +124,5 @@ def load_piece_model(path: str) -> PieceModel:
     for piece, i in plain.items():
         surfaces[i] = piece.encode()
         can_cut[[left << 8 | right for left, right in pairwise(surfaces[i])]] = False
-    return PieceModel(pieces, pa.array(surfaces, pa.binary()), first_byte_id, model.unk_id(), WordCutter(can_cut))
+    decoder = Decoder(pa.array(surfaces, pa.binary()), first_byte_id, model.unk_id())
+    return PieceModel(pieces, WordCutter(can_cut), decoder)

@@ -127,5 +127,4 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document as SentencePiece ids, and tell whether decoding them gives its text back."""
     model = load_piece_model(tokenizer_file(PIECE_MODEL))
     encoded = sentence_pieces.encode_pieces(read_corpus_table(spark, data_dir), model)
-    round_trip = sentence_pieces.decoded("ids", model) == F.col("text")
-    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_ids"), round_trip.alias("round_trip"))
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_ids"), "round_trip")

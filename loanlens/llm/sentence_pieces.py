@@ -7,7 +7,6 @@ the tasks as a broadcast of bounded size, and all others through a join.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +16,12 @@ from pyspark.sql import functions as F
 
 from loanlens.llm.piece_model import PieceModel, WordCutter
 from loanlens.llm.staging import store
-from loanlens.llm.texts import Words, hash_strings, raw_bytes, slices, whole_text
+from loanlens.llm.texts import Words, hash_strings, slices, whole_text
 from loanlens.llm.tokens import packed_ids
 from loanlens.storage import scratch
 
-BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 32 << 20
 CHARACTERS_PER_TASK = 250_000
-WORD_SLICE_BYTES = 4 << 20
 
 # ``edges`` is ordered by start, and ``firsts[p]`` is the place, from 1, of the first edge that starts at position p. A
 # path is its end, its score and the places of its edges. At each position the best path that ends there is extended by
@@ -85,14 +83,14 @@ def _spell(words: DataFrame, model: PieceModel) -> DataFrame:
     lattices = edges.groupBy(*words.columns).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     firsts = "filter(sequence(1, size(edges) + 1), i -> i > size(edges) OR edges[i - 1].stop = edges[i - 1].start + 1)"
     in_bytes = "regexp_extract_all(hex(substr(word, edges[i - 1].stop, 1)), '..', 0)"
-    byte_ids = f"transform({in_bytes}, byte -> {model.first_byte_id} + int(conv(byte, 16, 10)))"
+    byte_ids = f"transform({in_bytes}, byte -> {model.decoder.first_byte_id} + int(conv(byte, 16, 10)))"
     ids = f"flatten(transform({_VITERBI}, i -> if(edges[i - 1].id IS NULL, {byte_ids}, array(edges[i - 1].id))))"
     return lattices.withColumn("firsts", F.expr(firsts)).select(*words.columns, F.expr(ids).alias("ids"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch], cutter: WordCutter) -> Iterator[tuple[pa.RecordBatch, Words]]:
     for batch in batches:
-        for rows in slices(batch["text"], WORD_SLICE_BYTES):
+        for rows in slices(batch["text"]):
             yield batch[rows], cutter.words(batch["text"][rows].cast(pa.string()))
 
 
@@ -138,16 +136,17 @@ def _look_up(words: pa.StringArray, index: tuple[np.ndarray, pa.StringArray, pa.
 def encode_pieces(
     docs: DataFrame, model: PieceModel, key: str = "doc_id", text: str = "text", broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``text`` and the ``ids`` that SentencePiece gives for the whole text.
+    """Each row's ``doc_id``, the ``ids`` that SentencePiece gives for its text, and whether they ``round_trip`` to it.
 
-    A null or empty text is returned as empty, with no ids. Every row counts, also a repeated one or one without a key;
+    A null text counts as empty, and so has no ids. Every row counts, also a repeated one or one without a key;
     other columns are ignored. A run of more than ``MAX_WORD_BYTES`` without a place where all pieces end is encoded in
     parts of that size: it decodes to the same text, but its ids may differ from SentencePiece's own.
     ``broadcast_bytes`` bounds the broadcast of common words, and does not change the result.
     """
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), whole_text(text).alias("text"))
     # Rare words are delivered to this address. Rows that share one merely get words that they do not need.
-    addressed, cutter = texts.withColumn("address", F.xxhash64("doc_id", "text")), model.cutter
+    addressed = texts.withColumn("address", F.xxhash64("doc_id", "text"))
+    cutter, decoder = model.cutter, model.decoder
 
     def list_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, words in _cut(batches, cutter):
@@ -163,7 +162,9 @@ def encode_pieces(
             if spellings.null_count:
                 rare_words, rare_ids = batch["rare"].flatten().flatten()
                 spellings = pc.coalesce(spellings, _packed(rare_ids).take(pc.index_in(words.vocabulary, rare_words)))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "text": batch["text"], "ids": words.spell(spellings)})
+            ids = words.spell(spellings)
+            round_trip = pc.equal(decoder.decode(ids), batch["text"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "round_trip": round_trip})
 
     with scratch(docs.sparkSession) as keep:
         lexicon = store(_spell(store(_word_counts(texts, cutter), "words"), model), "lexicon")
@@ -174,7 +175,7 @@ def encode_pieces(
             spelled = store(wanted.distinct().join(lexicon.drop("uses"), "word"), "spelled")
             rare = keep(spelled.groupBy("address").agg(F.collect_list(F.struct("word", "ids")).alias("rare")), "rare")
             texts = addressed.join(rare, "address", "left")
-    return texts.mapInArrow(assemble, "doc_id long, text string, ids array<int>")
+    return texts.mapInArrow(assemble, "doc_id long, ids array<int>, round_trip boolean")
 
 
 def decoded(ids: str, model: PieceModel) -> Column:
@@ -183,19 +184,9 @@ def decoded(ids: str, model: PieceModel) -> Column:
     Decoding undoes encoding, except that the mark ``▁`` in a text comes back as a space. Control ids give nothing, null
     ids and those outside the vocabulary the model's sign for the unknown, and invalid bytes U+FFFD.
     """
-    surfaces, unknown_id, space_byte_id = model.surfaces, model.unknown_id, model.first_byte_id + ord(" ")
+    decoder = model.decoder
 
     def decode(lists: pa.Array) -> pa.Array:
-        texts, sizes = [], np.diff(raw_bytes(surfaces)[1])
-        for part in (lists[start : start + 256] for start in range(0, len(lists), 256)):
-            numbers = part.flatten().fill_null(unknown_id).to_numpy()
-            numbers = np.where((numbers >= 0) & (numbers < len(surfaces)), numbers, unknown_id)
-            data, bounds = raw_bytes(surfaces.take(numbers))
-            for start, stop in pairwise([0, *np.cumsum(part.value_lengths().fill_null(0)).tolist()]):
-                content = data[bounds[start] : bounds[stop]].tobytes()
-                first = next((number for number in numbers[start:stop] if sizes[number]), None)
-                added_space = first not in (unknown_id, space_byte_id) and content.startswith(b" ")
-                texts.append(content[added_space:].decode(errors="replace"))
-        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+        return decoder.decode(lists)
 
     return F.arrow_udf(decode, "string")(ids)
