@@ -1,8 +1,9 @@
 """A SentencePiece vocabulary as a table of pieces, with what tasks need to cut texts into words and to decode ids.
 
-In a byte-pair model the best-scoring path is not the one that merging gives. Merging gives the only path on which no
-two neighbouring pieces would have merged across their border before both were complete. To tell that, each piece
-records where its last merge joined it, and until which rank each of its prefixes and suffixes stood alone at its edge.
+In a unigram model a text takes the path of pieces with the highest score. In a byte-pair model that is not the path
+that merging gives. Merging gives the only path on which no two neighbouring pieces would have merged across their
+border before both were complete. To tell that, each piece records where its last merge joined it (``joint``), and until
+which rank each of its prefixes (``heads``) and suffixes (``tails``) stood alone at its edge.
 """
 
 from dataclasses import dataclass
@@ -93,29 +94,30 @@ def _merge_history(piece: str, ranks: dict[str, int]) -> dict | None:
     return {"rank": ranks[piece], "joint": joint, "heads": heads, "tails": tails}
 
 
+def piece_table(ids: dict[str, int], scores: dict[str, float]) -> pa.Table:
+    """The pieces that encoding can give. Scores that are all whole numbers are a byte-pair model's order of merges."""
+    if all(score.is_integer() for score in scores.values()):
+        rank_of_score = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
+        ranks = {piece: rank_of_score[score] for piece, score in scores.items()}
+        traits = {piece: _merge_history(piece, ranks) for piece in ids}
+    else:
+        traits = {piece: {"score": score} for piece, score in scores.items()}
+    rows = [{"piece": piece, "id": ids[piece], "score": 0.0} | known for piece, known in traits.items() if known]
+    number, numbers = pa.int32(), pa.list_(pa.int32())
+    types = {"piece": pa.string(), "id": number, "score": pa.float64(), "rank": number, "joint": number}
+    return pa.Table.from_pylist(rows, pa.schema(types | {"heads": numbers, "tails": numbers}))
+
+
 @cache
 def load_piece_model(path: str) -> PieceModel:
-    """Read a byte-pair model file. It must fall back on bytes, add a leading space, and not normalise the text."""
+    """Read a model file. The model must fall back on bytes, add a leading space, and not normalise the text."""
     model = SentencePieceProcessor(model_file=path)
     ids = range(model.vocab_size())
     special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
     plain = {model.id_to_piece(i).replace(SPACE_MARK, " "): i for i in ids if not any(test(i) for test in special)}
-    scores = {piece: model.get_score(i) for piece, i in plain.items()}
     first_byte_id, probe = model.piece_to_id("<0x00>"), "ﬁ  A\t "
-    keeps_text = model.normalize(probe).replace(SPACE_MARK, " ") == f" {probe}"
-    if not (keeps_text and model.is_byte(first_byte_id) and all(score.is_integer() for score in scores.values())):
-        raise ValueError(f"{path} is not a byte-pair model with byte fallback and without normalisation")
-
-    rank_of_score = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
-    ranks = {piece: rank_of_score[score] for piece, score in scores.items()}
-    rows = [
-        {"piece": piece, "id": i, "score": scores[piece], **history}
-        for piece, i in plain.items()
-        if (history := _merge_history(piece, ranks))
-    ]
-    number, numbers = pa.int32(), pa.list_(pa.int32())
-    types = {"piece": pa.string(), "id": number, "score": pa.float64(), "rank": number, "joint": number}
-    pieces = pa.Table.from_pylist(rows, pa.schema(types | {"heads": numbers, "tails": numbers}))
+    if model.normalize(probe).replace(SPACE_MARK, " ") != f" {probe}" or not model.is_byte(first_byte_id):
+        raise ValueError(f"{path} is not a model with byte fallback and without normalisation")
 
     surfaces = [b""] * len(ids)
     surfaces[model.unk_id()] = model.decode([model.unk_id()]).encode()
@@ -124,5 +126,6 @@ def load_piece_model(path: str) -> PieceModel:
     for piece, i in plain.items():
         surfaces[i] = piece.encode()
         can_cut[[left << 8 | right for left, right in pairwise(surfaces[i])]] = False
+    pieces = piece_table(plain, {piece: model.get_score(i) for piece, i in plain.items()})
     decoder = Decoder(pa.array(surfaces, pa.binary()), first_byte_id, model.unk_id())
     return PieceModel(pieces, WordCutter(can_cut), decoder)

@@ -2,7 +2,7 @@
 
 The corpus is reduced to its distinct words. Their substrings up to the length of the longest piece are joined to the
 piece table, the matches are grouped by word as the edges of its lattice, and Spark's ``aggregate`` folds the Viterbi
-recursion over the word's positions. Documents are then put together from their words' ids: the commonest words reach
+recursion over them. Documents are then put together from their words' ids: the commonest words reach
 the tasks as a broadcast of bounded size, and all others through a join.
 """
 
@@ -21,43 +21,38 @@ from loanlens.llm.tokens import packed_ids
 from loanlens.storage import scratch
 
 BROADCAST_BYTES = 32 << 20
+UNKNOWN_PENALTY = 10
 CHARACTERS_PER_TASK = 250_000
 
-# ``edges`` is ordered by start, and ``firsts[p]`` is the place, from 1, of the first edge that starts at position p. A
-# path is its end, its score and the places of its edges. At each position the best path that ends there is extended by
-# each edge that starts there, unless a crossing piece would have been merged from the ends of both. The ``transform``
-# calls over arrays of one element name a value for reuse.
+# ``edges`` is ordered by stop and start. ``best[p]`` holds the score of the best path to position p and the place of
+# its last edge. Edge i extends the best path to its start if that scores higher than the best so far, and if no piece
+# would have been merged across their border first. Such a piece lies between the two in this order. A single character
+# is the last edge to its stop, and needs no test if it is still wanted.
 _VITERBI = """
 aggregate(
-  sequence(0, length(word) - 1),
-  array(named_struct('stop', 0, 'score', 0D, 'places', cast(array() AS array<int>))),
-  (paths, p) -> concat(
-    filter(paths, path -> path.stop > p),
-    transform(array(array_max(filter(paths, path -> path.stop = p))), best ->
-      transform(array(edges[if(p = 0, 0, element_at(best.places, -1) - 1)]), last ->
-        transform(
-          array(filter(
-            slice(edges, firsts[last.start], firsts[p] - firsts[last.start]),
-            e -> e.start + e.joint = p AND last.tails[e.joint - 1] > e.rank
-          )),
-          crossing -> transform(
-            filter(
-              sequence(firsts[p], firsts[p + 1] - 1),
-              i -> NOT exists(
-                crossing, e -> e.stop <= edges[i - 1].stop AND edges[i - 1].heads[e.stop - p - 1] >= e.rank
-              )
-            ),
-            i -> named_struct(
-              'stop', edges[i - 1].stop,
-              'score', best.score + edges[i - 1].score,
-              'places', concat(best.places, array(i))
-            )
-          )
-        )[0]
-      )[0]
-    )[0]
-  ),
-  paths -> array_max(paths).places
+  sequence(0, size(edges) - 1),
+  array(named_struct('score', 0D, 'place', -1)),
+  (best, i) -> CASE
+    WHEN size(best) > edges[i].stop AND best[edges[i].start].score + edges[i].score <= element_at(best, -1).score
+      THEN best
+    WHEN edges[i].joint > 0 AND edges[i].start > 0 AND exists(
+      slice(edges, best[edges[i].start].place + 2, i - best[edges[i].start].place - 1),
+      across -> across.start + across.joint = edges[i].start
+        AND get(edges[best[edges[i].start].place].tails, across.joint - 1) > across.rank
+        AND edges[i].heads[across.stop - edges[i].start - 1] >= across.rank
+    )
+      THEN best
+    ELSE array_append(
+      slice(best, 1, edges[i].stop), named_struct('score', best[edges[i].start].score + edges[i].score, 'place', i)
+    )
+  END
+)
+"""
+_BACKTRACK = """
+aggregate(
+  reverse(slice(best.place, 2, size(best) - 2)),
+  array(element_at(best, -1).place),
+  (path, i) -> if(edges[i].stop = edges[path[0]].start, concat(array(i), path), path)
 )
 """
 
@@ -71,7 +66,8 @@ def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
     substrings = spans.withColumn("piece", F.expr("substr(word, start + 1, stop - start)"))
     # The vocabulary's size is fixed by the model file.
     matches = substrings.join(F.broadcast(words.sparkSession.createDataFrame(model.pieces)), "piece", "left")
-    edge = F.struct("start", "stop", "id", F.expr("coalesce(score, 0D) AS score"), "rank", "joint", "heads", "tails")
+    score = F.coalesce("score", F.lit(pc.min(model.pieces["score"]).as_py() - UNKNOWN_PENALTY))
+    edge = F.struct("stop", "start", "id", score.alias("score"), "rank", "joint", "heads", "tails")
     return matches.where("id IS NOT NULL OR stop = start + 1").select(*words.columns, edge.alias("edge"))
 
 
@@ -81,11 +77,10 @@ def _spell(words: DataFrame, model: PieceModel) -> DataFrame:
     tasks = max(characters // CHARACTERS_PER_TASK + 1, words.sparkSession.sparkContext.defaultParallelism)
     edges = _edges(words.repartition(tasks, "word"), model)
     lattices = edges.groupBy(*words.columns).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    firsts = "filter(sequence(1, size(edges) + 1), i -> i > size(edges) OR edges[i - 1].stop = edges[i - 1].start + 1)"
-    in_bytes = "regexp_extract_all(hex(substr(word, edges[i - 1].stop, 1)), '..', 0)"
+    in_bytes = "regexp_extract_all(hex(substr(word, edges[i].stop, 1)), '..', 0)"
     byte_ids = f"transform({in_bytes}, byte -> {model.decoder.first_byte_id} + int(conv(byte, 16, 10)))"
-    ids = f"flatten(transform({_VITERBI}, i -> if(edges[i - 1].id IS NULL, {byte_ids}, array(edges[i - 1].id))))"
-    return lattices.withColumn("firsts", F.expr(firsts)).select(*words.columns, F.expr(ids).alias("ids"))
+    ids = f"flatten(transform({_BACKTRACK}, i -> if(edges[i].id IS NULL, {byte_ids}, array(edges[i].id))))"
+    return lattices.withColumn("best", F.expr(_VITERBI)).select(*words.columns, F.expr(ids).alias("ids"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch], cutter: WordCutter) -> Iterator[tuple[pa.RecordBatch, Words]]:
