@@ -115,8 +115,10 @@ def write_shards(rows: DataFrame, path: str, key: str = "doc_id", max_bytes: int
     with scratch(rows.sparkSession):
         directory = build_directory(rows, key, max_bytes)
         assigned = assign_shards(rows, directory, key)
-        # With more partitions than shards, few tasks have to write more than one.
-        by_shard = assigned.repartition(4 * directory.count() + 1, "shard_id")
+        # A shard's first bits number its task, so that only shards of unusual depth have to share one.
+        bits = directory.count().bit_length()
+        first_bits = F.rpad(F.substr(F.bin("shard_id"), F.lit(2)), bits, "0")
+        by_shard = assigned.repartitionById(1 << bits, F.conv(first_bits, 2, 10).cast("int"))
         stored = write_table(by_shard, f"{path}/shards", partition_by="shard_id")
         write_table(directory, f"{path}/directory")
     return stored
