@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loanlens.llm.piece_model import PieceModel, WordCutter
 from loanlens.llm.staging import store
-from loanlens.llm.texts import Words, hash_strings, slices, whole_text
+from loanlens.llm.texts import Words, compressed, decompress, hash_strings, slices, whole_text
 from loanlens.llm.tokens import packed_ids
 from loanlens.storage import scratch
 
@@ -85,8 +85,10 @@ def _spell(words: DataFrame, model: PieceModel) -> DataFrame:
 
 def _cut(batches: Iterator[pa.RecordBatch], cutter: WordCutter) -> Iterator[tuple[pa.RecordBatch, Words]]:
     for batch in batches:
-        for rows in slices(batch["text"]):
-            yield batch[rows], cutter.words(batch["text"][rows].cast(pa.string()))
+        is_packed = "packed" in batch.column_names
+        for rows in slices(batch["packed" if is_packed else "text"]):
+            part = batch[rows].append_column("text", decompress(batch["packed"][rows])) if is_packed else batch[rows]
+            yield part, cutter.words(part["text"].cast(pa.string()))
 
 
 def _word_counts(texts: DataFrame, cutter: WordCutter) -> DataFrame:
@@ -169,7 +171,7 @@ def encode_pieces(
             wanted = addressed.select("address", "text").mapInArrow(list_rare, "address long, word string")
             spelled = store(wanted.distinct().join(lexicon.drop("uses"), "word"), "spelled")
             rare = keep(spelled.groupBy("address").agg(F.collect_list(F.struct("word", "ids")).alias("rare")), "rare")
-            texts = addressed.join(rare, "address", "left")
+            texts = addressed.withColumn("packed", compressed("text")).drop("text").join(rare, "address", "left")
     return texts.mapInArrow(assemble, "doc_id long, ids array<int>, round_trip boolean")
 
 

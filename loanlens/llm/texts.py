@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +39,20 @@ def map_texts(compute: Callable[[pa.StringArray], pa.Array], result_type: str, t
     return F.arrow_udf(apply, result_type)(whole_text(text))
 
 
+def compressed(text: str) -> Column:
+    """A text as Zstandard bytes, which take less room in a shuffle than Spark's default codec leaves of prose."""
+
+    def compress(texts: pa.StringArray) -> pa.Array:
+        return pa.array(map(zstandard.ZstdCompressor().compress, texts.cast(pa.binary()).to_pylist()), pa.binary())
+
+    return map_texts(compress, "binary", text)
+
+
+def decompress(packed: pa.Array) -> pa.Array:
+    """The texts that ``compressed`` was given."""
+    return pa.array(map(zstandard.ZstdDecompressor().decompress, (each.as_py() for each in packed)), pa.string())
+
+
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array end to end, and the offsets that bound its values. Nothing is copied."""
     _, offsets, data = values.buffers()
