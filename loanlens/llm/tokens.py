@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from loanlens.llm.texts import slices, split_words, whole_text
 
-CACHE_BYTES = 32 << 20
+CACHE_BYTES = 48 << 20
 WORD_SLICE_BYTES = 4 << 20
 PLAIN_SLICE_BYTES = 256 << 10
 
@@ -30,7 +30,7 @@ def packed_ids(ids: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
 
 
 class _Encoder:
-    """A task's tokenizer, with the spellings of the words that it has met."""
+    """A worker's tokenizer, with the spellings of the words that it has met."""
 
     def __init__(self, definition: str):
         # Spark already runs one task per core.
@@ -53,7 +53,10 @@ class _Encoder:
             half = len(self.words) // 2
             self.words, self.spellings = self.words[:half], self.spellings[:half]
         words = split_words(texts)
-        places = pc.index_in(words.vocabulary, self.words).fill_null(-1).to_numpy().copy()
+        # The few new words are hashed and the many known ones probe them, which is cheaper than the other way round.
+        codes = pc.index_in(self.words, words.vocabulary)
+        places = np.full(len(words.vocabulary), -1)
+        places[codes.drop_null().to_numpy()] = pc.indices_nonzero(codes.is_valid()).to_numpy()
         unknown = words.vocabulary.filter(places < 0)
         places[places < 0] = len(self.words) + np.arange(len(unknown))
         ids = self.encode(unknown)
@@ -92,16 +95,18 @@ def token_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` as little-endian 32-bit integers. A null
     or empty text gives the end id alone. Every row counts, also a repeated one or one without a key; other columns are
-    ignored. ``by_word`` tokenizes each distinct word of a task once, which is several times faster, and gives the same
+    ignored. ``by_word`` tokenizes a word once per worker, which is several times faster, and gives the same
     ids if the tokenizer drops white space.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    # A worker keeps its copy of a broadcast from task to task, and with it the encoder that it adds to that copy.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
+        encode = encoder.encode_by_word if by_word else encoder.encode
         for batch in batches:
-            encoder = encoder or _Encoder(definition.value)
-            encode = encoder.encode_by_word if by_word else encoder.encode
             for part in slices(batch["text"], WORD_SLICE_BYTES):
                 yield _pieces(batch["doc_id"][part], encode(batch["text"][part].cast(pa.string())), end_id, max_tokens)
 
