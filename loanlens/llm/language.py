@@ -62,13 +62,14 @@ class LanguageModel:
     def classify(self, texts: pa.StringArray, min_margin: float) -> pa.StructArray:
         """The best language of each text, its margin over the runner-up, and whether that is too narrow."""
         languages, plain = sorted(self.dictionaries), _plain(texts)
-        known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(languages)
+        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        known = has_letter & bool(languages)
         sizes = [_compressed_sizes(plain, self.dictionaries[language]) for language in languages]
         sizes = np.array([*(sizes or [np.ones(len(plain))]), np.full(len(plain), np.inf)])
         smallest, runner_up = np.sort(sizes, axis=0)[:2]
         margin = np.where(known, 1 - smallest / runner_up, 0.0)
         best = pa.array([*languages, UNDETERMINED]).take(np.where(known, sizes.argmin(axis=0), len(languages)))
-        rejected = ~known | (margin < min_margin)
+        rejected = ~has_letter | (known & (margin < min_margin))
         return pa.StructArray.from_arrays([best, margin, rejected], ["lang_pred", "score", "rejected"])
 
 
@@ -118,7 +119,8 @@ def with_language(
 
     The score, from 0 to 1, is the share of bytes that the best dictionary saves over the second best; the text is
     rejected if that is below ``min_margin``. Ties go to the first language by name. A text that is null or has no
-    letter, or any text under a model without languages, is ``und``, scores 0 and is rejected. Nothing is shuffled.
+    letter is ``und``, scores 0 and is rejected. A model without languages says ``und`` to the others too, but has no
+    ground to reject them. Every row is kept, and nothing is shuffled.
     """
     verdict = _verdict(model, min_margin, text)
     return docs.withColumns({name: verdict[name] for name in ("lang_pred", "score", "rejected")})
