@@ -20,6 +20,7 @@ from loanlens.llm.texts import Words, raw_bytes
 SPACE_MARK = "▁"
 MAX_WORD_BYTES = 1024
 TEXTS_AT_ONCE = 256
+UNKNOWN_PENALTY = 10
 NEVER_MERGED = 2**31 - 1
 
 
@@ -70,9 +71,10 @@ class Decoder:
 
 @dataclass(frozen=True)
 class PieceModel:
-    """``pieces`` has a row per piece that encoding can give."""
+    """``pieces`` is the ``piece_table``, and ``characters`` has the ids of the pieces of one character."""
 
     pieces: pa.Table
+    characters: dict[str, int]
     cutter: WordCutter
     decoder: Decoder
 
@@ -95,16 +97,21 @@ def _merge_history(piece: str, ranks: dict[str, int]) -> dict | None:
 
 
 def piece_table(ids: dict[str, int], scores: dict[str, float]) -> pa.Table:
-    """The pieces that encoding can give. Scores that are all whole numbers are a byte-pair model's order of merges."""
+    """The pieces of several characters that encoding can give, each with the ``gain`` in score over its characters.
+
+    Scores that are all whole numbers are a byte-pair model's order of merges instead.
+    """
+    longer = [piece for piece in ids if len(piece) > 1]
     if all(score.is_integer() for score in scores.values()):
         rank_of_score = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
         ranks = {piece: rank_of_score[score] for piece, score in scores.items()}
-        traits = {piece: _merge_history(piece, ranks) for piece in ids}
+        traits = {piece: _merge_history(piece, ranks) for piece in longer}
     else:
-        traits = {piece: {"score": score} for piece, score in scores.items()}
-    rows = [{"piece": piece, "id": ids[piece], "score": 0.0} | known for piece, known in traits.items() if known]
+        unknown = min(scores.values()) - UNKNOWN_PENALTY
+        traits = {piece: {"gain": scores[piece] - sum(scores.get(each, unknown) for each in piece)} for piece in longer}
+    rows = [{"piece": piece, "id": ids[piece], "gain": 0.0} | known for piece, known in traits.items() if known]
     number, numbers = pa.int32(), pa.list_(pa.int32())
-    types = {"piece": pa.string(), "id": number, "score": pa.float64(), "rank": number, "joint": number}
+    types = {"piece": pa.string(), "id": number, "gain": pa.float64(), "rank": number, "joint": number}
     return pa.Table.from_pylist(rows, pa.schema(types | {"heads": numbers, "tails": numbers}))
 
 
@@ -128,4 +135,5 @@ def load_piece_model(path: str) -> PieceModel:
         can_cut[[left << 8 | right for left, right in pairwise(surfaces[i])]] = False
     pieces = piece_table(plain, {piece: model.get_score(i) for piece, i in plain.items()})
     decoder = Decoder(pa.array(surfaces, pa.binary()), first_byte_id, model.unk_id())
-    return PieceModel(pieces, WordCutter(can_cut), decoder)
+    characters = {piece: i for piece, i in plain.items() if len(piece) == 1}
+    return PieceModel(pieces, characters, WordCutter(can_cut), decoder)

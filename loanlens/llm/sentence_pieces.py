@@ -2,8 +2,8 @@
 
 The corpus is reduced to its distinct words. Their substrings up to the length of the longest piece are joined to the
 piece table, the matches are grouped by word as the edges of its lattice, and Spark's ``aggregate`` folds the Viterbi
-recursion over them. Documents are then put together from their words' ids: the commonest words reach
-the tasks as a broadcast of bounded size, and all others through a join.
+recursion over them. Documents are then put together from their words' ids: the commonest words reach the tasks as a
+broadcast of bounded size, and all others through a join.
 """
 
 from collections.abc import Iterator
@@ -21,66 +21,92 @@ from loanlens.llm.tokens import packed_ids
 from loanlens.storage import scratch
 
 BROADCAST_BYTES = 32 << 20
-UNKNOWN_PENALTY = 10
 CHARACTERS_PER_TASK = 250_000
 
-# ``edges`` is ordered by stop and start. ``best[p]`` holds the score of the best path to position p and the place of
-# its last edge. Edge i extends the best path to its start if that scores higher than the best so far, and if no piece
-# would have been merged across their border first. Such a piece lies between the two in this order. A single character
-# is the last edge to its stop, and needs no test if it is still wanted.
+# The edges are the pieces of two or more characters, ordered by stop and start behind an empty one at position 0.
+# Single characters fill the gaps of a path, so an edge counts by its ``gain`` over its characters. ``best[p]`` holds
+# the gain of the best path to position p, and the place of its last edge. Edge i extends the best path to its start if
+# that gains more, and if no piece would have been merged across their border first. Such a piece lies between the two
+# in this order.
 _VITERBI = """
 aggregate(
   sequence(0, size(edges) - 1),
-  array(named_struct('score', 0D, 'place', -1)),
+  array(named_struct('gain', 0D, 'place', 0)),
   (best, i) -> CASE
-    WHEN size(best) > edges[i].stop AND best[edges[i].start].score + edges[i].score <= element_at(best, -1).score
-      THEN best
-    WHEN edges[i].joint > 0 AND edges[i].start > 0 AND exists(
-      slice(edges, best[edges[i].start].place + 2, i - best[edges[i].start].place - 1),
-      across -> across.start + across.joint = edges[i].start
-        AND get(edges[best[edges[i].start].place].tails, across.joint - 1) > across.rank
-        AND edges[i].heads[across.stop - edges[i].start - 1] >= across.rank
+    WHEN size(best) > stops[i] AND borders[i] IS NOT NULL THEN best
+    WHEN borders[i] IS NULL AND {source}.gain + edges[i].gain <= {latest}.gain THEN best
+    WHEN borders[i] IS NOT NULL AND starts[i] > 0 AND exists(
+      sequence({source}.place + 1, i),
+      j -> borders[j] = starts[i]
+        AND edges[i].heads[stops[j] - starts[i] - 1] >= edges[j].rank
+        AND if(
+          stops[{source}.place] = starts[i],
+          get(edges[{source}.place].tails, borders[j] - starts[j] - 1) > edges[j].rank,
+          borders[j] - starts[j] = 1
+        )
+    ) THEN best
+    ELSE concat(
+      if(size(best) > stops[i], slice(best, 1, stops[i]), best),
+      array_repeat({latest}, stops[i] - size(best)),
+      array(named_struct('gain', {source}.gain + edges[i].gain, 'place', i))
     )
-      THEN best
-    ELSE array_append(
-      slice(best, 1, edges[i].stop), named_struct('score', best[edges[i].start].score + edges[i].score, 'place', i)
-    )
-  END
+  END,
+  best -> array_distinct(reverse(best.place))
 )
-"""
+""".format(source="coalesce(get(best, starts[i]), element_at(best, -1))", latest="element_at(best, -1)")
+
+# From the word's end backwards, each step takes the characters back to the next chosen edge, and that edge.
 _BACKTRACK = """
 aggregate(
-  reverse(slice(best.place, 2, size(best) - 2)),
-  array(element_at(best, -1).place),
-  (path, i) -> if(edges[i].stop = edges[path[0]].start, concat(array(i), path), path)
+  {chosen},
+  named_struct('start', length(word), 'ids', cast(array() AS array<int>)),
+  (path, i) -> if(stops[i] > path.start, path, named_struct(
+    'start', starts[i],
+    'ids', concat(
+      if(i = 0, array(), array(edges[i].id)),
+      if(stops[i] = path.start, array(), flatten(transform(sequence(stops[i] + 1, path.start), p -> {character_ids}))),
+      path.ids
+    )
+  )),
+  path -> path.ids
 )
 """
 
 
 def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
-    """A row per piece that occurs in a word, and per character that is no piece, which has no id."""
+    """A row per piece that occurs in a word. The word's last character, alone, stands for its empty edge."""
     longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py()
-    spans = words.withColumn("start", F.explode(F.expr("sequence(0, length(word) - 1)"))).withColumn(
-        "stop", F.explode(F.expr(f"sequence(start + 1, least(start + {longest}, length(word)))"))
-    )
+    starts = words.withColumn("size", F.length("word")).withColumn("start", F.explode(F.expr("sequence(0, size - 1)")))
+    stops = F.expr(f"sequence(least(start + 2, size), least(start + {longest}, size))")
+    spans = starts.withColumn("stop", F.explode(stops))
     substrings = spans.withColumn("piece", F.expr("substr(word, start + 1, stop - start)"))
     # The vocabulary's size is fixed by the model file.
     matches = substrings.join(F.broadcast(words.sparkSession.createDataFrame(model.pieces)), "piece", "left")
-    score = F.coalesce("score", F.lit(pc.min(model.pieces["score"]).as_py() - UNKNOWN_PENALTY))
-    edge = F.struct("stop", "start", "id", score.alias("score"), "rank", "joint", "heads", "tails")
+    ends = (F.when(F.isnull("id"), 0).otherwise(F.col(name)).alias(name) for name in ("stop", "start"))
+    border, gain = F.expr("start + joint AS border"), F.expr("coalesce(gain, 0D) AS gain")
+    edge = F.struct(*ends, border, gain, "id", "rank", "heads", "tails")
     return matches.where("id IS NOT NULL OR stop = start + 1").select(*words.columns, edge.alias("edge"))
 
 
+def _character_ids(model: PieceModel) -> str:
+    """The id of a word's character number ``p``, or else the ids of its bytes."""
+    characters, ids = "".join(model.characters).encode().hex(), ", ".join(map(str, model.characters.values()))
+    place = f"instr(string(x'{characters}'), substr(word, p, 1))"
+    in_bytes = "regexp_extract_all(hex(substr(word, p, 1)), '..', 0)"
+    byte_ids = f"transform({in_bytes}, byte -> {model.decoder.first_byte_id} + int(conv(byte, 16, 10)))"
+    return f"if({place} > 0, array(cast(split('{ids}', ', ') AS array<int>)[{place} - 1]), {byte_ids})"
+
+
 def _spell(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the ``ids`` of each distinct ``word``. Its edges are made in the task that groups them, not shuffled."""
     characters = words.agg(F.sum(F.length("word"))).first()[0] or 0
     tasks = max(characters // CHARACTERS_PER_TASK + 1, words.sparkSession.sparkContext.defaultParallelism)
     edges = _edges(words.repartition(tasks, "word"), model)
     lattices = edges.groupBy(*words.columns).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    in_bytes = "regexp_extract_all(hex(substr(word, edges[i].stop, 1)), '..', 0)"
-    byte_ids = f"transform({in_bytes}, byte -> {model.decoder.first_byte_id} + int(conv(byte, 16, 10)))"
-    ids = f"flatten(transform({_BACKTRACK}, i -> if(edges[i].id IS NULL, {byte_ids}, array(edges[i].id))))"
-    return lattices.withColumn("best", F.expr(_VITERBI)).select(*words.columns, F.expr(ids).alias("ids"))
+    # Behind a generator these arrays are built once; as plain columns they would be rebuilt at every use in the fold.
+    flat = F.struct(*(F.col(f"edges.{name}").alias(f"{name}s") for name in ("start", "stop", "border")))
+    ids = F.expr(_BACKTRACK.format(chosen=_VITERBI, character_ids=_character_ids(model)))
+    return lattices.select("*", F.inline_outer(F.array(flat))).select(*words.columns, ids.alias("ids"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch], cutter: WordCutter) -> Iterator[tuple[pa.RecordBatch, Words]]:
@@ -125,7 +151,10 @@ def _index(lexicon: pa.Table) -> tuple[np.ndarray, pa.StringArray, pa.BinaryArra
 def _look_up(words: pa.StringArray, index: tuple[np.ndarray, pa.StringArray, pa.BinaryArray]) -> pa.BinaryArray:
     """The packed ids of each word; null where the index does not have it."""
     hashes, known, spellings = index
-    places = np.searchsorted(hashes, hash_strings(words))
+    wanted, places = hash_strings(words), np.empty(len(words), np.int64)
+    # Searching in order of hash keeps the search within the processor's cache.
+    order = np.argsort(wanted)
+    places[order] = np.searchsorted(hashes, wanted[order])
     places = pa.array(places, mask=places == len(hashes))
     return spellings.take(pc.if_else(pc.equal(known.take(places), words), places, None))
 
