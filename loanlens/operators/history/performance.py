@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.ageing import is_delinquent
-from loanlens.functions.money import share
+from loanlens.functions.money import amount_of, share
 from loanlens.functions.periods import (
     in_adjacent_period,
     month_label,
@@ -45,7 +45,7 @@ def agent_quartile_migration(history: DataFrame, tiles: int = 4) -> DataFrame:
     by = ["agent_id", quarter_number("month").alias("quarter")]
     rates = (
         summarise(observations(history), by, ["billed_total", "paid_total"])
-        .where(F.col("agent_id").isNotNull() & (F.col("billed_total") > 0))
+        .where(F.col("agent_id").isNotNull() & (amount_of("billed_total") > 0))
         .select("agent_id", "quarter", share("paid_total", "billed_total").alias("recovery_rate_pct"))
     )
     timeline = Window.partitionBy("agent_id").orderBy("quarter")

@@ -29,7 +29,9 @@ NAMES_IN_WAREHOUSE = {
 def merged_versions(spark: SparkSession, data_dir: str, name: str) -> Versions | None:
     """The versions that merges have left of a table, in the data folder itself or in a subfolder of its name."""
     places = (Versions(spark, root) for root in (data_dir, f"{data_dir}/{name}") if name in MERGED_TABLES)
-    return next((versions for versions in places if versions.is_declared(name)), None)
+    declared = (versions for versions in places if versions.is_declared(name))
+    # The history starts out empty, and the other tables with their first snapshot.
+    return next((versions for versions in declared if name == "loan_history" or versions.complete()), None)
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -71,7 +71,7 @@ class BatchLog:
         run, position = divmod(batch_id, self.BATCHES_PER_SEGMENT)
         if position == self.BATCHES_PER_SEGMENT - 1:
             packed = self.current(self._read(range(run & (run + 1), run), batch_id + 1))
-            self._write(self.segments, packed.hint("rebalance", self.sorted_by), run)
+            self._write(self.segments, packed.repartitionByRange(self.sorted_by, F.xxhash64(*packed.columns)), run)
         return stored
 
     def _first_batches(self, count: int) -> DataFrame:
