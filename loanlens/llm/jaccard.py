@@ -15,13 +15,14 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.llm.components import connected_components, relabel
 from loanlens.llm.parity_sketches import BAND_BITS, Similarity, fold_together
 from loanlens.llm.staging import store, store_counted
-from loanlens.llm.texts import map_texts, slices, whole_text
+from loanlens.llm.texts import map_texts, sliced_batches, whole_text
 from loanlens.storage import scratch
 
 TILE_SIDE = 1024
@@ -45,18 +46,17 @@ def _shared_cells(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The (``key``, ``id``) of the cells that occur more than once."""
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = (each for part in slices(batch["text"]) for each in similarity.sets(batch["text"][part]))
-            found = [(keys, row) for row, each in enumerate(sets) for _, keys, _ in similarity.cell_keys(each)]
-            if found:
-                keys, rows = zip(*found)
-                ids, keys = np.repeat(batch["id"].to_numpy()[list(rows)], list(map(len, keys))), np.concatenate(keys)
-                order = np.argsort(keys)
-                surplus = np.zeros(len(keys), bool)
-                surplus[order[2:]] = keys[order[2:]] == keys[order[:-2]]
-                yield pa.record_batch({"key": keys, "id": ids, "surplus": surplus})
-
-    # Two rows per batch prove that a key is shared. The surplus is spread by id, so no task gets all of a hot key.
+        hot = none = np.empty(0, np.int64)
+        for batch in sliced_batches(batches):
+            sketches = (similarity.cell_keys(each) for each in similarity.sets(batch["text"].cast(pa.string())))
+            by_text = [np.concatenate([none, *(keys for _, keys, _ in bands)]) for bands in sketches]
+            keys, ids = np.concatenate(by_text), np.repeat(batch["id"].to_numpy(), list(map(len, by_text)))
+            order, surplus = np.argsort(keys), pc.is_in(keys, pa.array(hot)).to_numpy(zero_copy_only=False)
+            surplus[order[2:]] |= keys[order[2:]] == keys[order[:-2]]
+            hot = keys[surplus]
+            yield pa.record_batch({"key": keys, "id": ids, "surplus": surplus})
+
+    # Two rows prove that a key is shared. A task's surplus is spread by id, so no task gets all rows of a hot key.
     together = Window.partitionBy("key", F.when(F.col("surplus"), F.col("id")))
     all_cells = texts.mapInArrow(cells, "key long, id long, surplus boolean")
     return all_cells.withColumn("rows", F.count("*").over(together)).where("surplus OR rows > 1").select("key", "id")

@@ -23,7 +23,7 @@ from loanlens.llm.texts import (
     map_texts,
     mix,
     raw_bytes,
-    slices,
+    sliced_batches,
     split_words,
     whole_text,
 )
@@ -131,7 +131,7 @@ def _epoch(shards: DataFrame, state: np.ndarray, features: Features, ftrl: Ftrl)
     start = shards.sparkSession.sparkContext.broadcast(state)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+        for part in sliced_batches(batches):
             row, index, values = features.of(part["text"].cast(pa.string()))
             bounds = pairwise(np.searchsorted(row, np.arange(len(part) + 1)))
             for shard, label, (low, high) in zip(part["shard"].to_pylist(), part["label"].to_pylist(), bounds):

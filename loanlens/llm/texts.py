@@ -30,11 +30,29 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(bounds))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would stay at their peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def sliced_batches(
+    batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """A task's rows in ``slices`` of a text column."""
+    for batch in batches:
+        for rows in slices(batch[text], limit):
+            yield batch[rows]
+        release_memory()
+
+
 def map_texts(compute: Callable[[pa.StringArray], pa.Array], result_type: str, text: str) -> Column:
     """The column that ``compute`` derives from a text column, one slice at a time. Null counts as empty."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part].cast(pa.string())) for part in slices(texts)])
+        results = [compute(texts[part].cast(pa.string())) for part in slices(texts)]
+        release_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(apply, result_type)(whole_text(text))
 

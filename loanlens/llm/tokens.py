@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loanlens.llm.texts import slices, split_words, whole_text
+from loanlens.llm.texts import sliced_batches, slices, split_words, whole_text
 
 CACHE_BYTES = 48 << 20
 WORD_SLICE_BYTES = 4 << 20
@@ -106,9 +106,8 @@ def token_pieces(
             shared.value["encoder"] = _Encoder(shared.value["definition"])
         encoder = shared.value["encoder"]
         encode = encoder.encode_by_word if by_word else encoder.encode
-        for batch in batches:
-            for part in slices(batch["text"], WORD_SLICE_BYTES):
-                yield _pieces(batch["doc_id"][part], encode(batch["text"][part].cast(pa.string())), end_id, max_tokens)
+        for batch in sliced_batches(batches, limit=WORD_SLICE_BYTES):
+            yield _pieces(batch["doc_id"], encode(batch["text"].cast(pa.string())), end_id, max_tokens)
 
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), whole_text(text).alias("text"))
     return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
