@@ -23,10 +23,12 @@ from loanlens.llm.components import connected_components, relabel
 from loanlens.llm.parity_sketches import BAND_BITS, Similarity, fold_together
 from loanlens.llm.staging import store, store_counted
 from loanlens.llm.texts import map_texts, sliced_batches, whole_text
+from loanlens.operators.skew import shuffle_partitions
 from loanlens.storage import scratch
 
-TILE_SIDE = 1024
+MIN_TILE_SIDE, MAX_TILE_SIDE = 256, 4096
 TILE_SIDE_BYTES = 8 << 20
+UNITED_SIZE_RATIO = 32
 FIRST_PARTNERS = 4
 PARTNER_GROWTH = 16
 
@@ -110,9 +112,31 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
     return buckets.where("outsiders > 0")
 
 
+def _open_buckets(buckets: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The buckets' members with their ``component``, the mixed buckets, and the number of those.
+
+    A large group fills many overlapping buckets. Those within ``UNITED_SIZE_RATIO`` of its largest become one, so that
+    an outsider is compared with the group once.
+    """
+    members = store(relabel(buckets.selectExpr("key", "id", "id AS component"), "component", labels), "members")
+    mixed, count = store_counted(_mixed_buckets(members), "mixed")
+    sized = mixed.withColumns({"insiders": F.col("members") - F.col("outsiders"), "band": _band_of_key()})
+    filled = sized.where("4 * insiders > members")
+    by_group = filled.where(F.col("insiders") > MIN_TILE_SIDE).groupBy("main", "band")
+    largest, large_groups = store_counted(by_group.agg(F.max(F.struct("insiders", "key")).alias("largest")), "largest")
+    if not large_groups:
+        return members, mixed, count
+    alike = filled.join(largest, ["main", "band"]).where(f"insiders * {UNITED_SIZE_RATIO} > largest.insiders")
+    united = store(alike.selectExpr("key AS id", "largest.key AS component"), "united")
+    members = store(relabel(members, "key", united).distinct(), "members")
+    return members, *store_counted(_mixed_buckets(members), "mixed")
+
+
 def _tiles(members: DataFrame) -> DataFrame:
     """Deal a bucket's outsiders as probes against all its members as targets, in tiles of a bounded size."""
-    side = F.expr(f"least({TILE_SIDE}, greatest(shiftright({TILE_SIDE_BYTES}, band), 1))")
+    one_per_task = F.sqrt(F.col("outsiders") / shuffle_partitions(members) * F.col("members"))
+    largest = F.expr(f"least({MAX_TILE_SIDE}, greatest(shiftright({TILE_SIDE_BYTES}, band), 1))")
+    side = F.least(F.greatest(one_per_task, F.lit(MIN_TILE_SIDE)), largest)
     rows, columns = F.ceil(F.col("outsiders") / side), F.ceil(F.col("members") / side)
     row, column = F.pmod(F.xxhash64("id"), rows), F.pmod(F.xxhash64("id"), columns)
     outsider = F.col("component") != F.col("main")
@@ -155,8 +179,7 @@ def _components(texts: DataFrame, representatives: DataFrame, similarity: Simila
     labels = connected_components(store(_verified(spokes, candidates, similarity), "links"))
     partners = FIRST_PARTNERS
     while True:
-        members = store(relabel(buckets.selectExpr("key", "id", "id AS component"), "component", labels), "members")
-        mixed, count = store_counted(_mixed_buckets(members), "mixed")
+        members, mixed, count = _open_buckets(buckets, labels)
         if not count:
             return labels
         tiles = _tiles(members.join(mixed, "key").join(candidates.drop("text"), "id"))

@@ -65,7 +65,8 @@ def test_groups_are_those_of_brute_force(crowded_spark, seed, percent, n):
 
 
 def test_small_tiles_and_few_partners_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(jaccard, "TILE_SIDE", 16)
+    monkeypatch.setattr(jaccard, "MIN_TILE_SIDE", 4)
+    monkeypatch.setattr(jaccard, "MAX_TILE_SIDE", 16)
     monkeypatch.setattr(jaccard, "FIRST_PARTNERS", 1)
     texts = families(2)
     assert by_id(jaccard_components(documents(spark, texts)), "n_shingles", "component_id") == brute_force(texts)
