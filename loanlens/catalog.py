@@ -1,8 +1,9 @@
 """The jobs by name, for the command line and for schedulers."""
 
 import inspect
-from collections.abc import Callable
-from importlib import resources
+from collections.abc import Callable, Iterable
+from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -36,11 +37,11 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Iterable[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
     """Every public function of the job modules that takes a session and a data folder."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -51,5 +52,5 @@ def jobs() -> dict[str, Job]:
 
 def sql_statement(job: Job) -> str | None:
     """The DuckDB statement that gives the job's result from the same tables, if one lies beside the job."""
-    file = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    file = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return file.read_text(encoding="utf-8") if file.is_file() else None

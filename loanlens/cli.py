@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from loanlens.catalog import Job, jobs
 from loanlens.session import build_session
@@ -11,13 +11,13 @@ from loanlens.sources.synthetic import write_sample_delivery
 from loanlens.storage import write_table
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(catalog: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loanlens", description="Credit-risk and collections analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe every job")
 
     run = commands.add_parser("run", help="run one job and show the start of its result")
-    run.add_argument("job", choices=jobs(), metavar="JOB", help="one of the names that 'list' shows")
+    run.add_argument("job", choices=catalog, metavar="JOB", help="one of the names that 'list' shows")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--out", help="folder for the job's outputs; a plain report is stored there under its name")
     run.add_argument("--show", type=int, default=20, help="rows of the result to print (default: %(default)s)")
@@ -40,15 +40,16 @@ def _run(job: Job, data_dir: str, out_dir: str | None, show: int) -> None:
     result.show(show, truncate=40)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Carry out the command given by the arguments, or by the process's own."""
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, catalog: Mapping[str, Job] | None = None) -> None:
+    """Carry out the command given by the arguments, or by the process's own. The jobs default to those on loans."""
+    catalog = catalog or jobs()
+    options = _parser(catalog).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("loanlens").setLevel(logging.INFO)
     if options.command == "list":
-        for name, job in jobs().items():
+        for name, job in catalog.items():
             print(f"{name:<28} {inspect.getdoc(job).splitlines()[0]}")
     elif options.command == "sample":
         write_sample_delivery(build_session(), options.data, options.loans, options.seed)
     else:
-        _run(jobs()[options.job], options.data, options.out, options.show)
+        _run(catalog[options.job], options.data, options.out, options.show)
