@@ -19,9 +19,9 @@ SURROGATE_SECRET_SETTING = "spark.loanlens.surrogates.secret"
 log = logging.getLogger(__name__)
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """The table ``documents``, ``labels`` or ``embeddings`` of a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def _fold(folds: int) -> Column:

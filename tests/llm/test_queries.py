@@ -4,6 +4,7 @@ import hashlib
 import re
 import zlib
 from pathlib import Path
+from runpy import run_module
 
 import pyarrow.parquet as pq
 import pytest
@@ -89,6 +90,12 @@ def test_every_document_is_sharded_and_survives_encoding(spark, sample_dir):
     assert by_id(queries.encode_documents(spark, sample_dir), "round_trip") == dict.fromkeys(keys, True)
 
 
+def test_a_job_runs_from_the_command_line(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["llm", "run", "find_secrets", "--data", sample_dir, "--out", str(tmp_path)])
+    run_module("loanlens.llm", run_name="__main__")
+    assert stored(tmp_path / "find_secrets", "spans").keys() == stored(Path(sample_dir, "documents.parquet")).keys()
+
+
 def test_each_stage_takes_effect_and_a_stopped_pipeline_resumes(spark, medium_dir, texts, tmp_path):
     run = tmp_path / "v000000"
     with stopping_at("personal_data"):
