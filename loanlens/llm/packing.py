@@ -21,7 +21,7 @@ from loanlens.operators.frames import union_all
 from loanlens.operators.skew import shuffle_partitions
 from loanlens.storage import scratch
 
-MIN_RANGE_ROWS = 256
+RANGES_PER_PARTITION = 2
 
 # A round's table has a row per waiting piece (no sequence_id), per gap (no item) and per piece that it placed (both).
 _WAITING, _GAP, _PLACED = "sequence_id IS NULL", "item IS NULL", "item IS NOT NULL AND sequence_id IS NOT NULL"
@@ -71,7 +71,7 @@ class _Census:
         extra = np.clip(sizes // longest, 1, self.slots_per_gap()) - 1
         entries = self.pieces + np.bincount(sizes - extra * longest, self.gaps, len(sizes))
         entries[longest] += extra @ self.gaps
-        return (entries // max(entries.sum() / partitions, MIN_RANGE_ROWS) + 1).astype(int).tolist()
+        return (entries / entries.sum() * RANGES_PER_PARTITION * partitions + 1).astype(int).tolist()
 
 
 def _slots(gaps: DataFrame, census: _Census) -> DataFrame:
@@ -90,7 +90,7 @@ def _with_levels(entries: DataFrame, stripes: list[int]) -> DataFrame:
     stripes_of_size = F.expr(f"array({','.join(map(str, stripes))})[size]")
     stripe = F.pmod(F.xxhash64("item", "sequence_id", "slot"), stripes_of_size)
     ranged = entries.withColumn("range", (is_piece - 2 * F.col("size")) * max(stripes) + stripe)
-    # There are at most 2 * (capacity + shuffle partitions) ranges, which bounds this window and its broadcast.
+    # There are two ranges per size and a few per shuffle partition, which bounds this window and its broadcast.
     totals = ranged.groupBy("range").agg(F.sum(step).alias("total")).coalesce(1)
     carried = totals.select("range", (F.sum("total").over(Window.orderBy("range")) - F.col("total")).alias("carry"))
     rank = F.row_number().over(Window.partitionBy("range").orderBy("item", "sequence_id", "slot"))
