@@ -23,6 +23,7 @@ from loanlens.llm.texts import (
     map_texts,
     mix,
     raw_bytes,
+    release_memory,
     sliced_batches,
     split_words,
     whole_text,
@@ -177,6 +178,7 @@ def train_quality_model(
         for _ in range(ftrl.epochs if count else 0):
             change = _epoch(shards, state, features, ftrl)
             state[:, change["index"].to_numpy()] += np.array([change["z"], change["n"]]) / shard_count
+    release_memory()
     weights = ftrl.weights(*state)
     return QualityModel(features, np.flatnonzero(weights), weights[weights != 0])
 
