@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanlens.llm import jaccard, knn, language, packing, pii, quality, secret_scan, sentence_pieces, sharding
 from loanlens.llm.piece_model import load_piece_model
+from loanlens.llm.texts import limit_arrow_batches
 from loanlens.llm.tokens import token_pieces, tokenizer_file
 from loanlens.storage import new_folder
 
@@ -125,6 +126,7 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document as SentencePiece ids, and tell whether decoding them gives its text back."""
+    limit_arrow_batches(spark)
     model = load_piece_model(tokenizer_file(PIECE_MODEL))
     encoded = sentence_pieces.encode_pieces(read_corpus_table(spark, data_dir), model)
     return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_ids"), "round_trip")

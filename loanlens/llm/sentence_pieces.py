@@ -22,6 +22,7 @@ from loanlens.storage import scratch
 
 BROADCAST_BYTES = 32 << 20
 CHARACTERS_PER_TASK = 250_000
+PACKED_SLICE_BYTES = 512 << 10
 
 # The edges are the pieces of two or more characters, ordered by stop and start behind an empty one at position 0.
 # Single characters fill the gaps of a path, so an edge counts by its ``gain`` over its characters. ``best[p]`` holds
@@ -112,7 +113,7 @@ def _spell(words: DataFrame, model: PieceModel) -> DataFrame:
 def _cut(batches: Iterator[pa.RecordBatch], cutter: WordCutter) -> Iterator[tuple[pa.RecordBatch, Words]]:
     for batch in batches:
         is_packed = "packed" in batch.column_names
-        for rows in slices(batch["packed" if is_packed else "text"]):
+        for rows in slices(batch["packed"], PACKED_SLICE_BYTES) if is_packed else slices(batch["text"]):
             part = batch[rows].append_column("text", decompress(batch["packed"][rows])) if is_packed else batch[rows]
             yield part, cutter.words(part["text"].cast(pa.string()))
 
@@ -199,7 +200,8 @@ def encode_pieces(
         if not complete or not np.diff(index.value[0]).all():
             wanted = addressed.select("address", "text").mapInArrow(list_rare, "address long, word string")
             spelled = store(wanted.distinct().join(lexicon.drop("uses"), "word"), "spelled")
-            rare = keep(spelled.groupBy("address").agg(F.collect_list(F.struct("word", "ids")).alias("rare")), "rare")
+            by_address = spelled.groupBy("address").agg(F.collect_list(F.struct("word", "ids")).alias("rare"))
+            rare = store(by_address, "rare", keep)
             texts = addressed.withColumn("packed", compressed("text")).drop("text").join(rare, "address", "left")
     return texts.mapInArrow(assemble, "doc_id long, ids array<int>, round_trip boolean")
 

@@ -1,5 +1,7 @@
 """Intermediate tables of operators that take several steps."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from loanlens.storage import materialize
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def store(rows: DataFrame, name: str) -> DataFrame:
+def store(rows: DataFrame, name: str, write: Callable[[DataFrame, str], DataFrame] = materialize) -> DataFrame:
     """Write a step's rows to the shared folder, and let Spark drop the shuffle files behind them at once.
 
     Later steps start from the table, so a lost executor costs one step at most. Storing an aggregate before it is
@@ -18,7 +20,7 @@ def store(rows: DataFrame, name: str) -> DataFrame:
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows, name)
+        return write(rows, name)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 

@@ -9,15 +9,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+ARROW_BATCH_BYTES = 8 << 20
 SLICE_BYTES = 2 << 20
 
 # The multipliers of the SplitMix64 finaliser, and its increment.
 _MIX_FIRST, _MIX_SECOND, _GOLDEN = map(np.uint64, (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, unless the session says otherwise. Several copies lie outside the heap."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if not spark.conf.get(setting, None):
+        spark.conf.set(setting, ARROW_BATCH_BYTES)
+
+
 def whole_text(name: str) -> Column:
     """A text column with null read as empty and any invalid UTF-8 as replacement characters."""
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
