@@ -6,8 +6,9 @@ border before both were complete. To tell that, each piece records where its las
 which rank each of its prefixes (``heads``) and suffixes (``tails``) stood alone at its edge.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
+from loanlens.llm.piece_borders import best_borders, merged_borders
 from loanlens.llm.texts import Words, raw_bytes
 
 SPACE_MARK = "▁"
@@ -26,9 +28,27 @@ NEVER_MERGED = 2**31 - 1
 
 @dataclass(frozen=True)
 class WordCutter:
-    """Cuts texts wherever no piece can span two bytes, so that each word can be encoded on its own."""
+    """Cuts texts wherever no piece can span two bytes, so that each word can be encoded on its own.
+
+    A run without such a place is cut about every ``MAX_WORD_BYTES``, at ``borders`` of its own pieces.
+    """
 
     can_cut: np.ndarray
+    borders: Callable[[str], np.ndarray]
+
+    @classmethod
+    def of(cls, pieces: pa.Table) -> "WordCutter":
+        """The cutter for a ``piece_table``."""
+        texts, ranks, gains = (pieces[name].to_pylist() for name in ("piece", "rank", "gain"))
+        can_cut = np.tile(np.arange(256) >> 6 != 2, 256)
+        can_cut[[left << 8 | right for text in texts for left, right in pairwise(text.encode())]] = False
+        if None in ranks:
+            return cls(can_cut, partial(best_borders, dict(zip(texts, gains)), max(map(len, texts))))
+        return cls(can_cut, partial(merged_borders, dict(zip(texts, ranks))))
+
+    def _cuts_within(self, run: np.ndarray) -> np.ndarray:
+        borders = np.flatnonzero(run >> 6 != 2)[self.borders(run.tobytes().decode())]
+        return borders[np.diff(borders // MAX_WORD_BYTES, prepend=0) > 0]
 
     def words(self, texts: pa.StringArray) -> Words:
         """The words of each text, after the leading space that the model adds to every text but the empty one."""
@@ -38,9 +58,8 @@ class WordCutter:
         is_cut[1:-1] = self.can_cut[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        for long_word in np.flatnonzero(np.diff(cuts) > MAX_WORD_BYTES):
-            for position in range(cuts[long_word] + MAX_WORD_BYTES, cuts[long_word + 1], MAX_WORD_BYTES):
-                is_cut[next(at for at in range(position, 0, -1) if data[at] >> 6 != 2)] = True
+        for run in np.flatnonzero(np.diff(cuts) > MAX_WORD_BYTES):
+            is_cut[cuts[run] + self._cuts_within(data[cuts[run] : cuts[run + 1]])] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         return Words.of(words, np.searchsorted(cuts, bounds))
@@ -129,11 +148,9 @@ def load_piece_model(path: str) -> PieceModel:
     surfaces = [b""] * len(ids)
     surfaces[model.unk_id()] = model.decode([model.unk_id()]).encode()
     surfaces[first_byte_id : first_byte_id + 256] = (bytes([byte]) for byte in range(256))
-    can_cut = np.tile(np.arange(256) >> 6 != 2, 256)
     for piece, i in plain.items():
         surfaces[i] = piece.encode()
-        can_cut[[left << 8 | right for left, right in pairwise(surfaces[i])]] = False
     pieces = piece_table(plain, {piece: model.get_score(i) for piece, i in plain.items()})
     decoder = Decoder(pa.array(surfaces, pa.binary()), first_byte_id, model.unk_id())
     characters = {piece: i for piece, i in plain.items() if len(piece) == 1}
-    return PieceModel(pieces, characters, WordCutter(can_cut), decoder)
+    return PieceModel(pieces, characters, WordCutter.of(pieces), decoder)

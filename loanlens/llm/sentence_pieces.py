@@ -166,8 +166,7 @@ def encode_pieces(
     """Each row's ``doc_id``, the ``ids`` that SentencePiece gives for its text, and whether they ``round_trip`` to it.
 
     A null text counts as empty, and so has no ids. Every row counts, also a repeated one or one without a key;
-    other columns are ignored. A run of more than ``MAX_WORD_BYTES`` without a place where all pieces end is encoded in
-    parts of that size: it decodes to the same text, but its ids may differ from SentencePiece's own.
+    other columns are ignored, and an empty table gives no rows. Texts and unbroken runs may have any length.
     ``broadcast_bytes`` bounds the broadcast of common words, and does not change the result.
     """
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), whole_text(text).alias("text"))

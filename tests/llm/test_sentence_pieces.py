@@ -1,8 +1,9 @@
 import random
 from collections import Counter
 from itertools import product
+from string import ascii_lowercase
 
-import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -48,23 +49,31 @@ def test_unigram_scores_give_the_best_of_all_segmentations(spark, model):
     pieces = [" ", " a", *("".join(letters) for length in (1, 2, 3) for letters in product("an", repeat=length))]
     ids, scores = {piece: 300 + n for n, piece in enumerate(pieces)}, {piece: -draw.uniform(1, 9) for piece in pieces}
     characters = {character: ids[character] for character in " an"}
-    unigram = PieceModel(piece_table(ids, scores), characters, WordCutter(np.zeros(1 << 16, bool)), model.decoder)
+    table = piece_table(ids, scores)
+    unigram = PieceModel(table, characters, WordCutter.of(table), model.decoder)
 
     def best_score(text):
-        rests = (scores[piece] + best_score(text[len(piece) :]) for piece in pieces if text.startswith(piece))
-        return max(rests, default=0)
+        rests = {len(text): 0}
+        for at in reversed(range(len(text))):
+            rests[at] = max(scores[piece] + rests[at + len(piece)] for piece in pieces if text.startswith(piece, at))
+        return rests[0]
 
-    texts = ["".join(draw.choices("an", k=9)) for _ in range(40)]
+    texts = ["".join(draw.choices("an", k=length)) for length in [9] * 40 + [3 * MAX_WORD_BYTES] * 3]
     encoded = by_id(encode_pieces(documents(spark, texts), unigram), "ids")
     for number, text in enumerate(texts):
         path = [pieces[each - 300] for each in encoded[number]]
         assert "".join(path) == f" {text}" and sum(map(scores.get, path)) == pytest.approx(best_score(f" {text}"))
 
 
-def test_unbroken_runs_of_any_length_come_back(spark, model):
+def test_unbroken_runs_of_any_length_get_their_ids_and_come_back(spark, model, library):
+    draw = random.Random(0)
     texts = ["ä" * MAX_WORD_BYTES, "x" + "ни" * MAX_WORD_BYTES, "ab" * 20_000, " " * 5000, " lead", ""]
-    encoded = encode_pieces(documents(spark, texts), model)
-    assert sorted(values(encoded.select("doc_id", decoded("ids", model)))) == list(enumerate(texts))
+    texts += [start + unit * 1500 for unit in ("a", "-", "=", "the", "ст") for start in ("", "b", "so ")]
+    texts += ["".join(draw.choices(letters, k=6000)) for letters in ("acgt", "etaoins", "онтаес", ascii_lowercase)]
+    encoded = by_id(encode_pieces(documents(spark, texts), model), "ids", decoded("ids", model))
+    assert encoded == {number: (library.encode(text), text) for number, text in enumerate(texts)}
+    words = model.cutter.words(pa.array(texts)).vocabulary.to_pylist()
+    assert max(len(word.encode()) for word in words) < MAX_WORD_BYTES + 64
 
 
 def test_any_ids_decode_as_in_sentencepiece(spark, model, library):
