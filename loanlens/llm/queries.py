@@ -65,7 +65,7 @@ def packing_plan(docs: DataFrame) -> DataFrame:
 def shard_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the documents as shards of at most 64 MiB, and list the shard and size of each stored document."""
     stored = sharding.write_shards(read_corpus_table(spark, data_dir), out_dir or new_folder(spark, "shards"))
-    bits = F.substr(F.bin("shard_id"), F.lit(2))
+    bits = F.substr(F.bin(F.abs("shard_id")), F.lit(2))
     size = sharding.row_bytes(stored.drop("shard_id"))
     return stored.select("doc_id", "shard_id", bits.alias("hash_prefix"), size.alias("n_bytes"))
 

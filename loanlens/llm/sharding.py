@@ -3,6 +3,9 @@
 A shard holds the rows whose key hash begins with the shard's bits. Starting from one bucket for everything, a bucket
 splits on one more bit for as long as it exceeds the byte limit. A row's shard therefore does not depend on row order or
 partitioning, and when the corpus grows, only the shards that overflow change their names.
+
+No bit of the hash parts the rows of one key. Where those alone exceed the limit, they are written to overflow shards,
+which split in the same way on a hash whose last bits come from the row's number.
 """
 
 from functools import reduce
@@ -18,6 +21,7 @@ from loanlens.storage import scratch, write_table
 
 MAX_SHARD_BYTES = 64 << 20
 HASH_BITS = 60
+ROW_NUMBER_BITS = 36
 BITS_PER_PASS = 12
 MAX_BROADCAST_SHARDS = 2_000_000
 
@@ -66,16 +70,10 @@ def _buckets(hashed: DataFrame, depths: range, max_bytes: int) -> DataFrame:
     return marked.where("reached").select("depth", "prefix", "rows", "bytes", "splits")
 
 
-def build_directory(rows: DataFrame, key: str = "doc_id", max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
-    """One row per shard: ``shard_id``, ``depth``, ``prefix``, ``rows``, ``bytes`` and ``oversized``.
-
-    The id is the ``depth`` prefix bits behind a leading 1. Buckets without rows are not listed, so an empty table has
-    no shards. Rows with one key, null included, stay together; if they alone exceed ``max_bytes``, they get a shard to
-    themselves, marked ``oversized``. Each pass settles twelve bits, and reads only the buckets that are still too
-    large.
-    """
-    with scratch(rows.sparkSession) as keep:
-        hashed = store(rows.select(_key_hash(key).alias("hash"), row_bytes(rows).alias("bytes")), "hashes")
+def _directory(hashed: DataFrame, max_bytes: int) -> DataFrame:
+    """Each pass settles twelve bits of the ``hash``, and reads only the buckets that still have too many ``bytes``."""
+    with scratch(hashed.sparkSession) as keep:
+        hashed = store(hashed, "hashes")
         shards, first_depth = [], 0
         for depth in range(BITS_PER_PASS, HASH_BITS + 1, BITS_PER_PASS):
             buckets = store(_buckets(hashed, range(first_depth, depth + 1), max_bytes), "buckets")
@@ -93,6 +91,20 @@ def build_directory(rows: DataFrame, key: str = "doc_id", max_bytes: int = MAX_S
         return keep(directory, "directory")
 
 
+def _broadcast_if_few(entries: DataFrame, count: int) -> DataFrame:
+    return F.broadcast(entries) if count <= MAX_BROADCAST_SHARDS else entries
+
+
+def build_directory(rows: DataFrame, key: str = "doc_id", max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
+    """One row per shard: ``shard_id``, ``depth``, ``prefix``, ``rows``, ``bytes`` and ``oversized``.
+
+    The id is the ``depth`` prefix bits behind a leading 1. Buckets without rows are not listed, so an empty table has
+    no shards. Rows with one key, null included, stay together; if they alone exceed ``max_bytes``, they get a bucket to
+    themselves, marked ``oversized``, which ``write_shards`` replaces by overflow shards.
+    """
+    return _directory(rows.select(_key_hash(key).alias("hash"), row_bytes(rows).alias("bytes")), max_bytes)
+
+
 def assign_shards(rows: DataFrame, directory: DataFrame, key: str = "doc_id") -> DataFrame:
     """Add each row's ``shard_id`` in place of any column of that name; null if the directory has no bucket for it.
 
@@ -106,19 +118,45 @@ def assign_shards(rows: DataFrame, directory: DataFrame, key: str = "doc_id") ->
     hashed = rows.select(_key_hash(key).alias("hash"), F.struct("*").alias("row"))
     on_page = _prefix(F.col("hash"), common_depth) == F.col("page")
     in_bucket = _prefix(F.col("hash"), F.col("depth")) == F.col("prefix")
-    found = hashed.join(F.broadcast(entries) if count <= MAX_BROADCAST_SHARDS else entries, on_page & in_bucket, "left")
+    found = hashed.join(_broadcast_if_few(entries, count), on_page & in_bucket, "left")
     return found.select(*(F.col("row")[name].alias(name) for name in rows.drop("shard_id").columns), "shard_id")
 
 
+def _overflow(rows: DataFrame, key: str, max_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of crowded keys, gathered by their negative ``shard_id``, and the directory of those shards."""
+    own_bits = F.xxhash64(F.monotonically_increasing_id()).bitwiseAND((1 << ROW_NUMBER_BITS) - 1)
+    hashes = _key_hash(key).bitwiseXOR(own_bits).alias("hash")
+    # Stored with their numbers, the rows keep them when a later task is run again.
+    hashed = store(rows.select(hashes, row_bytes(rows).alias("bytes"), F.struct("*").alias("row")), "overflow")
+    directory = _directory(hashed.drop("row"), max_bytes).withColumn("shard_id", -F.col("shard_id"))
+    count, depths = directory.agg(F.count("*"), F.collect_set("depth")).first()
+    possible = F.array(*(-(_prefix(F.col("hash"), depth) + (1 << depth)) for depth in depths))
+    tried = hashed.select("row", F.explode(possible).alias("shard_id"))
+    found = tried.join(_broadcast_if_few(directory.select("shard_id"), count), "shard_id", "semi")
+    return found.select("row.*", "shard_id").repartition(count, "shard_id"), directory
+
+
 def write_shards(rows: DataFrame, path: str, key: str = "doc_id", max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
-    """Write one Parquet file per shard under ``path/shards``, then ``path/directory``, and return the stored rows."""
+    """Write one Parquet file per shard under ``path/shards``, then ``path/directory``, and return the stored rows.
+
+    A key, null included, whose rows exceed ``max_bytes`` is spread over overflow shards, even if the rows are copies.
+    Their ids are negative, and their prefixes begin with the first 24 bits of the key's hash. So only a row that is
+    too large by itself makes an ``oversized`` shard. A column ``shard_id`` is replaced; an empty table has no shards.
+    """
+    rows = rows.drop("shard_id")
     with scratch(rows.sparkSession):
-        directory = build_directory(rows, key, max_bytes)
-        assigned = assign_shards(rows, directory, key)
+        directory, is_crowded = build_directory(rows, key, max_bytes), F.expr("oversized AND rows > 1")
+        count, crowded_count = directory.agg(F.count("*"), F.count_if(is_crowded)).first()
+        assigned, overflow = assign_shards(rows, directory, key), []
+        if crowded_count:
+            crowded = _broadcast_if_few(directory.where(is_crowded).select("shard_id"), crowded_count)
+            spread, entries = _overflow(assigned.join(crowded, "shard_id", "semi").drop("shard_id"), key, max_bytes)
+            assigned, overflow = assigned.join(crowded, "shard_id", "anti"), [spread]
+            directory = directory.where(~is_crowded).union(entries)
         # A shard's first bits number its task, so that only shards of unusual depth have to share one.
-        bits = directory.count().bit_length()
+        bits = count.bit_length()
         first_bits = F.rpad(F.substr(F.bin("shard_id"), F.lit(2)), bits, "0")
         by_shard = assigned.repartitionById(1 << bits, F.conv(first_bits, 2, 10).cast("int"))
-        stored = write_table(by_shard, f"{path}/shards", partition_by="shard_id")
+        stored = write_table(union_all([*overflow, by_shard]), f"{path}/shards", partition_by="shard_id")
         write_table(directory, f"{path}/directory")
     return stored

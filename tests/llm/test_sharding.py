@@ -60,6 +60,24 @@ def test_odd_rows_are_written_whole_with_one_file_per_shard(spark, tmp_path):
     assert values(directory.where("oversized"), "rows") == [(1,)]
 
 
+@pytest.mark.parametrize("broadcast", [0, 10**6])
+def test_a_key_too_large_for_a_shard_overflows_into_shards_that_fit(crowded_spark, tmp_path, monkeypatch, broadcast):
+    monkeypatch.setattr(sharding, "MAX_BROADCAST_SHARDS", broadcast)
+    texts = ["copy " * 20] * 200 + [f"no id {number} " * 9 for number in range(100)] + ["x" * 90] * 300
+    docs = documents(crowded_spark, texts, [-1] * 200 + [None] * 100 + list(range(300)), row=["mine"] * 600)
+    stored = write_shards(docs, str(tmp_path), max_bytes=4000)
+    assert Counter(values(stored.drop("shard_id"))) == Counter(values(docs))
+
+    sizes, keys = Counter(), {}
+    for doc_id, text, extra, shard in values(stored):
+        sizes[shard] += 8 + len(text) + len(extra)
+        keys.setdefault(shard, set()).add(doc_id)
+    listed = values(crowded_spark.read.parquet(str(tmp_path / "directory")), "shard_id", "bytes", "oversized")
+    assert max(sizes.values()) <= 4000 and sorted(listed) == sorted((*entry, False) for entry in sizes.items())
+    assert all(held in ({-1}, {None}) if shard < 0 else not held & {-1, None} for shard, held in keys.items())
+    assert len(list(tmp_path.glob("shards/*/part-*"))) == len(sizes)
+
+
 def test_sizes_count_texts_numbers_and_nested_values(spark):
     row = spark.sql("SELECT 'né' AS `a.b`, 1 AS number, array(1, 2) AS list, cast(NULL AS string) AS nothing")
     assert values(row.select(row_bytes(row))) == [(3 + 8 + len("[[1,2]]"),)]
