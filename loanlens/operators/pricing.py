@@ -21,6 +21,8 @@ from loanlens.policy import DAYS_TO_FIRST_INSTALMENT
 MAX_RATE_PCT = 100
 MAX_TENURE_MONTHS = 600
 NEWTON_STEPS = 4
+# The cents of an amount of this many bits still fit a long with a month's interest on top.
+AMOUNT_BITS = 55
 
 
 def with_emi(loans: DataFrame) -> DataFrame:
@@ -73,13 +75,19 @@ def _with_opening_balances(terms: DataFrame) -> DataFrame:
 
 
 def amortization_schedule(new_loans: DataFrame) -> DataFrame:
-    """Every instalment of every valid loan, split into interest and principal. The last one clears the balance."""
-    months, rate = F.col("tenure_months"), F.col("rate_ppm")
+    """Every instalment of every valid loan, split into interest and principal. The last one clears the balance.
+
+    A principal with more cents than a long holds is reckoned in units of several cents, which are still over a hundred
+    times finer than the last digit of the double that states it.
+    """
+    months, rate, unit = F.col("tenure_months"), F.col("rate_ppm"), F.col("unit")
     terms = (
         new_loans.where(F.col("loan_amount") > 0)
         .where(F.col("interest_rate").between(0, MAX_RATE_PCT) & months.between(1, MAX_TENURE_MONTHS))
         .withColumn("rate_ppm", parts_per_million(F.col("interest_rate")).cast("long"))
-        .select("loan_id", months, rate, F.rint(F.col("loan_amount") * 100).cast("long").alias("principal"))
+        .withColumn("unit", F.pow(2, F.greatest(F.ceil(F.log2("loan_amount")) - AMOUNT_BITS, F.lit(0))))
+        .withColumn("principal", F.rint(F.col("loan_amount") / unit * 100).cast("long"))
+        .select("loan_id", months, rate, unit, "principal")
         .withColumn("instalment", instalment_cents(F.col("principal"), rate, months).cast("long"))
     )
     # A loan becomes dozens of rows, so the narrow input is spread over the cluster before it grows.
@@ -87,15 +95,15 @@ def amortization_schedule(new_loans: DataFrame) -> DataFrame:
     opening = F.col("opening")
     closing = F.when(F.col("instalment_no") < months, next_balance(opening, rate, F.col("instalment"))).otherwise(0)
     interest = interest_cents(opening, rate)
-    return _with_opening_balances(spread).select(
-        "loan_id",
-        "instalment_no",
-        from_cents(opening).alias("opening_balance"),
-        from_cents(interest).alias("interest"),
-        from_cents(opening - closing).alias("principal"),
-        from_cents(opening - closing + interest).alias("payment"),
-        from_cents(closing).alias("closing_balance"),
-    )
+    amounts = {
+        "opening_balance": opening,
+        "interest": interest,
+        "principal": opening - closing,
+        "payment": opening - closing + interest,
+        "closing_balance": closing,
+    }
+    stated = ((from_cents(cents) * unit).alias(name) for name, cents in amounts.items())
+    return _with_opening_balances(spread).select("loan_id", "instalment_no", *stated)
 
 
 def effective_interest_rate(loans: DataFrame) -> DataFrame:

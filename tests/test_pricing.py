@@ -118,6 +118,15 @@ def test_schedules_are_exact_to_the_cent(spark, data_dir):
     assert sorted(values(instalments.amortization_schedule(spark, data_dir))) == sorted(expected)
 
 
+def test_an_absurd_principal_gets_its_schedule_and_leaves_the_others_exact(spark):
+    given = [(f"L{number}", amount, 100.0, 14) for number, amount in enumerate([1234.56, 3.6e16, 9e16, 1e30, 1e307])]
+    loans = spark.createDataFrame(given, "loan_id string, loan_amount double, interest_rate double, tenure_months int")
+    found = sorted(values(pricing.amortization_schedule(loans)))
+    expected = [row for loan in given for row in schedule_by_hand(*loan)]
+    assert found[:14] == expected[:14]
+    assert [row[1:] for row in found] == [pytest.approx(row[1:], rel=1e-13) for row in expected]
+
+
 def assert_rates_are_right(rates):
     for _, amount, months, instalment, _, rate in values(rates):
         expected = rate_by_bisection(amount, months, instalment)
