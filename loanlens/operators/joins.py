@@ -28,16 +28,18 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table, "lookup")
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, origin: DataFrame) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, origin: DataFrame, spread_by: str
+) -> DataFrame:
     """Shuffle both sides. The rows of a hot key, null included, are spread, and its match is copied to each piece."""
     key_hash = F.hash(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     hot = hot_keys(origin, key_hash)
     salts = F.lit(1) if hot is None else F.coalesce("_salts", F.lit(1))
     if hot is not None:
         rows, table = (side.join(hot, key_hash == F.col("_hot_hash"), "left") for side in (rows, table))
-    # The loan id parts the rows of one input partition, and the partition number parts identical rows. Unlike a random
+    # The column parts the rows of one input partition, and the partition number parts identical rows. Unlike a random
     # number or a row counter, both are the same when a lost task is run again.
-    row_hash = F.xxhash64(F.spark_partition_id(), *(["loan_id"] if "loan_id" in rows.columns else []))
+    row_hash = F.xxhash64(F.spark_partition_id(), *([spread_by] if spread_by in rows.columns else []))
     spread = rows.withColumn("_salt", F.pmod(row_hash, salts).cast("int"))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     # With the hash mixed in, the salt is a first sort key that tells most rows apart.
@@ -47,13 +49,18 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, o
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", origin: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    origin: DataFrame | None = None,
+    spread_by: str = "loan_id",
 ) -> DataFrame:
     """Join each row to its match in a table that has one row per key; ``how`` is ``inner`` or ``left``.
 
     A table that passes the size check is broadcast. A larger one is shuffled, with hot keys salted; if the rows pass
     the check instead, only their matches are. Where ``rows`` is costly to compute, pass as ``origin`` the table that
-    all its keys come from, to have that one sized and sampled.
+    all its keys come from, to have that one sized and sampled. ``spread_by`` tells the rows of one key apart.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
@@ -63,7 +70,7 @@ def lookup(
     origin = rows if origin is None else origin
     if fits_broadcast(origin):
         table = table.join(F.broadcast(origin.select(*keys).distinct()), keys, "left_semi")
-    return _salted_join(rows, table, keys, how, origin)
+    return _salted_join(rows, table, keys, how, origin, spread_by)
 
 
 def split_by_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
