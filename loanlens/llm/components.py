@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.staging import store, store_counted
+from loanlens.operators.joins import lookup
 
 MAX_LINKS_IN_TASK = 1_000_000
 
@@ -23,10 +24,12 @@ def _label_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch({"id": nodes, "component": nodes[roots]})
 
 
-def relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
-    """Replace the ids in a column by their components; those that ``labels`` lacks stay."""
+def relabel(rows: DataFrame, name: str, labels: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+    """Replace the ids in a column by their components; those that ``labels`` lacks stay. Hot ids are salted."""
     renamed = labels.select(F.col("id").alias(name), F.col("component").alias("_label"))
-    return rows.join(renamed, name, "left").withColumn(name, F.coalesce("_label", name)).select(*rows.columns)
+    other = next(column for column in rows.columns if column != name)
+    labelled = lookup(rows, renamed, name, "left", origin, spread_by=other)
+    return labelled.withColumn(name, F.coalesce("_label", name)).select(*rows.columns)
 
 
 def connected_components(links: DataFrame, max_links_in_task: int = MAX_LINKS_IN_TASK) -> DataFrame:
@@ -40,7 +43,7 @@ def connected_components(links: DataFrame, max_links_in_task: int = MAX_LINKS_IN
         ends = links.select(F.explode(F.array("a", "b")).alias("id"), F.explode(F.array("a", "b")).alias("other"))
         leader = F.min_by("other", F.xxhash64(F.lit(len(merges)), "other"))
         merges.append(store(ends.groupBy("id").agg(leader.alias("component")), "merges"))
-        merged = relabel(relabel(links, "a", merges[-1]), "b", merges[-1]).where("a != b")
+        merged = relabel(relabel(links, "a", merges[-1]), "b", merges[-1], origin=links).where("a != b")
         links, count = store_counted(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "links")
     labels = store(links.coalesce(1).mapInArrow(_label_in_task, "id long, component long"), "components")
     if not merges:

@@ -7,7 +7,8 @@
 4. Members of a bucket that are still in different groups are compared by Hamming distance, in tiles of bounded size.
    The nearest few are verified, groups merge, and this repeats with more partners until none was left out.
 
-Every link is verified on the words themselves, and no link that would join two groups is missed.
+Every link is verified on the words themselves, and no link that would join two groups is missed. A large group makes
+its digest, its cells and its central member hot keys, so the joins on those are salted.
 """
 
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ from loanlens.llm.components import connected_components, relabel
 from loanlens.llm.parity_sketches import BAND_BITS, Similarity, fold_together
 from loanlens.llm.staging import store, store_counted
 from loanlens.llm.texts import map_texts, sliced_batches, whole_text
+from loanlens.operators.joins import lookup
 from loanlens.operators.skew import shuffle_partitions
 from loanlens.storage import scratch
 
@@ -72,7 +74,7 @@ def _rarest_cells(shared: DataFrame, representatives: DataFrame) -> DataFrame:
     cells = store(counted.where("shared > spare").drop("shared"), "cells")
     frequencies = store(cells.groupBy("key").count().where("count > 1"), "frequencies")
     commonest_first = sketch.orderBy(F.desc("count"), "key")
-    ranked = cells.join(frequencies, "key").withColumns(
+    ranked = lookup(cells, frequencies, "key", spread_by="id").withColumns(
         {"rank": F.row_number().over(commonest_first), "central": F.sum("count").over(sketch) / F.col("size")}
     )
     return store(ranked.where("rank > spare").select("key", "id", "central"), "rarest")
@@ -86,7 +88,7 @@ def _buckets(cells: DataFrame) -> DataFrame:
         F.max(F.struct("central", "id")).alias("hub"),
     )
     distinct = buckets.where("members > 1").groupBy("members", "roster", "hub").agg(F.min("key").alias("key"))
-    return store(cells.join(store(distinct, "hubs"), "key").select("key", "id", "hub"), "buckets")
+    return store(lookup(cells, store(distinct, "hubs"), "key", spread_by="id").select("key", "id", "hub"), "buckets")
 
 
 def _verified(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -95,9 +97,11 @@ def _verified(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -
     def similar(first: pa.Array, second: pa.Array) -> pa.Array:
         return pa.array([similarity.holds(a.as_py(), b.as_py()) for a, b in zip(first, second)], pa.bool_())
 
-    pairs = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    for side in ("a", "b"):
-        pairs = pairs.join(candidates.selectExpr(f"id AS {side}", f"binary(text) AS text_{side}"), side)
+    pairs = ids = store(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "pairs")
+    # Adaptive execution would see only the few bytes of a hub's pairs, not the text that the join adds to each.
+    for side, other in ("ab", "ba"):
+        texts = candidates.selectExpr(f"id AS {side}", f"binary(text) AS text_{side}")
+        pairs = lookup(pairs, texts, side, origin=ids, spread_by=other)
     return pairs.where(F.arrow_udf(similar, "boolean")("text_a", "text_b")).select("a", "b")
 
 
@@ -182,7 +186,7 @@ def _components(texts: DataFrame, representatives: DataFrame, similarity: Simila
         members, mixed, count = _open_buckets(buckets, labels)
         if not count:
             return labels
-        tiles = _tiles(members.join(mixed, "key").join(candidates.drop("text"), "id"))
+        tiles = _tiles(lookup(members, mixed, "key", spread_by="id").join(candidates.drop("text"), "id"))
         nearest, count = store_counted(_nearest_in_other_groups(tiles, similarity, partners), "nearest")
         if not count:
             return labels
@@ -217,7 +221,7 @@ def jaccard_components(
             texts = store(texts.groupBy("id").agg(F.max("text").alias("text")), "texts")
             sets = _described(texts, similarity)
         firsts = store(sets.where("size > 0").groupBy("digest").agg(F.min("id").alias("first")), "firsts")
-        represented = store(sets.join(firsts, "digest", "left").drop("digest"), "represented")
+        represented = store(lookup(sets, firsts, "digest", "left", spread_by="id").drop("digest"), "represented")
         labels = _components(texts, represented.where("id = first"), similarity)
         documents = represented.selectExpr("id AS doc_id", "size AS n_shingles", "coalesce(first, id) AS component_id")
         return keep(relabel(documents, "component_id", labels), "groups")
