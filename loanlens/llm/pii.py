@@ -2,7 +2,8 @@
 
 Mentions are reduced to the distinct entities of the whole corpus. Each entity draws a surrogate of its own type from a
 keyed hash. A draw is refused if it is a real entity of the corpus or another entity's surrogate, and is then repeated.
-So all mentions of an entity still refer to one thing, and different entities stay different.
+So all mentions of an entity still refer to one thing, and different entities stay different. Texts with many
+copies and entities that many texts mention are salted in the joins.
 """
 
 import hashlib
@@ -14,6 +15,7 @@ from loanlens.llm import entities
 from loanlens.llm.entities import Draw, by_kind
 from loanlens.llm.person_names import FEMALE, MALE
 from loanlens.llm.staging import store, store_counted
+from loanlens.operators.joins import lookup
 from loanlens.storage import scratch
 
 RETRIES_PER_LEVEL = 8
@@ -77,6 +79,7 @@ def with_surrogates(docs: DataFrame, secret: str, text: str = "text", count: str
     with scratch(docs.sparkSession) as keep:
         described = rows.where(suspect).select(
             "row",
+            F.monotonically_increasing_id().alias("number"),
             F.unhex(F.sha2("text", 256)).alias("digest"),
             entities.mention_pattern(F.col("text")).alias("pattern"),
         )
@@ -84,12 +87,13 @@ def with_surrogates(docs: DataFrame, secret: str, text: str = "text", count: str
         mentions = store(_mentions(suspects).distinct(), "mentions")
         surrogates = _surrogates(mentions, hashlib.sha256(secret.encode()).hexdigest())
         written = by_kind(F.col("kind"), lambda kind: kind.written(F.col("mention"), F.col("surrogate")))
-        replaced = mentions.join(surrogates, ["kind", "identity"]).select("digest", "position", written.alias("new"))
+        matched = lookup(mentions, surrogates, ["kind", "identity"], spread_by="digest")
+        replaced = matched.select("digest", "position", written.alias("new"))
         in_order = F.array_sort(F.collect_list(F.struct("position", "new")))["new"]
         replacements = keep(replaced.groupBy("digest").agg(in_order.alias("new")), "replacements")
 
     rewritten = entities.interleave(F.split("text", F.col("pattern")), F.col("new"))
-    changed = suspects.join(replacements, "digest", "left").select(
+    changed = lookup(suspects, replacements, "digest", "left", spread_by="number").select(
         "row",
         F.when(F.isnull("new"), F.col("text")).otherwise(rewritten).alias("text"),
         F.coalesce(F.array_size("new"), F.lit(0)).alias("count"),

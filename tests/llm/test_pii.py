@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from loanlens.llm.person_names import FEMALE, GIVEN_NAMES, MALE
 from loanlens.llm.pii import with_surrogates
@@ -109,6 +110,16 @@ def test_surrogates_depend_on_the_secret_and_not_on_the_partitioning(spark, surr
     assert not set(by_id(with_surrogates(docs, "another"), "text").values()) & set(surrogates)
 
 
+def test_many_copies_of_a_text_are_rewritten_alike_in_many_tasks(crowded_spark):
+    texts = ["write to bo@example.org"] * 16_000 + [f"note {number:x}x from bo@example.org" for number in range(6000)]
+    result = with_surrogates(documents(crowded_spark, texts).coalesce(1), "secret")
+    rows = values(result, "text", F.spark_partition_id())
+    (address,) = {text.split()[-1] for text, _ in rows}
+    assert address != "bo@example.org"
+    assert Counter(text.replace(address, "bo@example.org") for text, _ in rows) == Counter(texts)
+    assert max(Counter(task for text, task in rows if text.startswith("write")).values()) < 12_000
+
+
 def test_odd_rows_and_long_texts_stay_whole_without_any_python(spark):
     long_text = "word bo@example.org " * 20_000
     extra = documents(spark, [long_text] * 2, [None] * 2)
