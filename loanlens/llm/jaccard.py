@@ -17,17 +17,19 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.llm.components import connected_components, relabel
 from loanlens.llm.parity_sketches import BAND_BITS, Similarity, fold_together
 from loanlens.llm.staging import store, store_counted
-from loanlens.llm.texts import map_texts, sliced_batches, whole_text
+from loanlens.llm.texts import map_texts, mix, packed_runs, raw_bytes, sliced_batches, whole_text
 from loanlens.operators.joins import lookup
 from loanlens.operators.skew import shuffle_partitions
 from loanlens.storage import scratch
 
+SHINGLES_PER_PART = 1 << 20
 MIN_TILE_SIDE, MAX_TILE_SIDE = 256, 4096
 TILE_SIDE_BYTES = 8 << 20
 UNITED_SIZE_RATIO = 32
@@ -46,24 +48,41 @@ def _described(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return store(sets.dropDuplicates(["id", "digest"]), "sets")
 
 
-def _shared_cells(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The (``key``, ``id``) of the cells that occur more than once."""
+def _shared_cells(texts: DataFrame, shingles: int, similarity: Similarity) -> DataFrame:
+    """The (``key``, ``id``) of the cells that occur more than once, given the number of all ``shingles``.
+
+    Cells are dealt by key to parts of a bounded size, and travel as packed runs, since most will prove unique. Two rows
+    show that a key is shared, so the surplus of a slice of texts is a part of its own, and no hot key fills a part.
+    """
+    parts = max(shingles // SHINGLES_PER_PART + 1, shuffle_partitions(texts))
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hot = none = np.empty(0, np.int64)
-        for batch in sliced_batches(batches):
+        for number, batch in enumerate(sliced_batches(batches)):
             sketches = (similarity.cell_keys(each) for each in similarity.sets(batch["text"].cast(pa.string())))
             by_text = [np.concatenate([none, *(keys for _, keys, _ in bands)]) for bands in sketches]
             keys, ids = np.concatenate(by_text), np.repeat(batch["id"].to_numpy(), list(map(len, by_text)))
             order, surplus = np.argsort(keys), pc.is_in(keys, pa.array(hot)).to_numpy(zero_copy_only=False)
             surplus[order[2:]] |= keys[order[2:]] == keys[order[:-2]]
             hot = keys[surplus]
-            yield pa.record_batch({"key": keys, "id": ids, "surplus": surplus})
-
-    # Two rows prove that a key is shared. A task's surplus is spread by id, so no task gets all rows of a hot key.
-    together = Window.partitionBy("key", F.when(F.col("surplus"), F.col("id")))
-    all_cells = texts.mapInArrow(cells, "key long, id long, surplus boolean")
-    return all_cells.withColumn("rows", F.count("*").over(together)).where("surplus OR rows > 1").select("key", "id")
+            dealt = np.where(surplus, parts, mix(keys.view(np.uint64)) % parts).astype(np.min_scalar_type(parts))
+            order = np.argsort(dealt, kind="stable")
+            part = np.where(surplus, ~(TaskContext.get().partitionId() << 32 | number), dealt.astype(np.int64))[order]
+            bounds = np.flatnonzero(np.diff(part, prepend=parts, append=parts)) if len(part) else np.zeros(1, np.int64)
+            runs = {"keys": packed_runs(keys[order], bounds), "ids": packed_runs(ids[order], bounds)}
+            yield pa.record_batch({"part": part[bounds[:-1]], **runs})
+
+    def shared(runs: pa.Table) -> pa.Table:
+        keys, ids = (raw_bytes(runs[name].combine_chunks().cast("binary"))[0].view("<i8") for name in ("keys", "ids"))
+        rows = pa.table({"key": keys, "id": ids})
+        if runs["part"][0].as_py() < 0:
+            return rows
+        order = np.argsort(keys)
+        as_next = np.diff(keys[order]) == 0
+        return rows.take(order[np.append(as_next, False) | np.append(False, as_next)])
+
+    all_cells = texts.mapInArrow(cells, "part long, keys binary, ids binary")
+    return all_cells.groupBy("part").applyInArrow(shared, "key long, id long")
 
 
 def _rarest_cells(shared: DataFrame, representatives: DataFrame) -> DataFrame:
@@ -172,9 +191,10 @@ def _nearest_in_other_groups(tiles: DataFrame, similarity: Similarity, partners:
     return tiles.groupBy("key", "tile").applyInArrow(compare, "key long, a long, b long, more boolean")
 
 
-def _components(texts: DataFrame, representatives: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``component`` of each representative ``id`` that is linked to another."""
-    buckets = _buckets(_rarest_cells(_shared_cells(texts, similarity), representatives))
+def _components(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``component`` of each ``id`` that is the ``first`` with its set and is linked to another."""
+    representatives, shingles = sets.where("id = first"), sets.agg(F.sum("size")).first()[0] or 0
+    buckets = _buckets(_rarest_cells(_shared_cells(texts, shingles, similarity), representatives))
     sizes = store(representatives.join(buckets.select("id").distinct(), "id").select("id", "size"), "sizes")
     sketch = map_texts(similarity.filter_sketches, "binary", "text")
     candidates = store(texts.join(sizes, "id").dropDuplicates(["id"]).withColumn("sketch", sketch), "candidates")
@@ -222,7 +242,7 @@ def jaccard_components(
             sets = _described(texts, similarity)
         firsts = store(sets.where("size > 0").groupBy("digest").agg(F.min("id").alias("first")), "firsts")
         represented = store(lookup(sets, firsts, "digest", "left", spread_by="id").drop("digest"), "represented")
-        labels = _components(texts, represented.where("id = first"), similarity)
+        labels = _components(texts, represented, similarity)
         documents = represented.selectExpr("id AS doc_id", "size AS n_shingles", "coalesce(first, id) AS component_id")
         return keep(relabel(documents, "component_id", labels), "groups")
 

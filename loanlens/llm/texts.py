@@ -86,6 +86,12 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def packed_runs(numbers: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each run of numbers between two bounds."""
+    buffers = [None, pa.py_buffer((bounds * numbers.itemsize).astype(np.int32)), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 class Words(NamedTuple):
     """The words of some texts. Text ``i`` consists of ``vocabulary[codes[offsets[i]:offsets[i + 1]]]``."""
 

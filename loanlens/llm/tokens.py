@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loanlens.llm.texts import sliced_batches, slices, split_words, whole_text
+from loanlens.llm.texts import packed_runs, sliced_batches, slices, split_words, whole_text
 
 CACHE_BYTES = 48 << 20
 WORD_SLICE_BYTES = 4 << 20
@@ -25,8 +25,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def packed_ids(ids: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """The runs of ids between the bounds, each as little-endian 32-bit integers."""
-    buffers = [None, pa.py_buffer((bounds * 4).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(ids, "<i4"))]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+    return packed_runs(np.ascontiguousarray(ids, "<i4"), bounds)
 
 
 class _Encoder:
