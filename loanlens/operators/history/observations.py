@@ -20,9 +20,10 @@ def loan_timeline() -> WindowSpec:
     return Window.partitionBy("loan_hash", "loan_id").orderBy("month")
 
 
-def by_loan(reports: DataFrame) -> DataFrame:
+def by_loan(reports: DataFrame, tasks: int | None = None) -> DataFrame:
     """Bring each loan's rows together for ``loan_timeline``. All later windows and groupings by loan reuse this."""
-    return reports.repartition("loan_id").withColumn("loan_hash", F.xxhash64("loan_id"))
+    together = reports.repartition(tasks, "loan_id") if tasks else reports.repartition("loan_id")
+    return together.withColumn("loan_hash", F.xxhash64("loan_id"))
 
 
 def collapse_hot_loans(reports: DataFrame) -> DataFrame:

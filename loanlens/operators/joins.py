@@ -13,10 +13,14 @@ FILTER_WORDS = 1 << 21
 FILTER_BITS_PER_KEY = 3
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's size estimate for the table. For a whole stored table, it is the size of its files."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate for the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def measured(table: DataFrame) -> DataFrame:

@@ -1,12 +1,16 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Keeping tasks small: how many to use, and which keys hold too many rows for one."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SAMPLE_FRACTION = 0.01
 HOT_KEY_ROWS = 2000
 HOT_KEYS_PER_PARTITION = 8
 SALTS_PER_PARTITION = 4
+MIN_TASK_ROWS = 20_000
+MAX_TASK_ROWS = 500_000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -14,6 +18,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, rows: float) -> int:
+    """How many tasks keep their share of so many rows within ``MAX_TASK_ROWS`` and, if worthwhile, use every core."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, int(rows // MIN_TASK_ROWS))
+    return max(math.ceil(rows / MAX_TASK_ROWS), busy_cores, 1)
+
+
 def hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
     """Each frequent key's ``_hot_hash`` and the ``_salts`` to split it into, for broadcast; None without any.
 

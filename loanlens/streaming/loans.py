@@ -13,6 +13,8 @@ from loanlens.operators.history.observations import (
     loan_timeline,
     with_month,
 )
+from loanlens.operators.joins import estimated_bytes
+from loanlens.operators.skew import task_count
 from loanlens.sources.versions import Versions, count_leading
 from loanlens.storage import is_complete
 from loanlens.streaming.job import StreamJob, read_feed
@@ -84,6 +86,7 @@ class MovementLog(BatchLog):
     """Revisions of each observation's move, sorted by a hash of the loan, as a batch needs all months of a loan."""
 
     SLOTS = 1 << 16
+    STORED_BYTES_PER_ROW = 8
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = "loan_id string, month int, record_id bigint, rank int, prior_rank int, revision bigint, slot int"
@@ -94,7 +97,9 @@ class MovementLog(BatchLog):
         return rows.withColumn("slot", F.pmod(F.xxhash64("loan_id"), F.lit(self.SLOTS)).cast("int"))
 
     def current(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, OBSERVATION_KEY, "revision")
+        # A key occurs at most once per batch, so there is nothing to gain from collapsing it before the shuffle.
+        tasks = task_count(rows.sparkSession, estimated_bytes(rows) / self.STORED_BYTES_PER_ROW)
+        return latest_per_key(rows.repartition(tasks, *OBSERVATION_KEY), OBSERVATION_KEY, "revision")
 
 
 class BucketMovements(StreamJob):
@@ -113,17 +118,29 @@ class BucketMovements(StreamJob):
     def select(self, feed: DataFrame) -> DataFrame:
         return with_month(feed).select("loan_id", "month", "record_id", bucket_rank().alias("rank"))
 
+    def _timelines(self, reports: DataFrame) -> DataFrame:
+        """The valid report of each loan and month, with what the log holds of it, from one sort in tasks of even size.
+
+        No revision lowers a month's ``record_id``, so a month's last row is either a new report or its newest revision.
+        """
+        next_month = F.lead(F.struct("month")).over(loan_timeline().orderBy("month", "record_id", "revision"))
+        together = by_loan(reports.drop("slot"), task_count(self.spark, reports.count()))
+        marked = together.withColumn("superseded", F.equal_null(next_month, F.struct("month")))
+        return marked.where(~F.col("superseded")).select(
+            "loan_hash",
+            *OBSERVATION_KEY,
+            "record_id",
+            F.when(F.isnotnull("record_id"), F.col("rank")).alias("rank"),
+            F.when(F.isnotnull("revision"), F.col("record_id")).alias("stored_record_id"),
+            F.col("prior_rank").alias("stored_prior_rank"),
+        )
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         reports = collapse_hot_loans(batch).to(self.log.schema)
         earlier = self.log.earlier_matches(self.log.with_slot(batch), batch_id, ["loan_id"])
         if earlier is not None:
             reports = reports.unionByName(earlier)
-        timelines = by_loan(reports).groupBy("loan_hash", *OBSERVATION_KEY).agg(
-            F.max("record_id").alias("record_id"),
-            F.max_by("rank", "record_id").alias("rank"),
-            F.max_by("record_id", "revision").alias("stored_record_id"),
-            F.max_by("prior_rank", "revision").alias("stored_prior_rank"),
-        )
+        timelines = self._timelines(reports)
         as_stored = F.equal_null("record_id", "stored_record_id") & F.equal_null("prior_rank", "stored_prior_rank")
         revised = timelines.withColumn("prior_rank", F.lag("rank").over(loan_timeline())).where(~as_stored)
         self.log.append(self.log.with_slot(revised).withColumn("revision", F.lit(batch_id)), batch_id)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loanlens.catalog import sql_statement
+from loanlens.operators import skew
 from loanlens.sources.versions import Versions
 from loanlens.storage import find, shared_folder
 from loanlens.streaming import ingest, loans, monitoring, totals
@@ -125,6 +126,30 @@ def test_a_small_batch_reads_a_small_part_of_the_movements(spark, tmp_path):
     assert values(moves.where("record_id = 50000"), "prior_bucket", "movement_type") == [("Current", "New NPA")]
 
 
+def test_more_reports_make_more_tasks_for_the_movements_and_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_TASK_ROWS", 500, raising=False)
+    history = [reported(number, f"L{number // 10}", number % 10, number % 120) for number in range(4000)]
+    data_dir, out = data_folder(tmp_path / "in", loan_history=history), tmp_path / "out"
+    loans.stream_bucket_movements(spark, data_dir, str(out))
+    land(data_dir, "loan_history", [reported(5000 + number, f"L{number}", 4, 95) for number in range(400)])
+    moves = loans.stream_bucket_movements(spark, data_dir, str(out))
+
+    for batch in ("v000000", "v000001"):
+        files = spark.read.parquet(str(out / "movements/batches" / batch)).groupBy("_metadata.file_name").count()
+        assert files.count() >= 8 and files.where("count > 1000").isEmpty()
+    assert moves.rdd.getNumPartitions() >= 8
+    assert_matches_sql(moves, sql_statement(loans.stream_bucket_movements), data_dir)
+
+
+def test_a_move_that_is_revised_back_to_its_first_value_is_stored_again(spark, tmp_path):
+    data_dir, out = data_folder(tmp_path / "in", loan_history=timeline("L1", [0, 40])), str(tmp_path / "out")
+    loans.stream_bucket_movements(spark, data_dir, out)
+    for record_id, dpd, expected in [(7, 95, "Cured"), (8, 0, "Rolled"), (6, 40, "Rolled")]:
+        land(data_dir, "loan_history", [reported(record_id, "L1", 0, dpd)])
+        moves = loans.stream_bucket_movements(spark, data_dir, out)
+        assert values(moves.orderBy("year_month"), "movement_type") == [("New Entry",), (expected,)]
+
+
 def test_the_ingest_lists_no_past_batches_and_leaves_no_intermediates(spark, tmp_path, monkeypatch):
     monkeypatch.delattr(Versions, "holding")
     (tmp_path / "loan_csv").mkdir()
