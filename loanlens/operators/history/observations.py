@@ -26,10 +26,10 @@ def by_loan(reports: DataFrame, tasks: int | None = None) -> DataFrame:
     return together.withColumn("loan_hash", F.xxhash64("loan_id"))
 
 
-def collapse_hot_loans(reports: DataFrame) -> DataFrame:
+def collapse_hot_loans(reports: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """Reduce the loans that flood the feed to one report per month, where their rows lie; pass on all others."""
     loan_hash = F.xxhash64("loan_id")
-    hot = hot_keys(reports, loan_hash)
+    hot = hot_keys(reports, loan_hash, sample)
     if hot is None:
         return reports
     floods, others = (reports.join(hot, loan_hash == F.col("_hot_hash"), how) for how in ("left_semi", "left_anti"))

@@ -24,15 +24,20 @@ def task_count(spark: SparkSession, rows: float) -> int:
     return max(math.ceil(rows / MAX_TASK_ROWS), busy_cores, 1)
 
 
-def hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
+def sample_of(rows: DataFrame) -> DataFrame:
+    """The share ``SAMPLE_FRACTION`` of the rows."""
+    return rows.sample(fraction=SAMPLE_FRACTION, seed=0)
+
+
+def hot_keys(rows: DataFrame, key_hash: Column, sample: DataFrame | None = None) -> DataFrame | None:
     """Each frequent key's ``_hot_hash`` and the ``_salts`` to split it into, for broadcast; None without any.
 
     Only the most frequent ``HOT_KEYS_PER_PARTITION`` keys per shuffle partition are listed. That bounds the table, and
     leaves out no key with more than an eighth of an even partition's rows. The keys are found in a sample, so callers
-    may use them only to choose between ways that give the same result.
+    may use them only to choose between ways that give the same result. A ``sample_of`` the rows saves a scan.
     """
     partitions = shuffle_partitions(rows)
-    sampled = rows.select(key_hash.alias("hash")).sample(fraction=SAMPLE_FRACTION, seed=0)
+    sampled = (sample_of(rows) if sample is None else sample).select(key_hash.alias("hash"))
     sizes = sampled.groupBy("hash").agg(F.ceil(F.count("*") / SAMPLE_FRACTION).alias("rows"))
     hot = sizes.where(F.col("rows") >= HOT_KEY_ROWS).orderBy(F.desc("rows")).take(HOT_KEYS_PER_PARTITION * partitions)
     if not hot:

@@ -28,7 +28,8 @@ def compare(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
 def overlay(stored: DataFrame, newer: DataFrame, key: str, newer_keys: DataFrame | None = None) -> DataFrame:
     """The newer rows, and the stored ones that they do not replace, most of which are passed on without a shuffle.
 
-    Where ``newer`` is costly to compute, ``newer_keys`` is a stored table with the same keys.
+    Where ``newer`` is costly to compute, ``newer_keys`` is a stored table with the same keys. It may leave out those
+    that ``stored`` lacks.
     """
     keys = (newer if newer_keys is None else newer_keys).select(key)
     if fits_broadcast(keys):

@@ -13,7 +13,7 @@ from loanlens.sources.merged_table import MergedTable
 from loanlens.sources.tables import read_table
 from loanlens.sources.versions import Versions
 from loanlens.sources.warehouse import load_warehouse
-from loanlens.storage import new_folder, scratch
+from loanlens.storage import materialize, new_folder, scratch
 from loanlens.streaming.history import HistoryMerge
 from loanlens.streaming.job import read_feed
 
@@ -44,7 +44,9 @@ def merge_customers(borrowers: MergedTable, data_dir: str, merge_id: str | None
     """Merge a folder's extract into the borrowers, who start as the folder's own. Return the new version."""
     read = partial(read_table, borrowers.spark, data_dir)
     borrowers.start_from(partial(read, "borrowers"))
-    return borrowers.merge(build_dim_customer(storable_customer_rows(read("loan_staging"))), merge_id)
+    with scratch(borrowers.spark):
+        incoming = materialize(build_dim_customer(storable_customer_rows(read("loan_staging"))), "incoming")
+        return borrowers.merge(incoming, merge_id)
 
 
 def upsert_loan_book(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

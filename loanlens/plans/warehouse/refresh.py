@@ -76,8 +76,8 @@ def refresh_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None =
 def _merge_stages(spark: SparkSession, data_dir: str, folder: str, run_id: str) -> dict[str, Stage]:
     """The stages that bring the stored tables up to date. Each merges once per run, even if its record got lost."""
 
-    def upsert(name: str, merge: Callable[[MergedTable, str, str], int]) -> dict[str, DataFrame]:
-        table = MergedTable(spark, f"{folder}/{name}", name)
+    def upsert(name: str, merge: Callable[[MergedTable, str, str], int], read_often: bool) -> dict[str, DataFrame]:
+        table = MergedTable(spark, f"{folder}/{name}", name, read_often)
         return {"changes": table.changes(table.versions.finished(run_id) or merge(table, data_dir, run_id))}
 
     def follow_feed() -> dict[str, DataFrame]:
@@ -86,8 +86,8 @@ def _merge_stages(spark: SparkSession, data_dir: str, folder: str, run_id: str)
         return {"reports": read_table(spark, folder, "loan_history")}
 
     return {
-        "loan_book": partial(upsert, "loan_book", loads.merge_loans),
-        "borrowers": partial(upsert, "borrowers", loads.merge_customers),
+        "loan_book": partial(upsert, "loan_book", loads.merge_loans, read_often=True),
+        "borrowers": partial(upsert, "borrowers", loads.merge_customers, read_often=False),
         "loan_history": follow_feed,
     }
 

@@ -2,7 +2,8 @@
 
 A version holds either a ``snapshot`` of the whole table, or the rows that one merge inserted or updated (``delta``) and
 its list of ``changes``. Readers lay the deltas over the last snapshot. Once those have grown many or large, the next
-merge first folds them into a new snapshot.
+merge first folds them into a new snapshot. In a table that is ``read_often``, a merge that changes a large share of the
+rows stores a snapshot in place of its delta, which saves every reader the join.
 """
 
 from collections.abc import Callable
@@ -12,22 +13,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanlens.operators.frames import latest_per_key, union_all
-from loanlens.operators.warehouse.merging import KEPT, UNCHANGED, compare, overlay
+from loanlens.operators.warehouse.merging import KEPT, UNCHANGED, UPDATED, compare, overlay
 from loanlens.schemas import INPUT_TABLES
 from loanlens.sources.versions import Versions
-from loanlens.storage import materialize, scratch, size_in_bytes, write_table, write_tables
+from loanlens.storage import exists, size_in_bytes, write_table, write_tables
 
 MAX_DELTAS = 16
 MAX_DELTA_SHARE = 0.25
+MIN_BULK_ROWS = 100_000
 
 
 class MergedTable:
     """The input table ``name`` as merged so far under ``root``. Its first column is the key."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str):
+    def __init__(self, spark: SparkSession, root: str, name: str, read_often: bool = False):
         self.spark, self.name, self.schema = spark, name, INPUT_TABLES[name]
         self.key = self.schema.names[0]
         self.versions = Versions(spark, root)
+        self.read_often = read_often
 
     def _parts(self, before: int | None = None) -> list[str]:
         """The folders of the last snapshot and of the deltas since."""
@@ -63,6 +66,10 @@ class MergedTable:
         snapshot, *deltas = (size_in_bytes(self.spark, path) for path in self._parts())
         return len(deltas) >= MAX_DELTAS or (len(deltas) > 1 and sum(deltas) > MAX_DELTA_SHARE * snapshot)
 
+    def _is_bulk(self, changed: DataFrame) -> bool:
+        rows, snapshot = changed.count(), self.spark.read.schema(self.schema).parquet(self._parts()[0])
+        return rows >= MIN_BULK_ROWS and rows > MAX_DELTA_SHARE * snapshot.count()
+
     def start_from(self, rows: Callable[[], DataFrame]) -> None:
         """Copy the table's first rows into it, unless it has been started already."""
         if not self.versions.complete():
@@ -71,14 +78,21 @@ class MergedTable:
             self._write_snapshot(first_rows)
 
     def merge(self, incoming: DataFrame, merge_id: str | None = None, **beside: DataFrame) -> int:
-        """Insert or replace the incoming rows, publish them with the tables ``beside``, and return the version."""
+        """Insert or replace the incoming rows, publish them with the tables ``beside``, and return the version.
+
+        The incoming rows are read twice, the first time for their keys. Store them first if they are costly to compute.
+        """
         self.versions.declare(self.name)
         if self._is_due_for_snapshot():
             self._write_snapshot(self.rows())
-        with scratch(self.spark):
-            changes = compare(self.rows(), materialize(incoming, "incoming"), self.key)
-            folder = self.versions.draft(merge_id)
-            written = write_tables({"changes": changes, **beside}, folder)["changes"]
-        write_table(written.where(F.col("change_type") != UNCHANGED).select(*self.schema.names), f"{folder}/delta")
+        stored, folder = self.rows(), self.versions.draft(merge_id)
+        written = write_tables({"changes": compare(stored, incoming, self.key), **beside}, folder)["changes"]
+        changed = written.where(F.col("change_type") != UNCHANGED).select(*self.schema.names)
+        # A snapshot that a stopped merge began in this folder must not be published as it is.
+        if exists(self.spark, f"{folder}/snapshot") or (self.read_often and self._is_bulk(changed)):
+            replacing = written.where(F.col("change_type") == UPDATED)
+            write_table(overlay(stored, changed, self.key, replacing), f"{folder}/snapshot")
+        else:
+            write_table(changed, f"{folder}/delta")
         self.versions.publish(folder)
         return self.versions.complete()[-1]

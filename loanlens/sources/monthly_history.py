@@ -7,16 +7,18 @@ has gathered many parts is rewritten as one by the next delivery that touches it
 
 from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.periods import month_label, month_number
 from loanlens.operators.history.observations import collapse_hot_loans, with_month
+from loanlens.operators.skew import SAMPLE_FRACTION, sample_of, task_count
 from loanlens.schemas import HISTORY
 from loanlens.sources.versions import Versions
 from loanlens.storage import touch, write_table
 
 MAX_PARTS = 8
+_LOAN_BITS = 32
 _REWRITTEN = "_rewritten"
 
 
@@ -40,15 +42,35 @@ def _read(table: Versions, months: Iterable[list[str]]) -> DataFrame:
     return table.spark.read.schema(HISTORY).parquet(*(path for paths in months for path in paths))
 
 
-def _corrected(reports: DataFrame) -> DataFrame:
-    """Of reports with a ``loan_hash``, the one with the highest ``record_id`` per loan and ``year_month``."""
-    newest_first = Window.partitionBy("year_month", "loan_hash", "loan_id").orderBy(F.desc("record_id"))
-    ranked = reports.withColumn("newer", F.lag("record_id").over(newest_first))
-    return ranked.where(F.isnull("newer")).drop("newer", "loan_hash")
+def _loan_number() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("loan_id"), 64 - _LOAN_BITS)
 
 
-def _keyed(reports: DataFrame) -> DataFrame:
-    return _with_year_month(reports).withColumn("loan_hash", F.xxhash64("loan_id"))
+def _corrected(reports: DataFrame, *dealt_by: str) -> DataFrame:
+    """Of reports with a ``month``, the one with the highest ``record_id`` per loan and month, with its ``year_month``.
+
+    A sort is quick only while its first key tells the rows apart, so month and loan go into one number, month first.
+    """
+    place = F.shiftleft(F.col("month").cast("long"), _LOAN_BITS) + _loan_number()
+    newest_first = Window.partitionBy("place", "loan_id", *dealt_by).orderBy(F.desc("record_id"))
+    ranked = reports.withColumn("place", place).withColumn("newer", F.lag("record_id").over(newest_first))
+    return ranked.where(F.isnull("newer")).select(*HISTORY.names, month_label("month").alias("year_month"))
+
+
+def _in_month_ranges(reports: DataFrame, sample: DataFrame) -> DataFrame:
+    """Deal the reports out evenly, so that each ``task`` gets a range of loans of one or few months.
+
+    The ranges follow from the months' sizes in the sample; ``repartitionByRange`` would scan the reports to find them.
+    """
+    sampled = sample.count()
+    tasks = task_count(reports.sparkSession, sampled / SAMPLE_FRACTION)
+    sizes = sample.groupBy(F.col("month").alias("sampled_month")).agg(F.count("*").alias("size"))
+    starts = sizes.withColumn("start", F.sum("size").over(Window.orderBy("sampled_month")) - F.col("size"))
+    position = (F.col("start") + F.col("size") * (_loan_number() / 2**_LOAN_BITS)) / max(sampled, 1)
+    # A month that the sample missed is small enough for any task.
+    task = F.pmod(F.coalesce(F.floor(position * tasks), F.hash("month")), F.lit(tasks)).cast("int")
+    placed = reports.join(F.broadcast(starts), F.equal_null("month", "sampled_month"), "left")
+    return placed.select(*reports.columns, task.alias("task")).repartitionById(tasks, "task")
 
 
 def read_reports(table: Versions) -> DataFrame:
@@ -60,11 +82,14 @@ def read_months(table: Versions, months: Collection[str] | None = None) -> DataF
     """One row per loan and ``year_month``, for the given months or all. Months of a single part are not shuffled."""
     wanted = [paths for month, paths in _parts(table).items() if months is None or month in months]
     settled = _with_year_month(_read(table, (paths for paths in wanted if len(paths) == 1)))
-    return settled.unionByName(_corrected(_keyed(_read(table, (paths for paths in wanted if len(paths) > 1)))))
+    return settled.unionByName(_corrected(with_month(_read(table, (paths for paths in wanted if len(paths) > 1)))))
+
 
+def merge_delivery(table: Versions, delivery: DataFrame, delivery_id: str, sample: DataFrame | None = None) -> None:
+    """Merge reports of any age into the table, unless a delivery with this id has been merged already.
 
-def merge_delivery(table: Versions, delivery: DataFrame, delivery_id: str) -> None:
-    """Merge reports of any age into the table, unless a delivery with this id has been merged already."""
+    Where the delivery is costly to scan, pass a stored ``sample_of`` it. The sample only decides how work is divided.
+    """
     table.declare("loan_history")
     if table.finished(delivery_id) is not None or delivery.isEmpty():
         return
@@ -72,11 +97,14 @@ def merge_delivery(table: Versions, delivery: DataFrame, delivery_id: str) -> No
     if crowded:
         touched = _with_year_month(delivery).select("year_month").where(F.col("year_month").isin(*crowded))
         crowded = {month: crowded[month] for (month,) in touched.distinct().collect()}
-    reports = delivery.unionByName(_read(table, crowded.values())) if crowded else delivery
-    # One shuffle serves both the corrections and the layout: a task gets a range of loans of one or few months.
-    ranges = _keyed(collapse_hot_loans(with_month(reports))).repartitionByRange("year_month", "loan_hash")
+    reports, sample = delivery, sample_of(delivery) if sample is None else sample
+    if crowded:
+        stored = _read(table, crowded.values())
+        reports, sample = reports.unionByName(stored), sample.unionByName(sample_of(stored))
+    # One shuffle serves both the corrections and the layout.
+    ranges = _in_month_ranges(collapse_hot_loans(with_month(reports), sample), with_month(sample))
     folder = table.draft(delivery_id)
-    write_table(_corrected(ranges), f"{folder}/reports", partition_by="year_month")
+    write_table(_corrected(ranges, "task"), f"{folder}/reports", partition_by="year_month")
     for month in crowded:
         touch(table.spark, f"{folder}/{_REWRITTEN}={month}")
     table.publish(folder)

@@ -8,9 +8,11 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.operators.skew import sample_of
 from loanlens.schemas import HISTORY
 from loanlens.sources.monthly_history import merge_delivery, read_months
 from loanlens.sources.versions import Versions
+from loanlens.storage import materialize
 from loanlens.streaming.job import StreamJob
 
 
@@ -36,10 +38,13 @@ class HistoryMerge(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # Every scan of a batch reads all its columns, so the deliveries share one sample.
+        sample = materialize(sample_of(batch), "sample")
         for start, end in pairwise([None, *self.cutoffs, None]):
-            delivery = batch.where(F.col("recorded_at") >= start) if start else batch
-            delivery = delivery.where(F.col("recorded_at") < end) if end else delivery
-            merge_delivery(self.table, delivery, f"batch {batch_id} of {stream_id} from {start} until {end}")
+            in_period = F.col("recorded_at") >= start if start else F.lit(True)
+            in_period = in_period & (F.col("recorded_at") < end) if end else in_period
+            delivery_id = f"batch {batch_id} of {stream_id} from {start} until {end}"
+            merge_delivery(self.table, batch.where(in_period), delivery_id, sample.where(in_period))
 
     def result(self) -> DataFrame:
         others = (name for name in HISTORY.names if name != "loan_id")

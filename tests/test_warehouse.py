@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime
 import pytest
 
 from loanlens.catalog import jobs, sql_statement
+from loanlens.operators import skew
 from loanlens.operators.warehouse.integrity import warehouse_violations
 from loanlens.operators.warehouse.screening import CONFLICT, SURPLUS_COPY, screen_loans
 from loanlens.operators.warehouse.tables import build_star
@@ -210,6 +211,43 @@ def test_a_late_report_costs_one_row_until_its_month_is_due_for_a_rewrite(spark,
     assert all("v000002" in path for path in merged.inputFiles())
 
 
+def test_history_merge_scans_a_delivery_once_and_deals_it_out_evenly(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_TASK_ROWS", 2000, raising=False)
+    moments = datetime(2023, 6, 1, tzinfo=UTC), datetime(2024, 6, 1, tzinfo=UTC)
+    history = [
+        reported(number, f"L{number % 9000}", max(number % 8 - 5, 0), number % 120, recorded_at=moments[number % 2])
+        for number in range(20_000)
+    ]
+    data_dir, out = data_folder(tmp_path / "in", loan_history=history), tmp_path / "out"
+    with work_done(spark) as work:
+        merged = loads.merge_loan_history(spark, data_dir, str(out))
+
+    assert work["read"] < 4 * len(history) and work["shuffled"] < 1.1 * len(history)
+    files = read_table(spark, str(out), "loan_history").groupBy("_metadata.file_path").count()
+    assert files.where("count > 4000").isEmpty()
+    assert_matches_sql(merged, sql_statement(loads.merge_loan_history), data_dir)
+
+
+def test_a_refresh_stores_the_book_whole_after_a_large_merge(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged_table, "MIN_BULK_ROWS", 1, raising=False)
+    monkeypatch.setattr(merged_table, "MAX_DELTA_SHARE", 0)
+    account = refresh.refresh_from_merges(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(account, sql_statement(refresh.refresh_from_merges), odd_dir)
+    assert all("v000001/snapshot" in path for path in read_table(spark, str(tmp_path), "loan_book").inputFiles())
+
+
+def test_a_small_merge_stays_a_delta_and_publishes_no_unfinished_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged_table, "MIN_BULK_ROWS", 2)
+    table = merged_table.MergedTable(spark, str(tmp_path), "borrowers", read_often=True)
+    table.start_from(lambda: frame(spark, "borrowers", [customer("C0", age=30), customer("C1", age=30)]))
+    with stopping_at("v000001/snapshot"):
+        table.merge(frame(spark, "borrowers", [customer("C8"), customer("C9")]))
+    for key in ("C1", "C2"):
+        table.merge(frame(spark, "borrowers", [customer(key, age=40)]))
+    assert sorted(values(table.rows(), "customer_id", "age")) == [("C0", 30), ("C1", 40), ("C2", 40)]
+    assert stored_rows(tmp_path / "v000002/delta") == 1
+
+
 def test_reports_read_what_the_merges_keep(spark, odd_dir, tmp_path):
     loads.merge_loan_history(spark, odd_dir, str(tmp_path / "history"))
     matrix = analyses.roll_rate_matrix(spark, str(tmp_path / "history"))
