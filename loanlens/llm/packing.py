@@ -65,13 +65,14 @@ class _Census:
         longest = self.lengths[-1]
         return int(np.searchsorted(_at_least(self.gaps)[longest::longest].cumsum(), self.pieces.sum())) + 1
 
-    def stripes(self, partitions: int) -> list[int]:
-        """Into how many ranges to cut the entries of each size, so that a common size does not fill one task."""
+    def stripes(self, partitions: int) -> dict[int, int]:
+        """Into how many ranges to cut the entries of each common size, so that it does not fill one task."""
         longest, sizes = self.lengths[-1], np.arange(len(self.gaps))
         extra = np.clip(sizes // longest, 1, self.slots_per_gap()) - 1
         entries = self.pieces + np.bincount(sizes - extra * longest, self.gaps, len(sizes))
         entries[longest] += extra @ self.gaps
-        return (entries / entries.sum() * RANGES_PER_PARTITION * partitions + 1).astype(int).tolist()
+        ranges = (entries / entries.sum() * RANGES_PER_PARTITION * partitions + 1).astype(int).tolist()
+        return {size: count for size, count in enumerate(ranges) if count > 1}
 
 
 def _slots(gaps: DataFrame, census: _Census) -> DataFrame:
@@ -83,13 +84,15 @@ def _slots(gaps: DataFrame, census: _Census) -> DataFrame:
     return usable.select("sequence_id", F.col("size").alias("gap"), F.posexplode(sizes).alias("slot", "size"))
 
 
-def _with_levels(entries: DataFrame, stripes: list[int]) -> DataFrame:
+def _with_levels(entries: DataFrame, stripes: dict[int, int]) -> DataFrame:
     """Add each entry's ``range`` in the sweep, with slots before pieces of their size, and its nesting ``level``."""
     is_piece = F.col("item").isNotNull().cast("long")
     step = 1 - 2 * is_piece
-    stripes_of_size = F.expr(f"array({','.join(map(str, stripes))})[size]")
+    # Spark copies this expression all over the plan and keeps the plan's text, so it lists the common sizes only.
+    common = ", ".join(f"{size}L, {count}" for size, count in stripes.items())
+    stripes_of_size = F.expr(f"coalesce(map({common})[size], 1)") if stripes else F.lit(1)
     stripe = F.pmod(F.xxhash64("item", "sequence_id", "slot"), stripes_of_size)
-    ranged = entries.withColumn("range", (is_piece - 2 * F.col("size")) * max(stripes) + stripe)
+    ranged = entries.withColumn("range", (is_piece - 2 * F.col("size")) * max(stripes.values(), default=1) + stripe)
     # There are two ranges per size and a few per shuffle partition, which bounds this window and its broadcast.
     totals = ranged.groupBy("range").agg(F.sum(step).alias("total")).coalesce(1)
     carried = totals.select("range", (F.sum("total").over(Window.orderBy("range")) - F.col("total")).alias("carry"))

@@ -1,13 +1,38 @@
 """Intermediate tables of operators that take several steps."""
 
+import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
+from py4j.protocol import Py4JError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.storage import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_TRIM_COMMAND = "systemTrimNativeHeap"
+
+log = logging.getLogger(__name__)
+
+
+def _release_native_memory(spark: SparkSession) -> None:
+    """Hand back to the system what the session's JVM has freed outside its heap, if that JVM can.
+
+    Compiling the code that plans a step takes much native memory for a moment. The C allocator keeps it, separately for
+    different threads, so a session of many steps would keep growing. This is ``jcmd <pid> System.trim_native_heap``.
+    """
+    jvm, new_array = spark._jvm, spark.sparkContext._gateway.new_array
+    signature = ("javax.management.ObjectName", "java.lang.String", "[Ljava.lang.Object;", "[Ljava.lang.String;")
+    try:
+        # The server's own class is closed to Py4J, so the call goes through its interface.
+        class_named = jvm.Class.forName
+        types, arguments = new_array(jvm.Class, len(signature)), new_array(jvm.Object, len(signature))
+        types[:] = [class_named(name) for name in signature]
+        arguments[:2] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand"), _TRIM_COMMAND
+        server = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+        class_named("javax.management.MBeanServer").getMethod("invoke", types).invoke(server, arguments)
+    except Py4JError as error:
+        log.debug("The JVM's native memory was not released: %s", error)
 
 
 def store(rows: DataFrame, name: str, write: Callable[[DataFrame, str], DataFrame] = materialize) -> DataFrame:
@@ -20,9 +45,11 @@ def store(rows: DataFrame, name: str, write: Callable[[DataFrame, str], DataFram
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return write(rows, name)
+        stored = write(rows, name)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
+    _release_native_memory(rows.sparkSession)
+    return stored
 
 
 def store_counted(rows: DataFrame, name: str) -> tuple[DataFrame, int]:

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loanlens.llm import tokens
+from loanlens.llm import packing, tokens
 from loanlens.llm.packing import join_sequences, pack_best_fit
+from loanlens.llm.staging import store
 from loanlens.llm.tokens import token_pieces, tokenizer_file
 from tests.building import values
 from tests.llm.corpora import documents, odd_documents, prose
@@ -57,6 +58,21 @@ def test_packing_is_about_as_tight_as_sequential_best_fit(crowded_spark, lengths
     assert len(packed_lengths(crowded_spark, lengths, 128)) <= 1.01 * sequential_best_fit(lengths, 128)
 
 
+def test_plans_do_not_grow_with_the_capacity(spark, monkeypatch):
+    def longest_plan(unit):
+        plans = []
+
+        def record(rows, name):
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+            return store(rows, name)
+
+        monkeypatch.setattr(packing, "store", record)
+        assert packed_lengths(spark, [5 * unit, 3 * unit] * 2, 8 * unit) == [[3 * unit, 5 * unit]] * 2
+        return max(map(len, plans))
+
+    assert longest_plan(512) < 1.2 * longest_plan(1)
+
+
 def test_rows_without_a_length_get_no_place_and_other_columns_stay(spark):
     rows = spark.createDataFrame([(None, "a"), (0, "b"), (4, "c"), (4, "c")], "length int, item string")
     packed = pack_best_fit(rows.withColumns({"offset": F.lit("old"), "row": F.lit("mine")}), 8)
