@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import record
@@ -37,11 +37,24 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFra
     return aggregate_by_id(rows, key, F.max(version).alias(version), *values)
 
 
-def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
-    """The name and ``row_count`` of each table, empty ones included, counted in a single job."""
-    spark = next(iter(tables.values())).sparkSession
-    names = literal_rows(spark, (record(name=name, rows=0) for name in tables))
-    ones = (table.select(F.lit(name).alias("name"), F.lit(1).alias("rows")) for name, table in tables.items())
+def counting(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and what writing them will count: all ``rows``, and those that meet each named condition."""
+    counts = Observation()
+    meeting = (F.count_if(condition).alias(name) for name, condition in conditions.items())
+    return rows.observe(counts, F.count("*").alias("rows"), *meeting), counts
+
+
+def row_counts(
+    tables: Mapping[str, DataFrame | int], label: str = "table_name", spark: SparkSession | None = None
+) -> DataFrame:
+    """The name and ``row_count`` of each table, empty ones included, counted in a single job.
+
+    A count that is known already may stand for its table. If all are, ``spark`` must be given.
+    """
+    unknown = {name: table for name, table in tables.items() if isinstance(table, DataFrame)}
+    spark = spark or next(iter(unknown.values())).sparkSession
+    names = literal_rows(spark, (record(name=name, rows=0 if name in unknown else tables[name]) for name in tables))
+    ones = (table.select(F.lit(name).alias("name"), F.lit(1).alias("rows")) for name, table in unknown.items())
     return union_all([names, *ones]).groupBy(F.col("name").alias(label)).agg(F.sum("rows").alias("row_count"))
 
 

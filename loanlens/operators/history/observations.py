@@ -36,13 +36,15 @@ def collapse_hot_loans(reports: DataFrame, sample: DataFrame | None = None) -> D
     return others.unionByName(latest_per_key(floods, OBSERVATION_KEY, "record_id"))
 
 
-def observations(history: DataFrame) -> DataFrame:
+def observations(history: DataFrame, merged: bool = False) -> DataFrame:
     """One report per loan and ``month``: the one with the highest ``record_id``, which corrects all others.
 
-    One shuffle and one sort serve both this step and the timelines that follow it.
+    One shuffle and one sort serve both this step and the timelines that follow it. A ``merged`` history has at most a
+    few reports per loan and month, so it is not searched for loans that flood it.
     """
     next_month = F.lead("month").over(loan_timeline().orderBy("month", "record_id"))
-    reports = by_loan(collapse_hot_loans(with_month(history))).withColumn("_next_month", next_month)
+    dated = with_month(history)
+    reports = by_loan(dated if merged else collapse_hot_loans(dated)).withColumn("_next_month", next_month)
     return reports.where(~F.equal_null("_next_month", "month")).drop("_next_month")
 
 

@@ -1,5 +1,7 @@
 """How loans move between overdue buckets, and where those moves lead."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,14 +13,17 @@ from loanlens.functions.ratios import percent
 from loanlens.operators.history.observations import aged_observations, loan_timeline, observations
 from loanlens.policy import BUCKETS, NPA, SMA0, SMA2
 
+MOVEMENT_KEYS = ("year_month", "prior_bucket", "current_bucket", "movement_type")
+
 
-def with_movement(history: DataFrame) -> DataFrame:
+def with_movement(history: DataFrame, merged: bool = False) -> DataFrame:
     """The history's observations with their ``month``, ``prior_bucket``, ``current_bucket`` and ``movement_type``.
 
-    The prior bucket is that of the loan's previous observation, however many months back.
+    The prior bucket is that of the loan's previous observation, however many months back. For ``merged``, see
+    ``observations``.
     """
     ranks = {"_rank": bucket_rank(), "_prior": F.lag(bucket_rank()).over(loan_timeline())}
-    ranked = observations(history).withColumns(ranks)
+    ranked = observations(history, merged).withColumns(ranks)
     return ranked.select(
         *history.columns,
         "month",
@@ -28,10 +33,10 @@ def with_movement(history: DataFrame) -> DataFrame:
     )
 
 
-def movements(history: DataFrame) -> DataFrame:
+def movements(history: DataFrame, merged: bool = False) -> DataFrame:
     """Every observation that follows one with a known bucket, with the move between the two, in no special order."""
     return (
-        with_movement(history)
+        with_movement(history, merged)
         .where(F.col("prior_bucket").isNotNull())
         .select(
             "loan_id",
@@ -50,12 +55,21 @@ def roll_rate_movements(moves: DataFrame) -> DataFrame:
     return moves.orderBy("year_month", "loan_id")
 
 
+def movement_totals(moves: DataFrame, by: Sequence[str] = MOVEMENT_KEYS) -> DataFrame:
+    """The ``movements``, or finer totals of them, totalled per group. The summary and the matrix take either."""
+    if "loan_count" in moves.columns:
+        loans, amounts, exposure = F.sum("loan_count"), F.sum("known_amounts"), pooled("exposure")
+    else:
+        loans, amounts, exposure = F.count("*"), F.count("loan_amount"), total("loan_amount")
+    return moves.groupBy(*by).agg(loans.alias("loan_count"), amounts.alias("known_amounts"), exposure.alias("exposure"))
+
+
 def roll_rate_summary(moves: DataFrame) -> DataFrame:
     """Loans and exposure per month and kind of movement; the exposure is null if no amount is known."""
-    exposure = F.when(F.count("loan_amount") > 0, whole_amount(total("loan_amount")))
+    exposure = F.when(F.col("known_amounts") > 0, whole_amount("exposure"))
     return (
-        moves.groupBy("year_month", "movement_type")
-        .agg(F.count("*").alias("loan_count"), exposure.alias("total_exposure"))
+        movement_totals(moves, ["year_month", "movement_type"])
+        .select("year_month", "movement_type", "loan_count", exposure.alias("total_exposure"))
         .orderBy("year_month", "movement_type")
     )
 
@@ -64,8 +78,8 @@ def roll_rate_matrix(moves: DataFrame) -> DataFrame:
     """The share of the moves out of each bucket that lead to each bucket, all months pooled."""
     leaving = F.sum("loan_count").over(Window.partitionBy("from_bucket"))
     return (
-        moves.groupBy(F.col("prior_bucket").alias("from_bucket"), F.col("current_bucket").alias("to_bucket"))
-        .agg(F.count("*").alias("loan_count"))
+        movement_totals(moves, ["prior_bucket", "current_bucket"])
+        .select(F.col("prior_bucket").alias("from_bucket"), F.col("current_bucket").alias("to_bucket"), "loan_count")
         .withColumn("transition_pct", percent("loan_count", leaving, 1))
         .orderBy("from_bucket", "to_bucket")
     )

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.ageing import bucket_label, bucket_rank
-from loanlens.functions.money import amount_of, total
+from loanlens.functions.columns import record
+from loanlens.functions.money import amount_of, pooled
 from loanlens.operators.frames import union_all
 from loanlens.operators.joins import fits_broadcast, split_by_keys
+from loanlens.operators.star import Star
 from loanlens.policy import UNKNOWN_BUCKET
 
 INSERTED, UPDATED, UNCHANGED, KEPT = "inserted", "updated", "unchanged", "kept"
@@ -38,26 +40,24 @@ def overlay(stored: DataFrame, newer: DataFrame, key: str, newer_keys: DataFrame
     return union_all([others, mentioned.join(keys, key, "left_anti"), newer])
 
 
-def bucket_changes(opening: DataFrame, closing: DataFrame, changes: DataFrame) -> DataFrame:
+def bucket_changes(opening: Star, closing: Star, changes: DataFrame) -> DataFrame:
     """Per bucket, the loans and exposure before and after a merge, and the insertions and moves that lie between."""
 
-    def bucket(dpd: str) -> Column:
-        return F.coalesce(bucket_label(bucket_rank(dpd)), F.lit(UNKNOWN_BUCKET)).alias("dpd_bucket")
-
-    moved = changes.where((F.col("change_type") == UPDATED) & (bucket("dpd") != bucket("previous.dpd")))
-    counted = {
-        "opening_loans": (opening, "dpd"),
-        "inserted_loans": (changes.where(F.col("change_type") == INSERTED), "dpd"),
-        "moved_in": (moved, "dpd"),
-        "moved_out": (moved, "previous.dpd"),
-        "closing_loans": (closing, "dpd"),
-    }
-    entries = union_all(
-        rows.select(bucket(dpd), F.lit(name).alias("counts_in"), "loan_amount") for name, (rows, dpd) in counted.items()
+    def entry(name: str, dpd: str = "dpd") -> Column:
+        return record(bucket_rank=bucket_rank(dpd), loans=1, exposure_total=None, counts_in=name)
+
+    inserted = F.col("change_type") == INSERTED
+    moved = (F.col("change_type") == UPDATED) & ~F.equal_null(bucket_rank(), bucket_rank("previous.dpd"))
+    insertion, move = F.array(entry("inserted_loans")), F.array(entry("moved_in"), entry("moved_out", "previous.dpd"))
+    flows = changes.where(inserted | moved).select(F.inline(F.when(inserted, insertion).otherwise(move)))
+    stocks = (
+        book.totals(["bucket_rank"], ["loans", "exposure_total"]).withColumn("counts_in", F.lit(name))
+        for name, book in (("opening_loans", opening), ("closing_loans", closing))
     )
-    counts_in = F.col("counts_in")
-    return entries.groupBy("dpd_bucket").agg(
-        *(F.count_if(counts_in == name).alias(name) for name in counted),
-        amount_of(total("loan_amount", counts_in == "opening_loans")).alias("opening_exposure"),
-        amount_of(total("loan_amount", counts_in == "closing_loans")).alias("closing_exposure"),
+    entries, counts_in = union_all([*stocks, flows]), F.col("counts_in")
+    counted = ("opening_loans", "inserted_loans", "moved_in", "moved_out", "closing_loans")
+    return entries.groupBy(F.coalesce(bucket_label("bucket_rank"), F.lit(UNKNOWN_BUCKET)).alias("dpd_bucket")).agg(
+        *(F.coalesce(F.sum(F.when(counts_in == name, F.col("loans"))), F.lit(0)).alias(name) for name in counted),
+        amount_of(pooled("exposure_total", counts_in == "opening_loans")).alias("opening_exposure"),
+        amount_of(pooled("exposure_total", counts_in == "closing_loans")).alias("closing_exposure"),
     )

@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Mapping
 from functools import partial
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loanlens.operators.frames import row_counts
+from loanlens.operators.frames import counting, row_counts
 from loanlens.operators.history import roll_rates
 from loanlens.operators.reports import ageing, agents, branches, early_warning, trends
 from loanlens.operators.star import MEASURES, Star
@@ -40,9 +40,9 @@ BOOK_REPORTS = {
     "sma2_by_product": early_warning.sma2_by_product,
 }
 MOVEMENT_REPORTS = {
-    "roll_rate_movements": roll_rates.roll_rate_movements,
-    "roll_rate_summary": roll_rates.roll_rate_summary,
-    "roll_rate_matrix": roll_rates.roll_rate_matrix,
+    "roll_rate_movements": lambda moves: roll_rates.roll_rate_movements(moves.rows),
+    "roll_rate_summary": lambda moves: roll_rates.roll_rate_summary(moves.totals),
+    "roll_rate_matrix": lambda moves: roll_rates.roll_rate_matrix(moves.totals),
 }
 
 # Three scans of the fact table, by these keys, give the totals for all book reports but the worklist.
@@ -53,7 +53,20 @@ SHARED_TOTALS = (
 )
 
 
-def _with_shared_totals(star: Star) -> Star:
+class _Moves(NamedTuple):
+    rows: DataFrame
+    totals: DataFrame
+
+
+def _shared_moves(history: DataFrame, merged: bool) -> _Moves:
+    rows = materialize(roll_rates.movements(history, merged), "movements")
+    return _Moves(rows, materialize(roll_rates.movement_totals(rows), "totals"))
+
+
+def with_shared_totals(star: Star) -> Star:
+    """The book with the totals that its reports share, which are computed and stored unless it has summaries."""
+    if star.summaries:
+        return star
     scans = (partial(materialize, star.totals(by, measures), "totals") for by, measures in SHARED_TOTALS)
     return star.with_summaries(run_together(star.fact.sparkSession, scans))
 
@@ -63,32 +76,34 @@ def _write_reports(
     reports: Mapping[str, Callable[[Source], DataFrame]],
     prepare: Callable[[], Source],
     folder: str,
-) -> dict[str, DataFrame]:
-    """Write the reports that the folder lacks. Return the rows of all of them, without columns, for counting."""
+) -> dict[str, DataFrame | int]:
+    """Write the reports that the folder lacks. Return their row counts, and the rows of the others for counting."""
 
-    def write(name: str, source: Source) -> None:
-        write_table(reports[name](source), f"{folder}/{name}")
+    def write(name: str, source: Source) -> int:
+        rows, counts = counting(reports[name](source))
+        write_table(rows, f"{folder}/{name}")
+        return counts.get["rows"]
 
     missing = [name for name in reports if not is_complete(spark, f"{folder}/{name}")]
+    done = {name: spark.read.schema(StructType()).parquet(f"{folder}/{name}") for name in reports.keys() - missing}
     if missing:
         with scratch(spark):
             source = prepare()
-            run_together(spark, (partial(write, name, source) for name in missing))
-    return {name: spark.read.schema(StructType()).parquet(f"{folder}/{name}") for name in reports}
+            done.update(zip(missing, run_together(spark, (partial(write, name, source) for name in missing))))
+    return {name: done[name] for name in reports}
 
 
 def write_book_reports(
     star: Star, folder: str, more: Mapping[str, Callable[[Star], DataFrame]] | None = None
-) -> dict[str, DataFrame]:
+) -> dict[str, DataFrame | int]:
     """Complete the seventeen reports that need no history, and any ``more``, each in its own subfolder."""
     reports = {**BOOK_REPORTS, **(more or {})}
-    return _write_reports(star.fact.sparkSession, reports, partial(_with_shared_totals, star), folder)
+    return _write_reports(star.fact.sparkSession, reports, partial(with_shared_totals, star), folder)
 
 
-def write_movement_reports(history: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Complete the three roll-rate reports, from one pass over the history."""
-    moves = partial(materialize, roll_rates.movements(history), "movements")
-    return _write_reports(history.sparkSession, MOVEMENT_REPORTS, moves, folder)
+def write_movement_reports(history: DataFrame, folder: str, merged: bool = False) -> dict[str, DataFrame | int]:
+    """Complete the three roll-rate reports, from one pass over the feed or the ``merged`` history."""
+    return _write_reports(history.sparkSession, MOVEMENT_REPORTS, partial(_shared_moves, history, merged), folder)
 
 
 def publish_report_pack(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -105,6 +120,6 @@ def publish_report_pack(spark: SparkSession, data_dir: str, out_dir: str | None
             partial(write_movement_reports, read_table(spark, data_dir, "loan_history"), folder),
         ],
     )
-    manifest = write_table(row_counts(book | movements, "report_name"), f"{folder}/manifest")
+    manifest = write_table(row_counts(book | movements, "report_name", spark), f"{folder}/manifest")
     packs.publish(folder)
     return manifest

@@ -9,10 +9,10 @@ from loanlens.operators.reports.ageing import bucket_headline, in_bucket_order
 from loanlens.operators.reports.kpis import dashboard_kpis
 from loanlens.operators.star import Star
 from loanlens.operators.warehouse.merging import bucket_changes
-from loanlens.plans.book.pack import write_book_reports, write_movement_reports
+from loanlens.plans.book.pack import with_shared_totals, write_book_reports, write_movement_reports
 from loanlens.plans.intake.extract import write_quality_report
 from loanlens.plans.warehouse import loads
-from loanlens.plans.warehouse.stages import Stage, run_stages
+from loanlens.plans.warehouse.stages import Stage, is_finished, run_stages
 from loanlens.schemas import EXTRACT
 from loanlens.sources.merged_table import MergedTable
 from loanlens.sources.staging import read_staging, stage_lines
@@ -27,7 +27,7 @@ from loanlens.sources.tables import (
 )
 from loanlens.sources.versions import Versions
 from loanlens.sources.warehouse import load_warehouse
-from loanlens.storage import new_folder, run_together, write_table
+from loanlens.storage import new_folder, run_together, scratch, write_table
 from loanlens.streaming.history import HistoryMerge
 from loanlens.streaming.job import read_feed
 
@@ -76,14 +76,14 @@ def refresh_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None =
 def _merge_stages(spark: SparkSession, data_dir: str, folder: str, run_id: str) -> dict[str, Stage]:
     """The stages that bring the stored tables up to date. Each merges once per run, even if its record got lost."""
 
-    def upsert(name: str, merge: Callable[[MergedTable, str, str], int], read_often: bool) -> dict[str, DataFrame]:
+    def upsert(name: str, merge: Callable[[MergedTable, str, str], int], read_often: bool) -> dict[str, int]:
         table = MergedTable(spark, f"{folder}/{name}", name, read_often)
-        return {"changes": table.changes(table.versions.finished(run_id) or merge(table, data_dir, run_id))}
+        return {"changes": table.count_changes(table.versions.finished(run_id) or merge(table, data_dir, run_id))}
 
-    def follow_feed() -> dict[str, DataFrame]:
+    def follow_feed() -> dict[str, int]:
         job = HistoryMerge(spark, data_dir, f"{folder}/loan_history", loads.DELIVERY_CUTOFFS)
         job.start(read_feed(spark, data_dir, "loan_history")).awaitTermination()
-        return {"reports": read_table(spark, folder, "loan_history")}
+        return {"reports": job.count_reports()}
 
     return {
         "loan_book": partial(upsert, "loan_book", loads.merge_loans, read_often=True),
@@ -92,17 +92,27 @@ def _merge_stages(spark: SparkSession, data_dir: str, folder: str, run_id: str)
     }
 
 
-def _report_on_merged(spark: SparkSession, data_dir: str, folder: str, run: str) -> dict[str, DataFrame]:
-    fact, customers, history = (read_table(spark, folder, name) for name in MERGED_TABLES)
-    star = Star(fact, customers, *(read_table(spark, data_dir, name) for name in ("loan_products", "branches")))
+def _report_on_merged(spark: SparkSession, star: Star, history: DataFrame, run: str) -> dict[str, DataFrame | int]:
     writes = [
         partial(write_book_reports, star, f"{run}/reports", {"measures": dashboard_kpis}),
-        partial(write_movement_reports, history, f"{run}/reports"),
+        partial(write_movement_reports, history, f"{run}/reports", merged=True),
     ]
     book, movements = run_together(spark, writes)
     return book | movements
 
 
+def _account_for_merge(spark: SparkSession, star: Star, folder: str, run_id: str) -> DataFrame:
+    """What this run's merge did to each bucket. ``star`` is the newest book, whose totals may be at hand."""
+    book = MergedTable(spark, f"{folder}/loan_book", "loan_book")
+    version = book.versions.finished(run_id)
+
+    def as_it_was(before: int) -> Star:
+        return Star(book.rows(before), star.customers, star.products, star.branches)
+
+    closing = star if version == book.versions.complete()[-1] else as_it_was(before=version + 1)
+    return bucket_changes(as_it_was(before=version), closing, book.changes(version))
+
+
 def refresh_from_merges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the extract and the feed into the stored warehouse, republish the reports, and account for the change.
 
@@ -117,11 +127,13 @@ def refresh_from_merges(spark: SparkSession, data_dir: str, out_dir: str | None
     run_id = run.rpartition("/")[2]
     merges = _merge_stages(spark, data_dir, folder, run_id)
     run_together(spark, (partial(run_stages, spark, run, {name: stage}) for name, stage in merges.items()))
-    run_stages(spark, run, {"reports": partial(_report_on_merged, spark, data_dir, folder, run)})
 
-    book = MergedTable(spark, f"{folder}/loan_book", "loan_book")
-    version = book.versions.finished(run_id)
-    changes = bucket_changes(book.rows(before=version), book.rows(before=version + 1), book.changes(version))
-    account = write_table(changes, f"{run}/bucket_changes")
+    fact, customers, history = (read_table(spark, folder, name) for name in MERGED_TABLES)
+    star = Star(fact, customers, *(read_table(spark, data_dir, name) for name in ("loan_products", "branches")))
+    with scratch(spark):
+        if not is_finished(spark, run, "reports"):
+            star = with_shared_totals(star)
+        run_stages(spark, run, {"reports": partial(_report_on_merged, spark, star, history, run)})
+        account = write_table(_account_for_merge(spark, star, folder, run_id), f"{run}/bucket_changes")
     runs.publish(run)
     return in_bucket_order(account)

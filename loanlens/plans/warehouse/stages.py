@@ -8,18 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.operators.frames import row_counts
 from loanlens.storage import is_complete, scratch, write_table
 
-Stage = Callable[[], Mapping[str, DataFrame]]
+Stage = Callable[[], Mapping[str, DataFrame | int]]
 
 log = logging.getLogger(__name__)
 
 
+def _record(run: str, name: str) -> str:
+    return f"{run}/stages/{name}"
+
+
+def is_finished(spark: SparkSession, run: str, name: str) -> bool:
+    """Whether a stage has its record under ``run``."""
+    return is_complete(spark, _record(run, name))
+
+
 def run_stages(spark: SparkSession, run: str, stages: Mapping[str, Stage]) -> None:
     """Run in turn the stages that have no record under ``run``, and record the row counts of the tables each wrote."""
     for name, stage in stages.items():
-        record = f"{run}/stages/{name}"
-        if is_complete(spark, record):
+        if is_finished(spark, run, name):
             log.info("Keeping the finished stage %s of %s", name, run)
         else:
             log.info("Starting the stage %s of %s", name, run)
             with scratch(spark):
-                write_table(row_counts(stage()), record)
+                write_table(row_counts(stage(), spark=spark), _record(run, name))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanlens.operators.frames import latest_per_key, union_all
+from loanlens.operators.frames import counting, latest_per_key, union_all
 from loanlens.operators.warehouse.merging import KEPT, UNCHANGED, UPDATED, compare, overlay
 from loanlens.schemas import INPUT_TABLES
 from loanlens.sources.versions import Versions
@@ -31,6 +31,7 @@ class MergedTable:
         self.key = self.schema.names[0]
         self.versions = Versions(spark, root)
         self.read_often = read_often
+        self._rows_written: dict[str, int] = {}
 
     def _parts(self, before: int | None = None) -> list[str]:
         """The folders of the last snapshot and of the deltas since."""
@@ -52,6 +53,15 @@ class MergedTable:
         schema = StructType([*self.schema]).add("change_type", "string").add("previous", self.schema[1:])
         return self.spark.read.schema(schema).parquet(f"{self.versions.folder(version)}/changes")
 
+    def _row_count(self, path: str) -> int:
+        if path in self._rows_written:
+            return self._rows_written[path]
+        return self.spark.read.schema(self.schema).parquet(path).count()
+
+    def count_changes(self, version: int) -> int:
+        """The number of a merge's ``changes``. They are read only if another run wrote them."""
+        return self._row_count(f"{self.versions.folder(version)}/changes")
+
     def with_change_type(self, version: int) -> DataFrame:
         """The table as a merge left it, with what that merge did to each row."""
         kept = self.rows(before=version).withColumn("change_type", F.lit(KEPT))
@@ -59,16 +69,17 @@ class MergedTable:
 
     def _write_snapshot(self, rows: DataFrame) -> None:
         folder = self.versions.draft()
+        rows, counts = counting(rows)
         write_table(rows, f"{folder}/snapshot")
+        self._rows_written[f"{folder}/snapshot"] = counts.get["rows"]
         self.versions.publish(folder)
 
     def _is_due_for_snapshot(self) -> bool:
         snapshot, *deltas = (size_in_bytes(self.spark, path) for path in self._parts())
         return len(deltas) >= MAX_DELTAS or (len(deltas) > 1 and sum(deltas) > MAX_DELTA_SHARE * snapshot)
 
-    def _is_bulk(self, changed: DataFrame) -> bool:
-        rows, snapshot = changed.count(), self.spark.read.schema(self.schema).parquet(self._parts()[0])
-        return rows >= MIN_BULK_ROWS and rows > MAX_DELTA_SHARE * snapshot.count()
+    def _is_bulk(self, changed_rows: int) -> bool:
+        return changed_rows >= MIN_BULK_ROWS and changed_rows > MAX_DELTA_SHARE * self._row_count(self._parts()[0])
 
     def start_from(self, rows: Callable[[], DataFrame]) -> None:
         """Copy the table's first rows into it, unless it has been started already."""
@@ -86,10 +97,13 @@ class MergedTable:
         if self._is_due_for_snapshot():
             self._write_snapshot(self.rows())
         stored, folder = self.rows(), self.versions.draft(merge_id)
-        written = write_tables({"changes": compare(stored, incoming, self.key), **beside}, folder)["changes"]
-        changed = written.where(F.col("change_type") != UNCHANGED).select(*self.schema.names)
+        is_changed = F.col("change_type") != UNCHANGED
+        changes, counts = counting(compare(stored, incoming, self.key), changed=is_changed)
+        written = write_tables({"changes": changes, **beside}, folder)["changes"]
+        self._rows_written[f"{folder}/changes"] = counts.get["rows"]
+        changed = written.where(is_changed).select(*self.schema.names)
         # A snapshot that a stopped merge began in this folder must not be published as it is.
-        if exists(self.spark, f"{folder}/snapshot") or (self.read_often and self._is_bulk(changed)):
+        if exists(self.spark, f"{folder}/snapshot") or (self.read_often and self._is_bulk(counts.get["changed"])):
             replacing = written.where(F.col("change_type") == UPDATED)
             write_table(overlay(stored, changed, self.key, replacing), f"{folder}/snapshot")
         else:

@@ -5,12 +5,13 @@ version, so a stopped merge changes nothing. Readers take the highest ``record_i
 has gathered many parts is rewritten as one by the next delivery that touches it.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.periods import month_label, month_number
+from loanlens.operators.frames import counting
 from loanlens.operators.history.observations import collapse_hot_loans, with_month
 from loanlens.operators.skew import SAMPLE_FRACTION, sample_of, task_count
 from loanlens.schemas import HISTORY
@@ -78,6 +79,16 @@ def read_reports(table: Versions) -> DataFrame:
     return _read(table, _parts(table).values())
 
 
+def count_reports(table: Versions, written: Mapping[str, int]) -> int:
+    """The number of stored reports. The newest versions are not read if their folders' row counts are ``written``."""
+    # A rewritten month may have superseded some of the rows that were counted.
+    if any(table.folder(version) in written for version, _ in table.holding(f"{_REWRITTEN}=*")):
+        written = {}
+    counted = tuple(f"{folder}/" for folder in written)
+    others = [path for paths in _parts(table).values() for path in paths if not path.startswith(counted)]
+    return sum(written.values()) + (_read(table, [others]).count() if others else 0)
+
+
 def read_months(table: Versions, months: Collection[str] | None = None) -> DataFrame:
     """One row per loan and ``year_month``, for the given months or all. Months of a single part are not shuffled."""
     wanted = [paths for month, paths in _parts(table).items() if months is None or month in months]
@@ -85,14 +96,17 @@ def read_months(table: Versions, months: Collection[str] | None = None) -> DataF
     return settled.unionByName(_corrected(with_month(_read(table, (paths for paths in wanted if len(paths) > 1)))))
 
 
-def merge_delivery(table: Versions, delivery: DataFrame, delivery_id: str, sample: DataFrame | None = None) -> None:
+def merge_delivery(
+    table: Versions, delivery: DataFrame, delivery_id: str, sample: DataFrame | None = None
+) -> dict[str, int]:
     """Merge reports of any age into the table, unless a delivery with this id has been merged already.
 
     Where the delivery is costly to scan, pass a stored ``sample_of`` it. The sample only decides how work is divided.
+    Returns the folder of the new version, if there is one, with its row count.
     """
     table.declare("loan_history")
     if table.finished(delivery_id) is not None or delivery.isEmpty():
-        return
+        return {}
     crowded = {month: paths for month, paths in _parts(table).items() if len(paths) >= MAX_PARTS}
     if crowded:
         touched = _with_year_month(delivery).select("year_month").where(F.col("year_month").isin(*crowded))
@@ -104,7 +118,9 @@ def merge_delivery(table: Versions, delivery: DataFrame, delivery_id: str, sampl
     # One shuffle serves both the corrections and the layout.
     ranges = _in_month_ranges(collapse_hot_loans(with_month(reports), sample), with_month(sample))
     folder = table.draft(delivery_id)
-    write_table(_corrected(ranges, "task"), f"{folder}/reports", partition_by="year_month")
+    corrected, counts = counting(_corrected(ranges, "task"))
+    write_table(corrected, f"{folder}/reports", partition_by="year_month")
     for month in crowded:
         touch(table.spark, f"{folder}/{_REWRITTEN}={month}")
     table.publish(folder)
+    return {folder: counts.get["rows"]}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loanlens.operators.skew import sample_of
 from loanlens.schemas import HISTORY
-from loanlens.sources.monthly_history import merge_delivery, read_months
+from loanlens.sources.monthly_history import count_reports, merge_delivery, read_months
 from loanlens.sources.versions import Versions
 from loanlens.storage import materialize
 from loanlens.streaming.job import StreamJob
@@ -28,6 +28,7 @@ class HistoryMerge(StreamJob):
         super().__init__(spark, folder)
         self.data_dir, self.cutoffs = data_dir, sorted(cutoffs)
         self.table = Versions(spark, self.folder)
+        self._rows_written: dict[str, int] = {}
 
     def checkpoint(self) -> str:
         self.table.declare(self.NAME)
@@ -44,7 +45,12 @@ class HistoryMerge(StreamJob):
             in_period = F.col("recorded_at") >= start if start else F.lit(True)
             in_period = in_period & (F.col("recorded_at") < end) if end else in_period
             delivery_id = f"batch {batch_id} of {stream_id} from {start} until {end}"
-            merge_delivery(self.table, batch.where(in_period), delivery_id, sample.where(in_period))
+            delivery = batch.where(in_period)
+            self._rows_written |= merge_delivery(self.table, delivery, delivery_id, sample.where(in_period))
+
+    def count_reports(self) -> int:
+        """The number of stored reports, those of earlier runs included."""
+        return count_reports(self.table, self._rows_written)
 
     def result(self) -> DataFrame:
         others = (name for name in HISTORY.names if name != "loan_id")

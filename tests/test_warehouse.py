@@ -16,7 +16,7 @@ from loanlens.plans.history import analyses
 from loanlens.plans.warehouse import loads, refresh
 from loanlens.schemas import FACT
 from loanlens.sources import merged_table, monthly_history
-from loanlens.sources.monthly_history import merge_delivery, read_months
+from loanlens.sources.monthly_history import merge_delivery, read_months, read_reports
 from loanlens.sources.tables import read_star, read_table
 from loanlens.sources.versions import Versions
 from loanlens.sources.warehouse import IntegrityError, write_star
@@ -287,6 +287,58 @@ def test_a_refresh_from_merges_resumes_and_the_next_one_starts_from_its_tables(s
     assert values(rejected, "loan_id", "reason") == [("L5", "missing age")]
 
 
+def recorded_counts(spark, run):
+    return {path.name: dict(values(spark.read.parquet(str(path)))) for path in (run / "stages").iterdir()}
+
+
+def test_a_refresh_reuses_its_counts_and_totals_instead_of_reading_again(spark, tmp_path):
+    loans = range(3000)
+    history = [row for n in loans for row in timeline(f"L{n}", [0, n % 120, None], 3 * n, loan_amount=n % 2 or None)]
+    tables = {
+        "loan_book": [booked(f"L{n}", dpd=n % 120 - 5) for n in loans],
+        "borrowers": [customer()],
+        "loan_staging": [*(staged(f"L{2 * n}", dpd=n % 100 - 5) for n in loans), staged(None), staged("L0", dpd=-5)],
+        "loan_history": history + history[:10],
+    }
+    data_dir, out = data_folder(tmp_path / "in", **tables), tmp_path / "out"
+    with work_done(spark) as work:
+        account = refresh.refresh_from_merges(spark, data_dir, str(out))
+
+    assert_matches_sql(account, sql_statement(refresh.refresh_from_merges), data_dir)
+    run = out / "runs/v000000"
+    for name in pack.MOVEMENT_REPORTS:
+        written = spark.read.parquet(str(run / "reports" / name))
+        assert_matches_sql(written, sql_statement(jobs()[name]), data_dir, check_order=False)
+    assert recorded_counts(spark, run) == {
+        "loan_book": {"changes": len(loans)},
+        "borrowers": {"changes": 1},
+        "loan_history": {"reports": len(history)},
+        "reports": {path.name: stored_rows(path) for path in (run / "reports").iterdir()},
+    }
+    assert work["read"] < 9 * sum(map(len, tables.values()))
+
+
+def test_a_resumed_refresh_accounts_for_its_own_merge_only(spark, tmp_path):
+    first = data_folder(tmp_path / "first", loan_book=[booked("L1")], loan_staging=[staged("L2")])
+    out = tmp_path / "out"
+    with stopping_at("stages/loan_book"):
+        refresh.refresh_from_merges(spark, first, str(out))
+    loads.upsert_loan_book(spark, data_folder(tmp_path / "second", loan_staging=[staged("L3")]), str(out / "loan_book"))
+    assert values(refresh.refresh_from_merges(spark, first, str(out))) == [("Current", 1, 1, 0, 0, 2, 100_000, 200_000)]
+    counts = recorded_counts(spark, out / "runs/v000000")
+    assert (counts["loan_book"], counts["loan_history"]) == ({"changes": 1}, {"reports": 0})
+
+
+def test_stored_reports_are_counted_across_runs_and_rewritten_months(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(monthly_history, "MAX_PARTS", 2)
+    table, written = Versions(spark, str(tmp_path)), {}
+    merge_delivery(table, frame(spark, "loan_history", timeline("L1", [0, 30])), "earlier run")
+    for record_id, stored in ((7, 3), (8, 2)):
+        correction = frame(spark, "loan_history", [reported(record_id, "L1", 1, 5)])
+        written |= merge_delivery(table, correction, f"correction {record_id}")
+        assert monthly_history.count_reports(table, written) == read_reports(table).count() == stored
+
+
 def test_report_pack_can_be_made_from_a_loaded_warehouse(spark, tmp_path):
     warehouse = Versions(spark, str(tmp_path / "warehouse"))
     loads.load_star_schema(spark, data_folder(tmp_path / "in", loan_staging=[staged(dpd=70)]), warehouse.root)
