@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from loanlens.functions.periods import month_label, month_number
 from loanlens.operators.frames import counting
 from loanlens.operators.history.observations import collapse_hot_loans, with_month
-from loanlens.operators.skew import SAMPLE_FRACTION, sample_of, task_count
+from loanlens.operators.skew import sample_of, task_count
 from loanlens.schemas import HISTORY
 from loanlens.sources.versions import Versions
 from loanlens.storage import touch, write_table
 
 MAX_PARTS = 8
+SAMPLED_COLUMNS = ("loan_id", "due_date")
 _LOAN_BITS = 32
 _REWRITTEN = "_rewritten"
 
@@ -58,16 +59,16 @@ def _corrected(reports: DataFrame, *dealt_by: str) -> DataFrame:
     return ranked.where(F.isnull("newer")).select(*HISTORY.names, month_label("month").alias("year_month"))
 
 
-def _in_month_ranges(reports: DataFrame, sample: DataFrame) -> DataFrame:
+def _in_month_ranges(reports: DataFrame, sample: DataFrame, rows: int) -> DataFrame:
     """Deal the reports out evenly, so that each ``task`` gets a range of loans of one or few months.
 
     The ranges follow from the months' sizes in the sample; ``repartitionByRange`` would scan the reports to find them.
     """
-    sampled = sample.count()
-    tasks = task_count(reports.sparkSession, sampled / SAMPLE_FRACTION)
-    sizes = sample.groupBy(F.col("month").alias("sampled_month")).agg(F.count("*").alias("size"))
-    starts = sizes.withColumn("start", F.sum("size").over(Window.orderBy("sampled_month")) - F.col("size"))
-    position = (F.col("start") + F.col("size") * (_loan_number() / 2**_LOAN_BITS)) / max(sampled, 1)
+    tasks = task_count(reports.sparkSession, rows)
+    sizes = sample.groupBy(F.col("month").alias("sampled_month")).agg(F.count("*").alias("size")).coalesce(1)
+    start = F.sum("size").over(Window.orderBy("sampled_month")) - F.col("size")
+    starts = sizes.withColumns({"start": start, "sampled": F.sum("size").over(Window.partitionBy())})
+    position = (F.col("start") + F.col("size") * (_loan_number() / 2**_LOAN_BITS)) / F.col("sampled")
     # A month that the sample missed is small enough for any task.
     task = F.pmod(F.coalesce(F.floor(position * tasks), F.hash("month")), F.lit(tasks)).cast("int")
     placed = reports.join(F.broadcast(starts), F.equal_null("month", "sampled_month"), "left")
@@ -97,26 +98,31 @@ def read_months(table: Versions, months: Collection[str] | None = None) -> DataF
 
 
 def merge_delivery(
-    table: Versions, delivery: DataFrame, delivery_id: str, sample: DataFrame | None = None
+    table: Versions, delivery: DataFrame, delivery_id: str, sample: DataFrame | None = None, rows: int | None = None
 ) -> dict[str, int]:
     """Merge reports of any age into the table, unless a delivery with this id has been merged already.
 
-    Where the delivery is costly to scan, pass a stored ``sample_of`` it. The sample only decides how work is divided.
-    Returns the folder of the new version, if there is one, with its row count.
+    Where the delivery is costly to scan, pass its number of ``rows`` and a stored ``sample_of`` its
+    ``SAMPLED_COLUMNS``. The sample only decides how work is divided. Returns the folder of the new version, if there is
+    one, with its row count.
     """
     table.declare("loan_history")
-    if table.finished(delivery_id) is not None or delivery.isEmpty():
+    if table.finished(delivery_id) is not None:
+        return {}
+    rows = delivery.count() if rows is None else rows
+    if not rows:
         return {}
     crowded = {month: paths for month, paths in _parts(table).items() if len(paths) >= MAX_PARTS}
     if crowded:
         touched = _with_year_month(delivery).select("year_month").where(F.col("year_month").isin(*crowded))
         crowded = {month: crowded[month] for (month,) in touched.distinct().collect()}
-    reports, sample = delivery, sample_of(delivery) if sample is None else sample
+    reports, sample = delivery, (sample_of(delivery) if sample is None else sample).select(*SAMPLED_COLUMNS)
     if crowded:
         stored = _read(table, crowded.values())
-        reports, sample = reports.unionByName(stored), sample.unionByName(sample_of(stored))
+        reports, sample = reports.unionByName(stored), sample.unionByName(sample_of(stored).select(*SAMPLED_COLUMNS))
+        rows += stored.count()
     # One shuffle serves both the corrections and the layout.
-    ranges = _in_month_ranges(collapse_hot_loans(with_month(reports), sample), with_month(sample))
+    ranges = _in_month_ranges(collapse_hot_loans(with_month(reports), sample), with_month(sample), rows)
     folder = table.draft(delivery_id)
     corrected, counts = counting(_corrected(ranges, "task"))
     write_table(corrected, f"{folder}/reports", partition_by="year_month")

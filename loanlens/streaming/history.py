@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.operators.frames import counting
 from loanlens.operators.skew import sample_of
 from loanlens.schemas import HISTORY
-from loanlens.sources.monthly_history import count_reports, merge_delivery, read_months
+from loanlens.sources.monthly_history import SAMPLED_COLUMNS, count_reports, merge_delivery, read_months
 from loanlens.sources.versions import Versions
 from loanlens.storage import materialize
 from loanlens.streaming.job import StreamJob
@@ -37,16 +38,24 @@ class HistoryMerge(StreamJob):
     def select(self, feed: DataFrame) -> DataFrame:
         return feed.select(*HISTORY.names)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # Every scan of a batch reads all its columns, so the deliveries share one sample.
-        sample = materialize(sample_of(batch), "sample")
+    def _periods(self) -> dict[str, Column]:
+        periods = {}
         for start, end in pairwise([None, *self.cutoffs, None]):
             in_period = F.col("recorded_at") >= start if start else F.lit(True)
-            in_period = in_period & (F.col("recorded_at") < end) if end else in_period
-            delivery_id = f"batch {batch_id} of {stream_id} from {start} until {end}"
-            delivery = batch.where(in_period)
-            self._rows_written |= merge_delivery(self.table, delivery, delivery_id, sample.where(in_period))
+            periods[f"from {start} until {end}"] = in_period & (F.col("recorded_at") < end) if end else in_period
+        return periods
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        periods = self._periods()
+        # Every scan of a batch reads all its rows and columns, so one scan counts and samples all deliveries.
+        counted, sizes = counting(batch, **periods)
+        sample = materialize(sample_of(counted).select(*SAMPLED_COLUMNS, "recorded_at"), "sample")
+        for period, in_period in periods.items():
+            delivery_id = f"batch {batch_id} of {stream_id} {period}"
+            self._rows_written |= merge_delivery(
+                self.table, batch.where(in_period), delivery_id, sample.where(in_period), sizes.get[period]
+            )
 
     def count_reports(self) -> int:
         """The number of stored reports, those of earlier runs included."""

@@ -228,6 +228,27 @@ def test_history_merge_scans_a_delivery_once_and_deals_it_out_evenly(spark, tmp_
     assert_matches_sql(merged, sql_statement(loads.merge_loan_history), data_dir)
 
 
+def test_periods_without_reports_cost_the_history_merge_no_scan(spark, tmp_path):
+    history = [reported(number, f"L{number}", 0, 0) for number in range(5000)]
+    data_dir, out = data_folder(tmp_path / "in", loan_history=history), str(tmp_path / "out")
+    cutoffs = [datetime(year, 1, 1, microsecond=1, tzinfo=UTC) for year in (2021, 2023, 2023, 2024)]
+    with work_done(spark) as work:
+        merged = loads.merge_loan_history(spark, data_dir, out, cutoffs)
+
+    assert_matches_sql(merged, sql_statement(loads.merge_loan_history), data_dir)
+    assert Versions(spark, out).complete() == [0]
+    assert work["read"] < 2.1 * len(history)
+
+
+def test_history_merge_keeps_odd_reports_of_deliveries_too_small_to_be_sampled(spark, tmp_path):
+    late = reported(4, "L1", 0, None, recorded_at=datetime(2024, 1, 1, tzinfo=UTC))
+    in_no_period = reported(5, "L1", 0, 99, recorded_at=None)
+    early = [reported(1, "L1", 0, 10), reported(2, None, 0, 20), reported(3, "L2", 0, 30, due_date=None)]
+    merged = loads.merge_loan_history(spark, data_folder(tmp_path, loan_history=[*early, late, late, in_no_period]))
+    expected = [(2, None, "2022-01", 20), (3, "L2", None, 30), (4, "L1", "2022-01", None)]
+    assert sorted(values(merged, "record_id", "loan_id", "year_month", "dpd")) == expected
+
+
 def test_a_refresh_stores_the_book_whole_after_a_large_merge(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(merged_table, "MIN_BULK_ROWS", 1, raising=False)
     monkeypatch.setattr(merged_table, "MAX_DELTA_SHARE", 0)
