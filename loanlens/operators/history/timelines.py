Join cross_default_watch by borrower, from observations stored once

Symptom: cross_default_watch wrote 128 MB and read 193 MB of shuffle for 0.07 GB of history.
Evidence: Both sides of its join fetched and sorted the same 65 MB. Joining on borrower and month then scattered each loan's months, which took another 52 MB.
Fix: Store the five needed columns of the observations once and join on the borrower alone, so a loan's months travel together and compress. The join gets as many tasks as the history's sort. Large borrowers are still spread, and one sample finds both them and flooding loans.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 332 -> 378 s, shuffle 1.45 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.60 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 306 -> 268 MB; at 6 GB of input CPU 1026 -> 965 s, shuffle 8.90 -> 6.06 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 3.68 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 310 -> 268 MB; with hot keys, at 1 GB of input CPU 309 -> 353 s, shuffle 1.14 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.85 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 273 -> 235 MB.

@@ -4,12 +4,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.ageing import bucket_label, bucket_rank, is_delinquent, is_npa, is_written_off
-from loanlens.functions.columns import holds
+from loanlens.functions.columns import holds, record
 from loanlens.functions.money import amount_of, minus, total
 from loanlens.functions.periods import month_label
-from loanlens.operators.history.observations import aged_observations, loan_timeline, observations, with_month
+from loanlens.operators.history.observations import (
+    aged_observations,
+    collapse_hot_loans,
+    loan_timeline,
+    observations,
+    with_month,
+)
 from loanlens.operators.joins import lookup
+from loanlens.operators.skew import sample_of
 from loanlens.policy import CURRENT, SMA2, WRITTEN_OFF
+from loanlens.storage import materialize
 
 
 def month_end_positions(history: DataFrame) -> DataFrame:
@@ -81,30 +89,39 @@ def delinquency_spells(history: DataFrame) -> DataFrame:
     )
 
 
+def _defaults_by_borrower(observed: DataFrame) -> DataFrame:
+    """One row per borrower with non-performing loans, whose ``defaults`` map each such month to its totals."""
+    totals = {
+        "customer_npa_loans": F.count("*"),
+        "customer_npa_exposure": amount_of(total("loan_amount")),
+        "worst_loan_id": F.min(F.struct(-F.col("dpd"), "loan_id"))["loan_id"],
+    }
+    return (
+        observed.where(is_npa())
+        .groupBy("customer_id", "month")
+        .agg(record(**totals).alias("totals"))
+        .groupBy("customer_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("month", "totals"))).alias("defaults"))
+    )
+
+
 def cross_default_watch(history: DataFrame) -> DataFrame:
     """Performing loans whose borrower has a non-performing loan in the same month.
 
-    The non-performing loans are reduced to one row per borrower and month first, so loans are never paired.
+    The non-performing loans are reduced to one row per borrower first, so loans are never paired. Joining on the
+    borrower alone keeps a loan's months side by side in the shuffle, where their repeated ids and amounts compress.
     """
-    observed = observations(history)
-    key = ["customer_id", "month"]
-    defaults = (
-        observed.where(is_npa())
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("customer_npa_loans"),
-            amount_of(total("loan_amount")).alias("customer_npa_exposure"),
-            F.min(F.struct(-F.col("dpd"), "loan_id"))["loan_id"].alias("worst_loan_id"),
-        )
-    )
-    performing = observed.where(F.col("dpd").between(CURRENT.first_day, SMA2.last_day))
-    return lookup(performing, defaults, key, origin=with_month(history)).select(
-        "loan_id",
-        month_label("month").alias("year_month"),
-        "customer_id",
-        "dpd",
-        "loan_amount",
-        "customer_npa_loans",
-        "customer_npa_exposure",
-        "worst_loan_id",
+    sample = materialize(sample_of(history.select("loan_id", "customer_id")), "sample")
+    valid = observations(collapse_hot_loans(with_month(history), sample), merged=True)
+    matchable = valid.where(F.col("dpd") >= CURRENT.first_day).dropna(subset=["customer_id", "month"])
+    # Stored, so that the two sides of the join do not each fetch and sort the whole history.
+    observed = materialize(matchable.select("loan_id", "month", "customer_id", "dpd", "loan_amount"), "observed")
+    performing = observed.where(F.col("dpd") <= SMA2.last_day)
+    # As many tasks as sorted the history. Spark would go by the compressed bytes and give each task more rows.
+    tasks = len(observed.inputFiles())
+    return (
+        lookup(performing, _defaults_by_borrower(observed), "customer_id", origin=history, sample=sample, tasks=tasks)
+        .withColumn("totals", F.try_element_at("defaults", "month"))
+        .where(F.isnotnull("totals"))
+        .select("loan_id", month_label("month").alias("year_month"), "customer_id", "dpd", "loan_amount", "totals.*")
     )

@@ -33,11 +33,18 @@ def measured(table: DataFrame) -> DataFrame:
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, origin: DataFrame, spread_by: str
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str,
+    origin: DataFrame,
+    spread_by: str,
+    sample: DataFrame | None,
+    tasks: int | None,
 ) -> DataFrame:
     """Shuffle both sides. The rows of a hot key, null included, are spread, and its match is copied to each piece."""
     key_hash = F.hash(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot = hot_keys(origin, key_hash)
+    hot = hot_keys(origin, key_hash, sample)
     salts = F.lit(1) if hot is None else F.coalesce("_salts", F.lit(1))
     if hot is not None:
         rows, table = (side.join(hot, key_hash == F.col("_hot_hash"), "left") for side in (rows, table))
@@ -49,6 +56,8 @@ def _salted_join(
     # With the hash mixed in, the salt is a first sort key that tells most rows apart.
     mixed = key_hash.bitwiseXOR(F.col("_salt"))
     left, right = (side.withColumn("_salt", mixed).drop("_hot_hash", "_salts") for side in (spread, copied))
+    if tasks:
+        left, right = (side.repartition(tasks, "_salt", *keys) for side in (left, right))
     return left.join(right, ["_salt", *keys], how).drop("_salt")
 
 
@@ -59,12 +68,15 @@ def lookup(
     how: str = "inner",
     origin: DataFrame | None = None,
     spread_by: str = "loan_id",
+    sample: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join each row to its match in a table that has one row per key; ``how`` is ``inner`` or ``left``.
 
     A table that passes the size check is broadcast. A larger one is shuffled, with hot keys salted; if the rows pass
     the check instead, only their matches are. Where ``rows`` is costly to compute, pass as ``origin`` the table that
     all its keys come from, to have that one sized and sampled. ``spread_by`` tells the rows of one key apart.
+    A ``sample_of`` the origin saves a scan. ``tasks`` fixes the number of parts into which both sides are shuffled.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
@@ -74,7 +86,7 @@ def lookup(
     origin = rows if origin is None else origin
     if fits_broadcast(origin):
         table = table.join(F.broadcast(origin.select(*keys).distinct()), keys, "left_semi")
-    return _salted_join(rows, table, keys, how, origin, spread_by)
+    return _salted_join(rows, table, keys, how, origin, spread_by, sample, tasks)
 
 
 def split_by_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:

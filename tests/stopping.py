@@ -42,14 +42,17 @@ def stored_rows(folder):
 
 @contextmanager
 def work_done(spark):
-    """Yield a dictionary that afterwards holds the rows ``read``, ``shuffled`` and ``written`` inside the block."""
+    """Yield a dictionary that afterwards holds the rows ``read``, ``shuffled`` and ``written`` inside the block.
+
+    It also holds the bytes that shuffles ``sent`` and ``fetched``.
+    """
     context, jvm = spark._jsc.sc(), spark._jvm
 
     def stages():
         context.listenerBus().waitUntilEmpty()
         return context.statusStore().stageList(None, False, False, spark._sc._gateway.new_array(jvm.double, 0), None)
 
-    earlier, work = stages(), {"read": 0, "shuffled": 0, "written": 0}
+    earlier, work = stages(), {"read": 0, "shuffled": 0, "written": 0, "sent": 0, "fetched": 0}
     last_id = earlier.head().stageId() if earlier.nonEmpty() else -1
     yield work
     newest_first = stages().iterator()
@@ -57,3 +60,5 @@ def work_done(spark):
         work["read"] += stage.inputRecords()
         work["shuffled"] += stage.shuffleWriteRecords()
         work["written"] += stage.outputRecords()
+        work["sent"] += stage.shuffleWriteBytes()
+        work["fetched"] += stage.shuffleReadBytes()

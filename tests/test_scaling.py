@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loanlens.catalog import jobs
 from loanlens.operators.history.observations import observations
+from loanlens.operators.history.timelines import cross_default_watch
 from loanlens.operators.intake.csv_lines import parse_lines
 from loanlens.operators.joins import lookup, measured
 from loanlens.operators.pricing import amortization_schedule, effective_interest_rate
@@ -19,7 +20,7 @@ from loanlens.operators.warehouse.merging import compare, overlay
 from loanlens.operators.warehouse.screening import CONFLICT, COPIES_PER_CHUNK, SURPLUS_COPY, screen_loans
 from loanlens.sources.tables import read_table
 from loanlens.storage import exists, materialize, run_together, scratch, shared_folder
-from tests.building import BRANCHES, PRODUCTS, frame, staged, values
+from tests.building import BRANCHES, PRODUCTS, frame, reported, staged, values
 from tests.stopping import work_done
 
 
@@ -162,6 +163,54 @@ def test_a_loan_that_floods_the_feed_is_collapsed_before_it_is_shuffled(spark):
     assert sorted(values(observed.where("loan_id = 'HOT'"), "record_id")) == [(89_994,), (89_997,)]
 
 
+def test_cross_defaults_fetch_the_history_once_and_spread_a_large_borrower(crowded_spark):
+    loan, month = F.col("id") % 10_000, (F.col("id") / 10_000).cast("int")
+    history = crowded_spark.range(10_000 * 24).select(
+        F.col("id").alias("record_id"),
+        F.md5(loan.cast("string")).alias("loan_id"),
+        F.when(loan % 5 == 0, "HOT").otherwise(F.md5((-loan).cast("string"))).alias("customer_id"),
+        F.add_months(F.lit("2022-01-10"), month).alias("due_date"),
+        F.when(loan == 0, 120).otherwise(0).alias("dpd"),
+        (loan * 100.0).alias("loan_amount"),
+    )
+    with work_done(crowded_spark) as correcting:
+        observations(history).write.format("noop").mode("overwrite").save()
+    with work_done(crowded_spark) as work:
+        watched = cross_default_watch(history)
+        assert len(watched.collect()) == 1999 * 24
+    assert work["fetched"] <= work["sent"] < 1.3 * correcting["sent"]
+    assert largest_task_share(watched) < 0.5
+
+
+@pytest.mark.parametrize("session", ["spark", "crowded_spark"])
+def test_cross_defaults_follow_corrections_and_match_no_null_key(request, session):
+    reports = [
+        ("performing", 0, 90, {}),
+        ("performing", 1, 0, {}),
+        ("bad", 0, 91, {"loan_amount": None}),
+        ("worse", 0, 200, {}),
+        ("worse too", 0, 200, {}),
+        ("withdrawn", 1, 150, {}),
+        ("withdrawn", 1, None, {}),
+        ("negative", 0, -1, {}),
+        ("moved away", 0, 5, {}),
+        ("moved away", 0, 5, {"customer_id": None}),
+        ("moved here", 0, 300, {"customer_id": "C2"}),
+        ("moved here", 0, 7, {}),
+        ("left behind", 0, 0, {"customer_id": "C2"}),
+        ("nobody's", 0, 100, {"customer_id": None}),
+        ("undated", 0, 0, {"due_date": None}),
+        ("undated and bad", 0, 100, {"due_date": None}),
+        (None, 0, 3, {}),
+    ]
+    rows = [reported(number, *report, **changes) for number, (*report, changes) in enumerate(reports)]
+    watched = cross_default_watch(frame(request.getfixturevalue(session), "loan_history", rows + rows))
+    assert values(watched.orderBy("dpd")) == [
+        (loan_id, "2022-01", "C1", dpd, 100_000, 3, 200_000, "worse")
+        for loan_id, dpd in [(None, 3), ("moved here", 7), ("performing", 90)]
+    ]
+
+
 @pytest.mark.parametrize(
     ("operator", "table"),
     [(parse_lines, "loan_csv_lines"), (effective_interest_rate, "loan_staging"), (amortization_schedule, "new_loans")],
